@@ -10,6 +10,7 @@ from shelfscope.rules import UNKNOWN_BRAND, BrandDictionary
 
 # Java's \b counts combining accents as word characters, so boundaries are spelled out.
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
+_NO_MATCH = "(?!)"
 
 
 def first_match(text: Column, choices: Iterable[tuple[str, str | int]], kind: str) -> Column:
@@ -47,10 +48,11 @@ def _whole_words(terms: Iterable[str]) -> str:
     for term in terms:
         before, after = ("!" if re.match(r"\w", edge) else "=" for edge in (term[0], term[-1]))
         by_edges.setdefault((before, after), []).append(re.escape(term))
-    return "|".join(
+    pattern = "|".join(
         f"(?<{before}{_WORD_CHARACTER})(?:{'|'.join(group)})(?{after}{_WORD_CHARACTER})"
         for (before, after), group in by_edges.items()
     )
+    return pattern or _NO_MATCH
 
 
 def distinct_terms(terms: Iterable[str]) -> list[str]:
@@ -60,8 +62,7 @@ def distinct_terms(terms: Iterable[str]) -> list[str]:
 
 def has_term(text: Column, terms: Sequence[str]) -> Column:
     """Whether any term occurs in the text as a whole word; null for null text."""
-    never = "(?!)"
-    return F.lower(text).rlike(_whole_words(distinct_terms(terms)) or never)
+    return F.lower(text).rlike(_whole_words(distinct_terms(terms)))
 
 
 def terms_in(text: Column, terms: Sequence[str]) -> Column:
@@ -74,6 +75,15 @@ def terms_in(text: Column, terms: Sequence[str]) -> Column:
     return F.array_compact(F.array(*hits).cast("array<string>"))
 
 
+def first_named_brand(text: Column, dictionary: BrandDictionary) -> Column:
+    """The brand of the keyword that stands first in the text as a whole word, or null."""
+    brands = {keyword.lower(): brand for keyword, brand in reversed(dictionary)}
+    longest_first = sorted(brands, key=len, reverse=True)
+    found = F.regexp_extract(F.lower(text), _whole_words(longest_first), 0)
+    place = F.array_position(F.lit(list(brands)).cast("array<string>"), found)
+    return F.get(F.lit(list(brands.values())).cast("array<string>"), place.cast("int") - 1)
+
+
 def words_of(text: Column) -> Column:
     """The runs of letters and digits in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
