@@ -18,7 +18,10 @@ class Scale:
             raise ValueError("A scale needs one limit between each two of its labels")
 
     def position_for(self, value: Column) -> Column:
-        """The value's range, counted from 1. Null is below no limit, so it takes the last."""
+        """The value's range, counted from 1. Null is below no limit, so it takes the last.
+
+        The value is evaluated once per limit, so pass a column and not a costly expression.
+        """
         chain = F.when(value < self.limits[0], 1)
         for position, limit in enumerate(self.limits[1:], start=2):
             chain = chain.when(value < limit, position)
@@ -26,11 +29,7 @@ class Scale:
 
     def label_for(self, value: Column) -> Column:
         """The label of the value's range."""
-        return self.label_at(self.position_for(value))
-
-    def label_at(self, position: Column) -> Column:
-        """The label at a position counted from 1; null for a null position."""
-        return F.get(F.lit(list(self.labels)), position - 1)
+        return F.get(F.lit(list(self.labels)), self.position_for(value) - 1)
 
     def position_of(self, label: Column) -> Column:
         """A label's position, counted from 1."""

@@ -15,9 +15,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The pattern starts at the colon, which is rarer than a quote and so quicker to search for.
 _BARE_NUMBER = (
-    rf'("(?:{"|".join(_LINE.names)})"\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
+    r":(?=\s*+[-0-9])"
+    rf'(?<="(?:{"|".join(_LINE.names)})"\s{{0,16}}:)'
+    r"(\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
 )
 
 
@@ -53,12 +55,21 @@ def object_keys(line: Column) -> Column:
 
 def quote_bare_numbers(line: Column) -> Column:
     """Put a card's unquoted numbers in quotes, so that parsing keeps 3.500 from becoming 3.5."""
-    return F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
+    return F.regexp_replace(line, _BARE_NUMBER, ':$1"$2"')
 
 
 def parse_line(line: Column) -> Column:
-    """The line as a struct of text fields; null if it is not exactly one JSON object."""
-    return _sole_object(line, _LINE)
+    """The line's first JSON value as a struct of text fields, for ``is_valid`` to judge."""
+    return F.from_json(line, StructType([*_LINE, *record(corrupt=StringType())]), _STRICT)
+
+
+def is_valid(line: Column, parsed: Column) -> Column:
+    """Whether a parsed line is exactly one strict JSON object.
+
+    Nothing can follow the object if the line ends at its first closing brace, as nearly all do.
+    """
+    ends_there = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
+    return parsed["corrupt"].isNull() & (ends_there | _sole_object(line, _LINE).isNotNull())
 
 
 def card_columns(parsed: Column) -> dict[str, Column]:

@@ -6,7 +6,7 @@ The module imports nothing from the package, so that it can travel to executors
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -52,119 +52,137 @@ SELECTORS = (
 # HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-# Only complete element tags are captured; comments, scripts and a cut-off tag just end a text.
-_MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | (?i:script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>|\Z))
-            | (?i:style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>|\Z))
-            | (/?[a-zA-Z]{_TAG_BODY})>
-            | /?[a-zA-Z].*
-            | [!?/][^>]*>? )""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+# What can follow "<": a comment, script or style; an element's tag; a cut-off tag or declaration.
+_OPAQUE = r"!--.*?(?:-->|\Z)|" + "|".join(
+    rf"(?i:{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*>|\Z))" for name in ("script", "style")
 )
-_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/\Z)""", re.ASCII)
-_CLASS = re.compile(r"\S+", re.ASCII)
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+_DEBRIS = r"/?[a-zA-Z].*|[!?/][^>]*>?"
+_FLAGS = re.ASCII | re.DOTALL
+
+_TAG = rf"(?:/[a-zA-Z]|(?!(?i:script|style)[\s/>])[a-zA-Z]){_TAG_REST}"
+_ANY_TAG = re.compile(rf"<(?:({_TAG})>|{_OPAQUE}|{_DEBRIS})", _FLAGS)
+_LIST_ITEM = rf"(?i:li)(?=[\s/]){_TAG_REST}"
+_UP_TO_LIST_ITEM = re.compile(
+    rf"[^<]*+(?:<(?!{_LIST_ITEM}>)(?:{_TAG}>|{_OPAQUE}|{_DEBRIS}|)[^<]*+)*+"
+    rf"(?:<({_LIST_ITEM})>)?",
+    _FLAGS,
+)
+_NAME = re.compile(r"/?([^\s/]+)", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/\Z)""", _FLAGS)
+_CLASS = re.compile(r"\S+", _FLAGS)
 # In an attribute, "&copy=1" is part of a link and not an entity.
 _ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 
-
-class _Tag(NamedTuple):
-    name: str
-    closes: bool = False
-    is_empty: bool = False
-    is_card: bool = False
-    is_next: bool = False
-    classes: frozenset[str] = frozenset()
-    texts: tuple[tuple[int, Selector], ...] = ()
-    links: tuple[tuple[int, str], ...] = ()
-
-
 Card = list[str | None]
 
 
-def _read_tag(source: str) -> _Tag:
-    """Work out what the text between ``<`` and ``>`` means to the selectors."""
+def _read_tag(source: str) -> tuple[str, dict[str, str]]:
+    """A tag's name and attributes. A self-closing tag has the attribute "/"."""
     head = _NAME.match(source)
-    name = head[1].lower()
-    if source[0] == "/":
-        return _Tag(name, closes=True)
     attributes = {}
     for key, double, single, bare, slash in _ATTRIBUTE.findall(source, head.end()):
-        value = _ENTITY.sub(lambda entity: unescape(entity[0]), double or single or bare)
+        value = double or single or bare
+        if "&" in value:
+            value = _ENTITY.sub(lambda entity: unescape(entity[0]), value)
         attributes.setdefault(slash or key.lower(), value)
-    classes = set(_CLASS.findall(attributes.get("class", "")))
-    if AMOUNT in classes and OLD_AMOUNT not in classes:
-        classes.add(OTHER_AMOUNT)
-    texts, links = [], []
-    for slot, selector in enumerate(SELECTORS):
-        if selector.css_class in classes and selector.tag in (None, name):
-            if selector.reads != "href":
-                texts.append((slot, selector))
-            elif "href" in attributes:
-                links.append((slot, attributes["href"]))
-    return _Tag(
-        name,
-        is_empty=name in _VOID or "/" in attributes,
-        is_card=name == "div" and CARD_CLASS in classes,
-        is_next=name == "li" and NEXT_CLASS in classes and DISABLED_CLASS not in classes,
-        classes=frozenset(classes),
-        texts=tuple(texts),
-        links=tuple(links),
-    )
-
-
-def _offer_text(text: str, path: list[_Tag], open_cards: list[tuple[int, Card]]) -> None:
-    """Give a text inside the innermost open element to each card that surrounds it."""
-    for slot, selector in path[-1].texts:
-        for depth, card in open_cards:
-            if card[slot] is not None and selector.reads != "last text":
-                continue
-            if not selector.under or any(selector.under in up.classes for up in path[depth:-1]):
-                card[slot] = text
-
-
-def scan_page(html: str, read_tag: Callable[[str], _Tag] = _read_tag) -> tuple[list[Card], bool]:
-    """Each card's findings, one per selector, and whether the page has an enabled next button.
-
-    An unclosed element ends with its parent or the page, and a stray end tag is ignored.
+    return head[1].lower(), attributes
+
+
+class _Element:
+    """An element among its ancestors, and what it contributes to the cards around it.
+
+    Cards can nest when one is left unclosed, so they are addressed by their nesting level.
+    ``texts`` and ``links`` list the (level, selector number) that its text and href go to.
     """
-    cards, open_cards, path, names = [], [], [], []
-    has_next = False
-    pieces = _MARKUP.split(html)
-    for source, text in zip(pieces[1::2], pieces[2::2], strict=True):
-        tag = source and read_tag(source)
-        if tag and not tag.closes:
-            has_next |= tag.is_next
-            if tag.is_card:
-                cards.append([None] * len(SELECTORS))
-                if not tag.is_empty:
-                    open_cards.append((len(path), cards[-1]))
-            for slot, href in tag.links:
-                for _, card in open_cards:
-                    if card[slot] is None:
-                        card[slot] = href
-            if not tag.is_empty:
-                path.append(tag)
-                names.append(tag.name)
-        elif tag and names and (names[-1] == tag.name or tag.name in names):
-            while names.pop() != tag.name:
-                pass
-            del path[len(names) :]
-            while open_cards and open_cards[-1][0] >= len(path):
-                open_cards.pop()
-        if text and open_cards and path[-1].texts:
-            _offer_text(unescape(text), path, open_cards)
-    return cards, has_next
-
-
-def scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the ``html`` column of each batch with ``cards`` and ``has_next``."""
-    read_tag = lru_cache(maxsize=4096)(_read_tag)
+
+    def __init__(self, parent: "_Element | None", name: str, css: str) -> None:
+        classes = set(_CLASS.findall(css))
+        if AMOUNT in classes and OLD_AMOUNT not in classes:
+            classes.add(OTHER_AMOUNT)
+        self.parent, self.name = parent, name
+        self.is_card = name == "div" and CARD_CLASS in classes
+        above = [*(parent.scopes if parent else []), *([set()] if self.is_card else [])]
+        self.scopes = [inherited | classes for inherited in above]
+        self.texts, self.links = [], []
+        for slot, selector in enumerate(SELECTORS):
+            if selector.css_class in classes and selector.tag in (None, name):
+                for level, inherited in enumerate(above):
+                    if selector.under is None or selector.under in inherited:
+                        targets = self.links if selector.reads == "href" else self.texts
+                        targets.append((level, slot))
+
+
+class CardScanner:
+    """Scans pages for cards. Cards repeat their markup, so each tag's effect is remembered."""
+
+    def __init__(self, memory: int = 20_000) -> None:
+        self._page = _Element(None, "", "")
+        self._child = lru_cache(memory)(_Element)
+        self._after = lru_cache(memory)(self._apply_tag)
+
+    def _apply_tag(
+        self, current: _Element, source: str | None
+    ) -> tuple[_Element, _Element | None, str | None]:
+        """The innermost open element after a tag, any card or link it opens, and its href."""
+        if source is None:
+            return current, None, None
+        name, attributes = _read_tag(source)
+        if source[0] == "/":
+            closed = current
+            while closed and closed.name != name:
+                closed = closed.parent
+            return (closed.parent if closed else current), None, None
+        opened = self._child(current, name, attributes.get("class", ""))
+        inner = current if name in _VOID or "/" in attributes else opened
+        return inner, (opened if opened.is_card or opened.links else None), attributes.get("href")
+
+    def cards(self, html: str) -> list[Card]:
+        """What each selector finds in each card, in document order.
+
+        An unclosed element ends with its parent or the page, and a stray end tag is ignored.
+        """
+        cards, open_cards, current = [], {}, self._page
+        pieces = _ANY_TAG.split(html)
+        for source, text in zip(pieces[1::2], pieces[2::2], strict=True):
+            current, opened, href = self._after(current, source)
+            if opened:
+                if opened.is_card:
+                    cards.append([None] * len(SELECTORS))
+                    open_cards[len(opened.scopes) - 1] = cards[-1]
+                for level, slot in opened.links:
+                    if open_cards[level][slot] is None:
+                        open_cards[level][slot] = href
+            if text:
+                for level, slot in current.texts:
+                    if open_cards[level][slot] is None or SELECTORS[slot].reads == "last text":
+                        open_cards[level][slot] = unescape(text)
+        return cards
+
+
+def has_next_button(html: str) -> bool:
+    """Whether the page has a next-page button that is not disabled."""
+    for source in filter(None, _UP_TO_LIST_ITEM.findall(html)):
+        classes = _CLASS.findall(_read_tag(source)[1].get("class", ""))
+        if NEXT_CLASS in classes and DISABLED_CLASS not in classes:
+            return True
+    return False
+
+
+def _pages(batch: pa.RecordBatch) -> Iterator[str]:
+    return (html.as_py() or "" for html in batch["html"])
+
+
+def html_to_cards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``html`` column of each batch with ``cards``."""
+    scanner = CardScanner()
+    for batch in batches:
+        cards = pa.array(map(scanner.cards, _pages(batch)), pa.list_(pa.list_(pa.string())))
+        yield batch.append_column("cards", cards).drop_columns(["html"])
+
+
+def html_to_has_next(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``html`` column of each batch with ``has_next``."""
     for batch in batches:
-        pages = [scan_page(html.as_py() or "", read_tag) for html in batch["html"]]
-        cards = pa.array([page[0] for page in pages], pa.list_(pa.list_(pa.string())))
-        has_next = pa.array([page[1] for page in pages], pa.bool_())
-        rest = batch.drop_columns(["html"])
-        yield rest.append_column("cards", cards).append_column("has_next", has_next)
+        has_next = pa.array(map(has_next_button, _pages(batch)), pa.bool_())
+        yield batch.append_column("has_next", has_next).drop_columns(["html"])

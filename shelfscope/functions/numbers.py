@@ -15,8 +15,8 @@ _THOUSANDS = r"(?i)mil|k|\x{212A}"
 
 
 def _finite_number(text: Column) -> Column:
-    number = F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_price(text: Column) -> Column:

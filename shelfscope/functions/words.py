@@ -42,14 +42,22 @@ def brand_or_unknown(brand: Column) -> Column:
     return F.coalesce(brand, F.lit(UNKNOWN_BRAND))
 
 
+def _any_of(terms: Iterable[str]) -> str:
+    """A pattern for any of the terms, longest first, that tests each initial letter only once."""
+    by_initial: dict[str, list[str]] = {}
+    for term in sorted(terms, key=len, reverse=True):
+        by_initial.setdefault(re.escape(term[0]), []).append(re.escape(term[1:]))
+    return "|".join(f"{initial}(?:{'|'.join(rests)})" for initial, rests in by_initial.items())
+
+
 def _whole_words(terms: Iterable[str]) -> str:
     """A pattern for any of the terms between word boundaries, testing each boundary once."""
     by_edges: dict[tuple[str, str], list[str]] = {}
     for term in terms:
         before, after = ("!" if re.match(r"\w", edge) else "=" for edge in (term[0], term[-1]))
-        by_edges.setdefault((before, after), []).append(re.escape(term))
+        by_edges.setdefault((before, after), []).append(term)
     pattern = "|".join(
-        f"(?<{before}{_WORD_CHARACTER})(?:{'|'.join(group)})(?{after}{_WORD_CHARACTER})"
+        f"(?<{before}{_WORD_CHARACTER})(?:{_any_of(group)})(?{after}{_WORD_CHARACTER})"
         for (before, after), group in by_edges.items()
     )
     return pattern or _NO_MATCH
@@ -66,20 +74,25 @@ def has_term(text: Column, terms: Sequence[str]) -> Column:
 
 
 def terms_in(text: Column, terms: Sequence[str]) -> Column:
-    """The distinct terms that occur in the text as whole words, overlapping ones included."""
-    lowered = F.lower(text)
-    hits = [
-        F.when(F.contains(lowered, F.lit(term)) & lowered.rlike(_whole_words([term])), term)
-        for term in distinct_terms(terms)
+    """The distinct terms that occur in the text as whole words, overlapping ones included.
+
+    Single words cannot overlap, so one search finds them all; only phrases need their own.
+    """
+    lowered, wanted = F.lower(F.coalesce(text, F.lit(""))), distinct_terms(terms)
+    words = [term for term in wanted if re.fullmatch(r"\w+", term)]
+    phrases = [
+        F.when(lowered.contains(term) & lowered.rlike(_whole_words([term])), term)
+        for term in wanted
+        if term not in words
     ]
-    return F.array_compact(F.array(*hits).cast("array<string>"))
+    found = F.regexp_extract_all(lowered, F.lit(_whole_words(words)), 0)
+    return F.array_except(F.concat(found, F.array(*phrases)), F.array(F.lit(None)))
 
 
 def first_named_brand(text: Column, dictionary: BrandDictionary) -> Column:
     """The brand of the keyword that stands first in the text as a whole word, or null."""
     brands = {keyword.lower(): brand for keyword, brand in reversed(dictionary)}
-    longest_first = sorted(brands, key=len, reverse=True)
-    found = F.regexp_extract(F.lower(text), _whole_words(longest_first), 0)
+    found = F.regexp_extract(F.lower(text), _whole_words(brands), 0)
     place = F.array_position(F.lit(list(brands)).cast("array<string>"), found)
     return F.get(F.lit(list(brands.values())).cast("array<string>"), place.cast("int") - 1)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.words import words_of
+from shelfscope.sources.scratch import cached
 
 # A fitted model: it adds its prediction to any rows that have its input columns.
 Model = Callable[[DataFrame], DataFrame]
@@ -61,7 +62,8 @@ def fit_probability(
     learner = LogisticRegression(
         regParam=caution / rows, maxIter=15, tol=1e-4, predictionCol="", rawPredictionCol=""
     )
-    fitted = learner.fit(encode(labelled)).setProbabilityCol("_chances")
+    with cached(encode(labelled).select("features", "label")) as examples:
+        fitted = learner.fit(examples).setProbabilityCol("_chances")
 
     def predict(frame: DataFrame) -> DataFrame:
         chance = vector_to_array(F.col("_chances"))[1]

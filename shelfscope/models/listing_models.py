@@ -14,6 +14,7 @@ from shelfscope.models.features import (
     title_tokens,
 )
 from shelfscope.rules import DEFAULT_RULES
+from shelfscope.sources.scratch import cached
 
 
 def _rating_features() -> list[Column]:
@@ -37,7 +38,8 @@ def fit_price_model(training: DataFrame, vocabulary_size: int = 384) -> Model:
     tokens = F.concat(title_tokens(), category_tokens("brand", "demand_level"))
     encode = fit_encoder(training, tokens, vocabulary_size, _rating_features())
     learner = LinearRegression(solver="normal", regParam=5 / rows + 1e-6)
-    fitted = learner.fit(encode(training).select("features", F.log("price").alias("label")))
+    with cached(encode(training).select("features", F.log("price").alias("label"))) as examples:
+        fitted = learner.fit(examples)
 
     def predict(listings: DataFrame) -> DataFrame:
         price = clip(F.exp("prediction"), low, high).alias("predicted_price")

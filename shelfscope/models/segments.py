@@ -5,6 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.sources.scratch import cached
+
 
 def _standardised(listings: DataFrame, axes: list[Column]) -> Column:
     """A listing's point, with every axis scaled to mean 0 and variance 1, or 0 if constant."""
@@ -31,7 +33,8 @@ def market_clusters(enriched: DataFrame, clusters: int = 6, seed: int = 0) -> Da
     point, features = F.col("point"), array_to_vector(F.col("point"))
     points = listings.select("listing_id", "price", _standardised(listings, axes).alias("point"))
     learner = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.01, weightCol="count")
-    fitted = learner.fit(points.groupBy("point").count().withColumn("features", features))
+    with cached(points.groupBy("point").count().select(features.alias("features"), "count")) as weighted:
+        fitted = learner.fit(weighted)
     assigned = fitted.transform(points.withColumn("features", features))
 
     centre = F.array(*(F.avg(point[axis]) for axis in range(len(axes))))

@@ -55,28 +55,32 @@ def _complete_traits(titles: DataFrame) -> DataFrame:
     seen configuration that does not contradict it. To find that by an equi-join, every
     configuration is listed under each way of leaving some of its traits out.
     """
-    undisputed = titles.groupBy("family").agg(
-        *(F.when(F.min(name) == F.max(name), F.min(name)).alias(f"only_{name}") for name in TRAITS)
+    agreed = {name: F.min(name) == F.max(name) for name in TRAITS}
+    families = titles.groupBy("family").agg(
+        *(F.when(agreed[name], F.min(name)).alias(f"only_{name}") for name in TRAITS),
+        (~F.least(*agreed.values())).alias("disputed"),
     )
     stated = F.struct(*(F.coalesce(name, f"only_{name}").alias(name) for name in TRAITS))
     filled = checkpointed(
-        lookup(titles, undisputed, ["family"]).select(
-            *titles.drop(*TRAITS).columns, stated.alias("stated")
+        lookup(titles, families, ["family"]).select(
+            *titles.drop(*TRAITS).columns, "disputed", stated.alias("stated")
         )
     )
 
     full = F.col("full")
     choices = ((full[name].alias(name), F.lit(None).alias(name)) for name in TRAITS)
-    partial_views = F.array_distinct(F.array(*(F.struct(*kept) for kept in product(*choices))))
+    partial_views = F.array(*(F.struct(*kept) for kept in product(*choices)))
     detail = sum(full[name].isNotNull().cast("int") for name in TRAITS)
     best = (
-        filled.groupBy("family", F.col("stated").alias("full"))
+        filled.filter("disputed")
+        .groupBy("family", F.col("stated").alias("full"))
         .agg(F.sum("sightings").alias("sightings"))
         .withColumn("stated", F.explode(partial_views))
         .groupBy("family", "stated")
         .agg(F.max(F.struct(detail, "sightings", "full"))["full"].alias("full"))
     )
-    return lookup(filled, best, ["family", "stated"]).select("*", "full.*").drop("stated", "full")
+    resolved = lookup(filled, best, ["family", "stated"], "left")
+    return resolved.withColumn("full", F.coalesce("full", "stated")).select("*", "full.*")
 
 
 def resolve_titles(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:

@@ -1,12 +1,13 @@
 """The tables behind the dashboard's ten charts. Each takes a slice of enriched listings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.categories import DEMAND_LEVELS, PRICE_SEGMENTS, Scale
 from shelfscope.functions.numbers import comparable_mean
 from shelfscope.scaling.groups import lookup
 from shelfscope.scaling.quantiles import count_values, quantile, rank_values
+from shelfscope.sources.constants import constant_rows
 from shelfscope.sources.scratch import staged
 
 # Marker sizes of the positioning map, one per demand level.
@@ -20,15 +21,10 @@ def _listings() -> Column:
     return F.count("*").alias("listings")
 
 
-def categories(spark: SparkSession, scale: Scale, name: str) -> DataFrame:
-    """One row per label of a scale, in a column called ``name``, with its ``position``."""
-    labels = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(scale.labels))).alias(name))
-    return labels.withColumn("position", scale.position_of(F.col(name)))
-
-
 def _count_categories(sliced: DataFrame, scale: Scale, name: str) -> DataFrame:
     """Listings per label, with 0 for the labels that no listing has."""
-    zeros = categories(sliced.sparkSession, scale, name).select(name, F.lit(0).alias("listings"))
+    unused = [(label, 0) for label in scale.labels]
+    zeros = constant_rows(sliced.sparkSession, "label string, listings int", unused)
     ones = sliced.select(name, F.lit(1).alias("listings"))
     return ones.union(zeros).groupBy(name).agg(F.sum("listings").alias("listings"))
 

@@ -79,30 +79,36 @@ def rejection_reason(rules: CleaningRules) -> Column:
     )
 
 
-def laptop_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Every card that breaks no rule, typed and with ``url`` as ``_source``; repeats stay.
+def clean_offers(
+    raw: DataFrame,
+    rules: CleaningRules,
+    line_order: Sequence[str] = ("line_id",),
+    within: Sequence[str] = (),
+    **totals: Column,
+) -> DataFrame:
+    """The last card of every offer that breaks no rule, typed, with aggregates over its cards.
 
-    The rules read only the offer key, so applying them before deduplication keeps the same
-    offers and shuffles fewer rows.
+    The rules read only the offer key, so their order never changes the result. The cheap ones
+    run before the shuffle, and the costly title search after it, once per offer.
     """
+    plausible = with_offer_key(raw, rules).filter(
+        F.col("name").isNotNull()
+        & F.col("new_money").between(rules.price_min, rules.price_max)
+        & F.col("brand").isNotNull()
+    )
+    order = ["source_file", *line_order]
+    unread = set(plausible.columns) - {*within, *CARD_FIELDS, *order, *totals}
+    offers = keep_last(plausible.drop(*unread), [*within, *OFFER_KEY], order, **totals)
+    searched = with_columns_once(offers, {"_accessory": has_term(F.col("name"), rules.noise_terms)})
     rating = F.coalesce(parse_rating(F.col("reviews_rating_number")), F.lit(0.0))
     return (
-        with_offer_key(raw, rules)
-        .filter(rejection_reason(rules).isNull())
+        searched.filter(~F.col("_accessory"))
+        .drop("_accessory")
         .withColumn("reviews_rating_number", rating)
         .withColumnRenamed("url", "_source")
     )
 
 
-def last_per_offer(
-    rows: DataFrame, line_order: Sequence[str] = ("line_id",), within: Sequence[str] = ()
-) -> DataFrame:
-    """Each offer's last row by batch name and then ``line_order``, per value of ``within``."""
-    stored = [name for name in CLEAN_LISTING.names if name in rows.columns]
-    narrow = rows.select(*within, *stored, *line_order)
-    return keep_last(narrow, [*within, *OFFER_KEY], ["source_file", *line_order])
-
-
 def stamp(offers: DataFrame, run_time: datetime | None, extra: Sequence[str] = ()) -> DataFrame:
     """Lay offers out as the clean table, all with one load time, which defaults to now."""
     stamped = offers.withColumn("_datetime", local_time(run_time or datetime.now()))
@@ -125,4 +131,4 @@ def clean_listings(
         line_order: the columns that order the cards of one ``source_file``.
         within: extra columns to keep; deduplication never spans their values.
     """
-    return stamp(last_per_offer(laptop_rows(raw, rules), line_order, within), run_time, within)
+    return stamp(clean_offers(raw, rules, line_order, within), run_time, within)

@@ -98,7 +98,8 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
     A duplicate names its offer's last row in ``superseded_by``, even if that row is dropped too.
     """
-    keyed = with_offer_key(conform(raw).withColumn("card", F.struct(*CARD_FIELDS)), rules)
+    rewritten = ("brand", "old_money", "new_money")
+    keyed = with_offer_key(conform(raw).withColumn("raw", F.struct(*rewritten)), rules)
     sightings = keyed.select(*OFFER_KEY, *_ARRIVAL)
     repeated = (
         keep_last(sightings, OFFER_KEY, _ARRIVAL, copies=F.count("*"))
@@ -115,5 +116,5 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         "source_file",
         "reason",
         F.when(superseded, F.col("last_line")).alias("superseded_by"),
-        "card.*",
+        *(f"raw.{field}" if field in rewritten else field for field in CARD_FIELDS),
     )

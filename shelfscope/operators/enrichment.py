@@ -30,16 +30,23 @@ def enrich(listings: DataFrame) -> DataFrame:
     saving = old_price - price
     percent_off = clip(100 * saving / old_price, 0.0, 100.0)
     sales = sales_estimate(F.col("sales_bucket").cast("string"))
-    return listings.withColumns(numbers).withColumns(
-        {
-            "brand": brand_or_unknown(F.col("brand")),
-            "rating": clip(F.col("rating"), 0.0, 5.0),
-            "price_bucket": PRICE_SEGMENTS.label_for(price),
-            "sales_estimate": sales,
-            "demand_level": DEMAND_LEVELS.label_for(sales),
-            "discount_amount": F.when(saving < 0, 0.0).otherwise(saving),
-            "discount_pct": F.when(old_price > 0, F.coalesce(percent_off, F.lit(0.0))).otherwise(0),
-        }
+    return (
+        listings.withColumns(numbers)
+        .withColumns(
+            {
+                "brand": brand_or_unknown(F.col("brand")),
+                "rating": clip(F.col("rating"), 0.0, 5.0),
+                "price_bucket": PRICE_SEGMENTS.label_for(price),
+                "sales_estimate": sales,
+            }
+        )
+        .withColumns(
+            {
+                "demand_level": DEMAND_LEVELS.label_for(F.col("sales_estimate")),
+                "discount_amount": F.when(saving < 0, 0.0).otherwise(saving),
+                "discount_pct": F.coalesce(F.when(old_price > 0, percent_off), F.lit(0.0)),
+            }
+        )
     )
 
 

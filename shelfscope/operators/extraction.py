@@ -3,7 +3,7 @@
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from shelfscope.functions import markup
 from shelfscope.functions.links import is_first_page
@@ -11,13 +11,11 @@ from shelfscope.functions.times import week_of
 from shelfscope.functions.words import brand_of, brand_or_unknown, brand_text
 from shelfscope.rules import BrandDictionary
 from shelfscope.scaling.rows import use_all_cores
-from shelfscope.schemas import CARD_FIELDS, record
+from shelfscope.schemas import CARD_FIELDS
 
 # The scanner is sent along with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
-_FINDINGS = record(cards=ArrayType(ArrayType(StringType())), has_next=BooleanType())
-
 _SLOTS = {
     field: [slot for slot, selector in enumerate(markup.SELECTORS) if selector.field == field]
     for field in CARD_FIELDS
@@ -26,13 +24,19 @@ _FIELDS_WITH_FALLBACKS = [field for field, slots in _SLOTS.items() if len(slots)
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` with ``cards`` and ``has_next``, for a table or a stream of pages.
+    """Replace ``html`` with the findings of its ``cards``, for a table or a stream of pages.
 
     Pages are scanned where they are read, and copies are dropped afterwards, because what a page
     yields is much cheaper to shuffle than its markup.
     """
-    schema = StructType([*pages.drop("html").schema.fields, *_FINDINGS.fields])
-    return use_all_cores(pages).mapInArrow(markup.scan_batches, schema)
+    schema = pages.drop("html").schema.add("cards", ArrayType(ArrayType(StringType())))
+    return use_all_cores(pages).mapInArrow(markup.html_to_cards, schema)
+
+
+def scan_next_buttons(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` with ``has_next``, which is much quicker than finding the cards."""
+    schema = pages.drop("html").schema.add("has_next", BooleanType())
+    return use_all_cores(pages).mapInArrow(markup.html_to_has_next, schema)
 
 
 def _candidates(field: str) -> list[Column]:

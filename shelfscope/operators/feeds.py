@@ -21,11 +21,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("json_text")
     filled = lines.filter(~json_lines.is_blank(text))
-    quoted = with_columns_once(filled, {"_quoted": json_lines.quote_bare_numbers(text)})
-    parsed = with_columns_once(quoted, {"_card": json_lines.parse_line(F.col("_quoted"))})
-    card = F.col("_card")
-    columns = {"is_valid": card.isNotNull(), **json_lines.card_columns(card)}
-    return parsed.withColumns(columns).drop("_quoted", "_card")
+    line, card = F.col("_line"), F.col("_card")
+    read = filled.withColumn("_line", json_lines.quote_bare_numbers(text))
+    read = with_columns_once(read, {"_card": json_lines.parse_line(line)})
+    read = with_columns_once(read, {"is_valid": json_lines.is_valid(line, card)})
+    fields = json_lines.card_columns(F.when(F.col("is_valid"), card))
+    return read.withColumns(fields).drop("_line", "_card")
 
 
 def parse_or_fail(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions import display
 from shelfscope.functions.categories import DEMAND_LEVELS, PRICE_SEGMENTS, has_high_traction
 from shelfscope.functions.numbers import comparable_mean
-from shelfscope.operators.charts import categories
+from shelfscope.sources.constants import constant_rows
 
 TOP_RATING = 4.5
 
@@ -38,10 +38,13 @@ def filter_domains(enriched: DataFrame) -> DataFrame:
         *_SCALES,
         F.lit("all").alias("price"),
     ).unpivot(["listings", "amount"], None, "dimension", "choice")
-    for name, scale in _SCALES.items():
-        declared = categories(enriched.sparkSession, scale, "choice")
-        unused = declared.select(F.lit(0).alias("listings"), F.lit(name).alias("dimension"), "choice")
-        choices = choices.unionByName(unused, allowMissingColumns=True)
+    declared = {name: scale.labels for name, scale in _SCALES.items()} | {"price": ("all",)}
+    always_offered = constant_rows(
+        enriched.sparkSession,
+        "dimension string, choice string, listings int",
+        [(name, label, 0) for name, labels in declared.items() for label in labels],
+    )
+    choices = choices.unionByName(always_offered, allowMissingColumns=True)
     domains = choices.groupBy("dimension", "choice").agg(
         F.sum("listings").alias("listings"),
         F.min("amount").alias("min_price"),
@@ -70,8 +73,8 @@ def market_insights(sliced: DataFrame) -> DataFrame:
         for ordinal, (kind, column) in enumerate(_INSIGHT_COLUMNS.items(), start=1)
     ]
     # This row loses first place to any brand, so it shows only when there is no listing.
-    no_data = sliced.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(1).alias("ordinal"), F.lit("none").alias("kind"), F.lit(0).alias("listings")
+    no_data = constant_rows(
+        sliced.sparkSession, "ordinal int, kind string, listings int", [(1, "none", 0)]
     )
     counts = (
         sliced.select(F.inline(F.array(*observations)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import links
-from shelfscope.operators.extraction import scan_pages
+from shelfscope.operators.extraction import scan_next_buttons
 from shelfscope.scaling.groups import keep_last, lookup
 
 
@@ -27,7 +27,7 @@ def _with_links(fetches: DataFrame, pages: DataFrame) -> DataFrame:
 
 def next_pages(pages: DataFrame) -> DataFrame:
     """Per page: the address of its next page, if any, and whether its crawl holds that page."""
-    fetches = scan_pages(pages).drop("cards").dropDuplicates(["page_id"])
+    fetches = scan_next_buttons(pages).dropDuplicates(["page_id"])
     return _with_links(fetches, pages).select(
         "page_id", "base_url", "page_no", "has_next", "next_url", "next_stored"
     )
@@ -40,7 +40,7 @@ def follow_searches(pages: DataFrame) -> DataFrame:
     last fetch of an address counts. Page n always links to the regular address of page n + 1, so
     the walk stops at the lowest regular page that leads nowhere and needs no iteration.
     """
-    scanned = scan_pages(pages).drop("cards")
+    scanned = scan_next_buttons(pages)
     fetches = keep_last(scanned, ["crawled_at", "url"], ["fetched_at", "page_id"])
     url, base, number = F.col("url"), F.col("base_url"), F.col("page_no")
     is_regular = (url == base) | ((number > 1) & (url == links.url_after(base, number - 1)))

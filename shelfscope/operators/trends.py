@@ -96,10 +96,11 @@ def weekly_item_churn(sightings: DataFrame) -> DataFrame:
 
 def demand_transitions(sightings: DataFrame) -> DataFrame:
     """How adverts move between demand levels in consecutive weeks, and how many got cheaper."""
-    level = DEMAND_LEVELS.position_for(sales_estimate(F.col("sales_bucket")))
-    steps = last_per_week(sightings, level.alias("level")).select(
-        DEMAND_LEVELS.label_at(a_week_earlier("level", timeline("week"))).alias("from_level"),
-        DEMAND_LEVELS.label_at(F.col("level")).alias("to_level"),
+    weeks = last_per_week(sightings, "sales_bucket")
+    counted = weeks.withColumn("sales", sales_estimate(F.col("sales_bucket")))
+    steps = counted.withColumn("to_level", DEMAND_LEVELS.label_for(F.col("sales"))).select(
+        a_week_earlier("to_level", timeline("week")).alias("from_level"),
+        "to_level",
         (F.col("price") < a_week_earlier("price", timeline("week"))).alias("cheaper"),
     )
     moves = (

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.words import brand_of, brand_text, distinct_terms, terms_in
 from shelfscope.rules import BrandDictionary
 from shelfscope.scaling.rows import with_columns_once
+from shelfscope.sources.constants import constant_rows
 
 
 def _rows_where(condition: Column) -> Column:
@@ -45,8 +45,8 @@ def noise_term_impact(raw: DataFrame, labels: DataFrame, terms: Sequence[str]) -
             F.count_if(~F.col("is_laptop")).alias("labelled_others"),
         )
     )
-    listed = pa.table({"term": pa.array(distinct_terms(terms), pa.string())})
-    every_term = raw.sparkSession.createDataFrame(listed)
+    listed = [(term,) for term in distinct_terms(terms)]
+    every_term = constant_rows(raw.sparkSession, "term string", listed)
     return every_term.join(removed, "term", "left").join(labelled, "term", "left").fillna(0)
 
 
@@ -73,13 +73,11 @@ def brand_keyword_audit(raw: DataFrame, entries: Sequence[tuple[int, str, str]])
         .groupBy("priority", (F.col("place") == 0).alias("won"), "title_brand", "printed_brand")
         .agg(F.sum("rows").alias("rows"))
     )
-    schema = pa.schema({"priority": pa.int64(), "keyword": pa.string(), "brand": pa.string()})
-    listed = pa.Table.from_struct_array(pa.array(entries, pa.struct(schema)))
     won, brand = F.col("won"), F.col("brand")
     return (
-        raw.sparkSession.createDataFrame(listed)
+        constant_rows(raw.sparkSession, "priority bigint, keyword string, brand string", entries)
         .join(outcomes, "priority", "left")
-        .groupBy(*schema.names)
+        .groupBy("priority", "keyword", "brand")
         .agg(
             F.sum("rows").alias("rows_matched"),
             _rows_where(won).alias("rows_won"),

@@ -13,6 +13,7 @@ from shelfscope.operators.cleaning import clean_listings
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.rows import use_all_cores
 from shelfscope.sources import manifest, raw_feed, snapshots
 from shelfscope.sources.scratch import staged
 
@@ -74,7 +75,7 @@ def load_accepted_files(
     nothing: it is listed in the warehouse's ``rejected_files`` table and stays out of the
     manifest, so that it is loaded once it has been repaired.
     """
-    pending = manifest.unrecorded(lines, warehouse.manifest_folder)
+    pending = manifest.unrecorded(use_all_cores(lines), warehouse.manifest_folder)
     verdicts = staged(feeds.validate_files(pending))
     malformed = F.format_string("%s malformed lines from line %s", "bad_lines", "first_bad_line")
     reason = F.concat_ws(
@@ -86,7 +87,7 @@ def load_accepted_files(
     snapshots.replace_table(rejected, warehouse.folder("rejected_files"))
 
     accepted = verdicts.filter("accepted").select("source_file")
-    cards = feeds.parse_lines(lookup(lines, accepted, ["source_file"], "left_semi"))
+    cards = feeds.parse_lines(lookup(pending, accepted, ["source_file"], "left_semi"))
     published = warehouse.publish(clean_listings(cards, rules, run_time))
     manifest.record(accepted, warehouse.manifest_folder)
     return published

@@ -12,6 +12,7 @@ from shelfscope.operators import charts, overview
 from shelfscope.operators.enrichment import WHOLE_MARKET, Selection, explorer_rows, market_slice
 from shelfscope.operators.kpis import KPI_NAMES, market_kpis
 from shelfscope.sources import snapshots
+from shelfscope.sources.constants import constant_rows
 from shelfscope.sources.folders import literal_path
 
 Report = dict[str, DataFrame]
@@ -92,7 +93,7 @@ def read_report(spark: SparkSession, report_dir: str) -> Report:
 def headline_figures(spark: SparkSession, report: Report) -> DataFrame:
     """A report's KPIs and bar charts as one long table of (section, label, value)."""
     if not report:
-        return spark.createDataFrame([], "section string, label string, value double")
+        return constant_rows(spark, "section string, label string, value double")
     kpis = report["kpis"].select(
         F.lit("kpi").alias("section"), *(F.col(name).cast("double") for name in KPI_NAMES)
     )

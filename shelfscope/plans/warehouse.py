@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.plans.views import quoted, refresh_views
 from shelfscope.schemas import CLEAN_LISTING, OFFER_KEY
 from shelfscope.sources import folders, jsonl, manifest, snapshots
+from shelfscope.sources.constants import constant_rows
 
 DEFAULT_TABLE_NAME = "notebooks"
 
@@ -48,12 +49,12 @@ class Warehouse:
         """The clean table, or no rows before the first load."""
         if self.has_table():
             return self.read_table()
-        return self.spark.createDataFrame([], CLEAN_LISTING)
+        return constant_rows(self.spark, CLEAN_LISTING)
 
     def read_copy(self) -> DataFrame:
         """The JSONL copy of the table, or no rows before the first export."""
         if not folders.exists(self.spark, self.folder("jsonl")):
-            return self.spark.createDataFrame([], CLEAN_LISTING)
+            return constant_rows(self.spark, CLEAN_LISTING)
         return jsonl.read_jsonl(self.spark, self.folder("jsonl"), CLEAN_LISTING)
 
     def rows_per_batch(self) -> DataFrame:

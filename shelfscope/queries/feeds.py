@@ -8,6 +8,7 @@ from shelfscope.plans.quarantine import sort_out_lines
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.queries import RUN_TIME
 from shelfscope.queries import shared_sql as sql
+from shelfscope.scaling.rows import use_all_cores
 from shelfscope.schemas import CARD_FIELDS
 from shelfscope.sources.scratch import scratch_folder
 from shelfscope.sources.tables import read_rules, read_table
@@ -49,7 +50,7 @@ READ_FEED_LINES_SQL = f"WITH {_FEED} SELECT * FROM cards"
 
 def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw file may be loaded, and what is wrong with it if not."""
-    return feeds.validate_files(read_table(spark, data_dir, "feed_lines"))
+    return feeds.validate_files(use_all_cores(read_table(spark, data_dir, "feed_lines")))
 
 
 VALIDATE_FEED_FILES_SQL = f"WITH {_FEED} SELECT * FROM verdicts"

@@ -10,17 +10,16 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     """Like ``withColumns``, but each expression is evaluated once per row whatever follows.
 
     Catalyst copies an ordinary column's expression into every later filter that mentions it,
-    which would repeat a parse or a keyword search many times. It does not look inside a
-    generator, so the columns are produced by one that yields a single row.
+    which would repeat a parse or a keyword search many times. It does not look through a
+    generator, so the columns are passed through one that yields a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = [name for name in frame.columns if name not in columns]
-    return frame.select(*kept, F.inline(F.array(values)))
+    return frame.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread an input that has too few splits to occupy the cluster; leave any other alone."""
+    """Spread a scan that has too few splits to occupy the cluster; leave any other alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or 2 * frame.rdd.getNumPartitions() > cores:
+    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
         return frame
     return frame.repartition(cores)

@@ -61,8 +61,10 @@ def with_running(
     ``block`` must never decrease along the order. A task holds one block of a group, or one
     summary row for each of its blocks, and never the whole group.
     """
-    blocked = frame.withColumn("_cell", F.struct(block.alias("_block"), *keys))
-    summaries = blocked.groupBy("_cell").agg(
+    # Structs are equal even if they hold nulls, and the hash in front keeps sorting them cheap.
+    identity, cell = F.struct(block.alias("_block"), *keys), ["_hash", "_cell"]
+    blocked = frame.withColumn("_cell", identity).withColumn("_hash", F.xxhash64("_cell"))
+    summaries = blocked.groupBy(*cell).agg(
         *(column.aggregate(column.value).alias(name) for name, column in columns.items())
     )
     group = [f"_cell.{key}" for key in keys]
@@ -70,10 +72,10 @@ def with_running(
     for name, (value, span, aggregate, combine) in columns.items():
         carry = f"_carried_{name}"
         carried[carry] = aggregate(F.col(name)).over(_window(span, group, ["_cell._block"]))
-        inside = aggregate(value).over(_window(span, ["_cell"], order))
+        inside = aggregate(value).over(_window(span, cell, order))
         results[name] = F.col(carry) if span == "group" else combine(F.col(carry), inside)
-    other_blocks = summaries.withColumns(carried).select("_cell", *carried)
-    return blocked.join(other_blocks, "_cell").withColumns(results).drop("_cell", *carried)
+    other_blocks = summaries.withColumns(carried).select(*cell, *carried)
+    return blocked.join(other_blocks, cell).withColumns(results).drop(*cell, *carried)
 
 
 def magnitude_block(number: Column) -> Column:
@@ -95,12 +97,10 @@ def with_sampled_block(frame: DataFrame, order: Sequence[str], name: str) -> Dat
     place = F.struct(*order)
     sample = frame.select(*order).orderBy(F.xxhash64(*order), *order).limit(2**depth - 1)
     cuts = sample.agg(F.sort_array(F.collect_list(place))).scalar()
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = F.lit([2**level for level in reversed(range(depth))])
-    blocked = frame.withColumn("_cuts", cuts).withColumn(name, F.aggregate(steps, F.lit(0), bisect))
+    blocked, passed = frame.withColumns({"_cuts": cuts, name: F.lit(0)}), F.col(name)
+    for step in (2**level for level in reversed(range(depth))):
+        further = F.get("_cuts", passed + step - 1) <= place
+        blocked = blocked.withColumn(name, F.when(further, passed + step).otherwise(passed))
     return blocked.drop("_cuts")
 
 

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.sources import folders
+from shelfscope.sources.constants import constant_rows
 
 
 def names_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """Batch names from a folder listing as a ``source_file`` column."""
-    return spark.createDataFrame(pa.table({"source_file": pa.array(names, pa.string())}))
+    return constant_rows(spark, "source_file string", [(name,) for name in names])
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

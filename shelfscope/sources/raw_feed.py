@@ -90,4 +90,5 @@ def stream_lines(spark: SparkSession, raw_dir: str, max_files: int | None = None
     reader = reader.option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _tag_lines(reader.text(f"{folders.literal_path(raw_dir)}/[^._]*{BATCH_SUFFIX}"))
+    text = reader.text(folders.literal_path(raw_dir), pathGlobFilter=f"{{*{BATCH_SUFFIX},part-*}}")
+    return _tag_lines(text).filter(F.col("source_file").endswith(BATCH_SUFFIX))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from shelfscope.operators import cleaning, feeds
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
+from shelfscope.scaling.groups import keep_last
+from shelfscope.schemas import OFFER_KEY
 from shelfscope.sources import folders, raw_feed
 from shelfscope.streaming.runner import start_job
 
@@ -39,16 +41,17 @@ def ingest_new_batches(
 
     def stage(lines: DataFrame, batch_id: int) -> None:
         cards = feeds.parse_or_fail(raw_feed.with_line_ids(lines))
-        rows = cleaning.laptop_rows(cards, rules)
-        rows.write.mode("overwrite").parquet(f"{staging}/{batch_id:012d}")
+        offers = cleaning.clean_offers(cards, rules, raw_feed.LINE_ORDER)
+        offers.write.mode("overwrite").parquet(f"{staging}/{batch_id:012d}")
 
     start_job(raw_feed.stream_lines(spark, raw_dir, max_files), job_dir, stage).awaitTermination()
 
     pending = _unpublished(warehouse, staging)
     if not pending:
         return False
-    rows = spark.read.parquet(*map(folders.literal_path, pending))
-    offers = cleaning.last_per_offer(rows, raw_feed.LINE_ORDER)
+    offers = spark.read.parquet(*map(folders.literal_path, pending))
+    if len(pending) > 1:
+        offers = keep_last(offers, OFFER_KEY, ["source_file", *raw_feed.LINE_ORDER])
     published = warehouse.publish(cleaning.stamp(offers, run_time))
     folders.mark_complete(spark, pending[0])
     return published

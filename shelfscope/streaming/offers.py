@@ -1,11 +1,11 @@
 """A cumulative table of clean offers, kept up to date from a stream of raw listings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
-from shelfscope.operators.cleaning import laptop_rows
+from shelfscope.operators.cleaning import clean_offers
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.scaling.groups import keep_last
 from shelfscope.schemas import CLEAN_LISTING, OFFER_KEY, record
@@ -27,31 +27,25 @@ def offer_table(spark: SparkSession, job_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{job_dir}/offers", OFFER, OFFER_KEY)
 
 
-def _combine(offers: DataFrame) -> DataFrame:
-    """Merge rows of the same offer. Their order of arrival does not matter."""
-    return keep_last(
-        offers,
-        OFFER_KEY,
-        ["source_file", "line_id"],
-        sightings=F.sum("sightings"),
-        first_seen=F.min("first_seen"),
-        last_seen=F.max("last_seen"),
-    )
+def _totals() -> dict[str, Column]:
+    return {
+        "sightings": F.sum("sightings"),
+        "first_seen": F.min("first_seen"),
+        "last_seen": F.max("last_seen"),
+    }
 
 
 def start_offer_upsert(
     raw: DataFrame, job_dir: str, rules: CleaningRules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each batch's offers. The table is the only state, so no row is ever too late."""
-    seen = F.col("crawled_at")
-    rows = laptop_rows(raw, rules).withColumns(
-        {"sightings": F.lit(1), "first_seen": seen, "last_seen": seen}
-    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table = offer_table(batch.sparkSession, job_dir)
-        with cached(_combine(batch)) as arrived:
-            known = table.read(matching=arrived.select(*OFFER_KEY))
-            table.upsert(batch_id, _combine(arrived.unionByName(known)))
+        with cached(clean_offers(batch, rules, **_totals())) as arrived:
+            both = arrived.unionByName(table.read(matching=arrived.select(*OFFER_KEY)))
+            table.upsert(batch_id, keep_last(both, OFFER_KEY, ["source_file", "line_id"], **_totals()))
 
-    return start_job(rows.select(*OFFER.names), job_dir, upsert, every)
+    seen = F.col("crawled_at")
+    counted = raw.withColumns({"sightings": F.lit(1), "first_seen": seen, "last_seen": seen})
+    return start_job(counted, job_dir, upsert, every)
