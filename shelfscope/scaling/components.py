@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.scaling.groups import lookup
-from shelfscope.sources.scratch import checkpointed
+from shelfscope.sources.scratch import checkpointed, staged
+
+# A new random order guarantees progress on any graph. Keeping it for a few steps lets the node
+# that has absorbed a hub win again, so that a star of any size is gone after two.
+_STEPS_PER_ORDER = 4
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -17,13 +21,14 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Give each node the node with the smallest hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")]
+    votes = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
+    return votes.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in "ab":
+    """The edges that remain once every node has been replaced by its leader."""
+    for end in ("a", "b"):
         renamed = lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"])
         edges = renamed.drop("node").withColumnRenamed("component", end)
     return _simple(edges)
@@ -36,11 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash, which shrinks any graph by a constant factor, so even a chain takes a logarithmic number
     of steps. Finished components leave the graph, and no task collects a node's neighbours.
     """
-    edges = checkpointed(_simple(edges))
+    edges = staged(_simple(edges))
     steps = []
-    for seed in count():
-        steps.append(checkpointed(_choose_leaders(edges, seed)))
-        edges = checkpointed(_contract(edges, steps[-1]))
+    for step in count():
+        steps.append(checkpointed(_choose_leaders(edges, seed=step // _STEPS_PER_ORDER)))
+        edges = staged(_contract(edges, steps[-1]))
         if edges.isEmpty():
             break
 
@@ -50,4 +55,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = lookup(leaders, later, ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return labels
+    return staged(labels)

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.sources.folders import literal_path, resolve
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -31,21 +33,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and cut its lineage, for results that later steps read repeatedly."""
+    """Compute a frame now and cut its lineage, for results that later steps read repeatedly.
+
+    A checkpoint keeps the optimizer's guess at its size. Joins multiply such guesses, so a loop
+    that joins a result to itself must use ``staged``, or planning soon takes longer than running.
+    """
     _checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """Write a frame as a scratch table and read it back.
+    """Write a frame as a scratch table, which lasts as long as the application, and read it back.
 
-    Unlike a checkpoint, the table has a known size. A join can then broadcast it, if it is under
-    Spark's threshold, without first shuffling the other side.
+    Unlike a checkpoint, the table has a measured size. A join can then broadcast it, if it is
+    under Spark's threshold, without first shuffling the other side.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    file_system, location = resolve(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(literal_path(folder))
 
 
 @contextmanager
