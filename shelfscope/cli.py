@@ -6,19 +6,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.cleaning import clean_listings
 from shelfscope.operators.enrichment import Selection
 from shelfscope.plans import backfill, crawl, load, merge, report
+from shelfscope.plans.views import VIEW_NAMES
 from shelfscope.plans.warehouse import DEFAULT_TABLE_NAME, Warehouse
 from shelfscope.queries.index import all_queries
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.schemas import RAW_LISTING, RESULT_PAGE
 from shelfscope.session import build_session
+from shelfscope.sources.inbox import stream_table
 from shelfscope.sources.tables import read_rules
 from shelfscope.streaming import daily_prices, ingest, offers, pages, price_alerts
-from shelfscope.streaming.runner import stream_table
 
 Arguments = argparse.Namespace
 
@@ -38,6 +39,13 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.table)
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=60)
+
+
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Write the cards of stored pages as one JSONL batch per crawl."""
     crawl.extract_feed(spark.read.parquet(args.pages), args.raw_dir)
@@ -45,7 +53,8 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Replace the clean table with the listings of the batches not loaded yet."""
-    load.load_new_batches(args.raw_dir, _warehouse(spark, args), _rules(spark, args))
+    warehouse, rules = _warehouse(spark, args), _rules(spark, args)
+    load.load_new_batches(args.raw_dir, warehouse, rules, skip_broken=args.skip_broken)
 
 
 def _crawl(spark: SparkSession, args: Arguments) -> None:
@@ -81,10 +90,17 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     tables["kpis"].show(vertical=True)
 
 
+def _view(spark: SparkSession, args: Arguments) -> None:
+    """Query one of the SQL views over the clean table."""
+    _warehouse(spark, args).register()
+    _deliver(spark.table(args.view), args)
+
+
 def _stream_listings(spark: SparkSession, args: Arguments) -> None:
     """Keep a table up to date from arriving Parquet files of raw listings."""
     raw = stream_table(spark, args.inbox, RAW_LISTING, args.max_files)
-    _LISTING_STREAMS[args.kind](raw, args.job_dir, _rules(spark, args), args.every).awaitTermination()
+    start = _LISTING_STREAMS[args.kind]
+    start(raw, args.job_dir, _rules(spark, args), args.every).awaitTermination()
 
 
 def _stream_pages(spark: SparkSession, args: Arguments) -> None:
@@ -95,11 +111,7 @@ def _stream_pages(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=60)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
 
 
 _ARGUMENTS = {
@@ -111,19 +123,21 @@ _ARGUMENTS = {
     "output": {"help": "folder to publish to"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "job_dir": {"help": "folder of the stream's checkpoint and table"},
+    "view": {"choices": VIEW_NAMES},
     "kind": {"choices": _LISTING_STREAMS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder of <table>.parquet"},
     "--table": {"default": DEFAULT_TABLE_NAME, "help": "name of the clean table"},
+    "--skip-broken": {"action": "store_true", "help": "set unsound batches aside, do not fail"},
     "--word-lists": {"help": "folder of brand_keywords.parquet and noise_terms.parquet"},
-    "--price-min": {"type": float, "default": DEFAULT_RULES.price_min},
-    "--price-max": {"type": float, "default": DEFAULT_RULES.price_max},
+    "--price-min": {"type": float, "default": DEFAULT_RULES.price_min, "help": "drop below this"},
+    "--price-max": {"type": float, "default": DEFAULT_RULES.price_max, "help": "drop above this"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "redo only these days"},
-    "--brands": {"nargs": "*"},
-    "--min-price": {"type": float},
-    "--max-price": {"type": float},
-    "--demand": {"nargs": "*", "help": "demand levels, such as 500-1k"},
-    "--min-rating": {"type": float},
+    "--brands": {"nargs": "*", "help": "brands to report on"},
+    "--min-price": {"type": float, "help": "lowest price to report on"},
+    "--max-price": {"type": float, "help": "highest price to report on"},
+    "--demand": {"nargs": "*", "help": "demand levels to report on, such as 500-1k"},
+    "--min-rating": {"type": float, "help": "lowest rating to report on"},
     "--max-files": {"type": int, "help": "files per micro-batch"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its start"},
@@ -131,7 +145,7 @@ _ARGUMENTS = {
 _CLEANING = "--word-lists --price-min --price-max"
 _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "extract": (_extract, "pages raw_dir"),
-    "load": (_load, f"raw_dir warehouse --table {_CLEANING}"),
+    "load": (_load, f"raw_dir warehouse --table --skip-broken {_CLEANING}"),
     "crawl": (_crawl, f"pages raw_dir warehouse --table {_CLEANING}"),
     "ingest": (_ingest, f"raw_dir warehouse --table --max-files {_CLEANING}"),
     "merge": (_merge, f"raw_listings warehouse --table {_CLEANING}"),
@@ -140,6 +154,7 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
         _report,
         "warehouse output --table --brands --min-price --max-price --demand --min-rating",
     ),
+    "view": (_view, "view warehouse --table --save"),
     "stream": (_stream_listings, f"kind inbox job_dir --max-files --every {_CLEANING}"),
     "stream-pages": (_stream_pages, "inbox raw_dir job_dir --max-files --every"),
     "query": (_query, "name data_dir --save"),
@@ -148,7 +163,12 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser("shelfscope", description="Marketplace listing analytics")
+    parser = argparse.ArgumentParser(
+        "shelfscope",
+        description="Marketplace listing analytics",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (job, arguments) in _JOBS.items():

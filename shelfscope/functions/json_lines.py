@@ -59,7 +59,7 @@ def quote_bare_numbers(line: Column) -> Column:
 
 
 def parse_line(line: Column) -> Column:
-    """The line's first JSON value as a struct of text fields, for ``is_valid`` to judge."""
+    """The line's first JSON value as a struct of text fields, for ``is_valid`` to check."""
     return F.from_json(line, StructType([*_LINE, *record(corrupt=StringType())]), _STRICT)
 
 

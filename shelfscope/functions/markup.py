@@ -169,6 +169,17 @@ def has_next_button(html: str) -> bool:
     return False
 
 
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's first row of each ``page_id``, so that copies are neither scanned nor shuffled."""
+    seen = set()
+    for batch in batches:
+        is_first = []
+        for page_id in batch["page_id"].to_pylist():
+            is_first.append(page_id not in seen)
+            seen.add(page_id)
+        yield batch if all(is_first) else batch.filter(is_first)
+
+
 def _pages(batch: pa.RecordBatch) -> Iterator[str]:
     return (html.as_py() or "" for html in batch["html"])
 
@@ -176,13 +187,13 @@ def _pages(batch: pa.RecordBatch) -> Iterator[str]:
 def html_to_cards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the ``html`` column of each batch with ``cards``."""
     scanner = CardScanner()
-    for batch in batches:
+    for batch in _without_copies(batches):
         cards = pa.array(map(scanner.cards, _pages(batch)), pa.list_(pa.list_(pa.string())))
         yield batch.append_column("cards", cards).drop_columns(["html"])
 
 
 def html_to_has_next(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the ``html`` column of each batch with ``has_next``."""
-    for batch in batches:
+    for batch in _without_copies(batches):
         has_next = pa.array(map(has_next_button, _pages(batch)), pa.bool_())
         yield batch.append_column("has_next", has_next).drop_columns(["html"])

@@ -9,7 +9,10 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _MODEL = rf"{_START}(?!ssd|ddr|rtx|gtx)([a-z]{{1,4}}[0-9]{{3,}}[a-z0-9]*){_END}"
 # A well-known processor, or any family name followed by a tier such as "c5".
 _CPU = rf"{_START}(ryzen [0-9]|celeron|pentium|athlon|[im][0-9]|[a-z]+ (?![im])[a-z][0-9]){_END}"
-_MEMORY = rf"{_START}([1-9]|[1-8][0-9]|9[0-6]) ?gb{_END}(?! (?:ssd|emmc|hd)(?![ /_]?[0-9]))"
+# A size below 100 GB is memory, unless a drive without a size of its own follows it.
+_SIZELESS_DRIVE = r" (?:ssd|emmc|hd)(?![ /_]?(?:[0-9]{3}|[0-9] ?tb))"
+_MEMORY = rf"{_START}([1-9][0-9]?) ?gb{_END}(?!{_SIZELESS_DRIVE})"
+_SMALL_STORAGE = rf"{_START}([1-9][0-9]) ?gb{_SIZELESS_DRIVE}"
 _STORAGE = rf"{_START}(?:ssd[ /_]?|(?=[0-9]+ ?(?:gb|ssd)))([0-9]{{3,4}})(?![0-9])"
 _TERABYTES = rf"{_START}([1-8]) ?tb{_END}"
 _SCREEN = rf"{_START}(1[0-8](?:[.,][0-9])?) ?(?:\"|”|''|pol)"
@@ -34,6 +37,10 @@ def specifications(plain: Column) -> dict[str, Column]:
         "model": F.upper(find(_MODEL)),
         "cpu": find(_CPU),
         "ram_gb": find(_MEMORY).cast("int"),
-        "storage_gb": F.coalesce(find(_STORAGE).cast("int"), find(_TERABYTES).cast("int") * 1024),
+        "storage_gb": F.coalesce(
+            find(_STORAGE).cast("int"),
+            find(_TERABYTES).cast("int") * 1024,
+            find(_SMALL_STORAGE).cast("int"),
+        ),
         "screen_inches": F.translate(find(_SCREEN), ",", ".").cast("double"),
     }

@@ -10,7 +10,8 @@ from shelfscope.rules import UNKNOWN_BRAND, BrandDictionary
 
 # Java's \b counts combining accents as word characters, so boundaries are spelled out.
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_NO_MATCH = "(?!)"
+_OTHER_CHARACTER = r"[^\p{L}\p{N}_]"
+_NO_MATCH = "((?!))"
 
 
 def first_match(text: Column, choices: Iterable[tuple[str, str | int]], kind: str) -> Column:
@@ -51,18 +52,28 @@ def _any_of(terms: Iterable[str]) -> str:
 
 
 def _whole_words(terms: Iterable[str]) -> str:
-    """A pattern for any of the terms between word boundaries, testing each boundary once."""
+    """A pattern for any of the terms between word boundaries, to be used on ``_padded`` text.
+
+    A match includes the character before the term, which is quicker than looking behind.
+    """
+
+    def beyond(edge: str) -> str:
+        return _OTHER_CHARACTER if re.match(r"\w", edge) else _WORD_CHARACTER
+
     by_edges: dict[tuple[str, str], list[str]] = {}
     for term in terms:
-        before, after = ("!" if re.match(r"\w", edge) else "=" for edge in (term[0], term[-1]))
-        by_edges.setdefault((before, after), []).append(term)
+        by_edges.setdefault((beyond(term[0]), beyond(term[-1])), []).append(term)
     pattern = "|".join(
-        f"(?<{before}{_WORD_CHARACTER})(?:{_any_of(group)})(?{after}{_WORD_CHARACTER})"
-        for (before, after), group in by_edges.items()
+        f"{before}({_any_of(group)})(?={after})" for (before, after), group in by_edges.items()
     )
     return pattern or _NO_MATCH
 
 
+def _padded(text: Column) -> Column:
+    """The text in lower case between two spaces, which stand for its edges."""
+    return F.concat(F.lit(" "), F.lower(text), F.lit(" "))
+
+
 def distinct_terms(terms: Iterable[str]) -> list[str]:
     """The non-empty terms in lower case, each once."""
     return sorted({term.lower() for term in terms if term})
@@ -70,7 +81,7 @@ def distinct_terms(terms: Iterable[str]) -> list[str]:
 
 def has_term(text: Column, terms: Sequence[str]) -> Column:
     """Whether any term occurs in the text as a whole word; null for null text."""
-    return F.lower(text).rlike(_whole_words(distinct_terms(terms)))
+    return _padded(text).rlike(_whole_words(distinct_terms(terms)))
 
 
 def terms_in(text: Column, terms: Sequence[str]) -> Column:
@@ -78,21 +89,21 @@ def terms_in(text: Column, terms: Sequence[str]) -> Column:
 
     Single words cannot overlap, so one search finds them all; only phrases need their own.
     """
-    lowered, wanted = F.lower(F.coalesce(text, F.lit(""))), distinct_terms(terms)
+    padded, wanted = _padded(F.coalesce(text, F.lit(""))), distinct_terms(terms)
     words = [term for term in wanted if re.fullmatch(r"\w+", term)]
     phrases = [
-        F.when(lowered.contains(term) & lowered.rlike(_whole_words([term])), term)
+        F.when(padded.contains(term) & padded.rlike(_whole_words([term])), term)
         for term in wanted
         if term not in words
     ]
-    found = F.regexp_extract_all(lowered, F.lit(_whole_words(words)), 0)
+    found = F.regexp_extract_all(padded, F.lit(_whole_words(words)), 1)
     return F.array_except(F.concat(found, F.array(*phrases)), F.array(F.lit(None)))
 
 
 def first_named_brand(text: Column, dictionary: BrandDictionary) -> Column:
     """The brand of the keyword that stands first in the text as a whole word, or null."""
     brands = {keyword.lower(): brand for keyword, brand in reversed(dictionary)}
-    found = F.regexp_extract(F.lower(text), _whole_words(brands), 0)
+    found = F.substr(F.regexp_extract(_padded(text), _whole_words(brands), 0), F.lit(2))
     place = F.array_position(F.lit(list(brands)).cast("array<string>"), found)
     return F.get(F.lit(list(brands.values())).cast("array<string>"), place.cast("int") - 1)
 

@@ -2,46 +2,60 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.sources.scratch import cached
+from shelfscope.sources.scratch import checkpointed
 
+_AXES = ("x", "y", "z")
+
+# Training sees a grid of this many cells per standard deviation, whatever the number of listings.
+_GRID = 20
+
+
+def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add each point's ``cluster``, learned by k-means from the number of points per grid cell."""
+    cell = F.array(*(F.rint(F.col(axis) * _GRID) / _GRID for axis in _AXES))
+    cells = checkpointed(points.groupBy(cell.alias("cell")).count())
+    # KMeans fails if it finds fewer than k starting points. Each of its steps adds at least one.
+    k = min(clusters, cells.count())
+    learner = KMeans(k=k, initSteps=k, seed=seed, maxIter=10, tol=0.01, weightCol="count")
+    fitted = learner.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
+    exact = points.withColumn("features", array_to_vector(F.array(*_AXES)))
+    return fitted.setPredictionCol("cluster").transform(exact)
 
-def _standardised(listings: DataFrame, axes: list[Column]) -> Column:
-    """A listing's point, with every axis scaled to mean 0 and variance 1, or 0 if constant."""
-    moments = listings.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    return F.array(
-        *(
-            (axis - mean) / spread if spread else F.lit(0.0)
-            for axis, (mean, spread) in zip(axes, moments, strict=True)
-        )
-    )
+
+def _number_and_measure(assigned: DataFrame) -> DataFrame:
+    """Number the clusters by mean price, and measure each point against its cluster's mean."""
+    means = [F.avg(name).alias(name) for name in ("price", *_AXES)]
+    centres = sorted(assigned.groupBy("cluster").agg(*means).collect(), key=lambda row: row[1:])
+    labels = F.lit([centre.cluster for centre in centres])
+    number = F.array_position(labels, F.col("cluster")).cast("int")
+    gaps = [
+        F.col(axis) - F.get(F.lit([centre[axis] for centre in centres]), F.col("cluster_no") - 1)
+        for axis in _AXES
+    ]
+    distance = F.sqrt(sum(gap * gap for gap in gaps)).alias("distance")
+    return assigned.withColumn("cluster_no", number).select("listing_id", "cluster_no", distance)
 
 
 def market_clusters(enriched: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Group the priced, rated listings by k-means on log price, rating and log sales.
+    """Group the priced, rated listings by standardised log price, rating and log sales.
 
     ``cluster_no`` rises with the cluster's mean price, and ``distance`` is a listing's distance
-    from its cluster's mean point. Equal points are merged into one weighted point for training.
+    from its cluster's mean point. Listings that are all alike form one cluster.
     """
     listings = enriched.filter((F.col("price") > 0) & (F.col("rating") > 0))
-    if listings.isEmpty():
-        return listings.select("listing_id", F.lit(1).alias("cluster_no"), F.lit(0.0).alias("distance"))
-
-    axes = [F.log("price"), F.col("rating"), F.log1p("sales_estimate")]
-    point, features = F.col("point"), array_to_vector(F.col("point"))
-    points = listings.select("listing_id", "price", _standardised(listings, axes).alias("point"))
-    learner = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.01, weightCol="count")
-    with cached(points.groupBy("point").count().select(features.alias("features"), "count")) as weighted:
-        fitted = learner.fit(weighted)
-    assigned = fitted.transform(points.withColumn("features", features))
-
-    centre = F.array(*(F.avg(point[axis]) for axis in range(len(axes))))
-    found = assigned.groupBy("prediction").agg(F.avg("price").alias("price"), centre.alias("centre"))
-    cheapest_first = sorted(found.collect(), key=lambda row: (row.price, row.centre))
-    number = F.array_position(F.lit([row.prediction for row in cheapest_first]), F.col("prediction"))
-    numbered = assigned.withColumn("cluster_no", number.cast("int"))
-    own_centre = F.get(F.lit([row.centre for row in cheapest_first]), F.col("cluster_no") - 1)
-    distance = F.sqrt(sum((point[axis] - own_centre[axis]) ** 2 for axis in range(len(axes))))
-    return numbered.select("listing_id", "cluster_no", distance.alias("distance"))
+    measures = [F.log("price"), F.col("rating"), F.log1p("sales_estimate")]
+    statistics = [F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
+    moments = listings.agg(*statistics).first()
+    if not any(spread for _, spread in moments):
+        return listings.select("listing_id").withColumns(
+            {"cluster_no": F.lit(1), "distance": F.lit(0.0)}
+        )
+
+    standardised = {
+        axis: (measure - mean) / spread if spread else F.lit(0.0)
+        for axis, measure, (mean, spread) in zip(_AXES, measures, moments, strict=True)
+    }
+    return _number_and_measure(_assign(listings.withColumns(standardised), clusters, seed))

@@ -91,8 +91,8 @@ def resolve_titles(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     it stays the same from run to run.
     """
     titles = _complete_traits(checkpointed(_describe_titles(raw, dictionary)))
-    product_id = F.md5(F.to_json(F.struct("kind", "family", *TRAITS)))
-    return titles.select("name", product_id.alias("product_id"), "kind", "model", *TRAITS, "sightings")
+    product_id = F.md5(F.to_json(F.struct("kind", "family", *TRAITS))).alias("product_id")
+    return titles.select("name", product_id, "kind", "model", *TRAITS, "sightings")
 
 
 def product_catalogue(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:

@@ -84,6 +84,12 @@ def brand_market_share(sliced: DataFrame, top_n: int = 15) -> DataFrame:
     return _top(sliced.groupBy("brand").agg(_listings()), top_n, F.desc("listings"), F.asc("brand"))
 
 
+def top_brand_listings(sliced: DataFrame, top_n: int = 10) -> DataFrame:
+    """The listings of the largest brands. Only those ``top_n`` names are broadcast."""
+    largest = brand_market_share(sliced, top_n).select("brand")
+    return sliced.join(F.broadcast(largest), "brand", "left_semi").select(*sliced.columns)
+
+
 def brand_vs_demand(sliced: DataFrame, top_n: int = 10) -> DataFrame:
     """The listings of the largest brands, counted per demand level that they reach."""
     levels = [
@@ -93,7 +99,9 @@ def brand_vs_demand(sliced: DataFrame, top_n: int = 10) -> DataFrame:
         )
         for level in DEMAND_LEVELS.labels
     ]
-    brands = sliced.groupBy("brand").agg(F.count("*").alias("size"), F.array(*levels).alias("split"))
+    brands = sliced.groupBy("brand").agg(
+        F.count("*").alias("size"), F.array(*levels).alias("split")
+    )
     largest = brands.orderBy(F.desc("size"), "brand").limit(top_n)
     return largest.select("brand", F.inline("split")).filter(F.col("listings") > 0)
 

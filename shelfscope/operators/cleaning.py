@@ -16,6 +16,9 @@ from shelfscope.schemas import CARD_FIELDS, CLEAN_LISTING, OFFER_KEY, require_co
 
 REQUIRED_FIELDS = ("name", "new_money", "old_money", "reviews_rating_number")
 
+# Line ids order the rows of one file only, and file names order the crawls.
+ARRIVAL_ORDER = ("source_file", "line_id")
+
 
 def conform(raw: DataFrame) -> DataFrame:
     """Give cards of any crawl layout all eight text fields and a ``source_file``.
@@ -97,8 +100,8 @@ def clean_offers(
         & F.col("brand").isNotNull()
     )
     order = ["source_file", *line_order]
-    unread = set(plausible.columns) - {*within, *CARD_FIELDS, *order, *totals}
-    offers = keep_last(plausible.drop(*unread), [*within, *OFFER_KEY], order, **totals)
+    extras = set(plausible.columns) - {*within, *CARD_FIELDS, *order}
+    offers = keep_last(plausible, [*within, *OFFER_KEY], order, without=extras, **totals)
     searched = with_columns_once(offers, {"_accessory": has_term(F.col("name"), rules.noise_terms)})
     rating = F.coalesce(parse_rating(F.col("reviews_rating_number")), F.lit(0.0))
     return (

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import parse_rating, sales_estimate
-from shelfscope.functions.words import brand_text, first_match, terms_in
-from shelfscope.operators.cleaning import conform, rejection_reason, with_offer_key
+from shelfscope.functions.words import brand_text, first_match, has_term, terms_in
+from shelfscope.operators.cleaning import ARRIVAL_ORDER, conform, rejection_reason, with_offer_key
 from shelfscope.rules import BrandDictionary, CleaningRules
 from shelfscope.scaling.groups import keep_last, lookup
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.schemas import CARD_FIELDS, OFFER_KEY
 
-_ARRIVAL = ("source_file", "line_id")
-
 # The filter stages in their order, with the rejection reasons that each one accounts for.
 _FILTER_STAGES = {
     "noise": ("no_title", "accessory"),
@@ -69,7 +67,7 @@ def collapse_offers(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """One row per offer, unfiltered: its last sighting, its first file and its ``copies``."""
     sightings = with_offer_key(raw, rules).select("line_id", *OFFER_KEY, "url", "source_file")
     return keep_last(
-        sightings, OFFER_KEY, _ARRIVAL, first_file=F.min("source_file"), copies=F.count("*")
+        sightings, OFFER_KEY, ARRIVAL_ORDER, first_file=F.min("source_file"), copies=F.count("*")
     )
 
 
@@ -100,15 +98,16 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """
     rewritten = ("brand", "old_money", "new_money")
     keyed = with_offer_key(conform(raw).withColumn("raw", F.struct(*rewritten)), rules)
-    sightings = keyed.select(*OFFER_KEY, *_ARRIVAL)
+    # With a hash in front, the join's sort seldom has to compare the texts.
+    keyed, offer = keyed.withColumn("hash", F.xxhash64(*OFFER_KEY)), ["hash", *OFFER_KEY]
     repeated = (
-        keep_last(sightings, OFFER_KEY, _ARRIVAL, copies=F.count("*"))
+        keep_last(keyed.select(*offer, *ARRIVAL_ORDER), offer, ARRIVAL_ORDER, copies=F.count("*"))
         .filter(F.col("copies") > 1)
-        .select(*OFFER_KEY, F.col("line_id").alias("last_line"))
+        .select(*offer, F.col("line_id").alias("last_line"))
     )
     superseded = F.col("last_line") != F.col("line_id")
     judged = with_columns_once(
-        lookup(keyed, repeated, OFFER_KEY, "left"),
+        lookup(keyed, repeated, offer, "left"),
         {"reason": F.when(superseded, "duplicate").otherwise(rejection_reason(rules))},
     )
     return judged.filter(F.col("reason").isNotNull()).select(
@@ -118,3 +117,23 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         F.when(superseded, F.col("last_line")).alias("superseded_by"),
         *(f"raw.{field}" if field in rewritten else field for field in CARD_FIELDS),
     )
+
+
+def rule_breaches(listings: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Per load and rule: the stored listings that break it. One listing may break several.
+
+    The store enforces nothing, so rows from older rules or other writers can reach the dashboard.
+    """
+    price, rating = F.col("new_money"), F.col("reviews_rating_number")
+    expectations = {
+        "laptop_title": ~has_term(F.col("name"), rules.noise_terms),
+        "canonical_brand": F.col("brand").isin(rules.canonical_brands),
+        "plausible_price": price.between(rules.price_min, rules.price_max),
+        "old_price_not_lower": F.col("old_money") >= price,
+        "rating_in_range": rating.between(0, 5),
+    }
+    loads = listings.groupBy("_datetime").agg(
+        F.count("*").alias("listings"),
+        *((F.count("*") - F.count_if(holds)).alias(rule) for rule, holds in expectations.items()),
+    )
+    return loads.unpivot(["_datetime", "listings"], None, "rule", "breaches")

@@ -12,7 +12,11 @@ from shelfscope.functions.words import brand_or_unknown
 from shelfscope.schemas import require_columns
 
 # Stored number columns and the names under which the analyses know them.
-_ANALYTIC_NAMES = {"new_money": "price", "old_money": "old_price", "reviews_rating_number": "rating"}
+_ANALYTIC_NAMES = {
+    "new_money": "price",
+    "old_money": "old_price",
+    "reviews_rating_number": "rating",
+}
 
 
 def enrich(listings: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ _FIELDS_WITH_FALLBACKS = [field for field, slots in _SLOTS.items() if len(slots)
 def scan_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with the findings of its ``cards``, for a table or a stream of pages.
 
-    Pages are scanned where they are read, and copies are dropped afterwards, because what a page
-    yields is much cheaper to shuffle than its markup.
+    Pages are scanned where they are read, because what a page yields is much cheaper to shuffle
+    than its markup. Each task drops its own copies of a page; those of other tasks remain.
     """
     schema = pages.drop("html").schema.add("cards", ArrayType(ArrayType(StringType())))
     return use_all_cores(pages).mapInArrow(markup.html_to_cards, schema)

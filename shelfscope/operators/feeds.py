@@ -1,5 +1,7 @@
 """Parsing and checking of raw JSONL batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +43,13 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return with_row_number(lines, ["source_file"], ["line_id"], "line_no")
 
 
-def validate_files(lines: DataFrame) -> DataFrame:
+def validate_files(lines: DataFrame, line_order: Sequence[str] = ("line_id",)) -> DataFrame:
     """One verdict per file. It is accepted if no line is malformed and no required key is absent.
 
     A file has a key if any of its valid lines has it, even with a null value.
     """
     text, keys = F.col("json_text"), F.col("keys")
+    place = F.struct(*line_order) if len(line_order) > 1 else F.col(line_order[0])
     read = with_columns_once(
         lines, {"blank": json_lines.is_blank(text), "keys": json_lines.object_keys(text)}
     )
@@ -60,16 +63,16 @@ def validate_files(lines: DataFrame) -> DataFrame:
             F.count("*").alias("total_lines"),
             F.count_if("blank").alias("blank_lines"),
             F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_id"),
+            F.min(F.when(is_bad, place)).alias("first_bad"),
             F.concat_ws(",", *absent).alias("missing_keys"),
         )
     )
-    # Counting the ids up to the first bad one gives its line number without sorting any file.
-    broken = files.filter(F.col("bad_lines") > 0).select("source_file", "first_bad_id")
+    # Counting the lines up to the first bad one gives its line number without sorting any file.
+    broken = files.filter(F.col("bad_lines") > 0).select("source_file", "first_bad")
     first_bad = (
-        lookup(lines.select("source_file", "line_id"), broken, ["source_file"])
+        lookup(lines.select("source_file", *line_order), broken, ["source_file"])
         .groupBy("source_file")
-        .agg(F.count_if(F.col("line_id") <= F.col("first_bad_id")).alias("first_bad_line"))
+        .agg(F.count_if(place <= F.col("first_bad")).alias("first_bad_line"))
     )
     return files.join(first_bad, "source_file", "left").select(
         "source_file",

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.categories import PRICE_SEGMENTS
 from shelfscope.functions.numbers import parse_price
 from shelfscope.functions.times import hours_between, local_time
 from shelfscope.operators.sightings import last_per_crawl, timeline
@@ -57,6 +58,26 @@ def listing_spells(sightings: DataFrame, max_gap: timedelta = timedelta(days=7))
     return spells.withColumn("is_open", newest - F.col("last_seen") <= F.lit(max_gap))
 
 
+def advert_survival(sightings: DataFrame) -> DataFrame:
+    """The chance that a spell on the market lasts more than so many ``days``, per price segment.
+
+    This is the Kaplan-Meier estimate: a spell that is still open counts as at risk for as long as
+    it was seen, but not as ended. A spell's first price gives its segment.
+    """
+    lengths = (
+        listing_spells(sightings)
+        .groupBy(
+            PRICE_SEGMENTS.label_for(F.col("first_price")).alias("price_bucket"),
+            F.datediff(F.col("last_seen"), F.col("first_seen")).alias("days"),
+        )
+        .agg(F.count_if(~F.col("is_open")).alias("ended"), F.count_if("is_open").alias("open"))
+    )
+    segment, ended, at_risk = Window.partitionBy("price_bucket"), F.col("ended"), F.col("at_risk")
+    at_least_as_long = F.sum(ended + F.col("open")).over(segment.orderBy(F.desc("days")))
+    survival = F.product(1 - ended / at_risk).over(segment.orderBy("days"))
+    return lengths.withColumn("at_risk", at_least_as_long).withColumn("survival", survival)
+
+
 def inflated_discounts(
     sightings: DataFrame, lookback: timedelta = timedelta(days=30)
 ) -> DataFrame:

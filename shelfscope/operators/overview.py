@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import display
-from shelfscope.functions.categories import DEMAND_LEVELS, PRICE_SEGMENTS, has_high_traction
+from shelfscope.functions.categories import (
+    DEMAND_LEVELS,
+    HIGH_TRACTION_SALES,
+    PRICE_SEGMENTS,
+    has_high_traction,
+)
 from shelfscope.functions.numbers import comparable_mean
 from shelfscope.sources.constants import constant_rows
 
@@ -15,6 +20,7 @@ INSIGHT_SENTENCES = {
     "brand": "**%s** dominates the current selection with %s listings.",
     "segment": "The **%s** segment is the most populated, suggesting it's the market's sweet spot.",
     "demand": "**%s** is the most frequent demand level observed.",
+    "quality": "Ratings of **%s** go with high demand in %s listings.",
     "none": "No data available for insights.",
 }
 _INSIGHT_COLUMNS = {"brand": "brand", "segment": "price_bucket", "demand": "demand_level"}
@@ -57,8 +63,8 @@ def filter_domains(enriched: DataFrame) -> DataFrame:
     )
 
 
-def market_insights(sliced: DataFrame) -> DataFrame:
-    """Sentences on the most frequent brand, segment and demand level, or one for an empty slice.
+def dominant_values(sliced: DataFrame) -> DataFrame:
+    """The most frequent brand, segment and demand level, or one row of kind "none".
 
     Ties go to the first brand by name, the cheaper segment and the lower level.
     """
@@ -85,12 +91,28 @@ def market_insights(sliced: DataFrame) -> DataFrame:
     on_scale = _scale_position(F.col("dimension"), F.col("top_value"))
     standing = F.struct(-F.col("listings"), on_scale, "top_value")
     leader = F.min_by(F.struct("kind", "top_value", "listings"), standing)
-    leaders = counts.groupBy("ordinal").agg(leader.alias("leader")).select("ordinal", "leader.*")
+    return counts.groupBy("ordinal").agg(leader.alias("leader")).select("ordinal", "leader.*")
+
+
+def market_insights(sliced: DataFrame, with_quality: bool = False) -> DataFrame:
+    """The dominant values as sentences, or a single sentence for an empty slice.
+
+    ``with_quality`` adds a last one if any listing is both top-rated and in high demand.
+    """
+    findings = dominant_values(sliced)
+    if with_quality:
+        cluster = quality_cluster(sliced).agg(
+            F.lit(len(_INSIGHT_COLUMNS) + 1).alias("ordinal"),
+            F.lit("quality").alias("kind"),
+            F.lit(f"{TOP_RATING}+").alias("top_value"),
+            F.sum("cluster_size").alias("listings"),
+        )
+        findings = findings.unionByName(cluster.filter(F.col("listings") > 0))
     sentences = [
         F.when(F.col("kind") == kind, F.format_string(sentence, "top_value", "listings"))
         for kind, sentence in INSIGHT_SENTENCES.items()
     ]
-    return leaders.withColumn("sentence", F.coalesce(*sentences))
+    return findings.withColumn("sentence", F.coalesce(*sentences))
 
 
 def brand_league(sliced: DataFrame) -> DataFrame:
@@ -123,13 +145,15 @@ def with_league_texts(league: DataFrame) -> DataFrame:
     return league.select("*", *(texts[name] for name in league.columns if name in texts))
 
 
-def quality_cluster(sliced: DataFrame, top_rating: float = TOP_RATING) -> DataFrame:
+def quality_cluster(
+    sliced: DataFrame, top_rating: float = TOP_RATING, min_sales: int = HIGH_TRACTION_SALES
+) -> DataFrame:
     """Per brand: the listings that are both top-rated and in high demand.
 
     A ``lift`` above 1 means that the two go together more often than chance would have it.
     """
     top_rated = F.col("rating") >= top_rating
-    traction = has_high_traction(F.col("sales_estimate"))
+    traction = F.col("sales_estimate") >= min_sales
     brands = sliced.groupBy("brand").agg(
         F.count("*").alias("listings"),
         F.count_if(top_rated).alias("top_rated"),

@@ -84,7 +84,7 @@ def nearest_rival_listing(enriched: DataFrame) -> DataFrame:
     one ordered pass finds the borders and a second carries them along the runs.
     """
     price, brand = F.col("price"), F.col("brand")
-    listings = enriched.filter(price > 0).withColumn("cents", F.rint(price * 100))
+    listings = enriched.filter(price > 0).withColumn("cents", F.round(price * 100))
     rung = ["demand_level", "cents"]
     brands = listings.groupBy(*rung, "brand", "price").agg(F.min("listing_id").alias("listing_id"))
     offer = F.struct("cents", "price", "listing_id", "brand")

@@ -30,9 +30,8 @@ def price_quantiles(
     )
     sketch = F.percentile_approx("price", list(PERCENTILES.values()), math.ceil(1 / rank_error))
     groups = branded.rollup("brand").agg(F.count("*").alias("n"), sketch.alias("prices"))
-    return groups.select(
-        "brand", "n", *(F.col("prices")[index].alias(name) for index, name in enumerate(PERCENTILES))
-    )
+    percentiles = [F.col("prices")[index].alias(name) for index, name in enumerate(PERCENTILES)]
+    return groups.select("brand", "n", *percentiles)
 
 
 def market_reach(raw: DataFrame, trailing_days: int = 28, precision: int = 14) -> DataFrame:

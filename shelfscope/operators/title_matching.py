@@ -86,10 +86,14 @@ def match_titles(listings: DataFrame, shared_per_difference: int = 9) -> DataFra
     titles = checkpointed(
         worded.filter(F.size("words") > 0).withColumn("set_id", _set_id(brand, F.col("words")))
     )
-    sets = checkpointed(titles.groupBy("set_id", "brand", "words").agg(F.count("*").alias("titles")))
+    sets = checkpointed(
+        titles.groupBy("set_id", "brand", "words").agg(F.count("*").alias("titles"))
+    )
 
     same_words = sets.filter(F.col("titles") > 1).select(
-        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("similarity")
+        F.col("set_id").alias("set_a"),
+        F.col("set_id").alias("set_b"),
+        F.lit(1.0).alias("similarity"),
     )
     set_pairs = same_words.unionByName(_one_word_apart(sets, shared_per_difference)).unionByName(
         _long_matches(sets, shared_per_difference)

@@ -1,12 +1,20 @@
-"""How well the brand keywords and noise terms do their job."""
+"""How well the brand keywords and noise terms do their job, and what they are missing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.words import brand_of, brand_text, distinct_terms, terms_in
-from shelfscope.rules import BrandDictionary
+from shelfscope.functions.words import (
+    brand_of,
+    brand_text,
+    distinct_terms,
+    has_term,
+    terms_in,
+    words_of,
+)
+from shelfscope.operators.cleaning import rejection_reason, with_offer_key
+from shelfscope.rules import BrandDictionary, CleaningRules
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.sources.constants import constant_rows
 
@@ -88,7 +96,9 @@ def brand_keyword_audit(raw: DataFrame, entries: Sequence[tuple[int, str, str]])
     )
 
 
-def recover_brands(raw: DataFrame, keywords: BrandDictionary, aliases: BrandDictionary) -> DataFrame:
+def recover_brands(
+    raw: DataFrame, keywords: BrandDictionary, aliases: BrandDictionary
+) -> DataFrame:
     """For rows that cleaning would drop as unbranded: the brand that their title suggests.
 
     ``method`` is "title" if a keyword in force is found there, "alias" if a product line is,
@@ -107,3 +117,49 @@ def recover_brands(raw: DataFrame, keywords: BrandDictionary, aliases: BrandDict
     )
     recovered = F.coalesce("by_title", "by_alias")
     return guesses.select("line_id", recovered.alias("recovered_brand"), method.alias("method"))
+
+
+def unknown_brands(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The printed brands that the dictionary lacks, with the rows that are lost for that alone.
+
+    A text used by many sellers whose titles name no known brand either is a missing keyword. If
+    the titles do name one (``rows_with_known_title``), it is a placeholder that hides them.
+    """
+    printed = raw.filter(F.col("brand").isNotNull()).withColumn("text", F.lower(F.trim("brand")))
+    unbranded = with_offer_key(printed, rules).filter(F.col("brand").isNull())
+    lost = unbranded.filter(rejection_reason(rules) == "unknown_brand")
+    return lost.groupBy(F.col("text").alias("printed_brand")).agg(
+        F.count("*").alias("rows_lost"),
+        F.count_distinct("seller").alias("sellers"),
+        F.count(brand_of(F.col("name"), rules.brand_keywords)).alias("rows_with_known_title"),
+    )
+
+
+def noise_term_candidates(
+    raw: DataFrame, labels: DataFrame, terms: Sequence[str], accessories_per_laptop: int = 4
+) -> DataFrame:
+    """Words that would catch labelled accessories which the present terms let through.
+
+    A word must catch ``accessories_per_laptop`` of those for each labelled laptop that it would
+    cost, and for one more, so that a rare word does not qualify by chance. ``rows_hit`` counts
+    the raw rows that it would newly remove.
+    """
+    titles = (
+        labels.select("name", "is_laptop", F.lit(False).alias("is_raw"))
+        .unionByName(raw.select("name", F.lit(True).alias("is_raw")), allowMissingColumns=True)
+        .groupBy("name")
+        .agg(
+            F.count_if(~F.col("is_laptop")).alias("labelled_others"),
+            F.count_if("is_laptop").alias("labelled_laptops"),
+            F.count_if("is_raw").alias("rows_hit"),
+        )
+    )
+    name = F.col("name")
+    words = F.when(~has_term(name, terms), F.array_distinct(words_of(name)))
+    needed = accessories_per_laptop * (F.col("labelled_laptops") + 1)
+    return (
+        titles.withColumn("word", F.explode(words))
+        .groupBy("word")
+        .agg(*(F.sum(count).alias(count) for count in titles.drop("name").columns))
+        .filter(F.col("labelled_others") >= needed)
+    )

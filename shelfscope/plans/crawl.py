@@ -50,5 +50,5 @@ def extract_and_load(
     """Extract the pages and then load the batches that are new to the warehouse."""
     extract_feed(pages, raw_dir)
     if not raw_feed.list_batches(warehouse.spark, raw_dir):
-        return LoadResult(loaded=[], skipped=0, published=False)
+        return LoadResult(read=[], skipped=0, published=False)
     return load_new_batches(raw_dir, warehouse, rules, run_time)

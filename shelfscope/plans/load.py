@@ -15,6 +15,7 @@ from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.scaling.groups import lookup
 from shelfscope.scaling.rows import use_all_cores
 from shelfscope.sources import manifest, raw_feed, snapshots
+from shelfscope.sources.raw_feed import Batch
 from shelfscope.sources.scratch import staged
 
 log = logging.getLogger(__name__)
@@ -24,43 +25,56 @@ log = logging.getLogger(__name__)
 class LoadResult:
     """What a load did: the batches it read, how many it skipped and whether the table changed."""
 
-    loaded: Sequence[str]
+    read: Sequence[str]
     skipped: int
     published: bool
 
 
+def _new_batches(raw_dir: str, warehouse: Warehouse) -> tuple[list[Batch], int]:
+    """The batches that the manifest lacks, and the number of those that it has."""
+    batches = raw_feed.list_batches(warehouse.spark, raw_dir)
+    if not batches:
+        raise FileNotFoundError(f"{raw_dir} holds no {raw_feed.BATCH_SUFFIX} batch")
+    listed = manifest.names_frame(warehouse.spark, [batch.name for batch in batches])
+    unrecorded = manifest.unrecorded(listed, warehouse.manifest_folder)
+    names = {row.source_file for row in unrecorded.collect()}
+    new = [batch for batch in batches if batch.name in names]
+    log.info("%d of the %d batches in %s are new", len(new), len(batches), raw_dir)
+    return new, len(batches) - len(new)
+
+
 def load_new_batches(
     raw_dir: str,
     warehouse: Warehouse,
     rules: CleaningRules = DEFAULT_RULES,
     run_time: datetime | None = None,
+    skip_broken: bool = False,
 ) -> LoadResult:
     """Clean the batches that the manifest lacks and replace the outputs with their listings.
 
     The table is a snapshot of the latest load; if nothing survives cleaning, it stays as it is.
     Batches are recorded last, so a load that stops anywhere is repaired by running it again.
+    With ``skip_broken``, unsound batches are set aside as in ``load_accepted_files``.
 
     Raises:
         FileNotFoundError: if ``raw_dir`` holds no batch at all.
         PySparkException: if a new batch has a malformed line. Nothing is published or recorded.
     """
-    spark = warehouse.spark
-    batches = raw_feed.list_batches(spark, raw_dir)
+    batches, skipped = _new_batches(raw_dir, warehouse)
+    names = sorted({batch.name for batch in batches})
     if not batches:
-        raise FileNotFoundError(f"{raw_dir} holds no {raw_feed.BATCH_SUFFIX} batch")
-
-    listed = manifest.names_frame(spark, [name for name, _ in batches])
-    new = {row.source_file for row in manifest.unrecorded(listed, warehouse.manifest_folder).collect()}
-    paths = [path for name, path in batches if name in new]
-    published = False
-    if paths:
-        cards = feeds.parse_or_fail(raw_feed.read_lines(spark, paths))
-        published = warehouse.publish(clean_listings(cards, rules, run_time, raw_feed.LINE_ORDER))
-        manifest.record(manifest.names_frame(spark, sorted(new)), warehouse.manifest_folder)
+        return LoadResult(names, skipped, published=False)
 
-    result = LoadResult(sorted(new), len(batches) - len(paths), published)
-    log.info("%d new batches, %d skipped, table replaced: %s", len(new), result.skipped, published)
-    return result
+    spark, order = warehouse.spark, raw_feed.LINE_ORDER
+    lines = raw_feed.read_lines(spark, batches)
+    if skip_broken:
+        # Several jobs read the lines, and must agree on their ids however the files are split.
+        published = load_accepted_files(staged(lines), warehouse, rules, run_time, order)
+    else:
+        cards = feeds.parse_or_fail(lines)
+        published = warehouse.publish(clean_listings(cards, rules, run_time, order))
+        manifest.record(manifest.names_frame(spark, names), warehouse.manifest_folder)
+    return LoadResult(names, skipped, published)
 
 
 def load_accepted_files(
@@ -68,6 +82,7 @@ def load_accepted_files(
     warehouse: Warehouse,
     rules: CleaningRules = DEFAULT_RULES,
     run_time: datetime | None = None,
+    line_order: Sequence[str] = ("line_id",),
 ) -> bool:
     """Load the sound files among unparsed lines, and tell whether the table changed.
 
@@ -76,7 +91,7 @@ def load_accepted_files(
     manifest, so that it is loaded once it has been repaired.
     """
     pending = manifest.unrecorded(use_all_cores(lines), warehouse.manifest_folder)
-    verdicts = staged(feeds.validate_files(pending))
+    verdicts = staged(feeds.validate_files(pending, line_order))
     malformed = F.format_string("%s malformed lines from line %s", "bad_lines", "first_bad_line")
     reason = F.concat_ws(
         "; ",
@@ -88,6 +103,6 @@ def load_accepted_files(
 
     accepted = verdicts.filter("accepted").select("source_file")
     cards = feeds.parse_lines(lookup(pending, accepted, ["source_file"], "left_semi"))
-    published = warehouse.publish(clean_listings(cards, rules, run_time))
+    published = warehouse.publish(clean_listings(cards, rules, run_time, line_order))
     manifest.record(accepted, warehouse.manifest_folder)
     return published

@@ -26,8 +26,8 @@ def merge_offers(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         listing_id=F.max("stored_id"),
         is_new=F.bool_and("is_fresh"),
     )
-    action = F.when(F.col("is_new"), "inserted").when(F.col("is_fresh"), "updated").otherwise("kept")
-    return merged.select(*columns, "listing_id", action.alias("action"))
+    action = F.when(F.col("is_new"), "inserted").when(F.col("is_fresh"), "updated")
+    return merged.select(*columns, "listing_id", action.otherwise("kept").alias("action"))
 
 
 def upsert(fresh: DataFrame, warehouse: Warehouse) -> None:

@@ -1,5 +1,7 @@
 """The three SQL views that analysts query on top of the clean table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from shelfscope.functions.categories import PRICE_BANDS
@@ -58,7 +60,8 @@ def _top_sellers(table: str) -> str:
         ), pieces AS (
             SELECT seller, total_listings, avg_price,
                    aggregate(array({steps}), 0, (passed, step) ->
-                       if(get(points, passed + step - 1) <= standing, passed + step, passed)) AS piece
+                       if(get(points, passed + step - 1) <= standing, passed + step, passed)
+                   ) AS piece
             FROM (SELECT *, (SELECT points FROM cuts) AS points FROM sellers)
         ), offsets AS (
             SELECT piece, sum(count(*)) OVER (ORDER BY piece) - count(*) AS ahead
@@ -71,7 +74,7 @@ def _top_sellers(table: str) -> str:
         FROM pieces JOIN offsets USING (piece)"""
 
 
-def refresh_views(spark: SparkSession, table_name: str, names: tuple[str, ...] = VIEW_NAMES) -> None:
+def refresh_views(spark: SparkSession, table_name: str, names: Sequence[str] = VIEW_NAMES) -> None:
     """Define views over a table, replacing older ones. They are temporary if the table is.
 
     * ``vw_brand_summary``: listings and mean prices, rating and discount per brand.

@@ -1,10 +1,12 @@
 """Where loads publish: the clean table with its views, its JSONL copy and the manifest."""
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.plans.views import quoted, refresh_views
 from shelfscope.schemas import CLEAN_LISTING, OFFER_KEY
@@ -13,6 +15,8 @@ from shelfscope.sources.constants import constant_rows
 
 DEFAULT_TABLE_NAME = "notebooks"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -53,9 +57,10 @@ class Warehouse:
 
     def read_copy(self) -> DataFrame:
         """The JSONL copy of the table, or no rows before the first export."""
-        if not folders.exists(self.spark, self.folder("jsonl")):
+        version = snapshots.current_version(self.spark, self.folder("jsonl"))
+        if version is None:
             return constant_rows(self.spark, CLEAN_LISTING)
-        return jsonl.read_jsonl(self.spark, self.folder("jsonl"), CLEAN_LISTING)
+        return jsonl.read_jsonl(self.spark, version, CLEAN_LISTING)
 
     def rows_per_batch(self) -> DataFrame:
         """Per ``source_file``: its ``manifest_entries``, ``table_rows`` and ``copy_rows``.
@@ -67,34 +72,43 @@ class Warehouse:
             "table_rows": self.listings(),
             "copy_rows": self.read_copy(),
         }
-        tagged = (rows.select("source_file", F.lit(name).alias("output")) for name, rows in outputs.items())
-        counts = (F.count_if(F.col("output") == name).alias(name) for name in outputs)
+        tagged = [
+            rows.select("source_file", F.lit(name).alias("output"))
+            for name, rows in outputs.items()
+        ]
+        counts = [F.count_if(F.col("output") == name).alias(name) for name in outputs]
         return reduce(DataFrame.union, tagged).groupBy("source_file").agg(*counts)
 
     def replace_table(self, listings: DataFrame, keep_if_empty: bool = True) -> bool:
-        """Replace the table's rows and tell whether it changed. No rows change nothing by default."""
+        """Replace the table and tell whether it changed. By default, no rows change nothing."""
         return snapshots.replace_table(listings, self.folder("table"), keep_if_empty)
 
     def register(self) -> None:
-        """Point the catalog's table at the current rows and define the views over it."""
-        table, columns = quoted(self.table_name), self.read_table().schema.toDDL()
-        version = snapshots.current_version(self.spark, self.folder("table"))
-        location = "'" + version.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}"
-        )
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        refresh_views(self.spark, self.table_name)
+        """Point the catalog's table at the current rows and define the views over it.
+
+        The table is altered instead of dropped, so it never disappears for other readers.
+        """
+        spark, table, schema = self.spark, quoted(self.table_name), self.read_table().schema
+        version = folders.qualified(spark, snapshots.current_version(spark, self.folder("table")))
+        location = "LOCATION '" + version.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {location}")
+        registered = spark.table(table).columns
+        if added := [field for field in schema if field.name not in registered]:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+        spark.sql(f"ALTER TABLE {table} SET {location}")
+        refresh_views(spark, self.table_name)
 
     def export_copy(self) -> None:
-        """Overwrite the JSONL copy with the table's rows, sorted by title."""
+        """Replace the JSONL copy with the table's rows, sorted by title."""
         ties = [column for column in OFFER_KEY if column != "name"]
         jsonl.export_by_name(self.read_table(), self.folder("jsonl"), ties)
 
     def publish(self, listings: DataFrame) -> bool:
         """Replace the table, its views and its copy, unless there are no listings."""
-        replaced = self.replace_table(listings)
-        if replaced:
-            self.register()
-            self.export_copy()
-        return replaced
+        if not self.replace_table(listings):
+            log.warning("No listing survived cleaning, so %s stays as it is", self.table_name)
+            return False
+        self.register()
+        self.export_copy()
+        log.info("Replaced %s, its views and its JSONL copy", self.table_name)
+        return True

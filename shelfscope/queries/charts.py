@@ -87,11 +87,24 @@ def brand_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.brand_vs_demand(_market(spark, data_dir))
 
 
+_LARGEST_BRANDS = "SELECT brand FROM sliced GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 10"
+
 BRAND_VS_DEMAND_SQL = f"""
     WITH {sql.ENRICHED}
     SELECT brand, demand_level, count(*) AS listings FROM sliced
-    WHERE brand IN (SELECT brand FROM sliced GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 10)
-    GROUP BY ALL"""
+    WHERE brand IN ({_LARGEST_BRANDS}) GROUP BY ALL"""
+
+
+def top_brand_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of the ten largest brands, for drilling into their demand."""
+    listings = charts.top_brand_listings(_market(spark, data_dir))
+    return listings.select("listing_id", "name", "brand", "price", "rating", "demand_level")
+
+
+TOP_BRAND_LISTINGS_SQL = f"""
+    WITH {sql.ENRICHED}
+    SELECT listing_id, name, brand, price, rating, demand_level FROM sliced
+    WHERE brand IN ({_LARGEST_BRANDS})"""
 
 
 def rating_by_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +143,8 @@ def price_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_VS_DEMAND_SQL = f"""
     WITH {sql.ENRICHED}
     SELECT demand_level, brand, price, count(*) AS listings, max(share) AS share_at_or_below
-    FROM (SELECT *, cume_dist() OVER (PARTITION BY demand_level ORDER BY price) AS share FROM sliced)
+    FROM (SELECT *, cume_dist() OVER (PARTITION BY demand_level ORDER BY price) AS share
+          FROM sliced)
     GROUP BY ALL"""
 
 

@@ -182,3 +182,60 @@ BRAND_RECOVERY_SQL = f"""
            CASE WHEN by_title IS NOT NULL THEN 'title'
                 WHEN by_alias IS NOT NULL THEN 'alias' ELSE 'none' END AS method
     FROM guesses"""
+
+
+def unknown_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printed brands that the dictionary lacks, and the sound rows that each one costs."""
+    return word_list_audit.unknown_brands(_raw(spark, data_dir), tables.read_rules(spark, data_dir))
+
+
+UNKNOWN_BRANDS_SQL = f"""
+    WITH printed AS (
+        SELECT *, lower(trim(brand, ' ')) AS printed_brand FROM raw_listings
+        WHERE brand IS NOT NULL),
+    {sql.keyed_rows("printed")}
+    SELECT printed_brand, count(*) AS rows_lost, count(DISTINCT seller) AS sellers,
+           count({sql.winner("r.name")}) AS rows_with_known_title
+    FROM keyed r WHERE flaw = 'unknown_brand' GROUP BY printed_brand"""
+
+
+def noise_term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that would catch the labelled accessories which the noise terms miss."""
+    return word_list_audit.noise_term_candidates(
+        _raw(spark, data_dir),
+        tables.read_table(spark, data_dir, "title_labels"),
+        tables.read_noise_terms(spark, data_dir),
+    )
+
+
+NOISE_TERM_CANDIDATES_SQL = rf"""
+    WITH {sql.TERM_PATTERNS},
+    words AS (
+        SELECT *, unnest(list_distinct(regexp_extract_all(lower(name), '[\pL\pN]+'))) AS word
+        FROM (SELECT name, true AS is_raw, NULL AS is_laptop FROM raw_listings
+              UNION ALL SELECT name, false, is_laptop FROM title_labels) n
+        WHERE len({sql.terms_hit("n.name")}) = 0)
+    SELECT word, count(*) FILTER (NOT is_laptop) AS labelled_others,
+           count(*) FILTER (is_laptop) AS labelled_laptops, count(*) FILTER (is_raw) AS rows_hit
+    FROM words GROUP BY word HAVING labelled_others >= 4 * (labelled_laptops + 1)"""
+
+
+def stored_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings of each stored load break each cleaning rule."""
+    listings = tables.read_table(spark, data_dir, "stored_listings")
+    return cleaning_audit.rule_breaches(listings, tables.read_rules(spark, data_dir))
+
+
+STORED_RULE_BREACHES_SQL = f"""
+    WITH {sql.TERM_PATTERNS},
+    checks AS (
+        SELECT _datetime,
+               name IS NOT NULL AND len({sql.terms_hit("s.name")}) = 0 AS laptop_title,
+               brand IN (SELECT brand FROM brand_keywords) AS canonical_brand,
+               new_money BETWEEN 1000 AND 10000 AS plausible_price,
+               old_money >= new_money AS old_price_not_lower,
+               reviews_rating_number BETWEEN 0 AND 5 AS rating_in_range
+        FROM stored_listings s)
+    SELECT _datetime, count(*) AS listings, rule, count(*) FILTER (holds IS NOT TRUE) AS breaches
+    FROM checks UNPIVOT INCLUDE NULLS (holds FOR rule IN (COLUMNS(* EXCLUDE (_datetime))))
+    GROUP BY _datetime, rule"""

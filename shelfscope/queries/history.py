@@ -18,7 +18,9 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings_of(_raw(spark, data_dir))
 
 
-def item_price_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def item_price_history(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
     """Each advert's price history, stored as a table that replaces any earlier one."""
     table_dir = table_dir or scratch_folder(spark, "price-history")
     snapshots.replace_table(history.price_history(_sightings(spark, data_dir)), table_dir)
@@ -34,7 +36,8 @@ ITEM_PRICE_HISTORY_SQL = f"""
         WINDOW history AS (PARTITION BY item ORDER BY crawled_at))
     SELECT v.*, count(*) AS sightings
     FROM versions v JOIN per_crawl s
-      ON s.item = v.item AND crawled_at >= valid_from AND crawled_at < coalesce(valid_to, 'infinity')
+      ON s.item = v.item AND crawled_at >= valid_from
+     AND crawled_at < coalesce(valid_to, 'infinity')
     GROUP BY ALL"""
 
 
@@ -56,6 +59,27 @@ LISTING_SPELLS_SQL = f"""
     FROM numbered GROUP BY item, spell"""
 
 
+def advert_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long adverts of each price segment stay on the market, allowing for open spells."""
+    return history.advert_survival(_sightings(spark, data_dir))
+
+
+ADVERT_SURVIVAL_SQL = f"""
+    WITH spells AS (
+        SELECT {sql.segment("first_price")} AS price_bucket,
+               (last_seen::DATE - first_seen::DATE)::INT AS days, is_open
+        FROM ({LISTING_SPELLS_SQL})),
+    lengths AS (
+        SELECT price_bucket, days, count(*) FILTER (NOT is_open) AS ended,
+               count(*) FILTER (is_open) AS open,
+               (SELECT count(*) FROM spells o
+                WHERE o.price_bucket = s.price_bucket AND o.days >= s.days) AS at_risk
+        FROM spells s GROUP BY price_bucket, days)
+    SELECT *,
+           product(1 - ended / at_risk) OVER (PARTITION BY price_bucket ORDER BY days) AS survival
+    FROM lengths"""
+
+
 def inflated_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers whose crossed-out prices exceed what the advert cost in the previous 30 days."""
     return history.inflated_discounts(_sightings(spark, data_dir))
@@ -145,7 +169,8 @@ WEEKLY_ITEM_CHURN_SQL = f"""
     SELECT week, count(price) AS active, count(*) FILTER (week = debut) AS first_seen,
            count(*) FILTER (week > debut AND before IS NULL) AS returned,
            count(*) FILTER (price < before) AS cheaper, count(*) FILTER (price > before) AS dearer,
-           count(*) FILTER (price = before) AS unchanged, count(before) FILTER (price IS NULL) AS gone
+           count(*) FILTER (price = before) AS unchanged,
+           count(before) FILTER (price IS NULL) AS gone
     FROM weeks LEFT JOIN moves USING (week) GROUP BY week"""
 
 

@@ -52,7 +52,8 @@ def traction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title's predicted brand, learned from the cards that print one."""
     raw = read_table(spark, data_dir, "raw_listings")
-    titles, training = _split_titles(title_models.brand_labels(raw, read_dictionary(spark, data_dir)))
+    labelled = title_models.brand_labels(raw, read_dictionary(spark, data_dir))
+    titles, training = _split_titles(labelled)
     return title_models.fit_brand_classifier(training)(titles)
 
 

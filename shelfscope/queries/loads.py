@@ -96,8 +96,7 @@ BACKFILL_DAILY_LOADS_SQL = f"""
 def export_clean_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table as read back from its sorted JSONL export, with each row's position."""
     listings = read_table(spark, data_dir, "stored_listings")
-    folder = scratch_folder(spark, "export")
-    jsonl.export_by_name(listings, folder, ties=["listing_id"])
+    folder = jsonl.export_by_name(listings, scratch_folder(spark, "export"), ties=["listing_id"])
     exported = jsonl.read_numbered(spark, folder, listings.schema)
     return exported.select("listing_id", "position", *CLEAN_LISTING.names)
 

@@ -113,5 +113,10 @@ class CleaningRules:
     price_max: float = 10000.0
     old_price_floor: float = 500.0
 
+    @property
+    def canonical_brands(self) -> list[str]:
+        """Every brand that a clean listing can have."""
+        return sorted({brand for _, brand in self.brand_keywords})
+
 
 DEFAULT_RULES = CleaningRules()

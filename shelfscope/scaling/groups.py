@@ -1,20 +1,29 @@
 """Deduplication and joins that do not gather a hot key in one task. Null keys are equal."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def keep_last(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    without: Collection[str] = (),
+    **totals: Column,
 ) -> DataFrame:
-    """The last row of each key by ``order``, with optional aggregates over all its rows.
+    """The last row of each key. Every task reduces its own copies before the shuffle.
 
-    This is an aggregation, so every task reduces its own copies before the shuffle. ``order``
-    must tell the rows of a key apart. An aggregate replaces a column of the same name.
+    Args:
+        frame: the rows.
+        keys: the columns that make two rows copies of each other.
+        order: the columns that say which copy is last; they must tell the copies apart.
+        without: columns to leave out of the result. ``totals`` may still read them.
+        totals: aggregates over all of a key's rows. They replace columns of the same name.
     """
-    rest = [name for name in frame.columns if name not in (*keys, *order, *totals)]
+    kept = [name for name in frame.columns if name not in without]
+    rest = [name for name in kept if name not in (*keys, *order, *totals)]
     if len(order) == 1:
         # Separate buffers let Spark use a hash table when the values have a fixed width.
         last = F.struct(*(F.max_by(name, order[0]).alias(name) for name in (*order, *rest)))
@@ -23,8 +32,7 @@ def keep_last(
     # Titles and links begin alike, so a leading hash settles most comparisons of a sort.
     groups = frame.groupBy(F.xxhash64(*keys), *keys)
     reduced = groups.agg(last.alias("_last"), *(agg.alias(name) for name, agg in totals.items()))
-    columns = dict.fromkeys([*frame.columns, *totals])
-    return reduced.select(*keys, "_last.*", *totals).select(*columns)
+    return reduced.select(*keys, "_last.*", *totals).select(*dict.fromkeys([*kept, *totals]))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

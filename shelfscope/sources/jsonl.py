@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.scaling.running import sum_before, with_running
+from shelfscope.sources import snapshots
 from shelfscope.sources.folders import literal_path
 
 # By default Spark leaves null fields out and cuts times to milliseconds.
-WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+WRITE_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
-def export_by_name(listings: DataFrame, folder: str, ties: Sequence[str]) -> None:
-    """Overwrite an export with the listings sorted by title, null titles last.
+def export_by_name(listings: DataFrame, root: str, ties: Sequence[str]) -> str:
+    """Replace the export in ``root`` as a whole and return the folder of its new version.
 
-    The order runs across the part files in name order. ``ties`` order the listings of one title
-    and let a very common title spread over several files.
+    Listings are sorted by title, null titles last, across the part files in name order. ``ties``
+    order the listings of one title and let a very common title spread over several files.
     """
     ordered = listings.orderBy(F.asc_nulls_last("name"), *ties)
-    ordered.write.mode("overwrite").options(**WRITE_OPTIONS).json(folder)
+    with snapshots.new_version(listings.sparkSession, root) as folder:
+        ordered.write.options(**WRITE_OPTIONS).json(folder)
+    return folder
 
 
 def read_jsonl(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -29,11 +35,17 @@ def read_jsonl(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 
 def read_numbered(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read an export with each row's ``position``, counted from 1 across its files."""
-    rows = read_jsonl(spark, folder, schema).select(
-        "*",
-        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_line"),
+    """Read an export with each row's ``position``, counted from 1 across its files.
+
+    Rows are numbered within each file, which one task wrote, and only the files' sizes meet.
+    """
+    rows = read_jsonl(spark, folder, schema).withColumns(
+        {
+            "_file": F.col("_metadata.file_name"),
+            "_split": F.col("_metadata.file_block_start"),
+            "_line": F.monotonically_increasing_id(),
+        }
     )
-    counted = with_running(rows, [], ["_line"], F.col("_split"), _earlier=sum_before(F.lit(1)))
+    earlier = sum_before(F.lit(1))
+    counted = with_running(rows, [], ["_split", "_line"], F.col("_file"), _earlier=earlier)
     return counted.select(*schema.names, (F.col("_earlier") + 1).alias("position"))

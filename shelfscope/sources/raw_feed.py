@@ -6,12 +6,14 @@ their order within a file and, by name, across the parts of a folder.
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.sources import folders
+from shelfscope.sources.inbox import file_stream_reader
 from shelfscope.sources.jsonl import WRITE_OPTIONS
 
 BATCH_SUFFIX = ".jsonl"
@@ -21,6 +23,13 @@ FOLDER_PREFIX = "source_file="
 LINE_ORDER = ("part_file", "split_start", "line_id")
 
 
+class Batch(NamedTuple):
+    """A batch's name, as its rows and the manifest carry it, and where it is stored."""
+
+    name: str
+    path: str
+
+
 def write_batches(cards: DataFrame, raw_dir: str, order: Sequence[str]) -> None:
     """Write one batch per ``source_file``, replacing those batches and leaving all others.
 
@@ -35,14 +44,14 @@ def write_batches(cards: DataFrame, raw_dir: str, order: Sequence[str]) -> None:
     )
 
 
-def list_batches(spark: SparkSession, raw_dir: str) -> list[tuple[str, str]]:
-    """The name and path of each batch. Hidden entries, which Spark never reads, are left out."""
+def list_batches(spark: SparkSession, raw_dir: str) -> list[Batch]:
+    """The batches of a raw folder. Hidden entries, which Spark never reads, are left out."""
     batches = []
     for entry in folders.list_names(spark, raw_dir):
         if entry.endswith(BATCH_SUFFIX) and not entry.startswith((".", "_")):
             is_folder = entry.startswith(FOLDER_PREFIX)
             name = unquote(entry.removeprefix(FOLDER_PREFIX)) if is_folder else entry
-            batches.append((name, f"{raw_dir}/{entry}"))
+            batches.append(Batch(name, f"{raw_dir}/{entry}"))
     return batches
 
 
@@ -77,18 +86,14 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def read_lines(spark: SparkSession, batches: Iterable[Batch]) -> DataFrame:
     """The lines of the given batches: ``source_file``, ``json_text`` and ``LINE_ORDER``."""
-    text = spark.read.text([folders.literal_path(path) for path in paths], recursiveFileLookup=True)
-    return with_line_ids(_tag_lines(text))
+    paths = [folders.literal_path(batch.path) for batch in batches]
+    return with_line_ids(_tag_lines(spark.read.text(paths, recursiveFileLookup=True)))
 
 
 def stream_lines(spark: SparkSession, raw_dir: str, max_files: int | None = None) -> DataFrame:
     """The lines of batches as they arrive. Each micro-batch still needs ``with_line_ids``."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    # A late file may keep its original modification time, which must not get it skipped.
-    reader = reader.option("maxFileAge", "36500d")
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = file_stream_reader(spark, max_files)
     text = reader.text(folders.literal_path(raw_dir), pathGlobFilter=f"{{*{BATCH_SUFFIX},part-*}}")
     return _tag_lines(text).filter(F.col("source_file").endswith(BATCH_SUFFIX))

@@ -1,67 +1,68 @@
-"""A keyed Parquet table that a stream updates at the cost of the changed rows.
+"""A keyed Parquet table that a stream updates at the cost of one micro-batch.
 
-Each micro-batch writes its changed rows to a folder of its own, and a reader takes the newest row
-of each key. Now and then a batch writes the whole table instead, so that reads stay short.
-Folders older than the newest full one are no longer read and are left to retention rules.
+Each micro-batch writes its rows to a folder of its own without reading the table, and a reader
+merges the rows of each key. Now and then a batch stores the merged table instead, so that reads
+stay short. Folders older than the newest full one are no longer read and are left to the
+storage's retention rules.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from shelfscope.scaling.groups import keep_last, lookup
-from shelfscope.schemas import record
+from shelfscope.scaling.groups import keep_last
 from shelfscope.sources import folders
 
-_BOOKKEEPING = record(_batch=LongType(), _deleted=BooleanType())
+_BATCH = "_batch"
+
+
+def newest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The plain upsert: of each key's stored rows, the one from the latest batch counts."""
+    return keep_last(versions, keys, [_BATCH])
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The table in ``root``, with one row of ``schema`` per value of ``keys``.
-
-    Batch ids come from the stream's checkpoint, so a table belongs to exactly one checkpoint.
+    """The table in ``root``. It belongs to one stream checkpoint, which numbers its batches.
+
+    Attributes:
+        spark: the session to read and write with.
+        root: a folder that all executors can reach.
+        schema: the table's columns.
+        merge: reduces rows from any batches, its own earlier output included, to one per key.
+        compact_after: the number of folders at which the next batch stores the merged table.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
-    keys: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of ``matching`` in its columns.
-
-        ``matching`` may hold only key columns.
-        """
-        versions = self._versions(self._live_folders())
-        if matching is not None:
-            versions = lookup(versions, matching, matching.columns, "left_semi")
-        return self._newest(versions).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows; none before the first batch."""
+        return self.merge(self._versions(self._live_folders())).select(*self.schema.names)
 
-    def upsert(self, batch_id: int, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Insert or replace one row per key, and remove the keys for which ``deleted`` holds.
-
-        A batch that was applied before changes nothing.
-        """
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Merge a batch's rows into the table. A batch that was applied before changes nothing."""
         live = self._live_folders()
         if live and int(live[0].partition("-")[0]) >= batch_id:
             # A stateful stream saves its state only when the micro-batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        changes = rows.select(
-            *self.schema.names,
-            F.lit(batch_id).cast("bigint").alias("_batch"),
-            (F.lit(False) if deleted is None else deleted).alias("_deleted"),
-        )
-        compact = len(live) >= self.compact_after
-        if compact:
-            changes = self._newest(changes.unionByName(self._versions(live)))
-        folder = f"{self.root}/{batch_id:012d}-{'full' if compact else 'changes'}"
-        changes.write.mode("overwrite").parquet(folder)
+
+        def as_stored(frame: DataFrame) -> DataFrame:
+            columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+            return frame.select(*columns, F.lit(batch_id).cast("bigint").alias(_BATCH))
+
+        content, kind = as_stored(rows), "changes"
+        if len(live) >= self.compact_after:
+            content, kind = as_stored(self.merge(content.union(self._versions(live)))), "full"
+        folder = f"{self.root}/{batch_id:012d}-{kind}"
+        content.write.mode("overwrite").parquet(folder)
         folders.mark_complete(self.spark, folder)
 
     def _live_folders(self) -> list[str]:
@@ -75,9 +76,6 @@ class UpsertTable:
         return live
 
     def _versions(self, names: Sequence[str]) -> DataFrame:
-        stored = StructType([*self.schema.fields, *_BOOKKEEPING.fields])
+        stored = StructType([*self.schema.fields, StructField(_BATCH, LongType())])
         paths = [folders.literal_path(f"{self.root}/{name}") for name in names]
         return self.spark.read.schema(stored).parquet(*paths)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return keep_last(versions, self.keys, ["_batch"]).filter(~F.col("_deleted"))

@@ -1,5 +1,7 @@
 """Daily price figures per brand, kept up to date from a stream of raw listings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from shelfscope.functions.words import brand_of, brand_or_unknown, brand_text
 from shelfscope.operators.sightings import priced_cards
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.schemas import record
-from shelfscope.sources.upserts import UpsertTable
+from shelfscope.sources.upserts import UpsertTable, newest_per_key
 from shelfscope.streaming.runner import start_job
 
 DAILY_PRICES = record(
@@ -24,9 +26,14 @@ DAILY_PRICES = record(
 )
 
 
-def daily_price_table(spark: SparkSession, job_dir: str) -> UpsertTable:
+def _price_table(spark: SparkSession, job_dir: str) -> UpsertTable:
+    merge = partial(newest_per_key, keys=["crawl_date", "brand"])
+    return UpsertTable(spark, f"{job_dir}/daily_prices", DAILY_PRICES, merge)
+
+
+def read_daily_prices(spark: SparkSession, job_dir: str) -> DataFrame:
     """The job's table, with one row per crawl day and brand."""
-    return UpsertTable(spark, f"{job_dir}/daily_prices", DAILY_PRICES, ["crawl_date", "brand"])
+    return _price_table(spark, job_dir).read()
 
 
 def daily_brand_prices(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -57,6 +64,6 @@ def start_daily_prices(
     """
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        daily_price_table(changed.sparkSession, job_dir).upsert(batch_id, changed)
+        _price_table(changed.sparkSession, job_dir).upsert(batch_id, changed)
 
     return start_job(daily_brand_prices(raw, rules), job_dir, publish, every, "update")

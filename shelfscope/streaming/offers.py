@@ -1,15 +1,14 @@
 """A cumulative table of clean offers, kept up to date from a stream of raw listings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
-from shelfscope.operators.cleaning import clean_offers
+from shelfscope.operators.cleaning import ARRIVAL_ORDER, clean_offers
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.scaling.groups import keep_last
 from shelfscope.schemas import CLEAN_LISTING, OFFER_KEY, record
-from shelfscope.sources.scratch import cached
 from shelfscope.sources.upserts import UpsertTable
 from shelfscope.streaming.runner import start_job
 
@@ -22,17 +21,25 @@ OFFER = StructType(
 )
 
 
-def offer_table(spark: SparkSession, job_dir: str) -> UpsertTable:
-    """The job's table: each offer's last row, with how often and when the offer was seen."""
-    return UpsertTable(spark, f"{job_dir}/offers", OFFER, OFFER_KEY)
+def _merge_offers(versions: DataFrame) -> DataFrame:
+    """The file and line decide which row is last, so the order of the batches never matters."""
+    return keep_last(
+        versions,
+        OFFER_KEY,
+        ARRIVAL_ORDER,
+        sightings=F.sum("sightings"),
+        first_seen=F.min("first_seen"),
+        last_seen=F.max("last_seen"),
+    )
+
 
+def _offer_table(spark: SparkSession, job_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{job_dir}/offers", OFFER, _merge_offers)
 
-def _totals() -> dict[str, Column]:
-    return {
-        "sightings": F.sum("sightings"),
-        "first_seen": F.min("first_seen"),
-        "last_seen": F.max("last_seen"),
-    }
+
+def read_offers(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The job's table: each offer's last row, with how often and when the offer was seen."""
+    return _offer_table(spark, job_dir).read()
 
 
 def start_offer_upsert(
@@ -41,11 +48,13 @@ def start_offer_upsert(
     """Upsert each batch's offers. The table is the only state, so no row is ever too late."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = offer_table(batch.sparkSession, job_dir)
-        with cached(clean_offers(batch, rules, **_totals())) as arrived:
-            both = arrived.unionByName(table.read(matching=arrived.select(*OFFER_KEY)))
-            table.upsert(batch_id, keep_last(both, OFFER_KEY, ["source_file", "line_id"], **_totals()))
-
-    seen = F.col("crawled_at")
-    counted = raw.withColumns({"sightings": F.lit(1), "first_seen": seen, "last_seen": seen})
-    return start_job(counted, job_dir, upsert, every)
+        offers = clean_offers(
+            batch,
+            rules,
+            sightings=F.count("*"),
+            first_seen=F.min("crawled_at"),
+            last_seen=F.max("crawled_at"),
+        )
+        _offer_table(batch.sparkSession, job_dir).upsert(batch_id, offers)
+
+    return start_job(raw, job_dir, upsert, every)

@@ -20,13 +20,16 @@ CRAWL_YIELD = record(
 )
 
 
-def yield_table(spark: SparkSession, job_dir: str) -> UpsertTable:
-    """The job's report: the pages and cards that each crawl has yielded so far."""
-    return UpsertTable(spark, f"{job_dir}/crawl_yield", CRAWL_YIELD, ["crawled_at"])
+def _add_up(yields: DataFrame) -> DataFrame:
+    """One row per crawl from partial yields, in which a count may be null."""
+    return yields.groupBy("crawled_at").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS),
+        F.max("last_fetched").alias("last_fetched"),
+    )
 
 
-def _add_to_yields(yields: DataFrame, pages: DataFrame, cards: DataFrame) -> DataFrame:
-    """The crawls' yields after counting further scanned pages and their cards."""
+def _yields_of(pages: DataFrame, cards: DataFrame) -> DataFrame:
+    """What scanned pages and their cards add to each crawl."""
     of_pages = pages.select(
         "crawled_at",
         F.lit(1).alias("page_count"),
@@ -39,16 +42,16 @@ def _add_to_yields(yields: DataFrame, pages: DataFrame, cards: DataFrame) -> Dat
         F.col("name").isNotNull().cast("int").alias("titled_cards"),
         F.col("new_money").isNotNull().cast("int").alias("priced_cards"),
     )
-    return (
-        yields.unionByName(of_pages, allowMissingColumns=True)
-        .unionByName(of_cards, allowMissingColumns=True)
-        .groupBy("crawled_at")
-        .agg(
-            *(F.sum(name).alias(name) for name in _COUNTS),
-            F.max("last_fetched").alias("last_fetched"),
-        )
-        .fillna(0)
-    )
+    return _add_up(of_pages.unionByName(of_cards, allowMissingColumns=True))
+
+
+def _yield_table(spark: SparkSession, job_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{job_dir}/crawl_yield", CRAWL_YIELD, _add_up)
+
+
+def read_yields(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The job's report: the pages and cards that each crawl has yielded so far."""
+    return _yield_table(spark, job_dir).read()
 
 
 def start_page_extraction(
@@ -61,11 +64,9 @@ def start_page_extraction(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table = yield_table(batch.sparkSession, job_dir)
         with cached(batch) as scanned:
             cards = cards_of(scanned)
             write_cards(cards, raw_dir, tag=f"_{batch_id:012d}")
-            so_far = table.read(matching=scanned.select("crawled_at").distinct())
-            table.upsert(batch_id, _add_to_yields(so_far, scanned, cards))
+            _yield_table(batch.sparkSession, job_dir).upsert(batch_id, _yields_of(scanned, cards))
 
     return start_job(scan_pages(pages).dropDuplicates(["page_id"]), job_dir, append, every)

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampNTZType
 
 from shelfscope.operators.sightings import last_per_crawl, sightings_of, timeline
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.scaling.groups import keep_last, lookup
 from shelfscope.schemas import record
 from shelfscope.sources.folders import literal_path
-from shelfscope.sources.upserts import UpsertTable
+from shelfscope.sources.upserts import UpsertTable, newest_per_key
 from shelfscope.streaming.runner import start_job
 
-ALERT = record(
+_VERDICT = record(
     item=StringType(),
     crawled_at=TimestampNTZType(),
     price=DoubleType(),
     previous_at=TimestampNTZType(),
     previous_price=DoubleType(),
     drop_pct=DoubleType(),
+    is_alert=BooleanType(),
 )
 _HISTORY = record(
     item=StringType(),
@@ -31,9 +32,17 @@ _HISTORY = record(
 _SIGHTING = ("item", "crawled_at")
 
 
-def alert_table(spark: SparkSession, job_dir: str) -> UpsertTable:
+def _standing_alerts(verdicts: DataFrame) -> DataFrame:
+    return newest_per_key(verdicts, _SIGHTING).filter("is_alert")
+
+
+def _alert_table(spark: SparkSession, job_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{job_dir}/alerts", _VERDICT, _standing_alerts)
+
+
+def read_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
     """The job's table: the sightings that are a tenth or more below the advert's previous one."""
-    return UpsertTable(spark, f"{job_dir}/alerts", ALERT, _SIGHTING)
+    return _alert_table(spark, job_dir).read().drop("is_alert")
 
 
 def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
@@ -80,8 +89,7 @@ def start_price_alerts(
         spark = batch.sparkSession
         last_per_crawl(batch).write.mode("overwrite").parquet(f"{history_dir}/batch={batch_id}")
         history = spark.read.schema(_HISTORY).parquet(literal_path(history_dir))
-        changes = _alert_changes(history, batch_id)
-        alert_table(spark, job_dir).upsert(batch_id, changes, deleted=~F.col("is_alert"))
+        _alert_table(spark, job_dir).upsert(batch_id, _alert_changes(history, batch_id))
 
     sightings = sightings_of(raw, rules).select(*_SIGHTING, "line_id", "price")
     return start_job(sightings, job_dir, update, every)

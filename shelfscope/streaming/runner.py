@@ -1,24 +1,9 @@
-"""What all streaming jobs share: their file source and how they are started."""
+"""How every streaming job is started."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-from shelfscope.sources.folders import literal_path
-
-
-def stream_table(
-    spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None
-) -> DataFrame:
-    """The Parquet files arriving anywhere under ``inbox``, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    # A late file may keep its original modification time, which must not get it skipped.
-    reader = reader.option("maxFileAge", "36500d")
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(literal_path(inbox))
 
 
 def start_job(
