@@ -1,4 +1,4 @@
-"""Small tables that are dense in ties, limits, nulls and junk. All of it is made up for the tests."""
+"""Small tables that are dense in ties, limits, nulls and junk, all made up for the tests."""
 
 import json
 import random
@@ -69,13 +69,12 @@ STORED_RATINGS = [0.0, 3.3, 4.0, 4.5, 4.5, 4.7, 5.0, 8.0, -1.0, None]
 
 # The first crawl is at a time that New York's clocks skip. Several gaps are exactly on a limit.
 _START = datetime(2025, 3, 9, 2, 30)
-CRAWLS = [
-    _START + timedelta(days=days, microseconds=extra)
-    for days, extra in [(0, 0), (0.5, 0), (1, 0), (7, 0), (8, 0), (15, 1), (30, 0), (52, 0), (59, 0)]
-]
+_OFFSETS = [(0, 0), (0.5, 0), (1, 0), (7, 0), (8, 0), (15, 1), (30, 0), (52, 0), (59, 0)]
+CRAWLS = [_START + timedelta(days=days, microseconds=extra) for days, extra in _OFFSETS]
 
 
-def _file_of(crawl: datetime) -> str:
+def file_of(crawl: datetime) -> str:
+    """The name of a crawl's batch."""
     return f"listings_{crawl:%Y%m%d_%H%M}.jsonl"
 
 
@@ -98,7 +97,7 @@ def _raw_listings(rng: random.Random) -> list[dict]:
     rows = []
     for line_id in rng.sample(range(-(2**62), 2**62, 2**40), 900):
         crawl = rng.choice(CRAWLS)
-        file = rng.choice([_file_of(crawl)] * 12 + ["late [1] 100%+.jsonl", "x.jsonl.tmp", "gone"])
+        file = rng.choice([file_of(crawl)] * 12 + ["late [1] 100%+.jsonl", "x.jsonl.tmp", "gone"])
         card = rng.choice(cards) | {"reviews_rating_number": rng.choice(RATING_TEXTS)}
         rows.append({"line_id": line_id, "source_file": file, "crawled_at": crawl, **card})
     return rows
@@ -183,6 +182,12 @@ def _result_pages(rng: random.Random) -> list[dict]:
     return rng.sample(pages, len(pages))
 
 
+def _title_labels(rng: random.Random) -> list[tuple]:
+    labels = [(rng.choice(TITLES), rng.choice([True, False, None])) for _ in range(80)]
+    labels += [("Mesa MESA dobrável", False)] * 4 + [("Monitor dobrável", False)] * 3
+    return [(number, *label) for number, label in enumerate([*labels, ("Dobrável", True)])]
+
+
 def _saved_filters(rng: random.Random) -> list[dict]:
     brands = [None, None, [], [None], ["Velmora", "Velmora", None], ["Unknown", "", "Nobody"]]
     levels = [None, None, [], ["0-100", "0-100", None], ["10k+", "500-1k", "High"]]
@@ -201,15 +206,15 @@ def _saved_filters(rng: random.Random) -> list[dict]:
 
 def _tables(seed: int) -> dict[str, list]:
     rng = random.Random(seed)
-    landings = [(_file_of(crawl), crawl + timedelta(days=rng.randrange(3))) for crawl in CRAWLS]
+    landings = [(file_of(crawl), crawl + timedelta(days=rng.randrange(3))) for crawl in CRAWLS]
     odd_files = ["late [1] 100%+.jsonl", "empty.jsonl", "x.jsonl.tmp", "UPPER.JSONL"]
-    first, second, third = map(_file_of, CRAWLS[:3])
+    first, second, third = map(file_of, CRAWLS[:3])
     return {
         "raw_listings": _raw_listings(rng),
         "stored_listings": _stored_listings(rng),
         "feed_lines": _feed_lines(rng),
         "result_pages": _result_pages(rng),
-        "title_labels": [(n, rng.choice(TITLES), rng.choice([True, False, None])) for n in range(80)],
+        "title_labels": _title_labels(rng),
         "landing_files": landings + [(name, CRAWLS[-1]) for name in odd_files],
         "processed_log": [(first,), (first,), (second + " ",), (third.upper(),), ("",), ("lost",)],
         "saved_filters": _saved_filters(rng),

@@ -1,7 +1,10 @@
+"""Fixtures shared by all tests."""
+
 import pytest
 
+from shelfscope.plans.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import local_session
+from tests.support import data_folder, local_session
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +20,21 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request, awkward_dir):
+    return awkward_dir if request.param == "awkward" else data_folder("sf0.01")
+
+
+@pytest.fixture
+def raw_dir(tmp_path):
+    folder = tmp_path / "raw [new]"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    yield Warehouse(spark, str(tmp_path / "team's warehouse"), "laptops")
+    spark.sql("DROP TABLE IF EXISTS laptops")

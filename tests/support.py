@@ -1,13 +1,17 @@
 """Helpers shared by the tests: the data folders, a local session and result comparison."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,6 +46,40 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind="string"
+) -> list:
+    """A column function's result for each value, in order."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(values))
+    results = rows.select("place", function(F.col("value"))).collect()
+    return [result for _, result in sorted(results, key=lambda row: row.place)]
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """A table of a data folder, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution finally ran it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -65,7 +103,8 @@ def _same_value(actual, expected) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows in any order, with a tolerance for floating point only."""
-    found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
+    rows = actual.collect() if isinstance(actual, DataFrame) else actual
+    found = sorted(map(tuple, rows), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for one, other in zip(found, wanted, strict=False):
         assert len(one) == len(other) and all(map(_same_value, one, other)), f"{one} != {other}"
@@ -78,3 +117,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     assert result.columns == columns
     assert_rows(result, rows)
     return len(rows)
+
+
+def lines_in(folder: str) -> list[str]:
+    """The lines of a folder's part files, in name order."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
+class Stopped(Exception):
+    """Stands for the job's process dying."""
+
+
+def stop(*_arguments) -> None:
+    """Takes the place of a job's step to stop the job there."""
+    raise Stopped
