@@ -57,7 +57,7 @@ _OPAQUE = r"!--.*?(?:-->|\Z)|" + "|".join(
     rf"(?i:{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*>|\Z))" for name in ("script", "style")
 )
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_DEBRIS = r"/?[a-zA-Z].*|[!?/][^>]*>?"
+_DEBRIS = r"/?[a-zA-Z].*|(?!/\Z)[!?/][^>]*>?"
 _FLAGS = re.ASCII | re.DOTALL
 
 _TAG = rf"(?:/[a-zA-Z]|(?!(?i:script|style)[\s/>])[a-zA-Z]){_TAG_REST}"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.categories import DEMAND_LEVELS
 from shelfscope.scaling.running import magnitude_block, sum_before, sum_of_group, with_running
+from shelfscope.sources.scratch import checkpointed
 
 _GROUP = ("brand", "driver")
 _LEVELS = range(1, len(DEMAND_LEVELS.labels) + 1)
@@ -51,7 +52,7 @@ def demand_correlations(sliced: DataFrame) -> DataFrame:
     """
     value, rows, total = F.col("value"), F.col("rows"), F.col("total")
     table = with_running(
-        _contingency(sliced),
+        checkpointed(_contingency(sliced)),
         _GROUP,
         ["value"],
         magnitude_block(value),

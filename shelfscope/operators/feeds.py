@@ -40,7 +40,7 @@ def parse_or_fail(lines: DataFrame) -> DataFrame:
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, each line's place in its file by ``line_id``, from 1."""
-    return with_row_number(lines, ["source_file"], ["line_id"], "line_no")
+    return with_row_number(lines, ["source_file"], "line_id", "line_no")
 
 
 def validate_files(lines: DataFrame, line_order: Sequence[str] = ("line_id",)) -> DataFrame:

@@ -7,13 +7,13 @@ multiplied by subtotals or filters.
 import math
 from collections.abc import Iterable
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import display
 from shelfscope.functions.categories import DEMAND_LEVELS, has_high_traction
 from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.running import with_ranges
 
 KPI_NAMES = ("total_listings", "avg_price", "avg_rating", "pct_discounted", "high_traction_count")
 
@@ -80,8 +80,29 @@ def kpi_cube(sliced: DataFrame) -> DataFrame:
     return cells.cube(*dimensions).agg(total_listings, sellers, *other_kpis)
 
 
-def _splits(bounds: Iterable[float | None]) -> list[float]:
-    return sorted({-math.inf, 0.0, math.inf, *(bound for bound in bounds if bound is not None)})
+def _wanted_cells(filters: DataFrame) -> DataFrame:
+    """Each filter's bounds, once per brand and demand level. A null brand stands for any."""
+    branded = filters.withColumn("brand", F.explode_outer(F.array_distinct("brands")))
+    levels = F.coalesce("demand_levels", F.lit(list(DEMAND_LEVELS.labels)))
+    return branded.filter(F.col("brands").isNull() | F.col("brand").isNotNull()).select(
+        "filter_id",
+        "brand",
+        F.explode(F.array_distinct(levels)).alias("demand_level"),
+        F.coalesce("price_min", F.lit(-math.inf)).alias("price_min"),
+        F.coalesce("price_max", F.lit(math.inf)).alias("price_max"),
+        F.coalesce("min_rating", F.lit(-math.inf)).alias("min_rating"),
+    )
+
+
+def _with_bands(sliced: DataFrame, filters: DataFrame, max_planned: int) -> DataFrame:
+    """Add a ``price_band`` and a ``rating_band`` that no filter's bounds cut through."""
+    bounds = filters.select("price_min", "price_max", "min_rating").take(max_planned + 1)
+    if len(bounds) > max_planned:
+        return sliced.withColumns({"price_band": F.col("price"), "rating_band": F.col("rating")})
+    lows, highs, ratings = ({row[index] for row in bounds} - {None} for index in range(3))
+    just_too_dear = {math.nextafter(high, math.inf) for high in highs}
+    priced = with_ranges(sliced, "price", lows | just_too_dear, "price_band")
+    return with_ranges(priced, "rating", ratings, "rating_band")
 
 
 def saved_filter_kpis(
@@ -93,38 +114,15 @@ def saved_filter_kpis(
     price and rating between the same bounds. Cells then meet the filters in an equi-join on brand
     and level. With more than ``max_planned`` filters, cells keep their exact price and rating.
     """
-    wanted = filters.withColumn("brand", F.explode_outer(F.array_distinct("brands")))
-    levels = F.lit(list(DEMAND_LEVELS.labels))
-    wanted = wanted.filter(F.col("brands").isNull() | F.col("brand").isNotNull()).select(
-        "filter_id",
-        "brand",
-        F.explode(F.array_distinct(F.coalesce("demand_levels", levels))).alias("demand_level"),
-        F.coalesce("price_min", F.lit(-math.inf)).alias("price_min"),
-        F.coalesce("price_max", F.lit(math.inf)).alias("price_max"),
-        F.coalesce("min_rating", F.lit(-math.inf)).alias("min_rating"),
-    )
-
-    bounds = filters.select("price_min", "price_max", "min_rating").take(max_planned + 1)
-    if len(bounds) <= max_planned:
-        lows, highs, ratings = ([row[index] for row in bounds] for index in range(3))
-        beyond = [math.nextafter(high, math.inf) for high in highs if high is not None]
-        banded = Bucketizer(
-            splitsArray=[_splits([*lows, *beyond]), _splits(ratings)],
-            inputCols=["price", "rating"],
-            outputCols=["price_band", "rating_band"],
-        ).transform(sliced)
-    else:
-        banded = sliced.withColumns({"price_band": F.col("price"), "rating_band": F.col("rating")})
-
     cells = _cells(
-        banded,
+        _with_bands(sliced, filters, max_planned),
         *("brand", "demand_level", "price_band", "rating_band"),
         price=F.min("price"),
         rating=F.min("rating"),
     )
     # A cell is offered under its own brand and under null, the key of filters without a list.
     offered = cells.withColumn("brand", F.explode(F.array("brand", F.lit(None))))
-    passing = lookup(offered, wanted, ["brand", "demand_level"]).filter(
+    passing = lookup(offered, _wanted_cells(filters), ["brand", "demand_level"]).filter(
         F.col("price").between(F.col("price_min"), F.col("price_max"))
         & (F.col("rating") >= F.col("min_rating"))
     )

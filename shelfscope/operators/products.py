@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.scaling.groups import lookup
-from shelfscope.scaling.quantiles import count_values, medians, quantile, rank_values, value_at
-from shelfscope.sources.scratch import checkpointed
+from shelfscope.scaling.groups import HOT_KEY_ROWS, per_key
+from shelfscope.scaling.quantiles import quantile, rank_values, value_at, with_median
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_Z = 0.6745
@@ -18,21 +17,20 @@ def product_offers(listings: DataFrame) -> DataFrame:
     return offers.filter(named & (F.col("price") > 0))
 
 
-def best_offers(listings: DataFrame) -> DataFrame:
+def best_offers(offers: DataFrame) -> DataFrame:
     """Each seller's lowest ``price`` for each product."""
-    return product_offers(listings).groupBy("name", "seller").agg(F.min("price").alias("price"))
+    return offers.groupBy("name", "seller").agg(F.min("price").alias("price"))
 
 
-def product_price_spread(listings: DataFrame) -> DataFrame:
-    """For products with several sellers: the range of their best prices and who is cheapest."""
+def _price_spread(offers: DataFrame, hot: bool) -> DataFrame:
     prices = (
-        best_offers(listings)
+        best_offers(offers)
         .groupBy("name", "price")
         .agg(F.count("*").alias("rows"), F.min("seller").alias("seller"))
     )
     low, high = F.min("price"), F.max("price")
     return (
-        rank_values(prices, ["name"], "price")
+        rank_values(prices, ["name"], "price", hot)
         .filter(F.col("group_rows") >= 2)
         .groupBy("name")
         .agg(
@@ -47,29 +45,38 @@ def product_price_spread(listings: DataFrame) -> DataFrame:
     )
 
 
+def product_price_spread(listings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """For products with several sellers: the range of their best prices and who is cheapest.
+
+    A product with more than ``hot_rows`` listings is spread over many tasks.
+    """
+    return per_key(product_offers(listings), ["name"], _price_spread, hot_rows)
+
+
 def price_outliers(
-    listings: DataFrame, min_listings: int = 5, max_score: float = 3.5, min_mad: float = 0.001
+    listings: DataFrame,
+    min_listings: int = 5,
+    max_score: float = 3.5,
+    min_mad: float = 0.001,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Listings whose price is far from their product's median, by the modified z-score.
 
     The score rests on the median absolute deviation (``mad``), which the outliers themselves
     cannot inflate (Iglewicz and Hoaglin, 1993). Products with few listings or practically one
-    price are skipped.
+    price are skipped. A product with more than ``hot_rows`` listings is spread over many tasks.
     """
-    price, median = F.col("price"), F.col("median_price")
     priced = listings.select("listing_id", "name", F.col("new_money").alias("price")).filter(
-        F.col("name").isNotNull() & (price > 0)
+        F.col("name").isNotNull() & (F.col("price") > 0)
     )
-    prices = count_values(priced, ["name"], "price")
-    centres = medians(prices, ["name"], "price", "median_price")
-    centres = centres.filter(F.col("rows") >= min_listings).drop("rows")
-    gaps = checkpointed(
-        lookup(prices, centres, ["name"])
-        .groupBy("name", "median_price", F.abs(price - median).alias("gap"))
-        .agg(F.sum("rows").alias("rows"))
-    )
-    spreads = medians(gaps, ["name", "median_price"], "gap", "mad").drop("rows")
-    scored = lookup(priced, spreads.filter(F.col("mad") >= min_mad), ["name"]).withColumn(
-        "score", _MAD_TO_Z * (price - median) / F.col("mad")
-    )
-    return scored.filter(F.abs("score") > max_score)
+    deviation = F.col("price") - F.col("median_price")
+    score = F.when(F.col("mad") >= min_mad, _MAD_TO_Z * deviation / F.col("mad"))
+
+    def scored(rows: DataFrame, hot: bool) -> DataFrame:
+        centred = with_median(rows, ["name"], "price", "median_price", hot)
+        common = centred.filter(F.col("rows") >= min_listings).drop("rows")
+        gaps = common.withColumn("gap", F.abs(deviation))
+        spread = with_median(gaps, ["name"], "gap", "mad", hot)
+        return spread.select(*priced.columns, "median_price", "mad", score.alias("score"))
+
+    return per_key(priced, ["name"], scored, hot_rows).filter(F.abs("score") > max_score)

@@ -7,13 +7,14 @@ So each seller sets aside a few of its most crowded products as its *staples*:
 * Sellers that share only staples tie with everyone else who has those staples, and ties go to the
   first name. So for each combination of staples only its first few sellers can be anyone's rival.
 
-The pairs from both sources are then completed with the staples they share.
+The pairs from both sources are then completed with the staples they share. Each further staple
+doubles a seller's combinations, so it must be twice as crowded as the one before needed to be.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.products import best_offers
+from shelfscope.operators.products import best_offers, product_offers
 from shelfscope.scaling.groups import join_in_chunks, lookup
 from shelfscope.sources.scratch import checkpointed
 
@@ -31,6 +32,7 @@ def _profiles(offers: DataFrame, crowd: int, max_staples: int) -> DataFrame:
     crowded = offers.filter(F.col("sellers") > crowd)
     staples = (
         _first(crowded, "seller", max_staples, F.desc("sellers"), F.asc("product"))
+        .filter(F.col("sellers") > F.pow(2, F.col("position") + 1))
         .groupBy("seller")
         .agg(F.map_from_entries(F.collect_list(F.struct("product", "price"))).alias("staples"))
     )
@@ -65,15 +67,15 @@ def _direct_pairs(offers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _staple_pairs(profiles: DataFrame, top_n: int) -> DataFrame:
     """Each seller with the first sellers of every combination of its staples."""
-
-    def with_and_without(baskets: Column, product: Column) -> Column:
-        return F.concat(baskets, F.transform(baskets, lambda basket: F.concat(basket, product)))
-
-    combinations = F.aggregate(
-        F.sort_array(F.map_keys("staples")), F.lit([""]).cast("array<string>"), with_and_without
+    # The bits of a mask say which of the seller's staples are in the combination.
+    masks = F.sequence(F.lit(1), F.pow(2, F.size("staples")).cast("int") - 1)
+    chosen = F.filter("products", lambda _, place: F.getbit("mask", place) == 1)
+    baskets = (
+        profiles.filter(F.size("staples") > 0)
+        .withColumn("products", F.sort_array(F.map_keys("staples")))
+        .withColumn("mask", F.explode(masks))
+        .select("seller", F.array_join(chosen, "").alias("basket"))
     )
-    baskets = profiles.select("seller", F.explode(combinations).alias("basket"))
-    baskets = baskets.filter(F.col("basket") != "")
     leaders = _first(baskets, "basket", top_n + 1, F.asc("seller"))
     pairs = lookup(baskets, leaders.select("basket", F.col("seller").alias("rival")), ["basket"])
     return pairs.filter(F.col("seller") != F.col("rival")).select(
@@ -81,8 +83,41 @@ def _staple_pairs(profiles: DataFrame, top_n: int) -> DataFrame:
     )
 
 
+def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the seller's profile, and the rival's under names that start with ``rival_``."""
+    of_rivals = profiles.toDF("rival", *(f"rival_{name}" for name in profiles.columns[1:]))
+    return lookup(lookup(pairs, profiles, ["seller"]), of_rivals, ["rival"])
+
+
+def _closest(candidates: DataFrame, profiles: DataFrame, top_n: int) -> DataFrame:
+    """Each seller's first candidates, once the staples of both count as shared products too."""
+    baskets = profiles.select("seller", F.map_keys("staples").alias("basket"))
+    shared = F.col("shared_products") + F.size(F.array_intersect("basket", "rival_basket"))
+    counted = _with_profiles(candidates, baskets).withColumn("shared_products", shared)
+    order = F.desc("shared_products"), F.asc("rival")
+    return _first(counted.select(*candidates.columns), "seller", top_n, *order)
+
+
+def _compare(rivals: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Complete the price comparisons with the staples of both, and add the ``overlap``."""
+    gaps = F.transform_values(
+        "staples", lambda product, price: price - F.try_element_at("rival_staples", product)
+    )
+    compared = _with_profiles(rivals, profiles).withColumn("gaps", F.map_values(gaps))
+    shared = F.col("shared_products")
+    return compared.select(
+        "seller",
+        "rival",
+        "position",
+        shared,
+        (shared / (F.col("products") + F.col("rival_products") - shared)).alias("overlap"),
+        (F.col("cheaper_on") + F.size(F.filter("gaps", lambda gap: gap < 0))).alias("cheaper_on"),
+        (F.col("dearer_on") + F.size(F.filter("gaps", lambda gap: gap > 0))).alias("dearer_on"),
+    )
+
+
 def seller_rivals(
-    listings: DataFrame, top_n: int = 5, crowd: int = 64, max_staples: int = 6
+    listings: DataFrame, top_n: int = 5, crowd: int = 64, max_staples: int = 20
 ) -> DataFrame:
     """The ``top_n`` sellers that share the most products with each seller, and who undercuts whom.
 
@@ -90,7 +125,8 @@ def seller_rivals(
     ``crowd`` sellers may be a staple, and a seller has at most ``max_staples``; these two only
     move work between the two ways of pairing and never change the result.
     """
-    prices = best_offers(listings).select(F.md5("name").alias("product"), "seller", "price")
+    lowest = best_offers(product_offers(listings))
+    prices = lowest.select(F.md5("name").alias("product"), "seller", "price")
     popularity = prices.groupBy("product").agg(F.count("price").alias("sellers"))
     offers = checkpointed(lookup(prices, popularity, ["product"]))
     profiles = checkpointed(_profiles(offers, crowd, max_staples))
@@ -101,20 +137,4 @@ def seller_rivals(
         .groupBy("seller", "rival")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
-    rival_profiles = profiles.toDF("rival", "rival_products", "rival_staples")
-    paired = lookup(lookup(candidates, profiles, ["seller"]), rival_profiles, ["rival"])
-    gaps = F.transform_values(
-        "staples", lambda product, price: price - F.try_element_at("rival_staples", product)
-    )
-    complete = paired.withColumn("gaps", F.array_compact(F.map_values(gaps))).withColumns(
-        {
-            "shared_products": F.col("shared_products") + F.size("gaps"),
-            "cheaper_on": F.col("cheaper_on") + F.size(F.filter("gaps", lambda gap: gap < 0)),
-            "dearer_on": F.col("dearer_on") + F.size(F.filter("gaps", lambda gap: gap > 0)),
-        }
-    )
-    shared = F.col("shared_products")
-    overlap = shared / (F.col("products") + F.col("rival_products") - shared)
-    return _first(complete, "seller", top_n, shared.desc(), F.asc("rival")).select(
-        "seller", "rival", "position", shared, overlap.alias("overlap"), "cheaper_on", "dearer_on"
-    )
+    return _compare(_closest(candidates, profiles, top_n), profiles)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.categories import has_high_traction
 from shelfscope.operators.products import product_offers
 from shelfscope.scaling.groups import lookup
-from shelfscope.scaling.quantiles import count_values, medians
+from shelfscope.scaling.quantiles import medians
 from shelfscope.sources.scratch import checkpointed
 
 
@@ -34,8 +34,7 @@ def seller_scorecard(enriched: DataFrame) -> DataFrame:
         F.sum("high_traction").alias("high_traction_count"),
     )
     titles = listings.groupBy("seller").agg(F.count_distinct("name").alias("titles"))
-    prices = count_values(listings.filter(F.col("price") > 0), ["seller"], "price")
-    middle = medians(prices, ["seller"], "price", "median_price")
+    middle = medians(listings.filter(F.col("price") > 0), ["seller"], "price", "median_price")
     return (
         profiles.join(titles, "seller")
         .join(middle, "seller", "left")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.links import item_of
@@ -34,6 +34,11 @@ def price_quantiles(
     return groups.select("brand", "n", *percentiles)
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    """A lone sketch's estimate depends on the order of its rows. A merged sketch's does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def market_reach(raw: DataFrame, trailing_days: int = 28, precision: int = 14) -> DataFrame:
     """Distinct adverts, titles and sellers on each crawl day and over its trailing days.
 
@@ -59,7 +64,7 @@ def market_reach(raw: DataFrame, trailing_days: int = 28, precision: int = 14) -
         .agg(
             F.min("age").alias("newest"),
             F.sum("rows").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in subjects),
+            *(_distinct_estimate(F.hll_union_agg(name)).alias(name) for name in subjects),
         )
     )
     return windows.filter(F.col("newest") == 0).drop("newest")

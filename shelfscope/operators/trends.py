@@ -11,7 +11,7 @@ from shelfscope.functions.numbers import sales_estimate
 from shelfscope.functions.words import brand_of, brand_or_unknown, brand_text
 from shelfscope.operators.sightings import a_week_earlier, last_per_day, last_per_week, timeline
 from shelfscope.rules import BrandDictionary
-from shelfscope.scaling.quantiles import count_values, medians
+from shelfscope.scaling.quantiles import medians
 
 
 def _weekly_with_brand(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
@@ -22,9 +22,9 @@ def _weekly_with_brand(sightings: DataFrame, dictionary: BrandDictionary) -> Dat
 def weekly_brand_trend(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     """Each brand's adverts, market share and median price per week, with the weekly change."""
     group = ["week", "brand"]
-    prices = count_values(_weekly_with_brand(sightings, dictionary), group, "price")
+    adverts = _weekly_with_brand(sightings, dictionary)
     before = a_week_earlier("median_price", Window.partitionBy("brand").orderBy("week"))
-    return medians(prices, group, "price", "median_price").select(
+    return medians(adverts, group, "price", "median_price").select(
         *group,
         F.col("rows").alias("item_count"),
         (F.col("rows") / F.sum("rows").over(Window.partitionBy("week"))).alias("share"),

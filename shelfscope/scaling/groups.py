@@ -1,10 +1,15 @@
 """Deduplication and joins that do not gather a hot key in one task. Null keys are equal."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.sources.scratch import staged
+
+# A key with more rows than this is hot: no single task should get all of them.
+HOT_KEY_ROWS = 10_000
+
 
 def keep_last(
     frame: DataFrame,
@@ -47,6 +52,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, bool], DataFrame],
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Run a computation within keys separately on the ordinary keys and on the hot ones.
+
+    ``compute`` is told whether its keys are hot, in which case it must keep them spread out. The
+    others reach it already shuffled by key, so none of its windows or aggregations shuffles again.
+    """
+    hot = staged(rows.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*keys))
+    ordinary = compute(lookup(rows, hot, keys, "left_anti").repartition(*keys), False)
+    if hot.isEmpty():
+        return ordinary
+    return ordinary.unionByName(compute(staged(lookup(rows, hot, keys, "left_semi")), True))
+
+
 def join_in_chunks(
     left: DataFrame,
     right: DataFrame,

@@ -1,14 +1,16 @@
-"""Exact quantiles of groups of any size.
+"""Exact ranks and quantiles of groups of any size.
 
 Spark's ``percentile`` keeps all distinct values of a group in one task's memory. These functions
-count equal values first and then rank the counts block by block.
+count equal values first and then rank the counts block by block. Callers that have checked that
+their groups are small pass ``hot=False`` to get an ordinary window instead.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.scaling.groups import lookup
 from shelfscope.scaling.running import magnitude_block, sum_before, sum_of_group, with_running
 
 
@@ -17,16 +19,15 @@ def count_values(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return frame.groupBy(*keys, value).agg(F.count("*").alias("rows"))
 
 
-def rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def rank_values(counts: DataFrame, keys: Sequence[str], value: str, hot: bool = True) -> DataFrame:
     """Add ``rows_below`` and ``group_rows`` to counts of non-null values."""
-    return with_running(
-        counts,
-        keys,
-        [value],
-        magnitude_block(F.col(value)),
-        rows_below=sum_before(F.col("rows")),
-        group_rows=sum_of_group(F.col("rows")),
-    )
+    rows = F.col("rows")
+    if hot:
+        totals = {"rows_below": sum_before(rows), "group_rows": sum_of_group(rows)}
+        return with_running(counts, keys, [value], magnitude_block(F.col(value)), **totals)
+    group = Window.partitionBy(*keys)
+    so_far = F.sum(rows).over(group.orderBy(value))
+    return counts.withColumns({"rows_below": so_far - rows, "group_rows": F.sum(rows).over(group)})
 
 
 def value_at(value: str, index: Column) -> Column:
@@ -42,7 +43,17 @@ def quantile(value: str, fraction: float) -> Column:
     return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 
 
-def medians(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """One row per group of counted values, with its ``rows`` and its median as ``name``."""
-    ranked = rank_values(counts, keys, value)
+def medians(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per group, with its number of ``rows`` and its median as ``name``."""
+    ranked = rank_values(count_values(frame, keys, value), keys, value)
     return ranked.groupBy(*keys).agg(F.sum("rows").alias("rows"), quantile(value, 0.5).alias(name))
+
+
+def with_median(
+    frame: DataFrame, keys: Sequence[str], value: str, name: str, hot: bool = True
+) -> DataFrame:
+    """Add to every row its group's number of ``rows`` and its median as ``name``."""
+    if hot:
+        return lookup(frame, medians(frame, keys, value, name), keys)
+    group = Window.partitionBy(*keys)
+    return frame.withColumns({"rows": F.count("*").over(group), name: F.median(value).over(group)})

@@ -4,9 +4,11 @@ A plain window sorts each group in a single task. Here the order is cut into blo
 runs inside each block, a second runs over one summary row per block, and the two are combined.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from typing import Literal, NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -86,28 +88,25 @@ def magnitude_block(number: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 32)
 
 
-def with_sampled_block(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add blocks of similar size for any unique ``order``, a few per shuffle partition.
+def with_ranges(frame: DataFrame, number: str, cuts: Iterable[float], name: str) -> DataFrame:
+    """Add the range in which a non-null number lies. A number on a cut takes the higher range."""
+    splits = sorted({-math.inf, 0.0, math.inf, *map(float, cuts)})
+    return Bucketizer(splits=splits, inputCol=number, outputCol=name).transform(frame)
 
-    The rows with the smallest hashes are the cut points. Unlike the sample behind a range
-    partitioning, they are the same whenever a lost stage is computed again.
+
+def with_sampled_block(frame: DataFrame, number: str, name: str) -> DataFrame:
+    """Add blocks of similar size for unique numbers of any spread, two per shuffle partition.
+
+    The sampled cut points become part of the plan, so a retried task finds the same blocks.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    depth = (4 * partitions).bit_length()
-    place = F.struct(*order)
-    sample = frame.select(*order).orderBy(F.xxhash64(*order), *order).limit(2**depth - 1)
-    cuts = sample.agg(F.sort_array(F.collect_list(place))).scalar()
-    blocked, passed = frame.withColumns({"_cuts": cuts, name: F.lit(0)}), F.col(name)
-    for step in (2**level for level in reversed(range(depth))):
-        further = F.get("_cuts", passed + step - 1) <= place
-        blocked = blocked.withColumn(name, F.when(further, passed + step).otherwise(passed))
-    return blocked.drop("_cuts")
-
-
-def with_row_number(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Number the rows of each group from 1 along a unique ``order``, as a bigint."""
-    blocked = with_sampled_block(frame, [*keys, *order], "_range")
-    counted = with_running(blocked, keys, order, F.col("_range"), _earlier=sum_before(F.lit(1)))
+    blocks = 2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = frame.select(number).sample(blocks / max(frame.count(), blocks), seed=0)
+    cuts = [row[number] for row in sample.orderBy(number).take(2 * blocks)]
+    return with_ranges(frame, number, cuts, name)
+
+
+def with_row_number(frame: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Number the rows of each group from 1 along a unique numeric ``order``, as a bigint."""
+    blocked = with_sampled_block(frame, order, "_range")
+    counted = with_running(blocked, keys, [order], F.col("_range"), _earlier=sum_before(F.lit(1)))
     return counted.withColumn(name, F.col("_earlier") + 1).drop("_range", "_earlier")

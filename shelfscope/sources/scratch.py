@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.sources.folders import literal_path, resolve
+from shelfscope.sources.folders import literal_path, qualified, resolve
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -19,11 +19,14 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     Only a local session, whose tasks all share one disk, may leave the setting out.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.partition("[")[0] != "local":
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        if current is None or not current.startswith(qualified(spark, shared)):
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="shelfscope-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscope-"))
     return context.getCheckpointDir()
 
 

@@ -133,7 +133,7 @@ class _TreeBuilder(HTMLParser):
 def tree_of(html: str | None) -> Node:
     """The page's elements. A tag that the end of the page cuts off is neither markup nor text."""
     builder = _TreeBuilder()
-    builder.feed(re.sub(r"<[/a-zA-Z][^>]*\Z", "", html or ""))
+    builder.feed(re.sub(r"</?[a-zA-Z][^>]*\Z", "", html or ""))
     builder.close()
     return builder.open[0]
 

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import kpis
+from shelfscope.operators import kpis, products
 from shelfscope.operators.enrichment import market_slice
 from shelfscope.operators.rivals import seller_rivals
 from shelfscope.operators.title_matching import match_titles
@@ -44,7 +44,7 @@ def market_dir(tmp_path_factory):
     return _store(tmp_path_factory.mktemp("market"), listings)
 
 
-@pytest.mark.parametrize(("crowd", "max_staples"), [(1, 1), (3, 6), (20, 3), (10_000, 6)])
+@pytest.mark.parametrize(("crowd", "max_staples"), [(1, 1), (3, 20), (20, 3), (10_000, 6)])
 def test_rivals_do_not_depend_on_how_the_work_is_divided(spark, market_dir, crowd, max_staples):
     listings = read_table(spark, market_dir, "stored_listings")
     rivals = seller_rivals(listings, crowd=crowd, max_staples=max_staples)
@@ -66,6 +66,19 @@ def test_positioning_among_many_distinct_points(spark, market_dir, query):
     assert assert_matches_sql(query(spark, market_dir), sql_of(query), market_dir) > 30
 
 
+@pytest.mark.parametrize("hot_rows", [0, 20])
+@pytest.mark.parametrize(
+    ("operator", "query"),
+    [
+        (products.product_price_spread, competition.product_price_spread),
+        (products.price_outliers, competition.price_outliers),
+    ],
+)
+def test_hot_products_get_the_same_figures(spark, awkward_dir, operator, query, hot_rows):
+    figures = operator(read_table(spark, awkward_dir, "stored_listings"), hot_rows=hot_rows)
+    assert assert_matches_sql(figures, sql_of(query), awkward_dir) > 10
+
+
 def test_no_similar_title_is_missed_at_any_length(spark, tmp_path):
     rng = random.Random(8)
     listings = []

@@ -50,6 +50,20 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert counts == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_large_distinct_counts_ignore_repeats_and_row_order(spark):
+    raw = spark.range(0, 40_000, 1, 1).selectExpr(
+        "timestamp_ntz '2025-03-03' AS crawled_at",
+        "string(id) AS url",
+        "string(id % 9000) AS name",
+        "string(id % 1500) AS seller",
+    )
+    repeated = raw.union(raw).repartition(7)
+
+    estimates, again = (sketches.market_reach(rows).first()[3:] for rows in (raw, repeated))
+
+    assert estimates == again == pytest.approx((40_000, 9000, 1500), rel=0.05)
+
+
 def _assert_frequent(estimates, exact: Counter) -> None:
     total, reported = exact.total(), {row.seller: row.sightings for row in estimates}
     assert {row.total_rows for row in estimates} == {total}

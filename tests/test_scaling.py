@@ -1,6 +1,7 @@
 """The building blocks for hot keys, against their one-task equivalents in plain Python."""
 
 import random
+import time
 from collections import defaultdict
 from itertools import accumulate
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfscope.scaling import quantiles, running
 from shelfscope.scaling.components import connected_components
 from shelfscope.scaling.groups import join_in_chunks, keep_last, lookup
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of, session_settings
 
 
 def test_keep_last_treats_null_keys_as_equal_and_keeps_whole_rows(spark):
@@ -89,8 +90,8 @@ def test_running_aggregates_carry_across_blocks(spark, groups):
 def test_rows_of_a_hot_group_are_numbered_in_small_blocks(spark):
     rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "id * id AS line")
 
-    numbered = running.with_row_number(rows, ["key"], ["line"], "place").collect()
-    blocks = running.with_sampled_block(rows, ["key", "line"], "block").groupBy("block").count()
+    numbered = running.with_row_number(rows, ["key"], "line", "place").collect()
+    blocks = running.with_sampled_block(rows, "line", "block").groupBy("block").count()
 
     places = defaultdict(list)
     for row in sorted(numbered):
@@ -100,6 +101,14 @@ def test_rows_of_a_hot_group_are_numbered_in_small_blocks(spark):
     assert blocks.agg(F.max("count")).first()[0] < 2_500
 
 
+def test_numbering_is_planned_quickly_for_a_large_cluster(spark):
+    started = time.monotonic()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        plan = plan_of(running.with_row_number(spark.range(50_000), [], "id", "place"))
+    assert len(plan) < 10_000
+    assert time.monotonic() - started < 30
+
+
 def _components(edges) -> set[frozenset]:
     group_of = {}
     for a, b in edges:
