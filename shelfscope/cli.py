@@ -125,7 +125,7 @@ _ARGUMENTS = {
     "job_dir": {"help": "folder of the stream's checkpoint and table"},
     "view": {"choices": VIEW_NAMES},
     "kind": {"choices": _LISTING_STREAMS},
-    "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of those listed below"},
     "data_dir": {"help": "folder of <table>.parquet"},
     "--table": {"default": DEFAULT_TABLE_NAME, "help": "name of the clean table"},
     "--skip-broken": {"action": "store_true", "help": "set unsound batches aside, do not fail"},
@@ -176,6 +176,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+    query_help = commands.choices["query"]
+    query_help.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_help.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in all_queries().items())
     return parser
 
 

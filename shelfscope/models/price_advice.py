@@ -10,7 +10,7 @@ random, so the advice is a direction to try and not a forecast.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfscope.functions.categories import DEMAND_LEVELS
+from shelfscope.functions.categories import DEMAND_LEVELS, has_high_traction
 from shelfscope.functions.numbers import clip, parse_rating, sales_estimate
 from shelfscope.functions.times import hours_between
 from shelfscope.functions.words import brand_of, brand_or_unknown, brand_text
@@ -23,9 +23,16 @@ from shelfscope.sources.scratch import checkpointed
 # Without evidence, the usual price is assumed to be the best one already.
 _NEUTRAL_SENSITIVITY = -1.0
 
+# Adverts that agree in these share one sensitivity. The broadest grouping comes first.
+_TIER = ("brand", "top_rated", "high_traction")
+
 
 def _advert_histories(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
-    """Per advert: its latest state, the prices it asked and the prices at which it sold."""
+    """Per advert: its latest state, the prices it asked and the prices at which it sold.
+
+    ``response`` is how far its mean selling price lay above its usual one, and ``evidence`` the
+    variance of its prices, both relative to the usual price. Their ratio estimates ``s``.
+    """
     label, price, time = F.col("sales_bucket"), F.col("price"), F.col("crawled_at")
     # A card with a single label repeats its rating here, which says nothing about sales.
     sales = F.when(parse_rating(label).isNull(), F.nullif(sales_estimate(label), F.lit(0)))
@@ -57,7 +64,7 @@ def _advert_histories(sightings: DataFrame, dictionary: BrandDictionary) -> Data
     return periods.groupBy("item").agg(
         brand_or_unknown(latest("brand")).alias("brand"),
         clip(F.coalesce(latest("rating"), F.lit(0.0)), 0.0, 5.0).alias("rating"),
-        DEMAND_LEVELS.label_for(F.coalesce(F.max("sales"), F.lit(0))).alias("demand_level"),
+        F.coalesce(F.max("sales"), F.lit(0)).alias("sales"),
         latest("price").alias("current_price"),
         usual.alias("usual_price"),
         F.min(price).alias("lowest_price"),
@@ -69,8 +76,8 @@ def _advert_histories(sightings: DataFrame, dictionary: BrandDictionary) -> Data
 
 
 def _sensitivities(adverts: DataFrame, prior_weight: float) -> DataFrame:
-    """Per brand and rating tier, drawn towards the brand's and the market's where data is thin."""
-    tiers = adverts.groupBy("brand", "top_rated").agg(
+    """Per tier, drawn towards its broader groups and the market where its own data is thin."""
+    tiers = adverts.groupBy(*_TIER).agg(
         *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("response", "evidence"))
     )
 
@@ -79,9 +86,9 @@ def _sensitivities(adverts: DataFrame, prior_weight: float) -> DataFrame:
         return (F.sum("response").over(group) + prior_weight * prior) / evidence
 
     sensitivity = F.lit(_NEUTRAL_SENSITIVITY)
-    for keys in ([], ["brand"], ["brand", "top_rated"]):
-        sensitivity = estimate(Window.partitionBy(*keys), sensitivity)
-    return tiers.select("brand", "top_rated", sensitivity.alias("price_sensitivity"))
+    for depth in range(len(_TIER) + 1):
+        sensitivity = estimate(Window.partitionBy(*_TIER[:depth]), sensitivity)
+    return tiers.select(*_TIER, sensitivity.alias("price_sensitivity"))
 
 
 def price_advice(
@@ -99,8 +106,13 @@ def price_advice(
         prior_weight: the evidence, as summed variance of relative prices, at which a group's own
             estimate counts half.
     """
-    adverts = checkpointed(_advert_histories(sightings, dictionary)).withColumn(
-        "top_rated", F.col("rating") >= TOP_RATING
+    sales = F.col("sales")
+    adverts = checkpointed(_advert_histories(sightings, dictionary)).withColumns(
+        {
+            "demand_level": DEMAND_LEVELS.label_for(sales),
+            "top_rated": F.col("rating") >= TOP_RATING,
+            "high_traction": has_high_traction(sales),
+        }
     )
     slope, usual = F.col("price_sensitivity"), F.col("usual_price")
     current, advised = F.col("current_price"), F.col("advised_price")
@@ -110,8 +122,8 @@ def price_advice(
     gain = advised / current * F.exp(slope * (advised - current) / usual) - 1
     action = F.when(advised > current * 1.01, "raise").when(advised < current * 0.99, "lower")
     return (
-        lookup(adverts, _sensitivities(adverts, prior_weight), ["brand", "top_rated"])
+        lookup(adverts, _sensitivities(adverts, prior_weight), _TIER)
         .withColumn("advised_price", F.round(best, 2))
         .withColumns({"revenue_gain_pct": 100 * gain, "action": action.otherwise("hold")})
-        .drop("response", "evidence", "top_rated")
+        .drop("sales", "response", "evidence", "top_rated", "high_traction")
     )

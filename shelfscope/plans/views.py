@@ -46,7 +46,11 @@ def _price_buckets(table: str) -> str:
 
 
 def _top_sellers(table: str) -> str:
-    """Ranks every seller without sorting them all in one task."""
+    """Ranks every seller without sorting them all in one task.
+
+    Sellers picked by hash cut the ranking into pieces. Each seller finds its piece by binary
+    search, is numbered within it, and adds the sizes of the pieces ahead.
+    """
     steps = ", ".join(str(2**level) for level in reversed(range(_RANKING_CUTS.bit_length())))
     return f"""
         WITH sellers AS (

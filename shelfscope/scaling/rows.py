@@ -14,7 +14,9 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     generator, so the columns are passed through one that yields a single row.
     """
     kept = [name for name in frame.columns if name not in columns]
-    return frame.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
+    # They go last: if one folds to a constant, Spark 4.1 loses the column that follows it.
+    computed = frame.select(*kept, *(column.alias(name) for name, column in columns.items()))
+    return computed.select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:

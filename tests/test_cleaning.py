@@ -1,5 +1,6 @@
 """Cleaning and the dashboard's figures on the hand-worked example."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 
@@ -105,6 +106,12 @@ def test_dropped_rows_are_quarantined_by_reason_with_their_raw_fields(raw, tmp_p
     assert folders == {f"reason={row[1]}" for row in expected}
 
 
+def test_with_empty_word_lists_every_row_is_rejected(raw):
+    rules = replace(DEFAULT_RULES, brand_keywords=(), noise_terms=())
+    reasons = Counter(row.reason for row in cleaning_audit.rejected_rows(raw, rules).collect())
+    assert reasons == {"unknown_brand": 10, "duplicate": 1, "price_low": 1, "no_price": 1}
+
+
 def test_kpis_skip_unrated_listings(listings):
     texts = ("6", "R$ 4,100", "4.78", "33.3%", "3")
     assert_rows(kpis.market_kpis(market_slice(listings)), [(6, 4100, 4.78, 100 / 3, 3, *texts)])
