@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.words import brand_of
 from shelfscope.models.features import Model, fit_encoder, fit_probability, title_tokens
 from shelfscope.rules import BrandDictionary
-from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.groups import salted_lookup
 
 
 def brand_labels(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
@@ -46,7 +46,7 @@ def fit_brand_classifier(training: DataFrame) -> Model:
     def predict(rows: DataFrame) -> DataFrame:
         words = rows.withColumn("word", F.explode_outer(title_tokens()))
         verdicts = (
-            lookup(words, rules, ["word"], "left")
+            salted_lookup(words, rules, ["word"], "left")
             .groupBy(*rows.columns)
             .agg(F.max("rule")["brand"].alias("predicted_brand"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.specs import plain_title, specifications
 from shelfscope.functions.words import brand_of, first_named_brand, words_of
 from shelfscope.rules import BrandDictionary
-from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.groups import salted_lookup
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.sources.scratch import checkpointed
 
@@ -62,7 +62,7 @@ def _complete_traits(titles: DataFrame) -> DataFrame:
     )
     stated = F.struct(*(F.coalesce(name, f"only_{name}").alias(name) for name in TRAITS))
     filled = checkpointed(
-        lookup(titles, families, ["family"]).select(
+        salted_lookup(titles, families, ["family"]).select(
             *titles.drop(*TRAITS).columns, "disputed", stated.alias("stated")
         )
     )
@@ -79,7 +79,7 @@ def _complete_traits(titles: DataFrame) -> DataFrame:
         .groupBy("family", "stated")
         .agg(F.max(F.struct(detail, "sightings", "full"))["full"].alias("full"))
     )
-    resolved = lookup(filled, best, ["family", "stated"], "left")
+    resolved = salted_lookup(filled, best, ["family", "stated"], "left")
     return resolved.withColumn("full", F.coalesce("full", "stated")).select("*", "full.*")
 
 
@@ -98,8 +98,9 @@ def resolve_titles(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
 def product_catalogue(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     """One row per product: its most used title, its traits and how widely it is offered."""
     titles = checkpointed(resolve_titles(raw, dictionary))
+    postings = checkpointed(raw.select("name", "seller").distinct())
     markets = (
-        lookup(raw.select("name", "seller").distinct(), titles, ["name"])
+        salted_lookup(postings, titles, ["name"])
         .groupBy("product_id")
         .agg(F.count_distinct("seller").alias("sellers"))
     )

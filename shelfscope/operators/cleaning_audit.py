@@ -9,7 +9,7 @@ from shelfscope.functions.numbers import parse_rating, sales_estimate
 from shelfscope.functions.words import brand_text, first_match, has_term, terms_in
 from shelfscope.operators.cleaning import ARRIVAL_ORDER, conform, rejection_reason, with_offer_key
 from shelfscope.rules import BrandDictionary, CleaningRules
-from shelfscope.scaling.groups import keep_last, lookup
+from shelfscope.scaling.groups import keep_last, salted_lookup
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.schemas import CARD_FIELDS, OFFER_KEY
 
@@ -107,7 +107,7 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
     superseded = F.col("last_line") != F.col("line_id")
     judged = with_columns_once(
-        lookup(keyed, repeated, offer, "left"),
+        salted_lookup(keyed, repeated, offer, "left"),
         {"reason": F.when(superseded, "duplicate").otherwise(rejection_reason(rules))},
     )
     return judged.filter(F.col("reason").isNotNull()).select(

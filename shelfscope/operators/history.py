@@ -9,7 +9,7 @@ from shelfscope.functions.categories import PRICE_SEGMENTS
 from shelfscope.functions.numbers import parse_price
 from shelfscope.functions.times import hours_between, local_time
 from shelfscope.operators.sightings import last_per_crawl, timeline
-from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.groups import salted_lookup
 from shelfscope.sources.scratch import checkpointed
 
 
@@ -143,7 +143,7 @@ def price_cut_responses(sightings: DataFrame, max_hours: float = 168) -> DataFra
     hours = hours_between(time, follower_at.otherwise(F.col("next_at")))
     followed = F.when(hours <= max_hours, F.col("cuts")).otherwise(0)
     return (
-        lookup(cuts, moments, ["name", "crawled_at"])
+        salted_lookup(cuts, moments, ["name", "crawled_at"])
         .groupBy("seller")
         .agg(
             F.sum("cuts").alias("cuts"),

@@ -5,7 +5,6 @@ multiplied by subtotals or filters.
 """
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

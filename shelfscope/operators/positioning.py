@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.groups import lookup, salted_lookup
 from shelfscope.scaling.running import magnitude_block, max_before, min_after, with_running
 from shelfscope.sources.scratch import checkpointed, staged
 
@@ -84,7 +84,9 @@ def nearest_rival_listing(enriched: DataFrame) -> DataFrame:
     one ordered pass finds the borders and a second carries them along the runs.
     """
     price, brand = F.col("price"), F.col("brand")
-    listings = enriched.filter(price > 0).withColumn("cents", F.round(price * 100))
+    listings = enriched.filter(price > 0).select(
+        "listing_id", "brand", "demand_level", "price", F.round(price * 100).alias("cents")
+    )
     rung = ["demand_level", "cents"]
     brands = listings.groupBy(*rung, "brand", "price").agg(F.min("listing_id").alias("listing_id"))
     offer = F.struct("cents", "price", "listing_id", "brand")
@@ -113,7 +115,8 @@ def nearest_rival_listing(enriched: DataFrame) -> DataFrame:
     nearby = F.when(lower.isNull() | upper_is_nearer, upper).otherwise(lower)
 
     rival = F.coalesce(other_than(brand, "here"), "nearby")
-    return lookup(listings, reached.select(*rung, "here", nearby.alias("nearby")), rung).select(
+    answers = reached.select(*rung, "here", nearby.alias("nearby"))
+    return salted_lookup(listings, answers, rung).select(
         "listing_id",
         "demand_level",
         "price",

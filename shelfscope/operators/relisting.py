@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.links import item_of
 from shelfscope.scaling.components import connected_components
-from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.groups import salted_lookup
 from shelfscope.sources.scratch import checkpointed
 
 
@@ -28,13 +28,14 @@ def relisting_groups(raw: DataFrame) -> DataFrame:
         .agg(F.min("item").alias("b"), F.count("*").alias("items"))
         .filter(F.col("items") > 1)
     )
-    edges = lookup(postings, reposted, ["seller", "name"]).select(F.col("item").alias("a"), "b")
+    tied = salted_lookup(postings, reposted, ["seller", "name"])
+    edges = tied.select(F.col("item").alias("a"), "b")
 
     labels = connected_components(edges).withColumnRenamed("node", "item")
     groups = labels.groupBy("component").agg(
         F.min("item").alias("group_item"), F.count("*").alias("group_size")
     )
-    linked = lookup(labels, groups, ["component"])
+    linked = salted_lookup(labels, groups, ["component"])
     return (
         adverts.select("item")
         .distinct()

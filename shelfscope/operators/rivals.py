@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.products import best_offers, product_offers
-from shelfscope.scaling.groups import join_in_chunks, lookup
+from shelfscope.scaling.groups import join_in_chunks, lookup, salted_lookup
 from shelfscope.sources.scratch import checkpointed
 
 _COUNTS = ("shared_products", "cheaper_on", "dearer_on")
@@ -43,7 +43,7 @@ def _profiles(offers: DataFrame, crowd: int, max_staples: int) -> DataFrame:
 
 def _direct_pairs(offers: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per ordered pair of sellers and shared product that is not a staple of both."""
-    shared = lookup(offers.filter(F.col("sellers") > 1), profiles, ["seller"]).select(
+    shared = salted_lookup(offers.filter(F.col("sellers") > 1), profiles, ["seller"]).select(
         *offers.columns, F.map_contains_key("staples", F.col("product")).alias("is_staple")
     )
     others = shared.withColumnsRenamed({"seller": "rival", "price": "rival_price"})
@@ -77,7 +77,7 @@ def _staple_pairs(profiles: DataFrame, top_n: int) -> DataFrame:
         .select("seller", F.array_join(chosen, "").alias("basket"))
     )
     leaders = _first(baskets, "basket", top_n + 1, F.asc("seller"))
-    pairs = lookup(baskets, leaders.select("basket", F.col("seller").alias("rival")), ["basket"])
+    pairs = salted_lookup(baskets, leaders.withColumnRenamed("seller", "rival"), ["basket"])
     return pairs.filter(F.col("seller") != F.col("rival")).select(
         "seller", "rival", *(F.lit(0).alias(name) for name in _COUNTS)
     )
@@ -126,9 +126,9 @@ def seller_rivals(
     move work between the two ways of pairing and never change the result.
     """
     lowest = best_offers(product_offers(listings))
-    prices = lowest.select(F.md5("name").alias("product"), "seller", "price")
-    popularity = prices.groupBy("product").agg(F.count("price").alias("sellers"))
-    offers = checkpointed(lookup(prices, popularity, ["product"]))
+    prices = checkpointed(lowest.select(F.md5("name").alias("product"), "seller", "price"))
+    popularity = prices.groupBy("product").agg(F.count("*").alias("sellers"))
+    offers = checkpointed(salted_lookup(prices, popularity, ["product"]))
     profiles = checkpointed(_profiles(offers, crowd, max_staples))
 
     candidates = (

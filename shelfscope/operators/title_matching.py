@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.words import words_of
-from shelfscope.scaling.groups import join_in_chunks, lookup
+from shelfscope.scaling.groups import join_in_chunks, lookup, salted_lookup
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.sources.scratch import checkpointed
 
@@ -39,7 +39,7 @@ def _long_matches(sets: DataFrame, shared_per_difference: int) -> DataFrame:
     postings = long_sets.select("set_id", "brand", "size", F.explode("words").alias("word"))
     frequencies = postings.groupBy("brand", "word").agg(F.count("*").alias("sets"))
     rarest_first = (
-        lookup(postings, frequencies, ["brand", "word"])
+        salted_lookup(postings, frequencies, ["brand", "word"])
         .groupBy("set_id", "brand", "size")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "word"))).alias("words"))
     )

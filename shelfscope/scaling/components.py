@@ -1,11 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.groups import hot_keys, lookup
 from shelfscope.sources.scratch import checkpointed, staged
 
 # A new random order guarantees progress on any graph. Keeping it for a few steps lets the node
@@ -19,17 +20,21 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _either_end() -> Column:
+    return F.explode(F.array("a", "b")).alias("node")
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Give each node the node with the smallest hash among itself and its neighbours."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")]
-    votes = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
+    votes = edges.select(_either_end(), F.least(*ends).alias("best"))
     return votes.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """The edges that remain once every node has been replaced by its leader."""
     for end in ("a", "b"):
-        renamed = lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"])
+        renamed = lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"], hot=hubs)
         edges = renamed.drop("node").withColumnRenamed("component", end)
     return _simple(edges)
 
@@ -44,15 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = staged(_simple(edges))
     steps = []
     for step in count():
-        steps.append(checkpointed(_choose_leaders(edges, seed=step // _STEPS_PER_ORDER)))
-        edges = staged(_contract(edges, steps[-1]))
+        hubs = hot_keys(edges.select(_either_end()), ["node"])
+        leaders = checkpointed(_choose_leaders(edges, seed=step // _STEPS_PER_ORDER))
+        steps.append((leaders, hubs))
+        edges = staged(_merge_nodes(edges, leaders, hubs))
         if edges.isEmpty():
             break
 
-    labels = steps.pop()
-    for leaders in reversed(steps):
+    labels, _ = steps.pop()
+    for leaders, hubs in reversed(steps):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = lookup(leaders, later, ["component"], "left").select(
+        labels = lookup(leaders, later, ["component"], "left", hubs).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return staged(labels)

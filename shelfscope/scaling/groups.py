@@ -10,6 +10,11 @@ from shelfscope.sources.scratch import staged
 # A key with more rows than this is hot: no single task should get all of them.
 HOT_KEY_ROWS = 10_000
 
+# Hot keys are looked for in this share of the rows. Any key beyond the hottest thousand holds
+# less than a thousandth of the rows, and is joined without salt.
+_SAMPLED = 0.01
+_MAX_SALTED_KEYS = 1000
+
 
 def keep_last(
     frame: DataFrame,
@@ -40,18 +45,45 @@ def keep_last(
     return reduced.select(*keys, "_last.*", *totals).select(*dict.fromkeys([*kept, *totals]))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hottest keys in a sample, for ``lookup``. Usually there are none."""
+    sampled = rows.sample(_SAMPLED, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    hot = sampled.filter(F.col("count") > HOT_KEY_ROWS * _SAMPLED)
+    return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] = (),
+) -> DataFrame:
     """Join rows, of which one key may hold most, to a table with few rows per key.
 
-    Adaptive execution broadcasts the table if it measures small and otherwise splits the hot
-    partitions. It only splits when both sides come straight from a shuffle, which a plain join
-    to an aggregate on the same keys does not offer. A null-safe condition always does.
+    The rows of the ``hot`` keys are salted over all shuffle partitions, and the table's rows for
+    them are copied to each. For the rest, adaptive execution broadcasts the table if it measures
+    small and otherwise splits oversized partitions. It splits only if both sides come straight
+    from a shuffle, which the null-safe condition ensures. Both sides must have the same key types.
     """
+    if hot:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(F.xxhash64(*keys).isin(list(hot)), partitions).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` in a table that may be too large to broadcast. It reads the rows twice."""
+    return lookup(rows, table, keys, how, hot_keys(rows, keys))
+
+
 def per_key(
     rows: DataFrame,
     keys: Sequence[str],

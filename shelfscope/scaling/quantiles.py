@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.scaling.groups import lookup
 from shelfscope.scaling.running import magnitude_block, sum_before, sum_of_group, with_running
+from shelfscope.sources.scratch import staged
 
 
 def count_values(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -54,6 +55,6 @@ def with_median(
 ) -> DataFrame:
     """Add to every row its group's number of ``rows`` and its median as ``name``."""
     if hot:
-        return lookup(frame, medians(frame, keys, value, name), keys)
+        return lookup(frame, staged(medians(frame, keys, value, name)), keys)
     group = Window.partitionBy(*keys)
     return frame.withColumns({"rows": F.count("*").over(group), name: F.median(value).over(group)})

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins on a hot key rely on adaptive execution to split the oversized partition.
+    # Adaptive execution splits the oversized join partitions that salting leaves over.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2000 partitions, Spark otherwise reports average block sizes, which hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default batch of 4096 stored pages can take most of a gigabyte per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",

@@ -12,13 +12,11 @@ from shelfscope.rules import DEFAULT_RULES
 from shelfscope.sources.tables import read_table
 from tests.support import plan_of, session_settings
 
-# Scales a cluster's limits down to a small table, and takes broadcasts away.
-SMALL_CLUSTER = {
+# Leaves nothing but the query's own design to deal with a hot key.
+NO_SAFETY_NET = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
 
@@ -93,7 +91,7 @@ def test_the_copies_of_one_offer_are_judged_by_several_tasks(spark):
         "'4.5' AS reviews_rating_number",
         "sha2(string(id), 512) AS url",
     )
-    with session_settings(spark, SMALL_CLUSTER):
+    with session_settings(spark, NO_SAFETY_NET):
         rejected = rejected_rows(raw, DEFAULT_RULES).withColumn("task", F.spark_partition_id())
         rows_per_task = rejected.toArrow()["task"].to_pandas().value_counts()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.scaling import quantiles, running
 from shelfscope.scaling.components import connected_components
-from shelfscope.scaling.groups import join_in_chunks, keep_last, lookup
+from shelfscope.scaling.groups import hot_keys, join_in_chunks, keep_last, lookup, salted_lookup
 from tests.support import assert_rows, frame, plan_of, session_settings
 
 
@@ -33,6 +33,17 @@ def test_lookup_matches_null_keys(spark):
     assert_rows(lookup(rows, table, ["key"], "left"), [(None, 1), ("a", 2), ("b", None)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_hot_keys_changes_no_result(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'unlisted' ELSE string(id % 100) END AS key"
+    rows = spark.range(60_000).selectExpr("id", key)
+    table = frame(spark, "key string, value int", [(None, 1), (None, 2), ("5", 3), ("unused", 4)])
+
+    assert len(hot_keys(rows, ["key"])) == 2
+    found, expected = (join(rows, table, ["key"], how) for join in (salted_lookup, lookup))
+    assert found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty()
+
+
 def test_a_join_in_chunks_yields_every_pair_once(spark):
     sizes = {"big": 23, "small": 2}
     members = [(key, size, number) for key, size in sizes.items() for number in range(size)]
@@ -109,19 +120,19 @@ def test_numbering_is_planned_quickly_for_a_large_cluster(spark):
     assert time.monotonic() - started < 30
 
 
-def _components(edges) -> set[frozenset]:
+def _components(edges) -> list[set]:
     group_of = {}
     for a, b in edges:
         smaller, larger = sorted((group_of.setdefault(node, {node}) for node in (a, b)), key=len)
         larger |= smaller
         group_of.update(dict.fromkeys(smaller, larger))
-    return {frozenset(group) for node, group in group_of.items() if node == min(group)}
+    return list({id(group): group for group in group_of.values()}.values())
 
 
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(4)
     chain = [(node, node + 1) for node in range(3000)]
-    star = [(10_000, leaf) for leaf in range(10_001, 12_000)]
+    star = [(40_000, leaf) for leaf in range(30_000, 50_000)]
     scattered = [tuple(rng.sample(range(20_000, 21_000), 2)) for _ in range(500)]
     edges = chain + star + scattered + [(1, 0), (5, 5)]
 
