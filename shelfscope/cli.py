@@ -170,6 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--set", nargs=2, action="append", metavar=("KEY", "VALUE"), help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (job, arguments) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -187,4 +190,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("shelfscope").setLevel(logging.INFO)
-    args.job(build_session(args.master), args)
+    try:
+        args.job(build_session(args.master, dict(args.set or [])), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing

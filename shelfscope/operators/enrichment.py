@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.categories import DEMAND_LEVELS, PRICE_SEGMENTS
 from shelfscope.functions.numbers import clip, sales_estimate
 from shelfscope.functions.words import brand_or_unknown
+from shelfscope.rules import UNKNOWN_BRAND
 from shelfscope.schemas import require_columns
 
 # Stored number columns and the names under which the analyses know them.
@@ -17,6 +18,8 @@ _ANALYTIC_NAMES = {
     "old_money": "old_price",
     "reviews_rating_number": "rating",
 }
+_REQUIRED = ("brand", "sales_bucket", *_ANALYTIC_NAMES)
+_BEST_RATING = 5.0
 
 
 def enrich(listings: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def enrich(listings: DataFrame) -> DataFrame:
     Raises:
         ValueError: naming each needed column that the listings lack.
     """
-    require_columns(listings, ["brand", "sales_bucket", *_ANALYTIC_NAMES])
+    require_columns(listings, _REQUIRED)
     numbers = {new: F.col(old).try_cast("double") for old, new in _ANALYTIC_NAMES.items()}
     price, old_price = F.col("price"), F.col("old_price")
     saving = old_price - price
@@ -39,7 +42,7 @@ def enrich(listings: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "brand": brand_or_unknown(F.col("brand")),
-                "rating": clip(F.col("rating"), 0.0, 5.0),
+                "rating": clip(F.col("rating"), 0.0, _BEST_RATING),
                 "price_bucket": PRICE_SEGMENTS.label_for(price),
                 "sales_estimate": sales,
             }
@@ -69,31 +72,43 @@ class Selection:
     min_rating: float | None = None
     excluded_brands: Collection[str] = ()
 
-    def passes(self) -> Column:
-        """The condition on an enriched listing."""
-        brand, price, rating = F.col("brand"), F.col("price"), F.col("rating")
-        condition = price.isNotNull() & rating.isNotNull()
-        if self.price_min is not None:
-            condition &= price >= self.price_min
-        if self.price_max is not None:
-            condition &= price <= self.price_max
-        if self.min_rating is not None:
-            condition &= rating >= self.min_rating
-        if self.brands is not None:
-            condition &= brand.isin(list(self.brands))
-        if self.excluded_brands:
-            condition &= ~brand.isin(list(self.excluded_brands))
-        if self.demand_levels is not None:
-            condition &= F.col("demand_level").isin(list(self.demand_levels))
-        return condition
-
 
 WHOLE_MARKET = Selection()
 
 
+def _has_brand(brands: Collection[str]) -> Column:
+    """Whether a stored brand is among the labels; never null, so that it can be negated."""
+    brand = F.col("brand")
+    listed = brand.isin(list(brands))
+    return (listed | brand.isNull()) if UNKNOWN_BRAND in brands else (listed & brand.isNotNull())
+
+
+def _stored_condition(selection: Selection) -> Column:
+    """All of a selection but its demand levels, on stored columns, so that the scan applies it."""
+    price = F.col("new_money").try_cast("double")
+    rating = F.col("reviews_rating_number").try_cast("double")
+    condition = price.isNotNull() & rating.isNotNull()
+    if selection.price_min is not None:
+        condition &= price >= selection.price_min
+    if selection.price_max is not None:
+        condition &= price <= selection.price_max
+    # Once clipped, every rating reaches a minimum of 0 and none reaches one above the best.
+    if selection.min_rating is not None and selection.min_rating > 0:
+        condition &= (rating >= selection.min_rating) & F.lit(selection.min_rating <= _BEST_RATING)
+    if selection.brands is not None:
+        condition &= _has_brand(selection.brands)
+    if selection.excluded_brands:
+        condition &= ~_has_brand(selection.excluded_brands)
+    return condition
+
+
 def market_slice(listings: DataFrame, selection: Selection = WHOLE_MARKET) -> DataFrame:
     """The enriched listings that a selection lets through: the input of every dashboard table."""
-    return enrich(listings).filter(selection.passes())
+    require_columns(listings, _REQUIRED)
+    sliced = enrich(listings.filter(_stored_condition(selection)))
+    if selection.demand_levels is None:
+        return sliced
+    return sliced.filter(F.col("demand_level").isin(list(selection.demand_levels)))
 
 
 def explorer_rows(sliced: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfscope.operators.cleaning import clean_listings
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
-from shelfscope.scaling.groups import lookup
 from shelfscope.schemas import CLEAN_LISTING
 from shelfscope.sources.folders import literal_path
 from shelfscope.sources.raw_feed import BATCH_SUFFIX
@@ -33,12 +32,13 @@ def backfill(
 ) -> None:
     """Write the snapshots of ``days``, or of all days, in one job, each under its ``run_date``.
 
-    Other days are left alone, and so is a day on which nothing survives cleaning.
+    Other days are left alone, and so is a day on which nothing survives cleaning. If ``raw`` is
+    partitioned by ``source_file``, only the files of ``days`` are read.
     """
     files = _run_dates(landed)
     if days is not None:
         files = files.filter(F.col("run_date").isin(list(days)))
-    dated = lookup(raw, files, ["source_file"])
+    dated = raw.join(files, "source_file")
     (
         clean_listings(dated, rules, run_time, within=["run_date"])
         .hint("rebalance", "run_date")

@@ -47,8 +47,9 @@ def keep_last(
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hottest keys in a sample, for ``lookup``. Usually there are none."""
-    sampled = rows.sample(_SAMPLED, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = sampled.filter(F.col("count") > HOT_KEY_ROWS * _SAMPLED)
+    sample = rows.sample(fraction=_SAMPLED, seed=0)
+    sizes = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
+    hot = sizes.filter(F.col("count") > HOT_KEY_ROWS * _SAMPLED)
     return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
 
 

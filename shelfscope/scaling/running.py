@@ -12,6 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_SAMPLES_PER_BLOCK = 16
+
 
 class Running(NamedTuple):
     """An aggregate of ``value`` over the rows before a row, after it, or in its whole group."""
@@ -81,11 +83,11 @@ def with_running(
 
 
 def magnitude_block(number: Column) -> Column:
-    """Blocks for distinct numbers: those within about 3% of each other share one.
+    """Blocks for distinct numbers: those within about 0.4% of each other share one.
 
-    No pass over the data is needed, and all doubles together fall into fewer than 50,000 blocks.
+    No pass over the data is needed, and all doubles together fall into under 400,000 blocks.
     """
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 32)
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256)
 
 
 def with_ranges(frame: DataFrame, number: str, cuts: Iterable[float], name: str) -> DataFrame:
@@ -100,9 +102,10 @@ def with_sampled_block(frame: DataFrame, number: str, name: str) -> DataFrame:
     The sampled cut points become part of the plan, so a retried task finds the same blocks.
     """
     blocks = 2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = frame.select(number).sample(blocks / max(frame.count(), blocks), seed=0)
-    cuts = [row[number] for row in sample.orderBy(number).take(2 * blocks)]
-    return with_ranges(frame, number, cuts, name)
+    wanted = blocks * _SAMPLES_PER_BLOCK
+    sample = frame.select(number).sample(fraction=wanted / max(frame.count(), wanted), seed=0)
+    numbers = sorted(row[number] for row in sample.take(2 * wanted))
+    return with_ranges(frame, number, numbers[::_SAMPLES_PER_BLOCK], name)
 
 
 def with_row_number(frame: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

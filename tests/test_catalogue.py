@@ -1,6 +1,7 @@
 """Resolving titles into products. All titles are made up for the tests."""
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from shelfscope.operators.catalogue import product_catalogue, resolve_titles
 from shelfscope.queries import learned
 from shelfscope.rules import BRAND_ALIASES, BRAND_KEYWORDS
 from shelfscope.schemas import RAW_LISTING
-from tests.support import assert_rows, evaluate, frame, table_rows
+from tests import brute_force
+from tests.support import assert_rows, data_folder, evaluate, frame, table_rows
 
 DICTIONARY = (*BRAND_KEYWORDS, *BRAND_ALIASES)
 
@@ -78,3 +80,17 @@ def test_every_title_with_words_belongs_to_exactly_one_product(spark, data_dir):
     assert sorted(row.product_id for row in products) == sorted({row.product_id for row in titles})
     assert sum(row.sightings for row in products) == len(worded)
     assert len(products) < len(titles)
+
+
+def test_an_advert_that_changes_its_title_keeps_its_product(spark):
+    """The catalogue never sees links, so they are held-out evidence of what is one product."""
+    data_dir = data_folder("sf0.01")
+    product_of = dict(learned.product_titles(spark, data_dir)["name", "product_id"].collect())
+    titles_of = defaultdict(set)
+    for card in table_rows(data_dir, "raw_listings"):
+        if card["url"] and card["name"] in product_of:
+            titles_of[brute_force.item(card["url"])].add(card["name"])
+
+    retitled = [titles for titles in titles_of.values() if len(titles) > 1]
+    kept = [titles for titles in retitled if len(set(map(product_of.get, titles))) == 1]
+    assert len(kept) >= 0.9 * len(retitled) > 50

@@ -158,7 +158,22 @@ def test_a_histogram_of_one_price_has_one_bin(listings):
         (Selection(min_rating=4.8, excluded_brands=["Apple"]), [10, 13]),
         (Selection(brands=["Dell", "HP"], demand_levels=["10k+", "500-1k"]), [5, 13]),
         (Selection(demand_levels=[]), []),
+        (Selection(min_rating=6), []),
     ],
 )
 def test_selections(listings, selection, expected):
     assert card_numbers(market_slice(listings, selection)) == expected
+
+
+@pytest.mark.parametrize(
+    ("selection", "passes"),
+    [
+        (Selection(brands=["Unknown"], min_rating=0), True),
+        (Selection(excluded_brands=["Dell"]), True),
+        (Selection(excluded_brands=["Unknown"]), False),
+        (Selection(brands=["Dell"]), False),
+    ],
+)
+def test_selections_see_a_null_brand_and_a_negative_rating_as_shown(spark, selection, passes):
+    odd = frame(spark, CLEAN_LISTING, [{"new_money": 2000.0, "reviews_rating_number": -1.0}])
+    assert market_slice(odd, selection).count() == passes

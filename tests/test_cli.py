@@ -80,3 +80,8 @@ def test_jobs_on_a_table_of_raw_listings(spark, awkward_dir, warehouse, target,
 def test_a_query_is_shown_by_name(spark, awkward_dir, capsys):
     run("query", "price_segment_counts", awkward_dir)
     assert "Mid-range" in capsys.readouterr().out
+
+
+def test_a_report_before_the_first_load_says_what_to_do(target, tmp_path):
+    with pytest.raises(SystemExit, match="run a load first"):
+        run("report", *target, tmp_path)

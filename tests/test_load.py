@@ -14,6 +14,8 @@ from shelfscope.plans.load import LoadResult, load_new_batches
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.schemas import CLEAN_LISTING
 from shelfscope.sources import manifest, snapshots
+from shelfscope.sources.tables import read_table
+from tests.awkward_tables import write_tables
 from tests.example_crawls import (
     ACCESSORY,
     CARDS,
@@ -198,3 +200,16 @@ def test_redoing_a_day_of_the_backfill_replaces_only_that_day(spark, tmp_path):
             (date(2025, 3, 3), 1, 4, 1, 1),
         ],
     )
+
+
+def test_redoing_a_day_reads_only_that_days_files(spark, tmp_path):
+    raw_listings(spark).write.partitionBy("source_file").parquet(f"{tmp_path}/raw")
+    raw = spark.read.parquet(f"{tmp_path}/raw")
+    for part in tmp_path.glob("raw/*a.jsonl/part-*"):
+        part.write_text("made unreadable for the test")
+    landings = [("a.jsonl", datetime(2025, 3, 1)), ("b.jsonl", datetime(2025, 3, 3))]
+    landed = read_table(spark, write_tables(tmp_path, {"landing_files": landings}), "landing_files")
+
+    backfill.backfill(raw, landed, f"{tmp_path}/days", days=[date(2025, 3, 3)])
+
+    assert card_numbers(backfill.read_snapshots(spark, f"{tmp_path}/days")) == SURVIVORS_OF_B

@@ -58,10 +58,12 @@ def test_scans_read_only_the_columns_needed(spark, awkward_dir, query, columns):
     assert set(re.findall(r"(\w+)#", scan)) == columns
 
 
-def test_a_selections_price_range_reaches_the_scan(spark, awkward_dir):
+def test_a_selections_brands_prices_and_rating_reach_the_scan(spark, awkward_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(dashboard.explorer_rows(spark, awkward_dir))
-    assert "GreaterThanOrEqual(new_money,2000.0), LessThanOrEqual(new_money,6000.0)" in plan
+        _, pushed = plan_of(dashboard.explorer_rows(spark, awkward_dir)).split("PushedFilters")
+    assert "GreaterThanOrEqual(new_money,2000.0), LessThanOrEqual(new_money,6000.0)" in pushed
+    assert "GreaterThanOrEqual(reviews_rating_number,4.5)" in pushed
+    assert "In(brand," in pushed
 
 
 @pytest.mark.parametrize(

@@ -24,6 +24,7 @@ from tests.example_crawls import (
     SURVIVORS_OF_B,
     card_numbers,
     land,
+    raw_listings,
 )
 from tests.support import Stopped, assert_rows, frame, lines_in, stop
 
@@ -108,6 +109,21 @@ def test_late_sightings_add_change_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after((5, 4, "1.900"), (0, 1, "2.000")) == [(1, 2, 50)]
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path):
+    inbox, job_dir = tmp_path / "inbox", str(tmp_path)
+    inbox.mkdir()
+    raw = stream_table(spark, str(inbox), RAW_LISTING)
+    job = offers.start_offer_upsert(raw, job_dir, every="50 milliseconds")
+    try:
+        for name, survivors in [("b.jsonl", SURVIVORS_OF_B), ("a.jsonl", SURVIVORS)]:
+            crawl = raw_listings(spark).filter(F.col("source_file") == name)
+            crawl.write.mode("append").parquet(str(inbox))
+            job.processAllAvailable()
+            assert card_numbers(offers.read_offers(spark, job_dir)) == survivors
+    finally:
+        job.stop()
+
+
 def test_each_ingest_run_publishes_its_own_files_however_late(raw_dir, warehouse):
     land(raw_dir, "b.jsonl")
     land(raw_dir, "c.jsonl.tmp", [2])
