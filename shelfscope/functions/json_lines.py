@@ -2,13 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from shelfscope.schemas import CARD, CARD_FIELDS, record
 
 # Older crawls call the name "title".
 _LINE = StructType([*CARD.fields, StructField("title", StringType())])
 
+_CORRUPT = record(corrupt=StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,48 +29,55 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"(?U)\S")
 
 
-def _sole_object(line: Column, kind: DataType) -> Column:
-    """The line parsed as ``kind`` if it is exactly one strict JSON object, otherwise null.
+def _is_one_element(line: Column) -> Column:
+    """Whether the line parses as the middle of a JSON array of three objects.
 
-    ``from_json`` stops after the first value and would lose the rest of a line unnoticed. So the
-    line is parsed as the middle of an array of three, whose ends it cannot imitate because they
-    hold its own hash.
+    The line cannot imitate the ends of that array, because they hold its own hash.
     """
     seal = F.xxhash64(line).cast("string")
-    end = F.concat(F.lit('{"name":"'), seal, F.lit('"}'))
+    end = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
     framed = F.concat(F.lit('{"items":['), end, F.lit(","), line, F.lit(","), end, F.lit("]}"))
-    parsed = F.from_json(framed, record(items=ArrayType(kind), corrupt=StringType()), _STRICT)
+    schema = StructType([*record(items=ArrayType(record(seal=StringType()))), *_CORRUPT])
 
-    def middle(frame: Column) -> Column:
-        first, body, last = (F.get(frame["items"], index) for index in range(3))
-        whole = frame["corrupt"].isNull() & (F.size(frame["items"]) == 3)
-        return F.when(whole & (first["name"] == seal) & (last["name"] == seal), body)
+    def is_intact(frame: Column) -> Column:
+        seals = frame["items"]["seal"]
+        is_sealed = (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
+        return frame["corrupt"].isNull() & (F.size(seals) == 3) & is_sealed
 
-    return F.transform(F.array(parsed), middle)[0]
+    return F.exists(F.array(F.from_json(framed, schema, _STRICT)), is_intact)
 
 
-def object_keys(line: Column) -> Column:
-    """The top-level keys of a line; null if the line is not exactly one JSON object."""
-    return F.map_keys(_sole_object(line, MapType(StringType(), StringType())))
+def _ends_with_its_object(line: Column) -> Column:
+    """Whether a line that starts with a sound JSON object holds nothing else.
 
+    ``from_json`` stops after the first value and would lose the rest of a line unnoticed. Nothing
+    can follow if the line ends at its first closing brace, as nearly all do.
+    """
+    ends_there = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
+    return ends_there | _is_one_element(line)
 
-def quote_bare_numbers(line: Column) -> Column:
+
+def _quote_bare_numbers(line: Column) -> Column:
     """Put a card's unquoted numbers in quotes, so that parsing keeps 3.500 from becoming 3.5."""
-    return F.regexp_replace(line, _BARE_NUMBER, ':$1"$2"')
+    quoted = F.regexp_replace(line, _BARE_NUMBER, ':$1"$2"')
+    return F.when(line.rlike(r":\s*+[-0-9]"), quoted).otherwise(line)
 
 
-def parse_line(line: Column) -> Column:
-    """The line's first JSON value as a struct of text fields, for ``is_valid`` to check."""
-    return F.from_json(line, StructType([*_LINE, *record(corrupt=StringType())]), _STRICT)
+def object_keys(line: Column) -> Column:
+    """The top-level keys of a line; null if the line is not exactly one strict JSON object."""
+    entries = F.from_json(line, MapType(StringType(), StringType()), _STRICT)
+    return F.when(_ends_with_its_object(line), F.map_keys(entries))
 
 
-def is_valid(line: Column, parsed: Column) -> Column:
-    """Whether a parsed line is exactly one strict JSON object.
+def parse_line(line: Column) -> Column:
+    """The line as a struct of text fields, for ``is_valid`` to check."""
+    parsed = F.from_json(_quote_bare_numbers(line), StructType([*_LINE, *_CORRUPT]), _STRICT)
+    return F.when(_ends_with_its_object(line), parsed)
 
-    Nothing can follow the object if the line ends at its first closing brace, as nearly all do.
-    """
-    ends_there = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
-    return parsed["corrupt"].isNull() & (ends_there | _sole_object(line, _LINE).isNotNull())
+
+def is_valid(parsed: Column) -> Column:
+    """Whether a parsed line was exactly one strict JSON object."""
+    return parsed.isNotNull() & parsed["corrupt"].isNull()
 
 
 def card_columns(parsed: Column) -> dict[str, Column]:

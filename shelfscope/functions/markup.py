@@ -77,6 +77,14 @@ _ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 Card = list[str | None]
 
 
+def _decoded(text: str) -> str:
+    """The text with its entities decoded, unless one has more digits than Python will read."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return text
+
+
 def _read_tag(source: str) -> tuple[str, dict[str, str]]:
     """A tag's name and attributes. A self-closing tag has the attribute "/"."""
     head = _NAME.match(source)
@@ -84,7 +92,7 @@ def _read_tag(source: str) -> tuple[str, dict[str, str]]:
     for key, double, single, bare, slash in _ATTRIBUTE.findall(source, head.end()):
         value = double or single or bare
         if "&" in value:
-            value = _ENTITY.sub(lambda entity: unescape(entity[0]), value)
+            value = _ENTITY.sub(lambda entity: _decoded(entity[0]), value)
         attributes.setdefault(slash or key.lower(), value)
     return head[1].lower(), attributes
 
@@ -140,7 +148,7 @@ class CardScanner:
     def cards(self, html: str) -> list[Card]:
         """What each selector finds in each card, in document order.
 
-        An unclosed element ends with its parent or the page, and a stray end tag is ignored.
+        An unclosed element ends with its parent or the page, and a stray end tag closes nothing.
         """
         cards, open_cards, current = [], {}, self._page
         pieces = _ANY_TAG.split(html)
@@ -156,7 +164,7 @@ class CardScanner:
             if text:
                 for level, slot in current.texts:
                     if open_cards[level][slot] is None or SELECTORS[slot].reads == "last text":
-                        open_cards[level][slot] = unescape(text)
+                        open_cards[level][slot] = _decoded(text)
         return cards
 
 

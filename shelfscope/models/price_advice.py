@@ -27,31 +27,32 @@ _NEUTRAL_SENSITIVITY = -1.0
 _TIER = ("brand", "top_rated", "high_traction")
 
 
-def _advert_histories(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
+def _periods(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
+    """Each sighting with the ``days`` until the advert's next one, and the units ``sold``."""
+    label, time = F.col("sales_bucket"), F.col("crawled_at")
+    # A card with a single label repeats its rating here, which says nothing about sales.
+    sales = F.when(parse_rating(label).isNull(), F.nullif(sales_estimate(label), F.lit(0)))
+    observed = last_per_crawl(
+        sightings,
+        brand_of(brand_text(), dictionary).alias("brand"),
+        parse_rating(F.col("reviews_rating_number")).alias("rating"),
+        sales.alias("sales"),
+    )
+    return observed.withColumn("sales", F.max("sales").over(timeline())).withColumns(
+        {
+            "days": hours_between(time, F.lead(time).over(timeline())) / 24,
+            "sold": (F.lead("sales").over(timeline()) - F.col("sales")).cast("double"),
+        }
+    )
+
+
+def _advert_histories(periods: DataFrame) -> DataFrame:
     """Per advert: its latest state, the prices it asked and the prices at which it sold.
 
     ``response`` is how far its mean selling price lay above its usual one, and ``evidence`` the
     variance of its prices, both relative to the usual price. Their ratio estimates ``s``.
     """
-    label, price, time = F.col("sales_bucket"), F.col("price"), F.col("crawled_at")
-    # A card with a single label repeats its rating here, which says nothing about sales.
-    sales = F.when(parse_rating(label).isNull(), F.nullif(sales_estimate(label), F.lit(0)))
-    days, sold = F.col("days"), F.col("sold")
-    periods = (
-        last_per_crawl(
-            sightings,
-            brand_of(brand_text(), dictionary).alias("brand"),
-            parse_rating(F.col("reviews_rating_number")).alias("rating"),
-            sales.alias("sales"),
-        )
-        .withColumn("sales", F.max("sales").over(timeline()))
-        .withColumns(
-            {
-                "days": hours_between(time, F.lead(time).over(timeline())) / 24,
-                "sold": (F.lead("sales").over(timeline()) - F.col("sales")).cast("double"),
-            }
-        )
-    )
+    price, time, days, sold = map(F.col, ("price", "crawled_at", "days", "sold"))
 
     def latest(column: str) -> Column:
         return F.max_by(column, F.when(F.col(column).isNotNull(), time))
@@ -107,7 +108,7 @@ def price_advice(
             estimate counts half.
     """
     sales = F.col("sales")
-    adverts = checkpointed(_advert_histories(sightings, dictionary)).withColumns(
+    adverts = checkpointed(_advert_histories(_periods(sightings, dictionary))).withColumns(
         {
             "demand_level": DEMAND_LEVELS.label_for(sales),
             "top_rated": F.col("rating") >= TOP_RATING,

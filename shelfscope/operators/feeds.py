@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import json_lines
@@ -23,12 +23,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("json_text")
     filled = lines.filter(~json_lines.is_blank(text))
-    line, card = F.col("_line"), F.col("_card")
-    read = filled.withColumn("_line", json_lines.quote_bare_numbers(text))
-    read = with_columns_once(read, {"_card": json_lines.parse_line(line)})
-    read = with_columns_once(read, {"is_valid": json_lines.is_valid(line, card)})
-    fields = json_lines.card_columns(F.when(F.col("is_valid"), card))
-    return read.withColumns(fields).drop("_line", "_card")
+    parsed = with_columns_once(filled, {"_card": json_lines.parse_line(text)})
+    is_valid = json_lines.is_valid(F.col("_card"))
+    fields = json_lines.card_columns(F.when(is_valid, F.col("_card")))
+    return parsed.withColumns({"is_valid": is_valid, **fields}).drop("_card")
 
 
 def parse_or_fail(lines: DataFrame) -> DataFrame:
@@ -43,13 +41,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return with_row_number(lines, ["source_file"], "line_id", "line_no")
 
 
-def validate_files(lines: DataFrame, line_order: Sequence[str] = ("line_id",)) -> DataFrame:
-    """One verdict per file. It is accepted if no line is malformed and no required key is absent.
-
-    A file has a key if any of its valid lines has it, even with a null value.
-    """
+def _tally_files(lines: DataFrame, place: Column) -> DataFrame:
+    """Per file: its lines of each sort, the ``place`` of the first bad one, and absent keys."""
     text, keys = F.col("json_text"), F.col("keys")
-    place = F.struct(*line_order) if len(line_order) > 1 else F.col(line_order[0])
     read = with_columns_once(
         lines, {"blank": json_lines.is_blank(text), "keys": json_lines.object_keys(text)}
     )
@@ -58,15 +52,22 @@ def validate_files(lines: DataFrame, line_order: Sequence[str] = ("line_id",)) -
     for field in REQUIRED_FIELDS:
         spellings = F.lit([field, "title"] if field == "name" else [field])
         absent.append(F.when(F.count_if(F.arrays_overlap(keys, spellings)) == 0, field))
-    files = staged(
-        read.groupBy("source_file").agg(
-            F.count("*").alias("total_lines"),
-            F.count_if("blank").alias("blank_lines"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, place)).alias("first_bad"),
-            F.concat_ws(",", *absent).alias("missing_keys"),
-        )
+    return read.groupBy("source_file").agg(
+        F.count("*").alias("total_lines"),
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if(is_bad).alias("bad_lines"),
+        F.min(F.when(is_bad, place)).alias("first_bad"),
+        F.concat_ws(",", *absent).alias("missing_keys"),
     )
+
+
+def validate_files(lines: DataFrame, line_order: Sequence[str] = ("line_id",)) -> DataFrame:
+    """One verdict per file. It is accepted if no line is malformed and no required key is absent.
+
+    A file has a key if any of its valid lines has it, even with a null value.
+    """
+    place = F.struct(*line_order) if len(line_order) > 1 else F.col(line_order[0])
+    files = staged(_tally_files(lines, place))
     # Counting the lines up to the first bad one gives its line number without sorting any file.
     broken = files.filter(F.col("bad_lines") > 0).select("source_file", "first_bad")
     first_bad = (

@@ -21,6 +21,7 @@ MAX_PLANNED_FILTERS = 5_000
 
 
 def _sums() -> dict[str, Column]:
+    """Aggregates over listings that can be added up across any cells."""
     price, rating = (F.when(F.col(name) > 0, F.col(name)) for name in ("price", "rating"))
     return {
         "listings": F.count("*"),
@@ -38,6 +39,7 @@ def _cells(sliced: DataFrame, *keys: str, **extra: Column) -> DataFrame:
 
 
 def _kpis_of_cells() -> list[Column]:
+    """Aggregates over cells that give the five KPIs of their listings."""
     total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in _sums()}
     kpis = (
         total["listings"],

@@ -7,6 +7,8 @@ from shelfscope.scaling.groups import lookup, salted_lookup
 from shelfscope.scaling.running import magnitude_block, max_before, min_after, with_running
 from shelfscope.sources.scratch import checkpointed, staged
 
+_RUNG = ("demand_level", "cents")
+
 
 def _unbeaten(cells: DataFrame) -> DataFrame:
     """The cells that no cell of their ``scope`` beats.
@@ -61,62 +63,68 @@ def best_value_frontier(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(rungs: DataFrame, upward: Column, downward: Column) -> DataFrame:
+def _rungs(listings: DataFrame) -> DataFrame:
+    """Per level and price: the ``first`` listing ``here``, and a ``second`` of another brand."""
+    brands = listings.groupBy(*_RUNG, "brand", "price").agg(F.min("listing_id").alias("listing_id"))
+    offer = F.struct("cents", "price", "listing_id", "brand")
+    firsts = brands.groupBy(*_RUNG).agg(F.min(offer).alias("first"))
+    return (
+        lookup(brands, firsts, _RUNG)
+        .groupBy(*_RUNG, "first")
+        .agg(F.min(F.when(F.col("brand") != F.col("first.brand"), offer)).alias("second"))
+        .select(*_RUNG, F.struct("first", "second").alias("here"))
+    )
+
+
+def _other_than(brand: Column, rung: str) -> Column:
+    """A rung's first listing that is not of the brand; null if the brand has it to itself."""
+    first, second = F.col(f"{rung}.first"), F.col(f"{rung}.second")
+    return F.when(first["brand"] != brand, first).otherwise(second)
+
+
+def _pass_along(rungs: DataFrame, upward: str, downward: str) -> DataFrame:
     """Add to each rung the nearest non-null ``upward`` value below it and ``downward`` above it."""
     return with_running(
-        rungs,
+        checkpointed(rungs),
         ["demand_level"],
         ["cents"],
         magnitude_block(F.col("cents")),
-        from_below=max_before(upward),
-        from_above=min_after(downward),
+        from_below=max_before(F.col(upward)),
+        from_above=min_after(F.col(downward)),
     )
 
 
-def nearest_rival_listing(enriched: DataFrame) -> DataFrame:
-    """For each priced listing: the closest-priced one of another brand at its demand level.
-
-    Prices are compared in whole cents; ties go to the lower price and then the lower id.
+def _with_nearby_rival(rungs: DataFrame) -> DataFrame:
+    """Add ``nearby``: the closest listing on another rung that is not of this rung's first brand.
 
-    Listings are reduced to rungs, one per level and price, which know their first listing and
-    the first of a different brand. A rung with one brand only looks for the nearest rung on each
-    side that has another. That rung borders the run of rungs which the brand has to itself, so
-    one ordered pass finds the borders and a second carries them along the runs.
+    That listing borders the run of rungs which the brand has to itself. So one ordered pass finds
+    the borders, and a second carries them along the runs.
     """
-    price, brand = F.col("price"), F.col("brand")
-    listings = enriched.filter(price > 0).select(
-        "listing_id", "brand", "demand_level", "price", F.round(price * 100).alias("cents")
-    )
-    rung = ["demand_level", "cents"]
-    brands = listings.groupBy(*rung, "brand", "price").agg(F.min("listing_id").alias("listing_id"))
-    offer = F.struct("cents", "price", "listing_id", "brand")
-    firsts = brands.groupBy(*rung).agg(F.min(offer).alias("first"))
-    rungs = checkpointed(
-        lookup(brands, firsts, rung)
-        .groupBy(*rung, "first")
-        .agg(F.min(F.when(brand != F.col("first.brand"), offer)).alias("second"))
-        .select(*rung, F.struct("first", "second").alias("here"))
-    )
-
-    def other_than(own_brand: Column, offers: str) -> Column:
-        first, second = F.col(f"{offers}.first"), F.col(f"{offers}.second")
-        return F.when(first["brand"] != own_brand, first).otherwise(second)
-
     owner = F.col("here.first.brand")
-    borders = _neighbours(rungs, F.col("here"), F.col("here")).select(
-        *rung,
-        "here",
-        other_than(owner, "from_below").alias("lower"),
-        other_than(owner, "from_above").alias("upper"),
+    borders = _pass_along(rungs, "here", "here").select(
+        *rungs.columns,
+        _other_than(owner, "from_below").alias("lower"),
+        _other_than(owner, "from_above").alias("upper"),
     )
-    reached = _neighbours(checkpointed(borders), F.col("lower"), F.col("upper"))
     lower, upper = F.coalesce("lower", "from_below"), F.coalesce("upper", "from_above")
     upper_is_nearer = upper["cents"] - F.col("cents") < F.col("cents") - lower["cents"]
     nearby = F.when(lower.isNull() | upper_is_nearer, upper).otherwise(lower)
+    return _pass_along(borders, "lower", "upper").select(*rungs.columns, nearby.alias("nearby"))
+
+
+def nearest_rival_listing(enriched: DataFrame) -> DataFrame:
+    """For each priced listing: the closest-priced one of another brand at its demand level.
 
-    rival = F.coalesce(other_than(brand, "here"), "nearby")
-    answers = reached.select(*rung, "here", nearby.alias("nearby"))
-    return salted_lookup(listings, answers, rung).select(
+    Prices are compared in whole cents; ties go to the lower price and then the lower id. The
+    search runs on a ladder with one rung per level and price, however many listings share it.
+    """
+    price = F.col("price")
+    listings = enriched.filter(price > 0).select(
+        "listing_id", "brand", "demand_level", "price", F.round(price * 100).alias("cents")
+    )
+    ladder = _with_nearby_rival(_rungs(listings))
+    rival = F.coalesce(_other_than(F.col("brand"), "here"), "nearby")
+    return salted_lookup(listings, ladder, _RUNG).select(
         "listing_id",
         "demand_level",
         "price",

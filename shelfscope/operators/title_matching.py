@@ -32,36 +32,46 @@ def _one_word_apart(sets: DataFrame, shared_per_difference: int) -> DataFrame:
     return found.withColumnRenamed("set_id", "set_b")
 
 
-def _long_matches(sets: DataFrame, shared_per_difference: int) -> DataFrame:
-    """Matching pairs whose larger set is too long for ``_one_word_apart``."""
-    size, short_limit = F.col("size"), 2 * shared_per_difference
-    long_sets = sets.withColumn("size", F.size("words")).filter(size >= short_limit)
-    postings = long_sets.select("set_id", "brand", "size", F.explode("words").alias("word"))
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Order each set's ``words`` by the number of ``sets`` of its brand that have them."""
+    postings = sets.select("set_id", "brand", "size", F.explode("words").alias("word"))
     frequencies = postings.groupBy("brand", "word").agg(F.count("*").alias("sets"))
-    rarest_first = (
+    return (
         salted_lookup(postings, frequencies, ["brand", "word"])
         .groupBy("set_id", "brand", "size")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "word"))).alias("words"))
     )
 
+
+def _sharing_a_rare_word(sets: DataFrame, shared_per_difference: int) -> DataFrame:
+    """The pairs of a long ``set_a`` and a ``set_b`` no larger than it that could match."""
+    ordered, size = _rarest_first(sets), F.col("size")
+
     def prefixes(side: str, spare_words: Column) -> DataFrame:
         words = F.inline(F.slice("words", 1, (F.floor(spare_words) + 1).cast("int")))
         own = [F.col("set_id").alias(f"set_{side}"), size.alias(f"size_{side}")]
-        return rarest_first.select(*own, "brand", words).filter(F.col("sets") > 1)
+        return ordered.select(*own, "brand", words).filter(F.col("sets") > 1)
 
     # The smaller set of a pair holds at most half of the words in which the two differ.
     larger = prefixes("a", size / (shared_per_difference + 1))
     smaller = prefixes("b", size / (2 * shared_per_difference + 1))
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    candidates = (
+    return (
         join_in_chunks(larger, smaller, ["brand", "word"], "sets", "set_b")
-        .filter(size_a > short_limit)
+        .filter(size_a > 2 * shared_per_difference)
         .filter((size_a > size_b) | ((size_a == size_b) & (F.col("set_a") > F.col("set_b"))))
         .filter(shared_per_difference * (size_a - size_b) <= size_b)
         .select("set_a", "set_b")
         .distinct()
     )
-    for side in "ab":
+
+
+def _long_matches(sets: DataFrame, shared_per_difference: int) -> DataFrame:
+    """Matching pairs whose larger set is too long for ``_one_word_apart``."""
+    sized = sets.withColumn("size", F.size("words"))
+    long_sets = sized.filter(F.col("size") >= 2 * shared_per_difference)
+    candidates = _sharing_a_rare_word(long_sets, shared_per_difference)
+    for side in ("a", "b"):
         words = long_sets.select("set_id", "words").toDF(f"set_{side}", f"words_{side}")
         candidates = lookup(candidates, words, [f"set_{side}"])
     shared = F.size(F.array_intersect("words_a", "words_b"))
@@ -70,12 +80,8 @@ def _long_matches(sets: DataFrame, shared_per_difference: int) -> DataFrame:
     return matches.select("set_a", "set_b", (shared / either).alias("similarity"))
 
 
-def match_titles(listings: DataFrame, shared_per_difference: int = 9) -> DataFrame:
-    """Every pair of similar titles within a brand, with their lowest prices.
-
-    Two titles match if they share ``shared_per_difference`` words for each word that only one of
-    them has; the default is a Jaccard ``similarity`` of 0.9. Case, spacing and order are ignored.
-    """
+def _worded_titles(listings: DataFrame) -> DataFrame:
+    """Each brand's distinct titles that have ``words``, with their lowest ``price``."""
     brand, name = F.col("brand"), F.col("name")
     priced = (
         listings.filter(brand.isNotNull() & name.isNotNull() & (F.col("new_money") > 0))
@@ -83,22 +89,11 @@ def match_titles(listings: DataFrame, shared_per_difference: int = 9) -> DataFra
         .agg(F.min("new_money").alias("price"))
     )
     worded = with_columns_once(priced, {"words": F.sort_array(F.array_distinct(words_of(name)))})
-    titles = checkpointed(
-        worded.filter(F.size("words") > 0).withColumn("set_id", _set_id(brand, F.col("words")))
-    )
-    sets = checkpointed(
-        titles.groupBy("set_id", "brand", "words").agg(F.count("*").alias("titles"))
-    )
+    return worded.filter(F.size("words") > 0).withColumn("set_id", _set_id(brand, F.col("words")))
 
-    same_words = sets.filter(F.col("titles") > 1).select(
-        F.col("set_id").alias("set_a"),
-        F.col("set_id").alias("set_b"),
-        F.lit(1.0).alias("similarity"),
-    )
-    set_pairs = same_words.unionByName(_one_word_apart(sets, shared_per_difference)).unionByName(
-        _long_matches(sets, shared_per_difference)
-    )
 
+def _title_pairs(set_pairs: DataFrame, sets: DataFrame, titles: DataFrame) -> DataFrame:
+    """Spell matching word sets out as the pairs of their titles, each pair once."""
     sizes = sets.select(F.col("set_id").alias("set_b"), "titles")
     members = titles.select("set_id", F.struct("name", "price", "brand"))
     left = lookup(members.toDF("set_a", "one"), lookup(set_pairs, sizes, ["set_b"]), ["set_a"])
@@ -115,3 +110,22 @@ def match_titles(listings: DataFrame, shared_per_difference: int = 9) -> DataFra
         first["price"].alias("price_a"),
         second["price"].alias("price_b"),
     )
+
+
+def match_titles(listings: DataFrame, shared_per_difference: int = 9) -> DataFrame:
+    """Every pair of similar titles within a brand, with their lowest prices.
+
+    Two titles match if they share ``shared_per_difference`` words for each word that only one of
+    them has; the default is a Jaccard ``similarity`` of 0.9. Case, spacing and order are ignored.
+    """
+    titles = checkpointed(_worded_titles(listings))
+    sets = checkpointed(
+        titles.groupBy("set_id", "brand", "words").agg(F.count("*").alias("titles"))
+    )
+    same_words = sets.filter(F.col("titles") > 1).select("set_id", "set_id", F.lit(1.0))
+    set_pairs = (
+        same_words.toDF("set_a", "set_b", "similarity")
+        .unionByName(_one_word_apart(sets, shared_per_difference))
+        .unionByName(_long_matches(sets, shared_per_difference))
+    )
+    return _title_pairs(set_pairs, sets, titles)

@@ -59,9 +59,24 @@ def matched_price_index(sightings: DataFrame, dictionary: BrandDictionary) -> Da
     )
 
 
+def _with_empty_weeks(weekly: DataFrame) -> DataFrame:
+    """Fill the gaps between weekly counts with rows of zeros."""
+    week, offset = F.col("week"), F.col("offset")
+    days_to_next = F.datediff(F.lead(week).over(Window.orderBy(week)), week)
+    counts = weekly.drop("week").columns
+    return (
+        weekly.withColumn("gap", F.coalesce(days_to_next - 7, F.lit(0)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap", F.lit(7))))
+        .select(
+            F.date_add(week, offset).alias("week"),
+            *(F.when(offset == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
+        )
+    )
+
+
 def weekly_item_churn(sightings: DataFrame) -> DataFrame:
     """Per calendar week, empty ones included: adverts that came, went or changed their price."""
-    price, before, week = F.col("price"), F.col("before"), F.col("week")
+    price, before = F.col("price"), F.col("before")
     compared = last_per_week(sightings).withColumns(
         {
             "is_new": F.lag("week").over(timeline("week")).isNull(),
@@ -77,21 +92,9 @@ def weekly_item_churn(sightings: DataFrame) -> DataFrame:
         "unchanged": F.count_if(price == before),
     }
     seen = compared.groupBy("week").agg(*(count.alias(name) for name, count in counts.items()))
-
-    calendar = Window.orderBy("week")
-    until = F.coalesce(F.date_sub(F.lead("week").over(calendar), 7), week)
-    offsets = F.sequence(F.lit(0), F.datediff("until", "week"), F.lit(7))
-    offset = F.col("offset")
-    filled = (
-        seen.withColumn("until", until)
-        .withColumn("offset", F.explode(offsets))
-        .select(
-            F.date_add(week, offset).alias("week"),
-            *(F.when(offset == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
-        )
-    )
     stayed = F.col("cheaper") + F.col("dearer") + F.col("unchanged")
-    return filled.withColumn("gone", F.lag("active", default=0).over(calendar) - stayed)
+    active_before = F.lag("active", default=0).over(Window.orderBy("week"))
+    return _with_empty_weeks(seen).withColumn("gone", active_before - stayed)
 
 
 def demand_transitions(sightings: DataFrame) -> DataFrame:

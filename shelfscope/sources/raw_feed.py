@@ -61,6 +61,7 @@ def _unquoted(text: Column) -> Column:
 
 
 def _tag_lines(text: DataFrame) -> DataFrame:
+    """Give scanned lines the name of their batch and the file and split that they came from."""
     file_name = F.col("_metadata.file_name")
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # A partition folder's name is escaped once by the writer and once more in the file's URI.

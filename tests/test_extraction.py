@@ -30,6 +30,7 @@ OLD = _amount("andes-money-amount andes-money-amount--previous", "9")
 CASES = [
     (f"{CARD}</div>", "name", [None]),
     (f"{CARD}{TITLE} a &amp; b&#233; </h2></div>", "name", [" a & bé "]),
+    (f"{CARD}{TITLE}&#{'9' * 5000};", "name", [f"&#{'9' * 5000};"]),
     (f"{CARD}{TITLE}<b>new</b>a<br>b</h2></div>", "name", ["a"]),
     (f"{CARD}{TITLE}a < b</h2></div>", "name", ["a < b"]),
     (f'{CARD}<a class="poly-component__title">a</a>{TITLE} </h2></div>', "name", [" "]),

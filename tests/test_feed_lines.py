@@ -56,7 +56,8 @@ def test_validity_agrees_with_a_strict_parser_on_damaged_lines(spark):
     rng = random.Random(3)
     sound = ['{"name": "a}", "x": {"y": [1, 2.5]}, "new_money": 10}', '{"name": "b"}', "{}"]
     pieces = [*"{}[],:\"'\\ 0\t", "NaN", "null", "{}", '"name"', '"corrupt": "x",', "//", ""]
-    texts = {"[{}]", "[]", "null", "5", '"a"', "{},{}", "{} x", '{}]}', "<html>", *sound}
+    texts = {"[{}]", "[]", "null", "5", '"a"', "{},{}", "{} x", "{}]}", "<html>", *sound}
+    texts |= {'{}],"items":[{},{}', '{"corrupt": "no"}', '{"seal": {}} ', '{"a": 1, "a": 2}'}
     for _ in range(3000):
         text = rng.choice(sound)
         cut = rng.randrange(len(text) + 1)

@@ -1,5 +1,6 @@
 """Versioned outputs, the upsert table, scratch space and word lists."""
 
+import tempfile
 from functools import partial
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -56,20 +57,22 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path, merge, expected
     assert len(list(tmp_path.glob("*-full"))) == 2
 
 
-def _cluster_session(settings: dict) -> SimpleNamespace:
-    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+def _session(master: str, settings: dict) -> SimpleNamespace:
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     context.setCheckpointDir = partial(setattr, context.getCheckpointDir, "return_value")
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_on_a_cluster_scratch_space_lies_in_the_shared_folder():
-    session = _cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    session = _session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert scratch.scratch_folder(session, "load").startswith("hdfs:///shared/load-")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_only_a_local_session_may_do_without_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert scratch.scratch_folder(_session("local[2]", {}), "load").startswith(str(tmp_path))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(_cluster_session({}), "load")
+        scratch.scratch_folder(_session("yarn", {}), "load")
 
 
 def test_an_oversized_word_list_is_refused_instead_of_cut(spark, tmp_path):
