@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.categories import has_high_traction
 from shelfscope.operators.products import product_offers
-from shelfscope.scaling.groups import hot_keys, lookup
+from shelfscope.scaling.groups import repeated_lookup
 from shelfscope.scaling.quantiles import medians
 from shelfscope.sources.scratch import checkpointed
 
@@ -100,22 +100,17 @@ def seller_price_levels(listings: DataFrame, sweeps: int = 10, shrinkage: float
         .groupBy(F.unhex(F.md5("name")).alias("product"), "seller")
         .agg(F.count("*").alias("rows"), F.sum(F.log("price")).alias("log_prices"))
     )
-    hot_sellers, hot_products = hot_keys(pairs, ["seller"]), hot_keys(pairs, ["product"])
     rows, log_prices = F.col("rows"), F.col("log_prices")
-    effects = pairs.groupBy("seller").agg(F.sum(rows).alias("listings"), F.lit(0.0).alias("effect"))
-    for _ in range(sweeps):
-        levels = (
-            lookup(pairs, effects, ["seller"], hot=hot_sellers)
-            .groupBy("product")
-            .agg((F.sum(log_prices - rows * F.col("effect")) / F.sum(rows)).alias("level"))
-        )
-        residual = F.sum(log_prices - rows * F.col("level"))
-        effects = checkpointed(
-            lookup(pairs, levels, ["product"], hot=hot_products)
-            .groupBy("seller")
-            .agg(
-                F.sum(rows).alias("listings"),
-                (residual / (F.sum(rows) + shrinkage)).alias("effect"),
-            )
-        )
+    size = F.sum(rows).alias("listings")
+    level = (F.sum(log_prices - rows * F.col("effect")) / F.sum(rows)).alias("level")
+    effect = (F.sum(log_prices - rows * F.col("level")) / (F.sum(rows) + shrinkage)).alias("effect")
+
+    effects = pairs.groupBy("seller").agg(size, F.lit(0.0).alias("effect"))
+    with (
+        repeated_lookup(pairs, ["seller"]) as pairs_with_seller,
+        repeated_lookup(pairs, ["product"]) as pairs_with_product,
+    ):
+        for _ in range(sweeps):
+            levels = pairs_with_seller(effects).groupBy("product").agg(level)
+            effects = checkpointed(pairs_with_product(levels).groupBy("seller").agg(size, effect))
     return effects.select("seller", "listings", (100 * F.exp("effect")).alias("price_level"))

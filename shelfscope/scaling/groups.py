@@ -1,11 +1,12 @@
 """Deduplication and joins that do not gather a hot key in one task. Null keys are equal."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.sources.scratch import staged
+from shelfscope.sources.scratch import cached, staged
 
 # A key with more rows than this is hot: no single task should get all of them.
 HOT_KEY_ROWS = 10_000
@@ -53,6 +54,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
 
 
+def _salts(frame: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """The number of salts of a row's key: one per shuffle partition if it is hot, else one."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(F.xxhash64(*keys).isin(list(hot)), partitions).otherwise(1)
+
+
+def _salt_rows(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _salts(rows, keys, hot)))
+
+
+def _copy_per_salt(table: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(table, keys, hot) - 1)))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -68,10 +83,7 @@ def lookup(
     from a shuffle, which the null-safe condition ensures. Both sides must have the same key types.
     """
     if hot:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.xxhash64(*keys).isin(list(hot)), partitions).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted, copied = _salt_rows(rows, keys, hot), _copy_per_salt(table, keys, hot)
         return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -85,6 +97,20 @@ def salted_lookup(
     return lookup(rows, table, keys, how, hot_keys(rows, keys))
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the same rows, whose keys are not null, to one table after another.
+
+    The rows are salted, shuffled and sorted once and then cached, so only the tables move.
+    """
+    hot, salted_keys = hot_keys(rows, keys), [*keys, "_salt"]
+    shuffled = _salt_rows(rows, keys, hot).repartition(*salted_keys)
+    with cached(shuffled.sortWithinPartitions(*salted_keys)) as placed:
+        yield lambda table: placed.join(_copy_per_salt(table, keys, hot), salted_keys).drop("_salt")
+
+
 def per_key(
     rows: DataFrame,
     keys: Sequence[str],

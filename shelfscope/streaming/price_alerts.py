@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Tim
 
 from shelfscope.operators.sightings import last_per_crawl, sightings_of, timeline
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
-from shelfscope.scaling.groups import keep_last, lookup
+from shelfscope.scaling.groups import keep_last
 from shelfscope.schemas import record
 from shelfscope.sources.folders import literal_path
 from shelfscope.sources.upserts import UpsertTable, newest_per_key
@@ -45,18 +45,23 @@ def read_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
     return _alert_table(spark, job_dir).read().drop("is_alert")
 
 
+def _extend_history(batch: DataFrame, batch_id: int, history_dir: str) -> DataFrame:
+    """Store a batch's sightings and return the whole history of the adverts that it saw."""
+    batch_dir = f"{history_dir}/batch={batch_id}"
+    last_per_crawl(batch).write.mode("overwrite").parquet(batch_dir)
+    reader = batch.sparkSession.read.schema(_HISTORY)
+    history, arrived = (reader.parquet(literal_path(folder)) for folder in (history_dir, batch_dir))
+    return history.join(arrived, "item", "left_semi")
+
+
 def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
     """The alerts that a batch adds or changes, and those it may withdraw (``is_alert`` false).
 
     A new sighting affects only itself and the sighting that follows it in time.
     """
-    arrived = history.filter(F.col("batch") == batch_id).select("item").distinct()
-    sightings = keep_last(
-        lookup(history, arrived, ["item"], "left_semi"),
-        _SIGHTING,
-        ["line_id"],
-        first_batch=F.min("batch"),
-    )
+    # Each batch stored one row per advert and crawl at most, so one shuffle by advert is safe.
+    by_advert = history.repartition("item")
+    sightings = keep_last(by_advert, _SIGHTING, ["line_id"], first_batch=F.min("batch"))
     is_new = F.col("batch") == batch_id
     price, previous = F.col("price"), F.col("previous_price")
     compared = sightings.withColumns(
@@ -83,13 +88,11 @@ def start_price_alerts(
     A sighting may be late by any amount, so the history is a table in ``job_dir`` and not stream
     state. Each batch appends to it and revisits only the adverts that it saw.
     """
-    history_dir = f"{job_dir}/sightings"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last_per_crawl(batch).write.mode("overwrite").parquet(f"{history_dir}/batch={batch_id}")
-        history = spark.read.schema(_HISTORY).parquet(literal_path(history_dir))
-        _alert_table(spark, job_dir).upsert(batch_id, _alert_changes(history, batch_id))
+        history = _extend_history(batch, batch_id, f"{job_dir}/sightings")
+        changes = _alert_changes(history, batch_id)
+        _alert_table(batch.sparkSession, job_dir).upsert(batch_id, changes)
 
     sightings = sightings_of(raw, rules).select(*_SIGHTING, "line_id", "price")
     return start_job(sightings, job_dir, update, every)

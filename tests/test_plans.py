@@ -10,14 +10,7 @@ from shelfscope.operators.cleaning_audit import rejected_rows
 from shelfscope.queries import charts, cleaning, competition, dashboard, history, loads, pages
 from shelfscope.rules import DEFAULT_RULES
 from shelfscope.sources.tables import read_table
-from tests.support import plan_of, session_settings
-
-# Leaves nothing but the query's own design to deal with a hot key.
-NO_SAFETY_NET = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.shuffle.partitions": "32",
-}
+from tests.support import NO_SAFETY_NET, plan_of, session_settings
 
 
 def test_cleaning_shuffles_once_after_reducing_copies(spark, awkward_dir):

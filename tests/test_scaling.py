@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from shelfscope.scaling import quantiles, running
 from shelfscope.scaling.components import connected_components
-from shelfscope.scaling.groups import hot_keys, join_in_chunks, keep_last, lookup, salted_lookup
-from tests.support import assert_rows, frame, plan_of, session_settings
+from shelfscope.scaling.groups import (
+    hot_keys,
+    join_in_chunks,
+    keep_last,
+    lookup,
+    repeated_lookup,
+    salted_lookup,
+)
+from tests.support import NO_SAFETY_NET, assert_rows, frame, plan_of, session_settings
 
 
 def test_keep_last_treats_null_keys_as_equal_and_keeps_whole_rows(spark):
@@ -44,6 +51,20 @@ def test_salting_hot_keys_changes_no_result(spark, how):
     assert found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty()
 
 
+def test_a_repeated_lookup_spreads_a_hot_key_and_shuffles_only_the_table(spark):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(50_000).selectExpr("id AS key", "-id AS value")
+
+    with session_settings(spark, NO_SAFETY_NET), repeated_lookup(rows, ["key"]) as join_to:
+        joined = join_to(table).withColumn("task", F.spark_partition_id())
+        found, plan = joined.toArrow().to_pandas(), plan_of(joined)
+
+    assert sorted(found.id) == [each for each in range(60_000) if each % 3 == 0 or each < 50_000]
+    assert (found.value == -found.key).all()
+    assert found.task.value_counts().max() < 3_000
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_join_in_chunks_yields_every_pair_once(spark):
     sizes = {"big": 23, "small": 2}
     members = [(key, size, number) for key, size in sizes.items() for number in range(size)]
@@ -99,7 +120,8 @@ def test_running_aggregates_carry_across_blocks(spark, groups):
 
 
 def test_rows_of_a_hot_group_are_numbered_in_small_blocks(spark):
-    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "id * id AS line")
+    numbers = spark.range(0, 20_000, 1, 8)
+    rows = numbers.selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "id * id AS line")
 
     numbered = running.with_row_number(rows, ["key"], "line", "place").collect()
     blocks = running.with_sampled_block(rows, "line", "block").groupBy("block").count()
