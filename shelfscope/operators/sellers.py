@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.categories import has_high_traction
 from shelfscope.operators.products import product_offers
-from shelfscope.scaling.groups import repeated_lookup
+from shelfscope.scaling.groups import repeated_lookup, salted_lookup
 from shelfscope.scaling.quantiles import medians
 from shelfscope.sources.scratch import checkpointed
 
@@ -52,6 +52,27 @@ def seller_scorecard(enriched: DataFrame) -> DataFrame:
     )
 
 
+def seller_spellings(listings: DataFrame) -> DataFrame:
+    """Each seller text with the most used of the texts that differ from it in case or spacing only.
+
+    The reports compare sellers exactly, so they count such a seller several times. Joining
+    listings to this table and reporting on ``canonical_seller`` counts it once.
+    """
+    folded = F.trim(F.regexp_replace(F.lower("seller"), r"(?U)\s+", " "))
+    texts = checkpointed(
+        listings.filter(F.col("seller").isNotNull())
+        .groupBy("seller")
+        .agg(F.count("*").alias("listings"))
+        .withColumn("folded", folded)
+    )
+    sellers = texts.groupBy("folded").agg(
+        F.min(F.struct(-F.col("listings"), "seller"))["seller"].alias("canonical_seller"),
+        F.count("*").alias("spellings"),
+        F.sum("listings").alias("total_listings"),
+    )
+    return salted_lookup(texts, sellers, ["folded"]).drop("folded")
+
+
 def seller_concentration(enriched: DataFrame) -> DataFrame:
     """How far a few sellers control each brand's price segments.
 

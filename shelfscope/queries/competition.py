@@ -33,6 +33,21 @@ SELLER_SCORECARD_SQL = f"""
     WHERE seller IS NOT NULL GROUP BY seller"""
 
 
+def seller_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spelling for each seller that is printed in several cases or spacings."""
+    return sellers.seller_spellings(_stored(spark, data_dir))
+
+
+SELLER_SPELLINGS_SQL = r"""
+    SELECT seller, listings, first_value(seller) OVER alike AS canonical_seller,
+           count(*) OVER alike AS spellings, sum(listings) OVER alike::BIGINT AS total_listings
+    FROM (SELECT seller, count(*) AS listings FROM stored_listings
+          WHERE seller IS NOT NULL GROUP BY seller)
+    WINDOW alike AS (PARTITION BY trim(regexp_replace(lower(seller), '[\s\pZ]+', ' ', 'g'))
+                     ORDER BY listings DESC, seller
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
+
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a few sellers control each brand's price segments."""
     return sellers.seller_concentration(enrich(_stored(spark, data_dir)))
