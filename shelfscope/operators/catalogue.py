@@ -16,13 +16,12 @@ from shelfscope.sources.scratch import checkpointed
 TRAITS = ("brand", "cpu", "ram_gb", "storage_gb", "screen_inches")
 
 
-def _describe_titles(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
+def _describe_titles(printed: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     """Each distinct title with words: its ``family``, ``kind``, ``model`` and stated traits.
 
     Laptops with a model code form one family per code. An accessory names its laptop's code too,
     so its family is its set of words, as for any title without a code.
     """
-    printed = raw.groupBy("name", "brand").count()
     known = printed.withColumn("brand", brand_of(F.col("brand"), dictionary))
     most_printed = F.max(F.when(F.col("brand").isNotNull(), F.struct("count", "brand")))["brand"]
     titles = known.groupBy("name").agg(
@@ -83,24 +82,30 @@ def _complete_traits(titles: DataFrame) -> DataFrame:
     return resolved.withColumn("full", F.coalesce("full", "stated")).select("*", "full.*")
 
 
+def _resolve(printed: DataFrame, dictionary: BrandDictionary) -> DataFrame:
+    """Resolve titles from the ``count`` of cards with each ``name`` and printed ``brand``."""
+    titles = _complete_traits(checkpointed(_describe_titles(printed, dictionary)))
+    product_id = F.md5(F.to_json(F.struct("kind", "family", *TRAITS))).alias("product_id")
+    return titles.select("name", product_id, "kind", "model", *TRAITS, "sightings")
+
+
 def resolve_titles(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     """Assign each distinct title that has words to a ``product_id``, with the product's traits.
 
     A title's brand is the first keyword or product line that it names as a whole word, or else
     the brand printed most often on its cards. The id is a digest of what defines the product, so
-    it stays the same from run to run.
+    it stays the same from run to run unless new titles add a trait.
     """
-    titles = _complete_traits(checkpointed(_describe_titles(raw, dictionary)))
-    product_id = F.md5(F.to_json(F.struct("kind", "family", *TRAITS))).alias("product_id")
-    return titles.select("name", product_id, "kind", "model", *TRAITS, "sightings")
+    return _resolve(raw.groupBy("name", "brand").count(), dictionary)
 
 
 def product_catalogue(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     """One row per product: its most used title, its traits and how widely it is offered."""
-    titles = checkpointed(resolve_titles(raw, dictionary))
-    postings = checkpointed(raw.select("name", "seller").distinct())
+    postings = checkpointed(raw.groupBy("name", "brand", "seller").count())
+    printed = postings.groupBy("name", "brand").agg(F.sum("count").alias("count"))
+    titles = checkpointed(_resolve(printed, dictionary))
     markets = (
-        salted_lookup(postings, titles, ["name"])
+        salted_lookup(postings.select("name", "seller"), titles, ["name"])
         .groupBy("product_id")
         .agg(F.count_distinct("seller").alias("sellers"))
     )

@@ -9,9 +9,10 @@ from shelfscope.functions.numbers import parse_rating, sales_estimate
 from shelfscope.functions.words import brand_text, first_match, has_term, terms_in
 from shelfscope.operators.cleaning import ARRIVAL_ORDER, conform, rejection_reason, with_offer_key
 from shelfscope.rules import BrandDictionary, CleaningRules
-from shelfscope.scaling.groups import keep_last, salted_lookup
+from shelfscope.scaling.groups import keep_last, largest_keys, lookup
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.schemas import CARD_FIELDS, OFFER_KEY
+from shelfscope.sources.scratch import checkpointed
 
 # The filter stages in their order, with the rejection reasons that each one accounts for.
 _FILTER_STAGES = {
@@ -100,14 +101,14 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     keyed = with_offer_key(conform(raw).withColumn("raw", F.struct(*rewritten)), rules)
     # With a hash in front, the join's sort seldom has to compare the texts.
     keyed, offer = keyed.withColumn("hash", F.xxhash64(*OFFER_KEY)), ["hash", *OFFER_KEY]
-    repeated = (
-        keep_last(keyed.select(*offer, *ARRIVAL_ORDER), offer, ARRIVAL_ORDER, copies=F.count("*"))
-        .filter(F.col("copies") > 1)
-        .select(*offer, F.col("line_id").alias("last_line"))
-    )
+    sightings = keyed.select(*offer, *ARRIVAL_ORDER)
+    offers = keep_last(sightings, offer, ARRIVAL_ORDER, copies=F.count("*"))
+    repeated = checkpointed(offers.filter(F.col("copies") > 1))
+    last_lines = repeated.select(*offer, F.col("line_id").alias("last_line"))
+
     superseded = F.col("last_line") != F.col("line_id")
     judged = with_columns_once(
-        salted_lookup(keyed, repeated, offer, "left"),
+        lookup(keyed, last_lines, offer, "left", hot=largest_keys(repeated, offer, "copies")),
         {"reason": F.when(superseded, "duplicate").otherwise(rejection_reason(rules))},
     )
     return judged.filter(F.col("reason").isNotNull()).select(

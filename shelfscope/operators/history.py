@@ -41,7 +41,7 @@ def listing_spells(sightings: DataFrame, max_gap: timedelta = timedelta(days=7))
     """
     time = F.col("crawled_at")
     resumes = time - F.lag(time).over(timeline()) > F.lit(max_gap)
-    spells = (
+    spells = checkpointed(
         last_per_crawl(sightings)
         .withColumn("resumes", resumes)
         .withColumn("spell", (1 + F.count_if("resumes").over(timeline())).cast("int"))
@@ -54,7 +54,7 @@ def listing_spells(sightings: DataFrame, max_gap: timedelta = timedelta(days=7))
             F.max_by("price", time).alias("last_price"),
         )
     )
-    newest = sightings.agg(F.max(time)).scalar()
+    newest = spells.agg(F.max("last_seen")).scalar()
     return spells.withColumn("is_open", newest - F.col("last_seen") <= F.lit(max_gap))
 
 
