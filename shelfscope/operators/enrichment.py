@@ -10,6 +10,7 @@ from shelfscope.functions.categories import DEMAND_LEVELS, PRICE_SEGMENTS
 from shelfscope.functions.numbers import clip, sales_estimate
 from shelfscope.functions.words import brand_or_unknown
 from shelfscope.rules import UNKNOWN_BRAND
+from shelfscope.scaling.rows import with_columns_once
 from shelfscope.schemas import require_columns
 
 # Stored number columns and the names under which the analyses know them.
@@ -108,7 +109,8 @@ def market_slice(listings: DataFrame, selection: Selection = WHOLE_MARKET) -> Da
     sliced = enrich(listings.filter(_stored_condition(selection)))
     if selection.demand_levels is None:
         return sliced
-    return sliced.filter(F.col("demand_level").isin(list(selection.demand_levels)))
+    wanted = F.col("demand_level").isin(list(selection.demand_levels))
+    return with_columns_once(sliced, {"_wanted": wanted}).filter("_wanted").drop("_wanted")
 
 
 def explorer_rows(sliced: DataFrame) -> DataFrame:

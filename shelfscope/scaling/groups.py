@@ -46,18 +46,17 @@ def keep_last(
     return reduced.select(*keys, "_last.*", *totals).select(*dict.fromkeys([*kept, *totals]))
 
 
-def largest_keys(
-    counted: DataFrame, keys: Sequence[str], size: str, above: float = HOT_KEY_ROWS
-) -> list[int]:
+def largest_keys(counted: DataFrame, keys: Sequence[str], size: str) -> list[int]:
     """The hashes of the hottest keys by their known ``size``, for ``lookup``."""
-    hottest = counted.filter(F.col(size) > above).orderBy(F.desc(size))
+    hottest = counted.filter(F.col(size) > HOT_KEY_ROWS).orderBy(F.desc(size))
     return [row[0] for row in hottest.select(F.xxhash64(*keys)).take(_MAX_SALTED_KEYS)]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hottest keys in a sample, for ``lookup``. Usually there are none."""
-    sizes = rows.sample(fraction=_SAMPLED, seed=0).groupBy(*keys).count()
-    return largest_keys(sizes, keys, "count", HOT_KEY_ROWS * _SAMPLED)
+    sample = rows.sample(fraction=_SAMPLED, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / _SAMPLED).alias("_size"))
+    return largest_keys(sizes, keys, "_size")
 
 
 def _salts(frame: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:

@@ -2,8 +2,10 @@
 
 import pytest
 
+from shelfscope.queries import cleaning, competition, history, learned
 from shelfscope.queries.index import all_queries, sql_of
-from tests.support import assert_matches_sql, data_folder
+from shelfscope.scaling import groups
+from tests.support import assert_matches_sql, assert_rows, data_folder
 
 WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
 WITHOUT_SQL = [
@@ -30,3 +32,25 @@ def test_on_empty_tables(spark, empty_dir, query):
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.rejected_listings,
+        competition.match_product_titles,
+        competition.nearest_rival_listing,
+        competition.seller_price_levels,
+        competition.seller_rivals,
+        competition.seller_spellings,
+        history.price_cut_responses,
+        history.relisting_groups,
+        learned.brand_classifier,
+        learned.product_catalogue,
+    ],
+)
+def test_results_stay_the_same_when_most_keys_are_salted(spark, awkward_dir, monkeypatch, query):
+    unsalted = query(spark, awkward_dir).collect()
+    monkeypatch.setattr(groups, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(groups, "_SAMPLED", 1.0)
+    assert_rows(query(spark, awkward_dir), unsalted)
