@@ -1,13 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.scaling.groups import hot_keys, lookup
-from shelfscope.sources.scratch import checkpointed, staged
+from shelfscope.sources.scratch import checkpointed, staged, work_tables
 
 # A new random order guarantees progress on any graph. Keeping it for a few steps lets the node
 # that has absorbed a hub win again, so that a star of any size is gone after two.
@@ -31,7 +30,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return votes.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 
-def _merge_nodes(edges: DataFrame, leaders: DataFrame, hubs: Sequence[int]) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """The edges that remain once every node has been replaced by its leader."""
     for end in ("a", "b"):
         renamed = lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"], hot=hubs)
@@ -46,15 +45,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash, which shrinks any graph by a constant factor, so even a chain takes a logarithmic number
     of steps. Finished components leave the graph, and no task collects a node's neighbours.
     """
-    edges = staged(_simple(edges))
     steps = []
-    for step in count():
-        hubs = hot_keys(edges.select(_either_end()), ["node"])
-        leaders = checkpointed(_choose_leaders(edges, seed=step // _STEPS_PER_ORDER))
-        steps.append((leaders, hubs))
-        edges = staged(_merge_nodes(edges, leaders, hubs))
-        if edges.isEmpty():
-            break
+    with work_tables(edges.sparkSession) as stage:
+        edges = stage(_simple(edges))
+        for step in count():
+            hubs = hot_keys(edges.select(_either_end()), ["node"])
+            leaders = checkpointed(_choose_leaders(edges, seed=step // _STEPS_PER_ORDER))
+            steps.append((leaders, hubs))
+            edges = stage(_merge_nodes(edges, leaders, hubs))
+            if edges.isEmpty():
+                break
 
     labels, _ = steps.pop()
     for leaders, hubs in reversed(steps):

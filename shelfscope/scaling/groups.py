@@ -11,10 +11,14 @@ from shelfscope.sources.scratch import cached, staged
 # A key with more rows than this is hot: no single task should get all of them.
 HOT_KEY_ROWS = 10_000
 
-# Hot keys are looked for in this share of the rows. Any key beyond the hottest thousand holds
-# less than a thousandth of the rows, and is joined without salt.
+# Hot keys are looked for in this share of the rows.
 _SAMPLED = 0.01
-_MAX_SALTED_KEYS = 1000
+
+# A key that fits this often into an average task cannot overload one, however many rows it has.
+_FITS_PER_TASK = 64
+_FEWEST_SALTS = 16
+
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def keep_last(
@@ -46,31 +50,46 @@ def keep_last(
     return reduced.select(*keys, "_last.*", *totals).select(*dict.fromkeys([*kept, *totals]))
 
 
-def largest_keys(counted: DataFrame, keys: Sequence[str], size: str) -> list[int]:
-    """The hashes of the hottest keys by their known ``size``, for ``lookup``."""
-    hottest = counted.filter(F.col(size) > HOT_KEY_ROWS).orderBy(F.desc(size))
-    return [row[0] for row in hottest.select(F.xxhash64(*keys)).take(_MAX_SALTED_KEYS)]
-
+def largest_keys(counted: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
+    """The table of hot keys for ``lookup``, from each key's known ``size``; None without any.
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hottest keys in a sample, for ``lookup``. Usually there are none."""
+    It holds every key that could overload a task. There cannot be more than ``_FITS_PER_TASK`` of
+    those per shuffle partition, which is what makes the table safe to broadcast.
+    """
+    large = counted.filter(F.col(size) > HOT_KEY_ROWS)
+    rows = large.agg(F.sum(size)).first()[0]
+    if rows is None:
+        return None
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    harmless = max(HOT_KEY_ROWS, rows / (partitions * _FITS_PER_TASK))
+    salts = F.least(F.ceil(_FEWEST_SALTS * F.sum(size) / harmless), F.lit(partitions))
+    hot = large.filter(F.col(size) > harmless).groupBy(F.xxhash64(*keys).alias("_hot"))
+    return staged(hot.agg(salts.cast("int").alias("_salts")))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The table of hot keys for ``lookup``, from a sample of the rows. Usually it is None."""
     sample = rows.sample(fraction=_SAMPLED, seed=0)
     sizes = sample.groupBy(*keys).agg((F.count("*") / _SAMPLED).alias("_size"))
     return largest_keys(sizes, keys, "_size")
 
 
-def _salts(frame: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
-    """The number of salts of a row's key: one per shuffle partition if it is hot, else one."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(F.xxhash64(*keys).isin(list(hot)), partitions).otherwise(1)
+def _with_salts(frame: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """Add ``_salts``, the number of parts into which a row's key is split."""
+    if hot is None:
+        return frame.withColumn("_salts", F.lit(1))
+    marked = frame.withColumn("_hot", F.xxhash64(*keys)).join(F.broadcast(hot), "_hot", "left")
+    return marked.drop("_hot").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
 
-def _salt_rows(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _salts(rows, keys, hot)))
+def _salt_rows(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    salt = F.pmod(F.hash(*rows.columns), "_salts")
+    return _with_salts(rows, keys, hot).withColumn("_salt", salt).drop("_salts")
 
 
-def _copy_per_salt(table: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
-    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(table, keys, hot) - 1)))
+def _copy_per_salt(table: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return _with_salts(table, keys, hot).withColumn("_salt", every_salt).drop("_salts")
 
 
 def lookup(
@@ -78,16 +97,16 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] = (),
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, of which one key may hold most, to a table with few rows per key.
 
-    The rows of the ``hot`` keys are salted over all shuffle partitions, and the table's rows for
+    The rows of the ``hot`` keys are salted over many shuffle partitions, and the table's rows for
     them are copied to each. For the rest, adaptive execution broadcasts the table if it measures
     small and otherwise splits oversized partitions. It splits only if both sides come straight
     from a shuffle, which the null-safe condition ensures. Both sides must have the same key types.
     """
-    if hot:
+    if hot is not None:
         salted, copied = _salt_rows(rows, keys, hot), _copy_per_salt(table, keys, hot)
         return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
@@ -102,6 +121,21 @@ def salted_lookup(
     return lookup(rows, table, keys, how, hot_keys(rows, keys))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small enough to send to every executor, measured as JSON text."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def measured_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys that are not null: by broadcast if the table measures small, else with salt."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_lookup(rows, table, keys, how)
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str]

@@ -5,13 +5,15 @@ Whatever is kept there outlives any executor.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.sources.folders import literal_path, qualified, resolve
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -45,18 +47,32 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    spark = frame.sparkSession
+    frame.write.parquet(folder)
+    file_system, location = resolve(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(literal_path(folder))
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Write a frame as a scratch table, which lasts as long as the application, and read it back.
 
     Unlike a checkpoint, the table has a measured size. A join can then broadcast it, if it is
     under Spark's threshold, without first shuffling the other side.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "stage")
-    frame.write.parquet(folder)
-    file_system, location = resolve(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(literal_path(folder))
+    return _written(frame, scratch_folder(frame.sparkSession, "stage"))
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A ``staged`` whose tables are removed when the block ends. No result may still read them."""
+    folder = scratch_folder(spark, "work")
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
 
 
 @contextmanager

@@ -46,7 +46,7 @@ def test_salting_hot_keys_changes_no_result(spark, how):
     rows = spark.range(60_000).selectExpr("id", key)
     table = frame(spark, "key string, value int", [(None, 1), (None, 2), ("5", 3), ("unused", 4)])
 
-    assert len(hot_keys(rows, ["key"])) == 2
+    assert hot_keys(rows, ["key"]).count() == 2
     found, expected = (join(rows, table, ["key"], how) for join in (salted_lookup, lookup))
     assert found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty()
 
