@@ -68,13 +68,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = scratch_folder(spark, "archive")
     warc.archive_pages(read_table(spark, data_dir, "pages"), archive, CAPTURE_TIME)
     records = with_columns_once(warc.read_archive(spark, archive), {"sha1": F.sha1("payload")})
-    header = F.col("header")
+    record = F.col("record")
     return records.select(
-        warc.header_field(header, "Page-ID").cast("long").alias("page_id"),
+        warc.header_field(record, "Page-ID").cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         warc.base32(F.col("sha1")).alias("payload_digest"),
-        warc.header_field(header, "WARC-Type").alias("record_type"),
-        warc.header_field(header, "Refers-To-Page-ID").cast("long").alias("refers_to"),
+        warc.header_field(record, "WARC-Type").alias("record_type"),
+        warc.header_field(record, "Refers-To-Page-ID").cast("long").alias("refers_to"),
     )
 
 

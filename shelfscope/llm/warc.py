@@ -38,12 +38,13 @@ def base32(sha1: Column) -> Column:
     """A hexadecimal SHA-1 in upper-case base32, as WARC digests are written."""
     # Ten hexadecimal digits are eight digits to the base of 32.
     groups = (F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in range(1, 40, 10))
-    return F.translate(F.concat(*groups), (digits + ascii_uppercase)[:32], ascii_uppercase + "234567")
+    alphabets = (digits + ascii_uppercase)[:32], ascii_uppercase + "234567"
+    return F.translate(F.concat(*groups), *alphabets)
 
 
-def header_field(header: Column, name: str) -> Column:
-    """The value of a WARC field of a record's header; null if it has none."""
-    fields = F.substring_index(header.cast("string"), "\r\n\r\n", 1)
+def header_field(record: Column, name: str) -> Column:
+    """The value of a WARC field of a record, or of its header alone; null if it has none."""
+    fields = F.substring_index(record.cast("string"), "\r\n\r\n", 1)
     value = F.regexp_extract(fields, rf"(?i)\r\n\Q{name}\E:[ \t]*([^\r\n]*)", 1)
     return F.nullif(value, F.lit(""))
 
