@@ -1,9 +1,10 @@
 """Feature vectors and the logistic model that several learners share."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,21 @@ from shelfscope.sources.scratch import cached
 # A fitted model: it adds its prediction to any rows that have its input columns.
 Model = Callable[[DataFrame], DataFrame]
 
+# Learners stop at their tolerance. This only ends one that never gets there, with a warning.
+MAX_STEPS = 1000
+
+# Tokens are hashed into so many slots that few share one. Beyond the bound, more of them do.
+_SLOTS_PER_TOKEN = 8
+_MAX_SLOT_BITS = 22
+
+log = logging.getLogger(__name__)
+
+
+def report_convergence(learner: str, steps: int) -> None:
+    """Warn if a learner was stopped by ``MAX_STEPS`` instead of by its tolerance."""
+    if steps >= MAX_STEPS:
+        log.warning("%s did not converge in %d steps", learner, steps)
+
 
 def title_tokens() -> Column:
     """The distinct words of ``name``; none if it is null."""
@@ -25,17 +41,15 @@ def category_tokens(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(column), F.col(column)) for column in columns))
 
 
-def fit_encoder(
-    training: DataFrame, tokens: Column, vocabulary_size: int, numbers: Sequence[Column] = ()
-) -> Model:
-    """Learn to add ``features``: flags for the most common tokens, then the non-null numbers.
+def fit_encoder(training: DataFrame, tokens: Column, numbers: Sequence[Column] = ()) -> Model:
+    """Learn to add sparse ``features``: a hashed flag for every token, then the non-null numbers.
 
-    Only ``vocabulary_size`` tokens leave the cluster, which also bounds the size of any model.
+    No token is left out or leaves the cluster. Only the number of slots is learned.
     """
-    counts = training.select(F.explode(tokens).alias("token")).groupBy("token").count()
-    common = counts.orderBy(F.desc("count"), "token").take(vocabulary_size)
-    vocabulary = [row.token for row in common] or [""]
-    flags = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_flags", binary=True)
+    each = training.select(F.explode(tokens).alias("token"))
+    slots = _SLOTS_PER_TOKEN * each.agg(F.approx_count_distinct("token")).first()[0]
+    width = 1 << min(slots.bit_length(), _MAX_SLOT_BITS)
+    flags = HashingTF(numFeatures=width, binary=True, inputCol="_tokens", outputCol="_flags")
     inputs = {f"_number_{index}": number.cast("double") for index, number in enumerate(numbers)}
     assembler = VectorAssembler(inputCols=["_flags", *inputs], outputCol="features")
 
@@ -51,7 +65,8 @@ def fit_probability(
 ) -> Model:
     """Learn to add ``output``, the chance that the boolean ``label`` holds.
 
-    The L2 penalty weighs as much as ``caution`` training rows, so it fades as the data grows.
+    ``caution`` is the L2 penalty on each weight. It holds rare tokens back and fades with their
+    number of rows.
     Without examples of both outcomes, every row gets the observed share, or one half.
     """
     labelled = training.withColumn("label", label.cast("double"))
@@ -60,10 +75,16 @@ def fit_probability(
         return lambda frame: frame.withColumn(output, F.lit(0.5 if share is None else share))
 
     learner = LogisticRegression(
-        regParam=caution / rows, maxIter=15, tol=1e-4, predictionCol="", rawPredictionCol=""
+        regParam=caution / rows,
+        standardization=False,
+        maxIter=MAX_STEPS,
+        tol=1e-4,
+        predictionCol="",
+        rawPredictionCol="",
     )
     with cached(encode(labelled).select("features", "label")) as examples:
         fitted = learner.fit(examples).setProbabilityCol("_chances")
+    report_convergence(f"The model of {output}", fitted.summary.totalIterations)
 
     def predict(frame: DataFrame) -> DataFrame:
         chance = vector_to_array(F.col("_chances"))[1]

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from shelfscope.functions.categories import has_high_traction
 from shelfscope.functions.numbers import clip
 from shelfscope.models.features import (
+    MAX_STEPS,
     Model,
     category_tokens,
     fit_encoder,
     fit_probability,
+    report_convergence,
     title_tokens,
 )
 from shelfscope.rules import DEFAULT_RULES
@@ -23,10 +25,10 @@ def _rating_features() -> list[Column]:
     return [F.when(is_rated, F.col("rating") - 4.5).otherwise(0), ~is_rated]
 
 
-def fit_price_model(training: DataFrame, vocabulary_size: int = 384) -> Model:
+def fit_price_model(training: DataFrame) -> Model:
     """Learn to add ``predicted_price`` from title words, brand, rating and demand.
 
-    This is a hedonic ridge regression on positive log prices, solved in one pass over the rows.
+    This is a hedonic ridge regression on positive log prices, in which every word has a weight.
     Predictions stay within the prices seen. Without training rows they are the lowest plausible
     price.
     """
@@ -36,10 +38,13 @@ def fit_price_model(training: DataFrame, vocabulary_size: int = 384) -> Model:
         return lambda listings: listings.withColumn("predicted_price", only_price)
 
     tokens = F.concat(title_tokens(), category_tokens("brand", "demand_level"))
-    encode = fit_encoder(training, tokens, vocabulary_size, _rating_features())
-    learner = LinearRegression(solver="normal", regParam=5 / rows + 1e-6)
+    encode = fit_encoder(training, tokens, _rating_features())
+    learner = LinearRegression(
+        solver="l-bfgs", regParam=2 / rows, standardization=False, maxIter=MAX_STEPS, tol=1e-3
+    )
     with cached(encode(training).select("features", F.log("price").alias("label"))) as examples:
         fitted = learner.fit(examples)
+    report_convergence("The price model", fitted.summary.totalIterations)
 
     def predict(listings: DataFrame) -> DataFrame:
         price = clip(F.exp("prediction"), low, high).alias("predicted_price")
@@ -48,13 +53,13 @@ def fit_price_model(training: DataFrame, vocabulary_size: int = 384) -> Model:
     return predict
 
 
-def fit_traction_model(training: DataFrame, vocabulary_size: int = 256) -> Model:
+def fit_traction_model(training: DataFrame) -> Model:
     """Learn to add the ``probability`` of high traction, for listings with a positive price.
 
-    The inputs are price, discount, rating, and the most common brands and sellers.
+    The inputs are price, discount, rating, brand and seller.
     """
     discount = F.col("discount_pct")
     numbers = [F.log("price"), discount, discount > 0, *_rating_features()]
-    encode = fit_encoder(training, category_tokens("brand", "seller"), vocabulary_size, numbers)
+    encode = fit_encoder(training, category_tokens("brand", "seller"), numbers)
     sells_well = has_high_traction(F.col("sales_estimate"))
-    return fit_probability(training, sells_well, encode, "probability", caution=200)
+    return fit_probability(training, sells_well, encode, "probability", caution=5)

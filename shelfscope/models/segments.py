@@ -5,24 +5,27 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.models.features import MAX_STEPS, report_convergence
 from shelfscope.sources.scratch import checkpointed
 
 _AXES = ("x", "y", "z")
 
-# Training sees a grid of this many cells per standard deviation, whatever the number of listings.
-_GRID = 20
+# K-means has converged when no centre moves by more than this, in standard deviations.
+_TOLERANCE = 1e-3
 
 
 def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add each point's ``cluster``, learned by k-means from the number of points per grid cell."""
-    cell = F.array(*(F.rint(F.col(axis) * _GRID) / _GRID for axis in _AXES))
-    cells = checkpointed(points.groupBy(cell.alias("cell")).count())
+    """Add each point's ``cluster``, learned by k-means from the weighted distinct points."""
+    features = array_to_vector(F.array(*_AXES))
+    distinct = checkpointed(points.groupBy(*_AXES).count())
     # KMeans fails if it finds fewer than k starting points. Each of its steps adds at least one.
-    k = min(clusters, cells.count())
-    learner = KMeans(k=k, initSteps=k, seed=seed, maxIter=10, tol=0.01, weightCol="count")
-    fitted = learner.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
-    exact = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-    return fitted.setPredictionCol("cluster").transform(exact)
+    k = min(clusters, distinct.count())
+    learner = KMeans(
+        k=k, initSteps=k, seed=seed, maxIter=MAX_STEPS, tol=_TOLERANCE, weightCol="count"
+    )
+    fitted = learner.fit(distinct.withColumn("features", features))
+    report_convergence("The clustering", fitted.summary.numIter)
+    return fitted.setPredictionCol("cluster").transform(points.withColumn("features", features))
 
 
 def _number_and_measure(assigned: DataFrame) -> DataFrame:

@@ -68,12 +68,12 @@ def laptop_labels(labels: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def fit_accessory_classifier(training: DataFrame, vocabulary_size: int = 256) -> Model:
+def fit_accessory_classifier(training: DataFrame) -> Model:
     """Learn to add ``laptop_score`` and ``predicted_laptop``.
 
     Unlike a list of noise terms, the model weighs all words together, so "SSD" next to a
     processor and a memory size no longer condemns a laptop.
     """
-    encode = fit_encoder(training, title_tokens(), vocabulary_size)
-    score = fit_probability(training, F.col("label"), encode, "laptop_score", caution=50)
+    encode = fit_encoder(training, title_tokens())
+    score = fit_probability(training, F.col("label"), encode, "laptop_score", caution=2)
     return lambda titles: score(titles).withColumn("predicted_laptop", F.col("laptop_score") >= 0.5)

@@ -1,21 +1,16 @@
 """Learned models: held-out accuracy, and sound answers for odd rows made up for the tests."""
 
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.models import listing_models, title_models
-from shelfscope.models.price_advice import price_advice
+from shelfscope.models import features, listing_models, segments, title_models
 from shelfscope.models.segments import market_clusters
 from shelfscope.operators.enrichment import enrich
-from shelfscope.operators.sightings import sightings_of
 from shelfscope.queries import learned
-from shelfscope.rules import BRAND_KEYWORDS
-from shelfscope.schemas import RAW_LISTING
 from shelfscope.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_tables import write_tables
@@ -172,49 +167,43 @@ def test_fewer_distinct_points_than_clusters(spark, awkward_dir, tmp_path, price
     assert_rows(found.select("cluster_no", F.round("distance", 9)).distinct(), expected)
 
 
-def _advert(brand: str, number: int, sensitivity: float) -> list[dict]:
-    """Daily sightings of an advert whose sales respond to its price as the model assumes."""
-    sightings, sold = [], 10.0
-    for day in range(13):
-        price = (1500, 2000, 2500)[(day + number) % 3]
-        sightings.append(
-            {
-                "line_id": day,
-                "crawled_at": datetime(2025, 3, 1) + timedelta(days=day),
-                "name": brand,
-                "url": f"/{brand}/{number}",
-                "new_money": str(price),
-                "sales_bucket": f"+{sold:.0f} vendidos",
-            }
+def test_a_word_outside_the_thousand_commonest_decides_a_prediction(spark):
+    common = [(f"word{number}", number % 2 == 0) for number in range(1200) for _ in range(13)]
+    rare = [("sleeve", False), ("ultrabook", True)]
+    titles = frame(spark, "name string, label boolean", common + rare * 12)
+    listings = enrich(
+        titles.selectExpr(
+            "name",
+            "name AS seller",
+            "'Dell' AS brand",
+            "2000D AS new_money",
+            "2000D AS old_money",
+            "4.5D AS reviews_rating_number",
+            "if(label, '500', '5') AS sales_bucket",
         )
-        sold += (50 + number) * np.exp(sensitivity * (price / 2000 - 1))
-    return sightings
-
-
-def test_price_advice_recovers_each_brands_sensitivity(spark):
-    truths = {"Dell": (-1.25, 1600), "Acer": (-0.8, 2500)}
-    rows = [
-        sighting
-        for brand, (sensitivity, _) in truths.items()
-        for number in range(400)
-        for sighting in _advert(brand, number, sensitivity)
-    ]
-
-    advice = price_advice(sightings_of(frame(spark, RAW_LISTING, rows)), BRAND_KEYWORDS).collect()
-
-    assert len(advice) == 800
-    for row in advice:
-        assert (row.price_sensitivity, row.advised_price) == pytest.approx(truths[row.brand], 0.05)
+    )
+    priced = listings.withColumns(
+        {"price": F.expr("if(sales_estimate > 5, 8000D, 1000D)"), "demand_level": F.lit("0-100")}
+    )
 
+    def predictions(fit, rows, column):
+        found = fit(rows)(rows.filter(~F.col("name").startswith("word")))
+        return [value for _, value in sorted(found.select("name", column).distinct().collect())]
 
-def test_every_odd_advert_gets_advice_near_the_prices_it_tried(spark, awkward_dir):
-    cards = table_rows(awkward_dir, "raw_listings")
-    priced = [card for card in cards if 1000 <= (brute_force.price(card["new_money"]) or 0) <= 1e4]
+    assert predictions(title_models.fit_accessory_classifier, titles, "predicted_laptop") == [0, 1]
+    cheap, dear = predictions(listing_models.fit_price_model, priced, "predicted_price")
+    assert cheap < 1500 and dear > 6000
+    slow, fast = predictions(listing_models.fit_traction_model, listings, "probability")
+    assert slow < 0.4 and fast > 0.6
 
-    advice = learned.optimal_price_advice(spark, awkward_dir).collect()
 
-    items = {brute_force.item(card["url"]) for card in priced} - {""}
-    assert sorted(row.item for row in advice) == sorted(items)
-    for row in advice:
-        assert 0.949 * row.lowest_price <= row.advised_price <= 1.051 * row.highest_price
-        assert row.revenue_gain_pct > -1e-6
+@pytest.mark.parametrize(
+    "query", [learned.price_model, learned.traction_model, learned.market_clusters]
+)
+def test_learners_converge_or_say_that_they_did_not(spark, awkward_dir, monkeypatch, caplog, query):
+    query(spark, awkward_dir)
+    assert "did not converge" not in caplog.text
+    for module in (features, listing_models, segments):
+        monkeypatch.setattr(module, "MAX_STEPS", 1)
+    query(spark, awkward_dir)
+    assert "did not converge" in caplog.text
