@@ -16,12 +16,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# The pattern starts at the colon, which is rarer than a quote and so quicker to search for.
-_BARE_NUMBER = (
-    r":(?=\s*+[-0-9])"
-    rf'(?<="(?:{"|".join(_LINE.names)})"\s{{0,16}}:)'
-    r"(\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
-)
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# All from the end of the last match, strings taken whole, up to a number that is a key's value.
+_UP_TO_A_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
 
 
 def is_blank(line: Column) -> Column:
@@ -57,22 +55,34 @@ def _ends_with_its_object(line: Column) -> Column:
     return ends_there | _is_one_element(line)
 
 
-def _quote_bare_numbers(line: Column) -> Column:
-    """Put a card's unquoted numbers in quotes, so that parsing keeps 3.500 from becoming 3.5."""
-    quoted = F.regexp_replace(line, _BARE_NUMBER, ':$1"$2"')
-    return F.when(line.rlike(r":\s*+[-0-9]"), quoted).otherwise(line)
-
-
 def object_keys(line: Column) -> Column:
     """The top-level keys of a line; null if the line is not exactly one strict JSON object."""
     entries = F.from_json(line, MapType(StringType(), StringType()), _STRICT)
     return F.when(_ends_with_its_object(line), F.map_keys(entries))
 
 
+def _fields(line: Column) -> Column:
+    return F.from_json(line, StructType([*_LINE, *_CORRUPT]), _STRICT)
+
+
+def _nested_from_original(quoted: Column, original: Column) -> Column:
+    """The fields of the line with quoted numbers, but arrays and objects from the original."""
+    fields = (
+        F.when(original[name].rlike(r"^[\[{]"), original[name]).otherwise(quoted[name]).alias(name)
+        for name in (*_LINE.names, *_CORRUPT.names)
+    )
+    return F.when(original.isNotNull(), F.struct(*fields))
+
+
 def parse_line(line: Column) -> Column:
-    """The line as a struct of text fields, for ``is_valid`` to check."""
-    parsed = F.from_json(_quote_bare_numbers(line), StructType([*_LINE, *_CORRUPT]), _STRICT)
-    return F.when(_ends_with_its_object(line), parsed)
+    """The line as a struct of text fields, for ``is_valid`` to check.
+
+    Parsing would turn a bare 3.500 into 3.5, so such numbers are first put in quotes.
+    """
+    quoted = _fields(F.regexp_replace(line, _UP_TO_A_NUMBER, '$1"$2"'))
+    both = F.zip_with(F.array(quoted), F.array(_fields(line)), _nested_from_original)[0]
+    parsed = F.when(~line.rlike(r":\s*+[-0-9]"), _fields(line)).when(line.like("%{%{%"), both)
+    return F.when(_ends_with_its_object(line), parsed.otherwise(quoted))
 
 
 def is_valid(parsed: Column) -> Column:

@@ -24,6 +24,11 @@ def test_values_stay_the_text_that_they_were(spark):
         '{"new_money": "3.500"}': "3.500",
         '{"new_money": 3.500}': "3.500",
         '{"new_money":-2e3,"x":1}': "-2e3",
+        '{"new\\u005fmoney": 3.500}': "3.500",
+        '{"new_money"' + " " * 40 + ": 3.500}": "3.500",
+        '{"name": "a\\\\", "x": {"y": ": 1,"}, "new_money": 3.500}': "3.500",
+        '{"new_money": {"name":5}}': '{"name":5}',
+        '{"url": 1, "new_money": [{"url":5}]}': '[{"url":5}]',
         '{"new_money": true}': "true",
         '{"new_money": [1,"a"]}': '[1,"a"]',
         '{"new_money": " \\u00e9\\n\\"} "}': ' é\n"} ',
