@@ -82,6 +82,21 @@ def rejection_reason(rules: CleaningRules) -> Column:
     )
 
 
+def _typed(offers: DataFrame) -> DataFrame:
+    rating = F.coalesce(parse_rating(F.col("reviews_rating_number")), F.lit(0.0))
+    return offers.withColumn("reviews_rating_number", rating).withColumnRenamed("url", "_source")
+
+
+def judged_offers(raw: DataFrame, rules: CleaningRules, line_order: Sequence[str]) -> DataFrame:
+    """The last card of every offer, typed, with the ``reason`` for dropping it, or null.
+
+    Unlike ``clean_offers`` it also shuffles implausible cards, so that each stage can be counted.
+    """
+    order = ["source_file", *line_order]
+    offers = keep_last(with_offer_key(raw, rules).select(*CARD_FIELDS, *order), OFFER_KEY, order)
+    return _typed(offers.drop(*line_order).withColumn("reason", rejection_reason(rules)))
+
+
 def clean_offers(
     raw: DataFrame,
     rules: CleaningRules,
@@ -103,13 +118,7 @@ def clean_offers(
     extras = set(plausible.columns) - {*within, *CARD_FIELDS, *order}
     offers = keep_last(plausible, [*within, *OFFER_KEY], order, without=extras, **totals)
     searched = with_columns_once(offers, {"_accessory": has_term(F.col("name"), rules.noise_terms)})
-    rating = F.coalesce(parse_rating(F.col("reviews_rating_number")), F.lit(0.0))
-    return (
-        searched.filter(~F.col("_accessory"))
-        .drop("_accessory")
-        .withColumn("reviews_rating_number", rating)
-        .withColumnRenamed("url", "_source")
-    )
+    return _typed(searched.filter(~F.col("_accessory")).drop("_accessory"))
 
 
 def stamp(offers: DataFrame, run_time: datetime | None, extra: Sequence[str] = ()) -> DataFrame:

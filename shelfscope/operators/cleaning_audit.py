@@ -92,6 +92,16 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return funnel.toDF("stage_no", "stage", "rows_left", "rows_removed")
 
 
+def rows_left_per_file(judged: DataFrame) -> DataFrame:
+    """Per file, the ``judged_offers`` whose last row it holds that are left after each stage."""
+    counts, dropped = [F.count("*").alias("after_dedup")], []
+    for stage, reasons in _FILTER_STAGES.items():
+        dropped += reasons
+        left = F.count("*") - F.count_if(F.col("reason").isin(dropped))
+        counts.append(left.alias(f"after_{stage}"))
+    return judged.groupBy("source_file").agg(*counts)
+
+
 def rejected_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Every row that cleaning drops, with its raw fields and its ``reason``.
 
@@ -124,17 +134,22 @@ def rule_breaches(listings: DataFrame, rules: CleaningRules) -> DataFrame:
     """Per load and rule: the stored listings that break it. One listing may break several.
 
     The store enforces nothing, so rows from older rules or other writers can reach the dashboard.
+    Of the rows that repeat an offer within their load, all but one count as breaches.
     """
-    price, rating = F.col("new_money"), F.col("reviews_rating_number")
+    price, old, rating = map(F.col, ("new_money", "old_money", "reviews_rating_number"))
     expectations = {
         "laptop_title": ~has_term(F.col("name"), rules.noise_terms),
         "canonical_brand": F.col("brand").isin(rules.canonical_brands),
         "plausible_price": price.between(rules.price_min, rules.price_max),
-        "old_price_not_lower": F.col("old_money") >= price,
+        "old_price_not_lower": old >= price,
+        "old_price_no_instalment": (old >= rules.old_price_floor) | (old == price),
         "rating_in_range": rating.between(0, 5),
     }
-    loads = listings.groupBy("_datetime").agg(
+    offers = listings.groupBy("_datetime", *OFFER_KEY).agg(
         F.count("*").alias("listings"),
+        (F.count("*") - 1).alias("offer_stored_once"),
         *((F.count("*") - F.count_if(holds)).alias(rule) for rule, holds in expectations.items()),
     )
+    counts = offers.drop("_datetime", *OFFER_KEY).columns
+    loads = offers.groupBy("_datetime").agg(*(F.sum(name).alias(name) for name in counts))
     return loads.unpivot(["_datetime", "listings"], None, "rule", "breaches")

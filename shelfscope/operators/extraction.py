@@ -63,10 +63,15 @@ def cards_of(scanned: DataFrame) -> DataFrame:
     )
 
 
+def scan_distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each ``page_id`` scanned once. Copies are dropped while a page is still a single row."""
+    scanned = scan_pages(pages.select("page_id", "crawled_at", "url", "html"))
+    return scanned.dropDuplicates(["page_id"])
+
+
 def extract_cards(pages: DataFrame) -> DataFrame:
     """The cards of each distinct ``page_id``, even those in which no field was found."""
-    scanned = scan_pages(pages.select("page_id", "crawled_at", "url", "html"))
-    return cards_of(scanned).dropDuplicates(["page_id", "card_pos"])
+    return cards_of(scan_distinct_pages(pages))
 
 
 def selector_coverage(cards: DataFrame) -> DataFrame:

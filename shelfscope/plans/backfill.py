@@ -10,10 +10,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 from shelfscope.operators.cleaning import clean_listings
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.schemas import CLEAN_LISTING
-from shelfscope.sources.folders import literal_path
+from shelfscope.sources import folders, snapshots
 from shelfscope.sources.raw_feed import BATCH_SUFFIX
 
 _DATED_LISTING = StructType([*CLEAN_LISTING.fields, StructField("run_date", DateType())])
+_DAYS = "_days.json"
 
 
 def _run_dates(landed: DataFrame) -> DataFrame:
@@ -32,26 +33,30 @@ def backfill(
 ) -> None:
     """Write the snapshots of ``days``, or of all days, in one job, each under its ``run_date``.
 
-    Other days are left alone, and so is a day on which nothing survives cleaning. If ``raw`` is
-    partitioned by ``source_file``, only the files of ``days`` are read.
+    The job publishes one version that names its days. For those it supersedes all earlier ones,
+    also where nothing survives cleaning; other days are left alone. If ``raw`` is partitioned by
+    ``source_file``, only the files of ``days`` are read.
     """
-    files = _run_dates(landed)
-    if days is not None:
+    spark, files = raw.sparkSession, _run_dates(landed)
+    if days is None:
+        days = [row.run_date for row in files.select("run_date").distinct().collect()]
+    else:
         files = files.filter(F.col("run_date").isin(list(days)))
-    dated = raw.join(files, "source_file")
-    (
-        clean_listings(dated, rules, run_time, within=["run_date"])
-        .hint("rebalance", "run_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(snapshots_dir)
-    )
+    cleaned = clean_listings(raw.join(files, "source_file"), rules, run_time, within=["run_date"])
+    with snapshots.new_version(spark, snapshots_dir) as folder:
+        by_day = cleaned.hint("rebalance", "run_date").withColumn("day", F.col("run_date"))
+        by_day.write.partitionBy("day").parquet(folder)
+        folders.write_note(spark, f"{folder}/{_DAYS}", sorted(map(date.isoformat, days)))
 
 
 def read_snapshots(spark: SparkSession, snapshots_dir: str) -> DataFrame:
-    """All stored snapshots, told apart by ``run_date``."""
-    return spark.read.schema(_DATED_LISTING).parquet(literal_path(snapshots_dir))
+    """The latest snapshot of every day, told apart by ``run_date``."""
+    latest = {}
+    for version in snapshots.complete_versions(spark, snapshots_dir):
+        for day in folders.read_note(spark, f"{version}/{_DAYS}"):
+            latest.setdefault(day, f"{version}/day={day}")
+    paths = [folders.literal_path(path) for path in latest.values() if folders.exists(spark, path)]
+    return spark.read.schema(_DATED_LISTING).parquet(*paths, recursiveFileLookup=True)
 
 
 def run_log(raw: DataFrame, landed: DataFrame, snapshots_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from shelfscope.functions.times import minute_stamp
-from shelfscope.operators.extraction import extract_cards
+from shelfscope.operators.extraction import cards_of, scan_distinct_pages
 from shelfscope.plans.load import LoadResult, load_new_batches
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
@@ -24,10 +24,11 @@ def batch_name(crawled_at: Column, tag: str = "") -> Column:
     return F.concat(F.lit("listings_"), minute_stamp(crawled_at), ending)
 
 
-def write_cards(cards: DataFrame, raw_dir: str, tag: str = "") -> None:
-    """Write extracted cards to their crawls' batches, in page and card order."""
-    named = cards.withColumn("source_file", batch_name(F.col("crawled_at"), tag))
-    raw_feed.write_batches(named.select(*FEED_CARD.names), raw_dir, ["page_id", "card_pos"])
+def write_cards(scanned: DataFrame, raw_dir: str, tag: str = "") -> None:
+    """Write the cards of scanned pages to their crawls' batches, in page and card order."""
+    name = batch_name(F.col("crawled_at"), tag)
+    cards = cards_of(scanned.repartitionByRange(name, "page_id")).withColumn("source_file", name)
+    raw_feed.write_batches(cards.select(*FEED_CARD.names), raw_dir, ["page_id", "card_pos"])
 
 
 def read_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def read_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def extract_feed(pages: DataFrame, raw_dir: str) -> None:
     """Extract the pages' cards into ``raw_dir``. A rerun replaces the same crawls' batches only."""
-    write_cards(extract_cards(pages), raw_dir)
+    write_cards(scan_distinct_pages(pages), raw_dir)
 
 
 def extract_and_load(

@@ -1,33 +1,44 @@
 """The load job: raw JSONL batches in, the clean table, its views and its copy out."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators import feeds
-from shelfscope.operators.cleaning import clean_listings
+from shelfscope.functions.json_lines import is_blank
+from shelfscope.operators import cleaning, feeds
+from shelfscope.operators.cleaning_audit import rows_left_per_file
+from shelfscope.plans import run_log
+from shelfscope.plans.run_log import RowCounts
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
 from shelfscope.scaling.groups import lookup
 from shelfscope.scaling.rows import use_all_cores
 from shelfscope.sources import manifest, raw_feed, snapshots
 from shelfscope.sources.raw_feed import Batch
-from shelfscope.sources.scratch import staged
+from shelfscope.sources.scratch import staged, work_tables
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did: the batches it read, how many it skipped and whether the table changed."""
+    """What a load did.
+
+    Attributes:
+        read: the names of the new batches.
+        skipped: the number of batches that the manifest already had.
+        published: whether the table changed.
+        counts: for each batch that was loaded, its rows and what each cleaning stage left of them.
+    """
 
     read: Sequence[str]
     skipped: int
     published: bool
+    counts: Mapping[str, RowCounts] = field(default_factory=dict)
 
 
 def _new_batches(raw_dir: str, warehouse: Warehouse) -> tuple[list[Batch], int]:
@@ -43,6 +54,36 @@ def _new_batches(raw_dir: str, warehouse: Warehouse) -> tuple[list[Batch], int]:
     return new, len(batches) - len(new)
 
 
+def _clean_and_publish(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    rules: CleaningRules,
+    run_time: datetime | None,
+    line_order: Sequence[str],
+) -> tuple[bool, dict[str, RowCounts]]:
+    """Whether the table changed, and the counts of each file that has rows."""
+    with work_tables(warehouse.spark) as stage:
+        offers = stage(cleaning.judged_offers(feeds.parse_or_fail(lines), rules, line_order))
+        published = warehouse.publish(cleaning.stamp(offers.filter("reason IS NULL"), run_time))
+        read = lines.filter(~is_blank(F.col("json_text"))).groupBy("source_file").count()
+        files = read.join(rows_left_per_file(offers), "source_file", "left").fillna(0)
+        return published, {name: RowCounts(*counts) for name, *counts in files.collect()}
+
+
+def _set_aside_broken(lines: DataFrame, warehouse: Warehouse, order: Sequence[str]) -> DataFrame:
+    """Check each file, list the unsound ones in ``rejected_files``, and return all verdicts."""
+    verdicts = staged(feeds.validate_files(lines, order))
+    malformed = F.format_string("%s malformed lines from line %s", "bad_lines", "first_bad_line")
+    reason = F.concat_ws(
+        "; ",
+        F.when(F.col("bad_lines") > 0, malformed),
+        F.when(F.col("missing_keys") != "", F.concat(F.lit("missing keys "), "missing_keys")),
+    )
+    rejected = verdicts.filter(~F.col("accepted")).select("source_file", reason.alias("reason"))
+    snapshots.replace_table(rejected, warehouse.folder("rejected_files"))
+    return verdicts.select("source_file", "accepted")
+
+
 def load_new_batches(
     raw_dir: str,
     warehouse: Warehouse,
@@ -54,7 +95,8 @@ def load_new_batches(
 
     The table is a snapshot of the latest load; if nothing survives cleaning, it stays as it is.
     Batches are recorded last, so a load that stops anywhere is repaired by running it again.
-    With ``skip_broken``, unsound batches are set aside as in ``load_accepted_files``.
+    With ``skip_broken``, unsound batches are set aside as in ``load_accepted_files``; an empty
+    one is sound. Every run that does not fail is appended to the warehouse's run log.
 
     Raises:
         FileNotFoundError: if ``raw_dir`` holds no batch at all.
@@ -62,19 +104,23 @@ def load_new_batches(
     """
     batches, skipped = _new_batches(raw_dir, warehouse)
     names = sorted({batch.name for batch in batches})
-    if not batches:
-        return LoadResult(names, skipped, published=False)
-
     spark, order = warehouse.spark, raw_feed.LINE_ORDER
-    lines = raw_feed.read_lines(spark, batches)
-    if skip_broken:
-        # Several jobs read the lines, and must agree on their ids however the files are split.
-        published = load_accepted_files(staged(lines), warehouse, rules, run_time, order)
-    else:
-        cards = feeds.parse_or_fail(lines)
-        published = warehouse.publish(clean_listings(cards, rules, run_time, order))
-        manifest.record(manifest.names_frame(spark, names), warehouse.manifest_folder)
-    return LoadResult(names, skipped, published)
+    published, counted, rejected = False, {}, set()
+    if batches:
+        lines = raw_feed.read_lines(spark, batches)
+        if skip_broken:
+            # Several jobs read the lines, and must agree on their ids however the files are split.
+            lines = staged(lines)
+            broken = _set_aside_broken(lines, warehouse, order).filter(~F.col("accepted"))
+            rejected = {row.source_file for row in broken.collect()}
+            lines = lookup(lines, broken, ["source_file"], "left_anti")
+        published, counted = _clean_and_publish(lines, warehouse, rules, run_time, order)
+
+    counts = {name: counted.get(name, RowCounts()) for name in names if name not in rejected}
+    run_log.append(warehouse, counts, files_new=len(names), files_skipped=skipped)
+    if counts:
+        manifest.record(manifest.names_frame(spark, list(counts)), warehouse.manifest_folder)
+    return LoadResult(names, skipped, published, counts)
 
 
 def load_accepted_files(
@@ -91,18 +137,8 @@ def load_accepted_files(
     manifest, so that it is loaded once it has been repaired.
     """
     pending = manifest.unrecorded(use_all_cores(lines), warehouse.manifest_folder)
-    verdicts = staged(feeds.validate_files(pending, line_order))
-    malformed = F.format_string("%s malformed lines from line %s", "bad_lines", "first_bad_line")
-    reason = F.concat_ws(
-        "; ",
-        F.when(F.col("bad_lines") > 0, malformed),
-        F.when(F.col("missing_keys") != "", F.concat(F.lit("missing keys "), "missing_keys")),
-    )
-    rejected = verdicts.filter(~F.col("accepted")).select("source_file", reason.alias("reason"))
-    snapshots.replace_table(rejected, warehouse.folder("rejected_files"))
-
-    accepted = verdicts.filter("accepted").select("source_file")
+    accepted = _set_aside_broken(pending, warehouse, line_order).filter("accepted")
     cards = feeds.parse_lines(lookup(pending, accepted, ["source_file"], "left_semi"))
-    published = warehouse.publish(clean_listings(cards, rules, run_time, line_order))
+    published = warehouse.publish(cleaning.clean_listings(cards, rules, run_time, line_order))
     manifest.record(accepted, warehouse.manifest_folder)
     return published

@@ -1,6 +1,6 @@
 """The three SQL views that analysts query on top of the clean table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -78,18 +78,28 @@ def _top_sellers(table: str) -> str:
         FROM pieces JOIN offsets USING (piece)"""
 
 
-def refresh_views(spark: SparkSession, table_name: str, names: Sequence[str] = VIEW_NAMES) -> None:
-    """Define views over a table, replacing older ones. They are temporary if the table is.
+def view_definitions(table_name: str) -> dict[str, str]:
+    """The SQL of each view over a table.
 
     * ``vw_brand_summary``: listings and mean prices, rating and discount per brand.
     * ``vw_price_buckets``: listings per price band.
     * ``vw_top_sellers``: every seller's rank by listings, with its mean price.
     """
-    definitions = dict(zip(VIEW_NAMES, (_brand_summary, _price_buckets, _top_sellers), strict=True))
-    table = quoted(table_name)
-    lifetime = "TEMPORARY" if spark.catalog.getTable(table).isTemporary else ""
-    for name in names:
+    queries = (_brand_summary, _price_buckets, _top_sellers)
+    return {name: sql(quoted(table_name)) for name, sql in zip(VIEW_NAMES, queries, strict=True)}
+
+
+def define_views(spark: SparkSession, table_name: str, definitions: Mapping[str, str]) -> None:
+    """Define views over a table, replacing older ones. They are temporary if the table is."""
+    lifetime = "TEMPORARY" if spark.catalog.getTable(quoted(table_name)).isTemporary else ""
+    for name, definition in definitions.items():
         if not lifetime:
             # A temporary view of the same name would hide the new one.
             spark.catalog.dropTempView(name)
-        spark.sql(f"CREATE OR REPLACE {lifetime} VIEW {name} AS {definitions[name](table)}")
+        spark.sql(f"CREATE OR REPLACE {lifetime} VIEW {quoted(name)} AS {definition}")
+
+
+def refresh_views(spark: SparkSession, table_name: str, names: Sequence[str] = VIEW_NAMES) -> None:
+    """Define the named ones of ``view_definitions`` over any table of clean listings."""
+    definitions = view_definitions(table_name)
+    define_views(spark, table_name, {name: definitions[name] for name in names})

@@ -1,14 +1,14 @@
 """Where loads publish: the clean table with its views, its JSONL copy and the manifest."""
 
+import json
 import logging
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shelfscope.plans.views import quoted, refresh_views
+from shelfscope.plans.views import define_views, quoted, view_definitions
 from shelfscope.schemas import CLEAN_LISTING, OFFER_KEY
 from shelfscope.sources import folders, jsonl, manifest, snapshots
 from shelfscope.sources.constants import constant_rows
@@ -23,14 +23,17 @@ class Warehouse:
     """The outputs under one root folder. Everything that a job needs to restart is stored there.
 
     Attributes:
-        spark: the session in whose catalog the table and its views are registered.
+        spark: the session in which the table and its views are registered.
         root: a folder that all executors can reach.
-        table_name: the clean table's name in the catalog.
+        table_name: the clean table's name in SQL.
+        shared_catalog: register them in the catalog that sessions share, such as a metastore,
+            instead of in this session alone.
     """
 
     spark: SparkSession
     root: str
     table_name: str = DEFAULT_TABLE_NAME
+    shared_catalog: bool = False
 
     def folder(self, output: str) -> str:
         """The folder of one of the table's outputs."""
@@ -80,23 +83,45 @@ class Warehouse:
         return reduce(DataFrame.union, tagged).groupBy("source_file").agg(*counts)
 
     def replace_table(self, listings: DataFrame, keep_if_empty: bool = True) -> bool:
-        """Replace the table and tell whether it changed. By default, no rows change nothing."""
+        """Replace the table and tell whether it changed. By default, no rows change nothing.
+
+        The definitions of the views are stored first, so that no table is ever without them.
+        """
+        definitions = view_definitions(self.table_name)
+        if definitions != self._stored_views():
+            with snapshots.new_version(self.spark, self.folder("views")) as folder:
+                folders.write_note(self.spark, f"{folder}/views.json", definitions)
         return snapshots.replace_table(listings, self.folder("table"), keep_if_empty)
 
-    def register(self) -> None:
-        """Point the catalog's table at the current rows and define the views over it.
+    def _stored_views(self) -> dict[str, str] | None:
+        folder = snapshots.current_version(self.spark, self.folder("views"))
+        return folder and folders.read_note(self.spark, f"{folder}/views.json")
 
-        The table is altered instead of dropped, so it never disappears for other readers.
-        """
-        spark, table, schema = self.spark, quoted(self.table_name), self.read_table().schema
+    def register(self) -> None:
+        """Make the current rows, with exactly their columns, and the stored views known to SQL."""
+        if self.shared_catalog:
+            self._register_for_all_sessions()
+        else:
+            self.read_table().createOrReplaceTempView(quoted(self.table_name))
+        definitions = self._stored_views() or view_definitions(self.table_name)
+        define_views(self.spark, self.table_name, definitions)
+
+    def _register_for_all_sessions(self) -> None:
+        """Point the catalog's table at the current rows, recreating it if the columns differ."""
+        spark, table, rows = self.spark, quoted(self.table_name), self.read_table()
+        spark.catalog.dropTempView(self.table_name)
+        if spark.catalog.tableExists(table):
+            details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+            own = folders.qualified(spark, self.folder("table"))
+            if not details.get("location", "").startswith(f"{own}/"):
+                raise ValueError(f"The catalog's table {table} does not belong to {self.root}")
+            if spark.table(table).dtypes != rows.dtypes:
+                spark.sql(f"DROP TABLE {table}")
         version = folders.qualified(spark, snapshots.current_version(spark, self.folder("table")))
         location = "LOCATION '" + version.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {location}")
+        columns = rows.schema.toDDL()
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {location}")
         spark.sql(f"ALTER TABLE {table} SET {location}")
-        registered = spark.table(table).columns
-        if added := [field for field in schema if field.name not in registered]:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
-        refresh_views(spark, self.table_name)
 
     def export_copy(self) -> None:
         """Replace the JSONL copy with the table's rows, sorted by title."""
@@ -112,3 +137,21 @@ class Warehouse:
         self.export_copy()
         log.info("Replaced %s, its views and its JSONL copy", self.table_name)
         return True
+
+
+def open_warehouse(spark: SparkSession, root: str, table_name: str | None = None) -> Warehouse:
+    """Make a stored table and its views known to this session's SQL. Nothing is written.
+
+    Raises:
+        FileNotFoundError: if no load has published a table, or the named one, under ``root``.
+        ValueError: if there are several tables and none is named.
+    """
+    names = [table_name] if table_name else folders.list_names(spark, root)
+    tables = [name for name in names if Warehouse(spark, root, name).has_table()]
+    if not tables:
+        raise FileNotFoundError(f"{root} holds no warehouse; run a load first")
+    if len(tables) > 1:
+        raise ValueError(f"Name one of the tables in {root}: {', '.join(tables)}")
+    warehouse = Warehouse(spark, root, tables[0])
+    warehouse.register()
+    return warehouse

@@ -234,6 +234,8 @@ STORED_RULE_BREACHES_SQL = f"""
                brand IN (SELECT brand FROM brand_keywords) AS canonical_brand,
                new_money BETWEEN 1000 AND 10000 AS plausible_price,
                old_money >= new_money AS old_price_not_lower,
+               old_money >= 500 OR old_money = new_money AS old_price_no_instalment,
+               row_number() OVER (PARTITION BY _datetime, {sql.OFFER}) = 1 AS offer_stored_once,
                reviews_rating_number BETWEEN 0 AND 5 AS rating_in_range
         FROM stored_listings s)
     SELECT _datetime, count(*) AS listings, rule, count(*) FILTER (holds IS NOT TRUE) AS breaches

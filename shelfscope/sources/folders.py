@@ -1,6 +1,9 @@
 """Folder listings and completion markers on whatever file system a path names."""
 
+import json
 import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +37,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a new path, at which it appears only once it is whole."""
+    source_system, original = resolve(spark, source)
+    target_system, location = resolve(spark, target)
+    unfinished = location.getParent().suffix(f"/_copying-{uuid.uuid4().hex}")
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        source_system, original, target_system, unfinished, False, target_system.getConf()
+    )
+    if not target_system.rename(unfinished, location):
+        raise OSError(f"{source} could not be copied to {target}")
+
+
+def write_note(spark: SparkSession, path: str, content: dict | list) -> None:
+    """Store a little metadata as a JSON file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(content, indent=1).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | list:
+    """What ``write_note`` stored."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare that everything in the folder has been written."""
     file_system, location = resolve(spark, f"{folder}/{_COMPLETE}")

@@ -7,7 +7,7 @@ their order within a file and, by name, across the parts of a folder.
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfscope.sources import folders
 from shelfscope.sources.inbox import file_stream_reader
 from shelfscope.sources.jsonl import WRITE_OPTIONS
+from shelfscope.sources.scratch import scratch_folder
 
 BATCH_SUFFIX = ".jsonl"
 FOLDER_PREFIX = "source_file="
@@ -33,10 +34,11 @@ class Batch(NamedTuple):
 def write_batches(cards: DataFrame, raw_dir: str, order: Sequence[str]) -> None:
     """Write one batch per ``source_file``, replacing those batches and leaving all others.
 
-    A large batch is written by many tasks, each taking a range of ``order``.
+    The partitions of ``cards`` must be consecutive ranges of ``source_file`` and ``order``, so
+    that a large batch is written in order by many tasks.
     """
     (
-        cards.orderBy("source_file", *order)
+        cards.sortWithinPartitions("source_file", *order)
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
         .partitionBy("source_file")
@@ -45,16 +47,28 @@ def write_batches(cards: DataFrame, raw_dir: str, order: Sequence[str]) -> None:
 
 
 def list_batches(spark: SparkSession, raw_dir: str) -> list[Batch]:
-    """The batches of a raw folder. Hidden entries, which Spark never reads, are left out."""
+    """The batches directly inside a raw folder. Any other subfolder is not looked into."""
     batches = []
     for entry in folders.list_names(spark, raw_dir):
-        if entry.endswith(BATCH_SUFFIX) and not entry.startswith((".", "_")):
+        if entry.endswith(BATCH_SUFFIX):
             is_folder = entry.startswith(FOLDER_PREFIX)
             name = unquote(entry.removeprefix(FOLDER_PREFIX)) if is_folder else entry
             batches.append(Batch(name, f"{raw_dir}/{entry}"))
     return batches
 
 
+def _readable_path(spark: SparkSession, batch: Batch, copies_dir: str) -> str:
+    """Spark passes over names that start with _ or a dot, so such a batch is read from a copy."""
+    if not batch.path.rpartition("/")[2].startswith((".", "_")):
+        return batch.path
+    folder = f"{copies_dir}/{FOLDER_PREFIX}{quote(batch.name, safe='')}"
+    file_system, location = folders.resolve(spark, batch.path)
+    target = folder if file_system.getFileStatus(location).isDirectory() else f"{folder}/part-0"
+    if not folders.exists(spark, target):
+        folders.copy(spark, batch.path, target)
+    return folder
+
+
 def _unquoted(text: Column) -> Column:
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)
@@ -89,12 +103,23 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, batches: Iterable[Batch]) -> DataFrame:
     """The lines of the given batches: ``source_file``, ``json_text`` and ``LINE_ORDER``."""
-    paths = [folders.literal_path(batch.path) for batch in batches]
+    copies_dir = scratch_folder(spark, "batches")
+    paths = [folders.literal_path(_readable_path(spark, batch, copies_dir)) for batch in batches]
     return with_line_ids(_tag_lines(spark.read.text(paths, recursiveFileLookup=True)))
 
 
-def stream_lines(spark: SparkSession, raw_dir: str, max_files: int | None = None) -> DataFrame:
-    """The lines of batches as they arrive. Each micro-batch still needs ``with_line_ids``."""
-    reader = file_stream_reader(spark, max_files)
-    text = reader.text(folders.literal_path(raw_dir), pathGlobFilter=f"{{*{BATCH_SUFFIX},part-*}}")
-    return _tag_lines(text).filter(F.col("source_file").endswith(BATCH_SUFFIX))
+def stream_lines(
+    spark: SparkSession, raw_dir: str, copies_dir: str, max_files: int | None = None
+) -> DataFrame:
+    """The lines of the same batches as a stream. Each micro-batch still needs ``with_line_ids``.
+
+    ``copies_dir`` must last as long as the stream's checkpoint. Batches whose names Spark would
+    pass over are copied there when this is called.
+    """
+    for batch in list_batches(spark, raw_dir):
+        _readable_path(spark, batch, copies_dir)
+    originals, copies = (
+        file_stream_reader(spark, max_files).text(f"{folders.literal_path(folder)}/*{BATCH_SUFFIX}")
+        for folder in (raw_dir, copies_dir)
+    )
+    return _tag_lines(originals).union(_tag_lines(copies))

@@ -26,10 +26,15 @@ def _next_version(spark: SparkSession, root: str) -> str:
     return f"{root}/v{number:010d}"
 
 
+def complete_versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """The folders of all complete versions, the newest first."""
+    newest_first = (f"{root}/{name}" for name in reversed(_versions(spark, root)))
+    return (folder for folder in newest_first if folders.is_complete(spark, folder))
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The folder of the newest complete version, if there is one."""
-    newest_first = (f"{root}/{name}" for name in reversed(_versions(spark, root)))
-    return next((folder for folder in newest_first if folders.is_complete(spark, folder)), None)
+    return next(complete_versions(spark, root), None)
 
 
 @contextmanager

@@ -44,7 +44,8 @@ def ingest_new_batches(
         offers = cleaning.clean_offers(cards, rules, raw_feed.LINE_ORDER)
         offers.write.mode("overwrite").parquet(f"{staging}/{batch_id:012d}")
 
-    start_job(raw_feed.stream_lines(spark, raw_dir, max_files), job_dir, stage).awaitTermination()
+    arriving = raw_feed.stream_lines(spark, raw_dir, f"{job_dir}/copies", max_files)
+    start_job(arriving, job_dir, stage).awaitTermination()
 
     pending = _unpublished(warehouse, staging)
     if not pending:

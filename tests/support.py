@@ -27,6 +27,8 @@ NO_SAFETY_NET = {
 
 def data_folder(scale: str) -> str:
     """The folder of one scale of the test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from shelfscope.operators.cleaning import clean_listings
 from shelfscope.plans import backfill, merge
 from shelfscope.plans.load import LoadResult, load_new_batches
+from shelfscope.plans.run_log import read_run_log
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.schemas import CLEAN_LISTING
 from shelfscope.sources import manifest, snapshots
 from shelfscope.sources.tables import read_table
+from shelfscope.streaming.ingest import ingest_new_batches
 from tests.awkward_tables import write_tables
 from tests.example_crawls import (
     ACCESSORY,
@@ -50,7 +53,8 @@ def test_a_load_publishes_the_table_its_views_and_a_sorted_copy(spark, raw_dir,
 
     result = load_new_batches(str(raw_dir), warehouse, run_time=datetime(2025, 6, 9, 1, 2, 3, 45))
 
-    assert result == LoadResult(["a.jsonl", "b.jsonl"], skipped=0, published=True)
+    counts = {"a.jsonl": (9, 8, 6, 5, 3), "b.jsonl": (4, 4, 4, 3, 3)}
+    assert result == LoadResult(["a.jsonl", "b.jsonl"], skipped=0, published=True, counts=counts)
     assert recorded(warehouse) == ["a.jsonl", "b.jsonl"]
     assert_outputs(warehouse, SURVIVORS)
     dell = spark.sql("SELECT * FROM vw_brand_summary WHERE brand = 'Dell'")
@@ -85,6 +89,35 @@ def test_files_without_survivors_are_recorded_but_change_nothing(raw_dir, wareho
     assert not load_new_batches(str(raw_dir), warehouse).published
     assert recorded(warehouse) == ["a.jsonl", "empty.jsonl", "spares.jsonl"]
     assert_outputs(warehouse, SURVIVORS_OF_A)
+    assert_rows(
+        read_run_log(warehouse),
+        [
+            (1, "a.jsonl", 9, 9, 7, 6, 4, None, None, None),
+            (1, None, 9, 9, 7, 6, 4, 1, 0, 4),
+            (2, "empty.jsonl", 0, 0, 0, 0, 0, None, None, None),
+            (2, "spares.jsonl", 1, 1, 0, 0, 0, None, None, None),
+            (2, None, 1, 1, 0, 0, 0, 2, 1, 4),
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "job", [load_new_batches, partial(load_new_batches, skip_broken=True), ingest_new_batches]
+)
+def test_all_loads_see_hidden_and_empty_batches_but_no_archive(raw_dir, warehouse, job):
+    (raw_dir / "archive").mkdir()
+    batches = {".c.jsonl": [3], "_b.jsonl": [2], "a.jsonl": [1], "empty.jsonl": []}
+    for name, numbers in (batches | {"archive/old.jsonl": [5]}).items():
+        land(raw_dir, name, numbers)
+
+    job(str(raw_dir), warehouse)
+    loaded = warehouse.read_table().select("source_file", "_source")
+    assert_rows(loaded, [("a.jsonl", "1"), ("_b.jsonl", "2"), (".c.jsonl", "3")])
+    assert job is ingest_new_batches or recorded(warehouse) == list(batches)
+
+    land(raw_dir, "_d.jsonl", [13])
+    job(str(raw_dir), warehouse)
+    assert card_numbers(warehouse.read_table()) == [13]
 
 
 def test_a_folder_without_batches_and_a_missing_table_fail_clearly(raw_dir, warehouse):
@@ -201,6 +234,11 @@ def test_redoing_a_day_of_the_backfill_replaces_only_that_day(spark, tmp_path):
         ],
     )
 
+    backfill.backfill(raw.filter("seller = 'Loja C'"), landed, folder, days=[date(2025, 3, 3)])
+
+    assert card_numbers(backfill.read_snapshots(spark, folder)) == SURVIVORS_OF_A
+    assert max(backfill.run_log(raw, landed, folder).collect()) == (date(2025, 3, 3), 1, 4, 0, 4)
+
 
 def test_redoing_a_day_reads_only_that_days_files(spark, tmp_path):
     raw_listings(spark).write.partitionBy("source_file").parquet(f"{tmp_path}/raw")
