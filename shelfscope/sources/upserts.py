@@ -1,27 +1,37 @@
 """A keyed Parquet table that a stream updates at the cost of one micro-batch.
 
-Each micro-batch writes its rows to a folder of its own without reading the table, and a reader
-merges the rows of each key. Now and then a batch stores the merged table instead, so that reads
-stay short. Folders older than the newest full one are no longer read and are left to the
-storage's retention rules.
+Each micro-batch writes its rows to a folder of its own, and a reader merges the keys that occur in
+several. Folders are compacted in levels: one is rewritten only when the newer ones together are
+several times its size. So a row is rewritten, and a reader opens folders, only logarithmically
+often. Folders that were compacted are no longer read and are left to the storage's retention rules.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelfscope.scaling.groups import keep_last
+from shelfscope.scaling.groups import fits_broadcast, keep_last
 from shelfscope.sources import folders
 
 _BATCH = "_batch"
+_GROWTH = 3
 
 
-def newest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The plain upsert: of each key's stored rows, the one from the latest batch counts."""
-    return keep_last(versions, keys, [_BATCH])
+class _Folder(NamedTuple):
+    """The merged rows of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:012d}-{self.last:012d}"
 
 
 @dataclass(frozen=True)
@@ -32,50 +42,95 @@ class UpsertTable:
         spark: the session to read and write with.
         root: a folder that all executors can reach.
         schema: the table's columns.
-        merge: reduces rows from any batches, its own earlier output included, to one per key.
-        compact_after: the number of folders at which the next batch stores the merged table.
+        keys: the columns that identify a row. A batch has at most one row per key.
+        merge: reduces the rows of consecutive batches, its own output included, to one per key.
+            By default the row of the latest batch counts.
+        order: columns to sort each file by, so that a filter on them skips most of it.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
-    merge: Callable[[DataFrame], DataFrame]
-    compact_after: int = 16
+    keys: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    order: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first batch."""
-        return self.merge(self._versions(self._live_folders())).select(*self.schema.names)
+        """The current rows; none before the first batch.
+
+        If the keys of the newer folders can be broadcast, only their rows are shuffled.
+        """
+        live = self._live_folders()
+        newer, oldest = self._versions(live[:-1]), self._versions(live[-1:])
+        if len(live) < 2:
+            return oldest.drop(_BATCH)
+        touched = newer.select(F.xxhash64(*self.keys).alias("_touched"))
+        if not fits_broadcast(touched):
+            return self._merged(oldest.union(newer))
+        is_touched = F.xxhash64(*self.keys) == F.col("_touched")
+        changed, unchanged = (
+            oldest.join(F.broadcast(touched), is_touched, how) for how in ("left_semi", "left_anti")
+        )
+        return unchanged.drop(_BATCH).union(self._merged(changed.union(newer)))
+
+    def read_before(self, batch_id: int, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``pick`` chooses by key, as a batch finds them even when it is replayed."""
+        earlier = [folder for folder in self._live_folders() if folder.last < batch_id]
+        return self._merged(pick(self._versions(earlier)))
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch's rows into the table. A batch that was applied before changes nothing."""
         live = self._live_folders()
-        if live and int(live[0].partition("-")[0]) >= batch_id:
+        if live and live[0].last >= batch_id:
             # A stateful stream saves its state only when the micro-batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
-
-        def as_stored(frame: DataFrame) -> DataFrame:
-            columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-            return frame.select(*columns, F.lit(batch_id).cast("bigint").alias(_BATCH))
-
-        content, kind = as_stored(rows), "changes"
-        if len(live) >= self.compact_after:
-            content, kind = as_stored(self.merge(content.union(self._versions(live)))), "full"
-        folder = f"{self.root}/{batch_id:012d}-{kind}"
-        content.write.mode("overwrite").parquet(folder)
-        folders.mark_complete(self.spark, folder)
-
-    def _live_folders(self) -> list[str]:
-        """The complete folders from the newest back to the last full one."""
+        self._compact(live)
+        self._write(rows, _Folder(batch_id, batch_id))
+
+    def _compact(self, live: Sequence[_Folder]) -> None:
+        sizes = [folders.size_in_bytes(self.spark, self._path(folder)) for folder in live]
+        newer_sizes = accumulate(sizes, initial=0)
+        outgrown = [
+            count
+            for count, (size, newer) in enumerate(zip(sizes, newer_sizes, strict=False), start=1)
+            if newer >= _GROWTH * size
+        ]
+        if outgrown:
+            merged = live[: max(outgrown)]
+            target = _Folder(merged[-1].first, merged[0].last)
+            self._write(self._merged(self._versions(merged)), target)
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        merged = self.merge(versions) if self.merge else keep_last(versions, self.keys, [_BATCH])
+        return merged.select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        stored = rows.select(*columns, F.lit(folder.last).cast("bigint").alias(_BATCH))
+        if self.order:
+            stored = stored.sortWithinPartitions(*self.order)
+        stored.write.mode("overwrite").parquet(self._path(folder))
+        folders.mark_complete(self.spark, self._path(folder))
+
+    def _path(self, folder: _Folder) -> str:
+        return f"{self.root}/{folder.name}"
+
+    def _live_folders(self) -> list[_Folder]:
+        """The complete folders that no other includes, the newest first."""
+        stored = []
+        for name in folders.list_names(self.spark, self.root):
+            if not re.fullmatch(r"[0-9]{12}-[0-9]{12}", name):
+                raise ValueError(f"{self.root}/{name} is no part of an upsert table")
+            stored.append(_Folder(*map(int, name.split("-"))))
         live = []
-        for name in reversed(folders.list_names(self.spark, self.root)):
-            if folders.is_complete(self.spark, f"{self.root}/{name}"):
-                live.append(name)
-                if name.endswith("-full"):
-                    break
+        for folder in sorted(stored, key=lambda each: (-each.last, each.first)):
+            is_included = live and folder.last >= live[-1].first
+            if not is_included and folders.is_complete(self.spark, self._path(folder)):
+                live.append(folder)
         return live
 
-    def _versions(self, names: Sequence[str]) -> DataFrame:
+    def _versions(self, live: Sequence[_Folder]) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField(_BATCH, LongType())])
-        paths = [folders.literal_path(f"{self.root}/{name}") for name in names]
+        paths = [folders.literal_path(self._path(folder)) for folder in live]
         return self.spark.read.schema(stored).parquet(*paths)

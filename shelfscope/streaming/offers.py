@@ -34,7 +34,7 @@ def _merge_offers(versions: DataFrame) -> DataFrame:
 
 
 def _offer_table(spark: SparkSession, job_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{job_dir}/offers", OFFER, _merge_offers)
+    return UpsertTable(spark, f"{job_dir}/offers", OFFER, OFFER_KEY, _merge_offers)
 
 
 def read_offers(spark: SparkSession, job_dir: str) -> DataFrame:

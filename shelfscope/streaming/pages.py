@@ -46,7 +46,7 @@ def _yields_of(pages: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def _yield_table(spark: SparkSession, job_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{job_dir}/crawl_yield", CRAWL_YIELD, _add_up)
+    return UpsertTable(spark, f"{job_dir}/crawl_yield", CRAWL_YIELD, ["crawled_at"], _add_up)
 
 
 def read_yields(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def start_page_extraction(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as scanned:
-            cards = cards_of(scanned)
-            write_cards(cards, raw_dir, tag=f"_{batch_id:012d}")
-            _yield_table(batch.sparkSession, job_dir).upsert(batch_id, _yields_of(scanned, cards))
+            write_cards(scanned, raw_dir, tag=f"_{batch_id:012d}")
+            yields = _yields_of(scanned, cards_of(scanned))
+            _yield_table(batch.sparkSession, job_dir).upsert(batch_id, yields)
 
     return start_job(scan_pages(pages).dropDuplicates(["page_id"]), job_dir, append, every)

@@ -1,98 +1,108 @@
-"""Alerts on falling prices, corrected when late crawls arrive."""
+"""Alerts on falling prices, corrected when late crawls arrive.
 
-from pyspark.sql import DataFrame, SparkSession
+A sighting may be late by any amount, so the job keeps tables instead of stream state: the alerts,
+each advert's latest sighting, and all sightings. A stored sighting names the one before it. The
+latest one therefore answers for everything that arrives in order, and a late arrival needs only
+its own advert's sightings from its own day on.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
 from shelfscope.operators.sightings import last_per_crawl, sightings_of, timeline
 from shelfscope.rules import DEFAULT_RULES, CleaningRules
-from shelfscope.scaling.groups import keep_last
 from shelfscope.schemas import record
-from shelfscope.sources.folders import literal_path
-from shelfscope.sources.upserts import UpsertTable, newest_per_key
+from shelfscope.sources.scratch import work_tables
+from shelfscope.sources.upserts import UpsertTable
 from shelfscope.streaming.runner import start_job
 
-_VERDICT = record(
+_STEP = record(
     item=StringType(),
     crawled_at=TimestampNTZType(),
     price=DoubleType(),
     previous_at=TimestampNTZType(),
     previous_price=DoubleType(),
-    drop_pct=DoubleType(),
-    is_alert=BooleanType(),
-)
-_HISTORY = record(
-    item=StringType(),
-    crawled_at=TimestampNTZType(),
     line_id=LongType(),
-    price=DoubleType(),
-    batch=LongType(),
+    day=DateType(),
 )
 _SIGHTING = ("item", "crawled_at")
-
-
-def _standing_alerts(verdicts: DataFrame) -> DataFrame:
-    return newest_per_key(verdicts, _SIGHTING).filter("is_alert")
+_IS_ALERT = "10 * {0}price <= 9 * {0}previous_price"
 
 
 def _alert_table(spark: SparkSession, job_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{job_dir}/alerts", _VERDICT, _standing_alerts)
+    """The sightings that are alerts, and as their withdrawal those that once were."""
+    return UpsertTable(spark, f"{job_dir}/alerts", _STEP, _SIGHTING)
 
 
 def read_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
     """The job's table: the sightings that are a tenth or more below the advert's previous one."""
-    return _alert_table(spark, job_dir).read().drop("is_alert")
-
-
-def _extend_history(batch: DataFrame, batch_id: int, history_dir: str) -> DataFrame:
-    """Store a batch's sightings and return the whole history of the adverts that it saw."""
-    batch_dir = f"{history_dir}/batch={batch_id}"
-    last_per_crawl(batch).write.mode("overwrite").parquet(batch_dir)
-    reader = batch.sparkSession.read.schema(_HISTORY)
-    history, arrived = (reader.parquet(literal_path(folder)) for folder in (history_dir, batch_dir))
-    return history.join(arrived, "item", "left_semi")
-
-
-def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
-    """The alerts that a batch adds or changes, and those it may withdraw (``is_alert`` false).
-
-    A new sighting affects only itself and the sighting that follows it in time.
-    """
-    # Each batch stored one row per advert and crawl at most, so one shuffle by advert is safe.
-    by_advert = history.repartition("item")
-    sightings = keep_last(by_advert, _SIGHTING, ["line_id"], first_batch=F.min("batch"))
-    is_new = F.col("batch") == batch_id
-    price, previous = F.col("price"), F.col("previous_price")
-    compared = sightings.withColumns(
-        {
-            "previous_at": F.lag("crawled_at").over(timeline()),
-            "previous_price": F.lag(price).over(timeline()),
-            "affected": is_new | F.lag(is_new).over(timeline()),
-        }
-    ).withColumns(
-        {
-            "drop_pct": 100 * (previous - price) / previous,
-            "is_alert": F.coalesce(10 * price <= 9 * previous, F.lit(False)),
-        }
+    alerts = _alert_table(spark, job_dir).read().filter(_IS_ALERT.format(""))
+    drop = 100 * (F.col("previous_price") - F.col("price")) / F.col("previous_price")
+    return alerts.drop("line_id", "day").withColumn("drop_pct", drop)
+
+
+def _known_sightings(
+    arrived: DataFrame, batch_id: int, latest: UpsertTable, history: UpsertTable
+) -> DataFrame:
+    """The stored sightings that the arrived ones may follow, precede or replace."""
+    newest = latest.read_before(batch_id, lambda rows: rows.join(arrived, "item", "left_semi"))
+    compared = arrived.join(newest.select("item", F.col("crawled_at").alias("newest_at")), "item")
+    late = compared.filter(F.col("crawled_at") < F.col("newest_at"))
+    since = late.agg(F.min("crawled_at").cast("date")).first()[0]
+    if since is None:
+        return newest
+
+    def of_late_adverts(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("day") >= since).join(late, "item", "left_semi")
+
+    return newest.union(history.read_before(batch_id, of_late_adverts))
+
+
+def _changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The sightings that are new or differ from how they were ``stored``."""
+    values = F.struct("line_id", "price", "previous_at", "previous_price")
+    stored = known.select(*arrived.columns, values.alias("stored"))
+    # Either side has at most one row per advert and crawl, so one shuffle by advert is safe.
+    by_advert = stored.unionByName(arrived, allowMissingColumns=True).repartition("item")
+    sightings = by_advert.groupBy(*_SIGHTING).agg(
+        F.max("line_id").alias("line_id"),
+        F.max_by("price", "line_id").alias("price"),
+        F.max("stored").alias("stored"),
     )
-    was_known = F.col("first_batch") < batch_id
-    return compared.filter(F.col("affected") & (F.col("is_alert") | was_known))
+    whole_timeline = timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earliest = F.first("stored", ignorenulls=True).over(whole_timeline)
+    previous = {
+        name: F.coalesce(F.lag(column).over(timeline()), earliest[name])
+        for name, column in (("previous_at", "crawled_at"), ("previous_price", "price"))
+    }
+    is_latest = F.lead("crawled_at").over(timeline()).isNull()
+    linked = sightings.withColumns(
+        {**previous, "is_latest": is_latest, "day": F.col("crawled_at").cast("date")}
+    )
+    return linked.filter(~values.eqNullSafe(F.col("stored")))
+
+
+def apply_batch(sightings: DataFrame, batch_id: int, job_dir: str) -> None:
+    """Update the job's tables with one micro-batch. A replay completes what is missing."""
+    spark = sightings.sparkSession
+    latest = UpsertTable(spark, f"{job_dir}/latest", _STEP, ["item"])
+    history = UpsertTable(spark, f"{job_dir}/sightings", _STEP, _SIGHTING, order=["day"])
+    with work_tables(spark) as stage:
+        arrived = stage(last_per_crawl(sightings))
+        changes = stage(_changes(arrived, _known_sightings(arrived, batch_id, latest, history)))
+        is_or_was_alert = f"{_IS_ALERT.format('')} OR {_IS_ALERT.format('stored.')}"
+        _alert_table(spark, job_dir).upsert(batch_id, changes.filter(is_or_was_alert))
+        history.upsert(batch_id, changes)
+        latest.upsert(batch_id, changes.filter("is_latest"))
 
 
 def start_price_alerts(
     raw: DataFrame, job_dir: str, rules: CleaningRules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Update the alerts after each batch, whatever the order in which crawls arrive.
-
-    A sighting may be late by any amount, so the history is a table in ``job_dir`` and not stream
-    state. Each batch appends to it and revisits only the adverts that it saw.
-    """
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        history = _extend_history(batch, batch_id, f"{job_dir}/sightings")
-        changes = _alert_changes(history, batch_id)
-        _alert_table(batch.sparkSession, job_dir).upsert(batch_id, changes)
-
+    """Update the alerts after each batch, whatever the order in which crawls arrive."""
     sightings = sightings_of(raw, rules).select(*_SIGHTING, "line_id", "price")
-    return start_job(sightings, job_dir, update, every)
+    return start_job(
+        sightings, job_dir, lambda batch, batch_id: apply_batch(batch, batch_id, job_dir), every
+    )

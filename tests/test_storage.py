@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from shelfscope.scaling import groups
 from shelfscope.schemas import record
-from shelfscope.sources import scratch, snapshots, tables
-from shelfscope.sources.upserts import UpsertTable, newest_per_key
+from shelfscope.sources import folders, scratch, snapshots, tables
+from shelfscope.sources.upserts import UpsertTable
 from tests.awkward_tables import write_tables
-from tests.support import Stopped, assert_rows, frame
+from tests.support import Stopped, assert_rows, frame, plan_of
 
 COUNTS = record(key=StringType(), amount=LongType())
 
@@ -40,12 +41,12 @@ def _add_up(rows):
 @pytest.mark.parametrize(
     ("merge", "expected"),
     [
-        (partial(newest_per_key, keys=["key"]), [(None, 5), ("even", 4), ("odd", 5)]),
+        (None, [(None, 5), ("even", 4), ("odd", 5)]),
         (_add_up, [(None, 15), ("even", 6), ("odd", 9)]),
     ],
 )
 def test_upserts_survive_replays_and_compaction(spark, tmp_path, merge, expected):
-    table = UpsertTable(spark, str(tmp_path), COUNTS, merge, compact_after=2)
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"], merge)
     assert table.read().collect() == []
 
     for batch in range(6):
@@ -54,7 +55,31 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path, merge, expected
         table.upsert(batch, rows)
 
     assert_rows(table.read(), expected)
-    assert len(list(tmp_path.glob("*-full"))) == 2
+    assert len(list(tmp_path.iterdir())) == 7
+
+
+def test_forty_small_batches_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"], _add_up)
+    table.upsert(0, spark.range(50_000).selectExpr("string(id) AS key", "1 AS amount"))
+    assert "Exchange" not in plan_of(table.read())
+
+    for batch in range(1, 41):
+        table.upsert(batch, frame(spark, COUNTS, [(str(batch % 7), 1)]))
+
+    spans = [tuple(map(int, folder.name.split("-"))) for folder in tmp_path.iterdir()]
+    assert [span for span in spans if span[0] == 0] == [(0, 0)]
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 8
+    for limit in (groups.MAX_BROADCAST_BYTES, 0):
+        monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", limit)
+        assert table.read().agg(F.count("*"), F.sum("amount")).first() == (50_000, 50_040)
+
+
+def test_work_tables_are_removed_even_after_a_failure(spark):
+    with pytest.raises(Stopped), scratch.work_tables(spark) as stage:
+        stored = stage(spark.range(3)).inputFiles()[0]
+        assert folders.exists(spark, stored)
+        raise Stopped
+    assert not folders.exists(spark, stored)
 
 
 def _session(master: str, settings: dict) -> SimpleNamespace:

@@ -14,6 +14,7 @@ from shelfscope.plans.warehouse import Warehouse
 from shelfscope.schemas import RAW_LISTING, RESULT_PAGE
 from shelfscope.sources.inbox import stream_table
 from shelfscope.sources.tables import read_rules, read_table
+from shelfscope.sources.upserts import UpsertTable
 from shelfscope.streaming import daily_prices, offers, pages, price_alerts
 from shelfscope.streaming.ingest import ingest_new_batches
 from tests import brute_force
@@ -109,6 +110,28 @@ def test_late_sightings_add_change_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after((5, 4, "1.900"), (0, 1, "2.000")) == [(1, 2, 50)]
 
 
+def test_only_a_late_batch_reads_the_history_of_prices(spark, tmp_path, monkeypatch):
+    read_before, reads = UpsertTable.read_before, []
+
+    def note_and_read(table, batch_id, pick):
+        reads.append((Path(table.root).name, batch_id))
+        return read_before(table, batch_id, pick)
+
+    def apply(batch_id, day, price):
+        rows = [("/a", datetime(2025, 3, day), batch_id, price)]
+        schema = "item string, crawled_at timestamp_ntz, line_id long, price double"
+        price_alerts.apply_batch(frame(spark, schema, rows), batch_id, str(tmp_path))
+
+    monkeypatch.setattr(UpsertTable, "read_before", note_and_read)
+    for batch_id in range(12):
+        apply(batch_id, 2 * batch_id + 1, 1800.0 if batch_id % 4 == 3 else 2000.0)
+    apply(12, 14, 1900.0)
+
+    assert [batch_id for table, batch_id in reads if table == "sightings"] == [12]
+    alerts = price_alerts.read_alerts(spark, str(tmp_path)).collect()
+    assert sorted(row.crawled_at.day for row in alerts) == [7, 23]
+
+
 def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path):
     inbox, job_dir = tmp_path / "inbox", str(tmp_path)
     inbox.mkdir()
