@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import display
 from shelfscope.functions.categories import DEMAND_LEVELS, has_high_traction
-from shelfscope.scaling.groups import lookup
+from shelfscope.scaling.groups import salted_lookup
 from shelfscope.scaling.running import with_ranges
 
 KPI_NAMES = ("total_listings", "avg_price", "avg_rating", "pct_discounted", "high_traction_count")
 
-# Up to this many saved filters, their bounds are built into the plan.
-MAX_PLANNED_FILTERS = 5_000
+_SPAN = ("brand", "demand_level", "width", "span")
 
 
 def _sums() -> dict[str, Column]:
@@ -81,51 +80,65 @@ def kpi_cube(sliced: DataFrame) -> DataFrame:
     return cells.cube(*dimensions).agg(total_listings, sellers, *other_kpis)
 
 
-def _wanted_cells(filters: DataFrame) -> DataFrame:
-    """Each filter's bounds, once per brand and demand level. A null brand stands for any."""
-    branded = filters.withColumn("brand", F.explode_outer(F.array_distinct("brands")))
-    levels = F.coalesce("demand_levels", F.lit(list(DEMAND_LEVELS.labels)))
-    return branded.filter(F.col("brands").isNull() | F.col("brand").isNotNull()).select(
-        "filter_id",
-        "brand",
-        F.explode(F.array_distinct(levels)).alias("demand_level"),
-        F.coalesce("price_min", F.lit(-math.inf)).alias("price_min"),
-        F.coalesce("price_max", F.lit(math.inf)).alias("price_max"),
-        F.coalesce("min_rating", F.lit(-math.inf)).alias("min_rating"),
+def _with_bounds(filters: DataFrame) -> DataFrame:
+    """Make missing bounds infinite. Adding zero keeps a -0.0 from sorting below 0.0."""
+    defaults = {"price_min": -math.inf, "price_max": math.inf, "min_rating": -math.inf}
+    return filters.withColumns(
+        {name: F.coalesce(name, F.lit(default)) + 0.0 for name, default in defaults.items()}
     )
 
 
-def _with_bands(sliced: DataFrame, filters: DataFrame, max_planned: int) -> DataFrame:
-    """Add a ``price_band`` and a ``rating_band`` that no filter's bounds cut through."""
-    bounds = filters.select("price_min", "price_max", "min_rating").take(max_planned + 1)
-    if len(bounds) > max_planned:
-        return sliced.withColumns({"price_band": F.col("price"), "rating_band": F.col("rating")})
-    lows, highs, ratings = ({row[index] for row in bounds} - {None} for index in range(3))
-    just_too_dear = {math.nextafter(high, math.inf) for high in highs}
-    priced = with_ranges(sliced, "price", lows | just_too_dear, "price_band")
-    return with_ranges(priced, "rating", ratings, "rating_band")
+def _cuts(filters: DataFrame) -> tuple[set[float], set[float]]:
+    """The prices and the ratings at which some filter starts or stops passing listings."""
+    bounds = map(F.collect_set, ("price_min", "price_max", "min_rating"))
+    lows, highs, ratings = filters.agg(*bounds).first()
+    return {*lows, *(math.nextafter(high, math.inf) for high in highs)}, set(ratings)
 
 
-def saved_filter_kpis(
-    sliced: DataFrame, filters: DataFrame, max_planned: int = MAX_PLANNED_FILTERS
-) -> DataFrame:
-    """The KPIs of every saved filter, from one pass over the unrestricted slice.
+def _wanted_spans(filters: DataFrame, prices: set[float], widths: Column) -> DataFrame:
+    """The fewest spans that cover each filter's prices, once per brand and demand level.
 
-    Listings that no filter can tell apart form one cell: the same brand and demand level, and a
-    price and rating between the same bounds. Cells then meet the filters in an equi-join on brand
-    and level. With more than ``max_planned`` filters, cells keep their exact price and rating.
+    A span is ``width`` bands that start at a multiple of that width. A null brand stands for any.
     """
-    cells = _cells(
-        _with_bands(sliced, filters, max_planned),
-        *("brand", "demand_level", "price_band", "rating_band"),
-        price=F.min("price"),
-        rating=F.min("rating"),
+    for bound, band in (("price_min", "first"), ("price_max", "last")):
+        filters = with_ranges(filters, bound, prices, band)
+    width = F.col("width")
+    low, high = F.ceil(F.col("first") / width), F.floor((F.col("last") + 1) / width)
+    # The spans from low up to high lie inside. All but these two are halves of a wider one.
+    edges = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
+    spans = filters.withColumn("width", F.explode(widths)).filter(low < high)
+    levels = F.coalesce("demand_levels", F.lit(list(DEMAND_LEVELS.labels)))
+    return (
+        spans.withColumn("span", F.explode(F.array_compact(edges)))
+        .withColumn("brand", F.explode_outer(F.array_distinct("brands")))
+        .filter(F.col("brands").isNull() | F.col("brand").isNotNull())
+        .withColumn("demand_level", F.explode(F.array_distinct(levels)))
+        .select("filter_id", "min_rating", *_SPAN)
     )
-    # A cell is offered under its own brand and under null, the key of filters without a list.
-    offered = cells.withColumn("brand", F.explode(F.array("brand", F.lit(None))))
-    passing = lookup(offered, _wanted_cells(filters), ["brand", "demand_level"]).filter(
-        F.col("price").between(F.col("price_min"), F.col("price_max"))
-        & (F.col("rating") >= F.col("min_rating"))
+
+
+def saved_filter_kpis(sliced: DataFrame, filters: DataFrame) -> DataFrame:
+    """The KPIs of every saved filter, from one pass over the unrestricted slice.
+
+    The filters' distinct bounds cut prices and ratings into bands that no filter can tell apart.
+    Listings are summed per band, and the price bands into spans of 1, 2, 4, ... bands. Any price
+    range is a few such spans, which it finds by an equi-join. The plan is the same for any number
+    of filters, and no filter ever meets the bands that lie inside its range one by one.
+    """
+    bounded = _with_bounds(filters)
+    prices, ratings = _cuts(bounded)
+    widths = F.lit([1 << bit for bit in range((len(prices) + 2).bit_length())])
+    banded = sliced.withColumns({name: F.col(name) + 0.0 for name in ("price", "rating")})
+    banded = with_ranges(with_ranges(banded, "price", prices, "band"), "rating", ratings, "stars")
+    spans = (
+        _cells(banded, "brand", "demand_level", "band", "stars", rating=F.min("rating"))
+        .withColumn("brand", F.explode(F.array("brand", F.lit(None))))
+        .withColumn("width", F.explode(widths))
+        .withColumn("span", F.floor(F.col("band") / F.col("width")))
+        .groupBy(*_SPAN, "stars")
+        .agg(*(F.sum(name).alias(name) for name in _sums()), F.min("rating").alias("rating"))
     )
+    met = salted_lookup(_wanted_spans(bounded, prices, widths), spans, _SPAN)
+    passing = met.filter(F.col("rating") >= F.col("min_rating"))
     every_filter = passing.unionByName(filters.select("filter_id"), allowMissingColumns=True)
     return every_filter.groupBy("filter_id").agg(*_kpis_of_cells())

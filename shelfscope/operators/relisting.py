@@ -22,27 +22,24 @@ def relisting_groups(raw: DataFrame) -> DataFrame:
         .filter(F.col("item") != "")
         .distinct()
     )
-    postings = adverts.filter(is_posting)
+    # Links can be very long, so the graph is made of their 16-byte digests.
+    node = F.unhex(F.md5("item"))
+    postings = adverts.filter(is_posting).select("seller", "name", node.alias("a"))
     reposted = (
         postings.groupBy("seller", "name")
-        .agg(F.min("item").alias("b"), F.count("*").alias("items"))
+        .agg(F.min("a").alias("b"), F.count("*").alias("items"))
         .filter(F.col("items") > 1)
     )
     tied = salted_lookup(postings, reposted, ["seller", "name"])
-    edges = tied.select(F.col("item").alias("a"), "b")
 
-    labels = connected_components(edges).withColumnRenamed("node", "item")
+    items = adverts.select("item").distinct()
+    labels = items.withColumn("node", node).join(connected_components(tied), "node").drop("node")
     groups = labels.groupBy("component").agg(
         F.min("item").alias("group_item"), F.count("*").alias("group_size")
     )
     linked = salted_lookup(labels, groups, ["component"])
-    return (
-        adverts.select("item")
-        .distinct()
-        .join(linked, "item", "left")
-        .select(
-            "item",
-            F.coalesce("group_item", "item").alias("group_item"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
+    return items.join(linked, "item", "left").select(
+        "item",
+        F.coalesce("group_item", "item").alias("group_item"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

@@ -1,119 +1,142 @@
 """Each seller's closest competitors, found exactly without pairing everyone who sells a hit.
 
-Pairing all sellers of a product is quadratic, and a best-seller may be offered by nearly everyone.
-So each seller sets aside a few of its most crowded products as its *staples*:
+Pairing all sellers of a product is quadratic, and best-sellers may be offered by nearly everyone.
+Only a product with few sellers pairs them directly. The *crowded* products of a seller are its
+*basket*, and all sellers with the same basket count as one. Since ties go to the first name, only
+the first few of them can be a rival for their basket's sake.
 
-* Two sellers are paired directly on a product unless it is a staple of both.
-* Sellers that share only staples tie with everyone else who has those staples, and ties go to the
-  first name. So for each combination of staples only its first few sellers can be anyone's rival.
+Baskets are compared in the same spirit. Each sets aside its commonest products as its *staples*:
 
-The pairs from both sources are then completed with the staples they share. Each further staple
-doubles a seller's combinations, so it must be twice as crowded as the one before needed to be.
+* Two baskets are paired directly on a product unless it is a staple of both.
+* Baskets that share only staples tie with all others that have those staples, so for each
+  combination of staples only the first few baskets matter.
+
+Each further staple doubles a basket's combinations, so it must be twice as common as the one
+before needed to be. Prices are compared last, for the chosen rivals only.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.products import best_offers, product_offers
-from shelfscope.scaling.groups import join_in_chunks, lookup, salted_lookup
-from shelfscope.sources.scratch import checkpointed
-
-_COUNTS = ("shared_products", "cheaper_on", "dearer_on")
+from shelfscope.scaling.groups import hot_keys, join_in_chunks, lookup, salted_lookup
+from shelfscope.sources.scratch import staged
 
 
-def _first(frame: DataFrame, key: str, count: int, *order: Column) -> DataFrame:
+def _first(frame: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
     """The first rows of each key with their ``position``. Tasks trim their own rows beforehand."""
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return frame.withColumn("position", position).filter(F.col("position") <= count)
 
 
-def _profiles(offers: DataFrame, crowd: int, max_staples: int) -> DataFrame:
-    """Per seller: its number of ``products``, and its ``staples`` as a map to their prices."""
-    crowded = offers.filter(F.col("sellers") > crowd)
-    staples = (
-        _first(crowded, "seller", max_staples, F.desc("sellers"), F.asc("product"))
-        .filter(F.col("sellers") > F.pow(2, F.col("position") + 1))
-        .groupBy("seller")
-        .agg(F.map_from_entries(F.collect_list(F.struct("product", "price"))).alias("staples"))
-    )
-    sizes = offers.groupBy("seller").agg(F.count("*").alias("products"))
-    none = F.create_map().cast(staples.schema["staples"].dataType)
-    return sizes.join(staples, "seller", "left").withColumn("staples", F.coalesce("staples", none))
+def _with_holders(holdings: DataFrame) -> DataFrame:
+    """Add the number of rows that hold each row's product."""
+    holders = holdings.groupBy("product").agg(F.count("*").alias("holders"))
+    return staged(salted_lookup(holdings, holders, ["product"]))
 
 
-def _direct_pairs(offers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per ordered pair of sellers and shared product that is not a staple of both."""
-    shared = salted_lookup(offers.filter(F.col("sellers") > 1), profiles, ["seller"]).select(
-        *offers.columns, F.map_contains_key("staples", F.col("product")).alias("is_staple")
-    )
-    others = shared.withColumnsRenamed({"seller": "rival", "price": "rival_price"})
-    seekers = shared.filter(~F.col("is_staple")).drop("is_staple")
-    pairs = join_in_chunks(seekers, others, ["product"], "sellers", "rival").filter(
-        F.col("is_staple") | (F.col("seller") < F.col("rival"))
-    )
+def _with_both_sides(pairs: DataFrame, table: DataFrame, key: str, other_key: str) -> DataFrame:
+    """Add the table's columns for ``key``, and for ``other_key`` with ``rival_`` in front."""
+    of_others = table.toDF(other_key, *(f"rival_{name}" for name in table.columns[1:]))
+    own = salted_lookup(pairs, table, [key])
+    return lookup(own, of_others, [other_key], hot=hot_keys(pairs, [other_key]))
 
-    def seen_by(seller: str, rival: str, gap: Column) -> Column:
-        counts = (F.lit(1), (gap < 0).cast("int"), (gap > 0).cast("int"))
-        return F.struct(
-            F.col(seller).alias("seller"),
-            F.col(rival).alias("rival"),
-            *(count.alias(name) for name, count in zip(_COUNTS, counts, strict=True)),
-        )
 
-    gap = F.col("price") - F.col("rival_price")
-    both_ways = F.array(seen_by("seller", "rival", gap), seen_by("rival", "seller", -gap))
-    return pairs.select(F.inline(both_ways))
+def _profiles(offers: DataFrame, crowd: int) -> DataFrame:
+    """Per seller: its number of ``products``, and a 128-bit digest of its ``basket``, or null."""
+    hashes = (F.when(F.col("holders") > crowd, F.xxhash64(F.lit(n), "product")) for n in (1, 2))
+    low, high = (F.sum(each.cast("decimal(20, 0)")).cast("string") for each in hashes)
+    basket = F.unhex(F.md5(F.concat(low, F.lit(" "), high))).alias("basket")
+    return offers.groupBy("seller").agg(F.count("*").alias("products"), basket)
 
 
-def _staple_pairs(profiles: DataFrame, top_n: int) -> DataFrame:
-    """Each seller with the first sellers of every combination of its staples."""
-    # The bits of a mask say which of the seller's staples are in the combination.
+def _staples(contents: DataFrame, crowd: int, max_staples: int) -> DataFrame:
+    """Per basket: its ``first_name`` and its sorted ``staples``."""
+    commonest = _first(contents, "basket", max_staples, F.desc("holders"), "product")
+    is_staple = F.col("holders") > F.greatest(F.lit(crowd), F.pow(2, F.col("position") + 1))
+    staples = F.sort_array(F.collect_list(F.when(is_staple, F.col("product"))))
+    return commonest.groupBy("basket", "first_name").agg(staples.alias("staples"))
+
+
+def _direct_basket_pairs(contents: DataFrame, baskets: DataFrame) -> DataFrame:
+    """One row per ordered pair of baskets and shared product that is not a staple of both."""
+    staple = F.array_contains("staples", F.col("product")).alias("staple")
+    described = salted_lookup(contents.drop("first_name"), baskets, ["basket"])
+    marked = described.select("basket", "product", "holders", staple)
+    seekers = marked.filter(~F.col("staple")).drop("staple")
+    others = marked.withColumnRenamed("basket", "rival_basket")
+    pairs = join_in_chunks(seekers, others, ["product"], "holders", "rival_basket")
+    # A basket does not look for its staples, so it learns of the pair from the other.
+    there = F.struct("basket", "rival_basket")
+    back = F.struct(F.col("rival_basket").alias("basket"), F.col("basket").alias("rival_basket"))
+    ways = F.when(F.col("staple"), F.array(there, back)).otherwise(F.array(there))
+    return pairs.select(F.inline(ways), F.lit(1).alias("others"))
+
+
+def _staple_pairs(baskets: DataFrame, count: int) -> DataFrame:
+    """Each basket with the first baskets of every combination of its staples that can matter.
+
+    Once ``count`` baskets share a combination, no smaller one can bring a closer rival.
+    """
+    # The bits of a mask say which of the basket's staples are in the combination.
     masks = F.sequence(F.lit(1), F.pow(2, F.size("staples")).cast("int") - 1)
-    chosen = F.filter("products", lambda _, place: F.getbit("mask", place) == 1)
-    baskets = (
-        profiles.filter(F.size("staples") > 0)
-        .withColumn("products", F.sort_array(F.map_keys("staples")))
+    chosen = F.filter("staples", lambda _, place: F.getbit("mask", place) == 1)
+    combinations = (
+        baskets.filter(F.size("staples") > 0)
         .withColumn("mask", F.explode(masks))
-        .select("seller", F.array_join(chosen, "").alias("basket"))
+        .select("basket", "first_name", "mask", F.array_join(chosen, "").alias("combination"))
     )
-    leaders = _first(baskets, "basket", top_n + 1, F.asc("seller"))
-    pairs = salted_lookup(baskets, leaders.withColumnRenamed("seller", "rival"), ["basket"])
-    return pairs.filter(F.col("seller") != F.col("rival")).select(
-        "seller", "rival", *(F.lit(0).alias(name) for name in _COUNTS)
+    firsts = _first(combinations, "combination", count, "first_name").groupBy("combination")
+    leaders = firsts.agg(F.collect_list("basket").alias("leaders"))
+    size = F.bit_count("mask")
+    assured = F.max(F.when(F.size("leaders") == count, size).otherwise(0))
+    return (
+        salted_lookup(combinations, leaders, ["combination"])
+        .withColumn("assured", assured.over(Window.partitionBy("basket")))
+        .filter(size >= F.col("assured"))
+        .select("basket", F.explode("leaders").alias("rival_basket"), F.lit(0).alias("others"))
     )
 
 
-def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the seller's profile, and the rival's under names that start with ``rival_``."""
-    of_rivals = profiles.toDF("rival", *(f"rival_{name}" for name in profiles.columns[1:]))
-    return lookup(lookup(pairs, profiles, ["seller"]), of_rivals, ["rival"])
+def _rare_pairs(offers: DataFrame, crowd: int) -> DataFrame:
+    """One row per ordered pair of sellers and shared product that is not crowded."""
+    rare = offers.filter(F.col("holders").between(2, crowd)).groupBy("product")
+    sellers = rare.agg(F.collect_list("seller").alias("sellers"))
+    each = sellers.withColumn("seller", F.explode("sellers"))
+    return each.select("seller", F.explode("sellers").alias("rival"), F.lit(1).alias("rare"))
 
 
-def _closest(candidates: DataFrame, profiles: DataFrame, top_n: int) -> DataFrame:
-    """Each seller's first candidates, once the staples of both count as shared products too."""
-    baskets = profiles.select("seller", F.map_keys("staples").alias("basket"))
-    shared = F.col("shared_products") + F.size(F.array_intersect("basket", "rival_basket"))
-    counted = _with_profiles(candidates, baskets).withColumn("shared_products", shared)
-    order = F.desc("shared_products"), F.asc("rival")
-    return _first(counted.select(*candidates.columns), "seller", top_n, *order)
+def _tally(candidates: DataFrame) -> DataFrame:
+    """One row per pair of the first two columns, with the sum of the third."""
+    *pair, count = candidates.columns
+    return staged(candidates.groupBy(*pair).agg(F.sum(count).alias(count)))
 
 
-def _compare(rivals: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Complete the price comparisons with the staples of both, and add the ``overlap``."""
-    gaps = F.transform_values(
-        "staples", lambda product, price: price - F.try_element_at("rival_staples", product)
-    )
-    compared = _with_profiles(rivals, profiles).withColumn("gaps", F.map_values(gaps))
-    shared = F.col("shared_products")
-    return compared.select(
-        "seller",
-        "rival",
-        "position",
-        shared,
-        (shared / (F.col("products") + F.col("rival_products") - shared)).alias("overlap"),
-        (F.col("cheaper_on") + F.size(F.filter("gaps", lambda gap: gap < 0))).alias("cheaper_on"),
-        (F.col("dearer_on") + F.size(F.filter("gaps", lambda gap: gap > 0))).alias("dearer_on"),
-    )
+def _crowded_overlap() -> Column:
+    return F.coalesce("others", F.lit(0)) + F.size(F.array_intersect("staples", "rival_staples"))
+
+
+def _best_for_baskets(
+    overlaps: DataFrame, baskets: DataFrame, speakers: DataFrame, count: int
+) -> DataFrame:
+    """For each basket, the first sellers by the number of its products that they offer."""
+    compared = _with_both_sides(overlaps, baskets, "basket", "rival_basket")
+    scored = compared.withColumn("shared", _crowded_overlap())
+    ranked = _first(scored, "basket", count, F.desc("shared"), "rival_first_name")
+    nearest = staged(ranked.select("basket", "rival_basket", "shared"))
+    names = speakers.select(F.col("basket").alias("rival_basket"), F.col("seller").alias("rival"))
+    named = salted_lookup(nearest, names, ["rival_basket"])
+    return _first(named, "basket", count, F.desc("shared"), "rival").select("basket", "rival")
+
+
+def _compare(rivals: DataFrame, prices: DataFrame) -> DataFrame:
+    """Count on how many of their shared products each seller is cheaper or dearer than a rival."""
+    asked = staged(salted_lookup(prices, rivals.select("seller", "rival"), ["seller"]))
+    theirs = prices.withColumnsRenamed({"seller": "rival", "price": "rival_price"})
+    gap = F.col("price") - F.col("rival_price")
+    shared = salted_lookup(asked, theirs, ["rival", "product"]).groupBy("seller", "rival")
+    counts = F.count_if(gap < 0).alias("cheaper_on"), F.count_if(gap > 0).alias("dearer_on")
+    return rivals.join(shared.agg(*counts), ["seller", "rival"])
 
 
 def seller_rivals(
@@ -122,19 +145,35 @@ def seller_rivals(
     """The ``top_n`` sellers that share the most products with each seller, and who undercuts whom.
 
     ``overlap`` is the shared part of the products that either sells. A product with more than
-    ``crowd`` sellers may be a staple, and a seller has at most ``max_staples``; these two only
-    move work between the two ways of pairing and never change the result.
+    ``crowd`` sellers is crowded, and a basket has at most ``max_staples``; these two only move work
+    between the ways of pairing and never change the result.
     """
     lowest = best_offers(product_offers(listings))
-    prices = checkpointed(lowest.select(F.md5("name").alias("product"), "seller", "price"))
-    popularity = prices.groupBy("product").agg(F.count("*").alias("sellers"))
-    offers = checkpointed(salted_lookup(prices, popularity, ["product"]))
-    profiles = checkpointed(_profiles(offers, crowd, max_staples))
-
-    candidates = (
-        _direct_pairs(offers, profiles)
-        .unionByName(_staple_pairs(profiles, top_n))
-        .groupBy("seller", "rival")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    prices = staged(lowest.select(F.md5("name").alias("product"), "seller", "price"))
+    offers = _with_holders(prices)
+    profiles = staged(_profiles(offers, crowd))
+
+    # One more name than rivals is kept, because a seller may be among them itself.
+    names = top_n + 1
+    speakers = staged(_first(profiles.filter("basket IS NOT NULL"), "basket", names, "seller"))
+    firsts = speakers.filter("position = 1").select("seller", "basket")
+    held = lookup(offers.filter(F.col("holders") > crowd), firsts, ["seller"])
+    contents = _with_holders(held.select("basket", F.col("seller").alias("first_name"), "product"))
+    baskets = staged(_staples(contents, crowd, max_staples))
+    overlaps = _tally(_direct_basket_pairs(contents, baskets).union(_staple_pairs(baskets, names)))
+
+    best = _best_for_baskets(overlaps, baskets, speakers, names)
+    suggested = salted_lookup(profiles, best, ["basket"]).select("seller", "rival", F.lit(0))
+    candidates = _tally(_rare_pairs(offers, crowd).union(suggested).filter("seller != rival"))
+    sellers = salted_lookup(profiles, baskets.drop("first_name"), ["basket"], "left")
+    described = staged(_with_both_sides(candidates, sellers, "seller", "rival"))
+    shared = F.col("rare") + F.coalesce(_crowded_overlap(), F.lit(0))
+    counted = salted_lookup(described, overlaps, ["basket", "rival_basket"], "left").select(
+        "seller",
+        "rival",
+        shared.alias("shared_products"),
+        (shared / (F.col("products") + F.col("rival_products") - shared)).alias("overlap"),
     )
-    return _compare(_closest(candidates, profiles, top_n), profiles)
+    closest = _first(counted, "seller", top_n, F.desc("shared_products"), "rival")
+    ranked = closest.select("seller", "rival", "position", "shared_products", "overlap")
+    return _compare(staged(ranked), prices)

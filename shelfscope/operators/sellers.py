@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.categories import has_high_traction
 from shelfscope.operators.products import product_offers
 from shelfscope.scaling.groups import repeated_lookup, salted_lookup
-from shelfscope.scaling.quantiles import medians
+from shelfscope.scaling.quantiles import quantile, rank_values
 from shelfscope.sources.scratch import checkpointed
 
 
@@ -18,13 +18,15 @@ def seller_scorecard(enriched: DataFrame) -> DataFrame:
     """
     listings = enriched.filter(F.col("seller").isNotNull())
     rating = F.when(F.col("rating") > 0, F.col("rating"))
-    by_brand = listings.groupBy("seller", "brand").agg(
+    cells = listings.groupBy("seller", "brand", "price").agg(
         F.count("*").alias("rows"),
         F.sum(rating).alias("rating_sum"),
         F.count(rating).alias("rated"),
         F.count_if(F.col("discount_pct") > 0).alias("discounted"),
         F.count_if(has_high_traction(F.col("sales_estimate"))).alias("high_traction"),
     )
+    cells, sums = checkpointed(cells), [F.sum(name).alias(name) for name in cells.columns[3:]]
+    by_brand = cells.groupBy("seller", "brand").agg(*sums)
     profiles = by_brand.groupBy("seller").agg(
         F.sum("rows").alias("listings"),
         F.count("*").alias("brands"),
@@ -34,7 +36,9 @@ def seller_scorecard(enriched: DataFrame) -> DataFrame:
         F.sum("high_traction").alias("high_traction_count"),
     )
     titles = listings.groupBy("seller").agg(F.count_distinct("name").alias("titles"))
-    middle = medians(listings.filter(F.col("price") > 0), ["seller"], "price", "median_price")
+    prices = cells.filter("price > 0").groupBy("seller", "price").agg(F.sum("rows").alias("rows"))
+    ranked = rank_values(prices, ["seller"], "price")
+    middle = ranked.groupBy("seller").agg(quantile("price", 0.5).alias("median_price"))
     return (
         profiles.join(titles, "seller")
         .join(middle, "seller", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.words import words_of
-from shelfscope.scaling.groups import join_in_chunks, lookup, salted_lookup
+from shelfscope.scaling.groups import hot_keys, join_in_chunks, largest_keys, lookup, salted_lookup
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.sources.scratch import checkpointed
 
@@ -70,10 +70,11 @@ def _long_matches(sets: DataFrame, shared_per_difference: int) -> DataFrame:
     """Matching pairs whose larger set is too long for ``_one_word_apart``."""
     sized = sets.withColumn("size", F.size("words"))
     long_sets = sized.filter(F.col("size") >= 2 * shared_per_difference)
-    candidates = _sharing_a_rare_word(long_sets, shared_per_difference)
+    candidates = pairs = checkpointed(_sharing_a_rare_word(long_sets, shared_per_difference))
     for side in ("a", "b"):
         words = long_sets.select("set_id", "words").toDF(f"set_{side}", f"words_{side}")
-        candidates = lookup(candidates, words, [f"set_{side}"])
+        key = [f"set_{side}"]
+        candidates = lookup(candidates, words, key, hot=hot_keys(pairs, key))
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
     matches = candidates.filter(shared >= shared_per_difference * (either - shared))
@@ -96,8 +97,9 @@ def _title_pairs(set_pairs: DataFrame, sets: DataFrame, titles: DataFrame) -> Da
     """Spell matching word sets out as the pairs of their titles, each pair once."""
     sizes = sets.select(F.col("set_id").alias("set_b"), "titles")
     members = titles.select("set_id", F.struct("name", "price", "brand"))
-    left = lookup(members.toDF("set_a", "one"), lookup(set_pairs, sizes, ["set_b"]), ["set_a"])
-    right = lookup(members.toDF("set_b", "other"), sizes, ["set_b"])
+    hot, sized_pairs = largest_keys(sizes, ["set_b"], "titles"), lookup(set_pairs, sizes, ["set_b"])
+    left = lookup(members.toDF("set_a", "one"), sized_pairs, ["set_a"], hot=hot)
+    right = lookup(members.toDF("set_b", "other"), sizes, ["set_b"], hot=hot)
     pairs = join_in_chunks(left, right, ["set_b"], "titles", "other").filter(
         (F.col("set_a") != F.col("set_b")) | (F.col("one.name") < F.col("other.name"))
     )

@@ -1,20 +1,28 @@
 """Exact comparisons that avoid pairing everything, against SQL that does pair everything."""
 
 import random
+import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import kpis, products
-from shelfscope.operators.enrichment import market_slice
+from shelfscope.operators import products, rivals
 from shelfscope.operators.rivals import seller_rivals
 from shelfscope.operators.title_matching import match_titles
 from shelfscope.queries import competition, dashboard
 from shelfscope.queries.index import sql_of
 from shelfscope.sources.tables import read_table
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql
+from tests.support import (
+    NO_SAFETY_NET,
+    assert_matches_sql,
+    frame,
+    plan_of,
+    session_settings,
+    table_rows,
+)
 
 
 def _store(folder, listings: list[dict]) -> str:
@@ -47,16 +55,40 @@ def market_dir(tmp_path_factory):
 @pytest.mark.parametrize(("crowd", "max_staples"), [(1, 1), (3, 20), (20, 3), (10_000, 6)])
 def test_rivals_do_not_depend_on_how_the_work_is_divided(spark, market_dir, crowd, max_staples):
     listings = read_table(spark, market_dir, "stored_listings")
-    rivals = seller_rivals(listings, crowd=crowd, max_staples=max_staples)
-    assert assert_matches_sql(rivals, competition.SELLER_RIVALS_SQL, market_dir) > 900
+    found = seller_rivals(listings, crowd=crowd, max_staples=max_staples)
+    assert assert_matches_sql(found, competition.SELLER_RIVALS_SQL, market_dir) > 900
 
 
 def test_a_product_of_fifty_thousand_sellers_is_not_paired_out(spark):
     listings = spark.range(50_000).selectExpr(
         "'best-seller' AS name", "format_string('%05d', id) AS seller", "2000.0D AS new_money"
     )
-    rivals = seller_rivals(listings).agg(F.count("*"), F.max("rival"))
-    assert tuple(rivals.first()) == (250_000, "00005")
+    found = seller_rivals(listings).agg(F.count("*"), F.max("rival"))
+    assert tuple(found.first()) == (250_000, "00005")
+
+
+def _everything(rng: random.Random) -> list[int]:
+    return list(range(16))
+
+
+def _by_zipfs_law(rng: random.Random) -> list[int]:
+    return rng.choices(range(300), [1 / rank for rank in range(1, 301)], k=6)
+
+
+@pytest.mark.parametrize("choose", [_everything, _by_zipfs_law])
+def test_twice_the_sellers_make_about_twice_the_candidates(spark, monkeypatch, choose):
+    rng, tally, candidates = random.Random(7), rivals._tally, Counter()
+
+    def count_and_tally(pairs):
+        candidates[sellers] += pairs.count()
+        return tally(pairs)
+
+    monkeypatch.setattr(rivals, "_tally", count_and_tally)
+    for sellers in (2000, 4000):
+        offers = [(str(name), str(shop), 9.0) for shop in range(sellers) for name in choose(rng)]
+        seller_rivals(frame(spark, "name string, seller string, new_money double", offers))
+
+    assert candidates[4000] <= 2.4 * candidates[2000] <= 1200 * 2000
 
 
 @pytest.mark.parametrize(
@@ -96,8 +128,17 @@ def test_no_similar_title_is_missed_at_any_length(spark, tmp_path):
     assert assert_matches_sql(matches, competition.MATCH_PRODUCT_TITLES_SQL, folder) > 500
 
 
-def test_saved_filters_beyond_the_planning_limit_give_the_same_kpis(spark, awkward_dir):
-    sliced = market_slice(read_table(spark, awkward_dir, "stored_listings"))
-    filters = read_table(spark, awkward_dir, "saved_filters")
-    figures = kpis.saved_filter_kpis(sliced, filters, max_planned=10)
-    assert_matches_sql(figures, dashboard.SAVED_FILTER_KPIS_SQL, awkward_dir)
+def test_any_number_of_saved_filters_gets_the_same_plan(spark, market_dir, tmp_path):
+    rng, plans = random.Random(9), []
+    for count in (200, 20_000):
+        bounds = [sorted(rng.randrange(100_000, 320_000) / 100 for _ in "ab") for _ in range(count)]
+        filters = [(number, None, *pair, None, number % 6) for number, pair in enumerate(bounds)]
+        tables = {"stored_listings": table_rows(market_dir, "stored_listings")}
+        folder = write_tables(tmp_path, tables | {"saved_filters": filters})
+
+        with session_settings(spark, NO_SAFETY_NET):
+            figures = dashboard.saved_filter_kpis(spark, folder)
+            plans.append(re.findall(r"[+:]- (?:\S+\) )?(\w+)", plan_of(figures)))
+
+        assert_matches_sql(figures, dashboard.SAVED_FILTER_KPIS_SQL, folder)
+    assert plans[0] == plans[1]

@@ -15,6 +15,7 @@ from shelfscope.scaling.groups import (
     hot_keys,
     join_in_chunks,
     keep_last,
+    largest_keys,
     lookup,
     repeated_lookup,
     salted_lookup,
@@ -51,6 +52,13 @@ def test_salting_hot_keys_changes_no_result(spark, how):
     assert found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty()
 
 
+def test_thousands_of_hot_keys_are_all_split(spark):
+    counted = spark.range(6000).selectExpr("id AS key", "if(id % 2 = 0, 1e9, 5) AS size")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        hot = largest_keys(counted, ["key"], "size")
+    assert hot.filter("_salts >= 16").count() == 3000
+
+
 def test_a_repeated_lookup_spreads_a_hot_key_and_shuffles_only_the_table(spark):
     rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(50_000).selectExpr("id AS key", "-id AS value")
