@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.cleaning import clean_listings
 from shelfscope.operators.enrichment import Selection
-from shelfscope.plans import backfill, crawl, load, merge, report
+from shelfscope.operators.sales import weekly_brand_sales
+from shelfscope.plans import backfill, crawl, load, merge, report, run_log, sales_mart
 from shelfscope.plans.views import VIEW_NAMES
 from shelfscope.plans.warehouse import DEFAULT_TABLE_NAME, Warehouse
 from shelfscope.queries.index import all_queries
@@ -36,7 +37,7 @@ def _rules(spark: SparkSession, args: Arguments) -> CleaningRules:
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.table)
+    return Warehouse(spark, args.warehouse, args.table, getattr(args, "shared_catalog", False))
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -81,6 +82,20 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill.backfill(raw, landed, args.output, _rules(spark, args), days=args.days)
 
 
+def _log(spark: SparkSession, args: Arguments) -> None:
+    """Show each load's files and the rows left after every cleaning stage, the latest first."""
+    runs = run_log.read_run_log(_warehouse(spark, args))
+    _deliver(runs.orderBy(runs.run_no.desc(), "source_file"), args)
+
+
+def _sales(spark: SparkSession, args: Arguments) -> None:
+    """Load the daily sales reports and report each brand's weeks."""
+    reports, raw = spark.read.parquet(args.advert_sales), spark.read.parquet(args.raw_listings)
+    rules = read_rules(spark, args.word_lists) if args.word_lists else DEFAULT_RULES
+    sales_mart.load_sales(reports, raw, args.output, rules.brand_keywords)
+    _deliver(weekly_brand_sales(sales_mart.read_mart(spark, args.output)), args)
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Publish the dashboard's tables for a selection of the clean table."""
     selection = Selection(args.brands, args.min_price, args.max_price, args.demand, args.min_rating)
@@ -118,6 +133,7 @@ _ARGUMENTS = {
     "pages": {"help": "Parquet table of stored result pages"},
     "raw_dir": {"help": "folder of raw JSONL batches"},
     "raw_listings": {"help": "Parquet table of raw listings"},
+    "advert_sales": {"help": "Parquet table of daily sales reports"},
     "landing_files": {"help": "Parquet table of file names and landing times"},
     "warehouse": {"help": "folder of the clean table, its copy and the manifest"},
     "output": {"help": "folder to publish to"},
@@ -128,6 +144,7 @@ _ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of those listed below"},
     "data_dir": {"help": "folder of <table>.parquet"},
     "--table": {"default": DEFAULT_TABLE_NAME, "help": "name of the clean table"},
+    "--shared-catalog": {"action": "store_true", "help": "register the table in the metastore"},
     "--skip-broken": {"action": "store_true", "help": "set unsound batches aside, do not fail"},
     "--word-lists": {"help": "folder of brand_keywords.parquet and noise_terms.parquet"},
     "--price-min": {"type": float, "default": DEFAULT_RULES.price_min, "help": "drop below this"},
@@ -143,13 +160,16 @@ _ARGUMENTS = {
     "--save": {"help": "write the result to this new Parquet folder instead of showing its start"},
 }
 _CLEANING = "--word-lists --price-min --price-max"
+_TARGET = "warehouse --table --shared-catalog"
 _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "extract": (_extract, "pages raw_dir"),
-    "load": (_load, f"raw_dir warehouse --table --skip-broken {_CLEANING}"),
-    "crawl": (_crawl, f"pages raw_dir warehouse --table {_CLEANING}"),
-    "ingest": (_ingest, f"raw_dir warehouse --table --max-files {_CLEANING}"),
-    "merge": (_merge, f"raw_listings warehouse --table {_CLEANING}"),
+    "load": (_load, f"raw_dir {_TARGET} --skip-broken {_CLEANING}"),
+    "crawl": (_crawl, f"pages raw_dir {_TARGET} {_CLEANING}"),
+    "ingest": (_ingest, f"raw_dir {_TARGET} --max-files {_CLEANING}"),
+    "merge": (_merge, f"raw_listings {_TARGET} {_CLEANING}"),
     "backfill": (_backfill, f"raw_listings landing_files output --days {_CLEANING}"),
+    "log": (_log, "warehouse --table --save"),
+    "sales": (_sales, "advert_sales raw_listings output --word-lists --save"),
     "report": (
         _report,
         "warehouse output --table --brands --min-price --max-price --demand --min-rating",

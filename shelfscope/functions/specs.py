@@ -1,14 +1,26 @@
 """A laptop's specifications, as far as its title states them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfscope.functions.words import before_terms, has_term, words_of
+
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 # Letters and three or more digits, as in "x515ea", unless they name a component.
 _MODEL = rf"{_START}(?!ssd|ddr|rtx|gtx)([a-z]{{1,4}}[0-9]{{3,}}[a-z0-9]*){_END}"
+# Without a code, a product line and its number, as in "aspire 3" or "inspiron 15 3520".
+_NO_LINE = "notebook|laptop|ssd|emmc|ram|memória|tela|windows|win|usb|ryzen|core|ultra|com"
+_SERIES = (
+    rf"{_START}(?!(?:{_NO_LINE}) )(\p{{L}}{{3,}} [0-9]{{1,4}}(?: [0-9]{{4}})?){_END}"
+    r"(?![.,][0-9]| ?(?:\"|”|''|pol))"
+)
 # A well-known processor, or any family name followed by a tier such as "c5".
 _CPU = rf"{_START}(ryzen [0-9]|celeron|pentium|athlon|[im][0-9]|[a-z]+ (?![im])[a-z][0-9]){_END}"
+# Only some shops add the processor's own number, as in "n4020" or "1135g7". It is no model code.
+_NUMBERED_CPU = rf"{_CPU}[ -](?:[nj][0-9]{{3,4}}|[0-9]{{4,5}}(?!gb)(?:[a-z]{{1,2}}[0-9]?)?){_END}"
 # A size below 100 GB is memory, unless a drive without a size of its own follows it.
 _SIZELESS_DRIVE = r" (?:ssd|emmc|hd)(?![ /_]?(?:[0-9]{3}|[0-9] ?tb))"
 _MEMORY = rf"{_START}([1-9][0-9]?) ?gb{_END}(?!{_SIZELESS_DRIVE})"
@@ -20,11 +32,51 @@ _SCREEN = rf"{_START}(1[0-8](?:[.,][0-9])?) ?(?:\"|”|''|pol)"
 # Sellers add these to a title without changing the product.
 _SALES_TALK = rf"{_START}(?:lote [0-9]+|novo|oferta|promoção|original|lacrado|garantia){_END}"
 
+# What shops spell differently: units, hyphens in model codes, and processor numbers.
+_RESPELLINGS = (
+    (r"(?U)\s+", " "),
+    (f" ?{_SALES_TALK}", ""),
+    (rf"(?<=[0-9]) (?=(?:gb|tb|w){_END})", ""),
+    (rf"{_START}(?!ssd)([a-z]{{1,4}})-(?=[0-9]{{3}})", "$1"),
+    (_NUMBERED_CPU, "$1"),
+)
+
+# How a title says that it is a laptop, and how that it only goes with one.
+_LAPTOP = ("notebook", "laptop")
+_FITS = ("para notebook", "para laptop", "compatível", "serve em", "serve no", "reposição")
+# Parts whose own size looks like a laptop's memory.
+_SIZED_PARTS = ("memória", "memoria", "pente", "ram", "ssd", "pendrive", "cartão")
+
 
 def plain_title(title: Column) -> Column:
-    """The title in lower case, without sales talk and with single spaces."""
-    spaced = F.regexp_replace(F.lower(title), r"(?U)\s+", " ")
-    return F.trim(F.regexp_replace(spaced, f" ?{_SALES_TALK}", ""))
+    """The title in lower case and in one spelling, without sales talk and with single spaces."""
+    plain = F.lower(title)
+    for pattern, replacement in _RESPELLINGS:
+        plain = F.regexp_replace(plain, pattern, replacement)
+    return F.trim(plain)
+
+
+def _starts_with(plain: Column, words: Sequence[str]) -> Column:
+    return plain.rlike(rf"^[^\p{{L}}\p{{N}}]*+(?:{'|'.join(words)}){_END}")
+
+
+def leading_words(plain: Column, brand_words: Sequence[str]) -> Column:
+    """The words of a plain title that come before it names a laptop in any way."""
+    before_code = F.regexp_replace(plain, f"{_MODEL}.*", "")
+    return words_of(before_terms(before_code, [*_LAPTOP, *_FITS, "para", *brand_words]))
+
+
+def trailing_words(plain: Column) -> Column:
+    """The words of a plain title that follow its model code."""
+    return words_of(before_terms(F.regexp_extract(plain, f"{_MODEL}(.*)", 2), _FITS))
+
+
+def is_accessory(plain: Column, leading: Column, cpu: Column, ram_gb: Column) -> Column:
+    """Whether a title offers something for a laptop, though it may quote that laptop's traits."""
+    names_laptop = has_term(plain, _LAPTOP)
+    names_part = _starts_with(plain, _SIZED_PARTS) | (names_laptop & (F.size(leading) > 0))
+    doubtful = cpu.isNull() & (names_part | (ram_gb.isNull() & ~names_laptop))
+    return ~_starts_with(plain, _LAPTOP) & (has_term(plain, _FITS) | doubtful)
 
 
 def specifications(plain: Column) -> dict[str, Column]:
@@ -34,7 +86,7 @@ def specifications(plain: Column) -> dict[str, Column]:
         return F.nullif(F.regexp_extract(plain, pattern, 1), F.lit(""))
 
     return {
-        "model": F.upper(find(_MODEL)),
+        "model": F.upper(F.coalesce(find(_MODEL), find(_SERIES))),
         "cpu": find(_CPU),
         "ram_gb": find(_MEMORY).cast("int"),
         "storage_gb": F.coalesce(

@@ -84,6 +84,11 @@ def has_term(text: Column, terms: Sequence[str]) -> Column:
     return _padded(text).rlike(_whole_words(distinct_terms(terms)))
 
 
+def before_terms(text: Column, terms: Sequence[str]) -> Column:
+    """The lower-cased text up to the first term that occurs in it as a whole word, or all of it."""
+    return F.split(_padded(text), _whole_words(distinct_terms(terms)), 2)[0]
+
+
 def terms_in(text: Column, terms: Sequence[str]) -> Column:
     """The distinct terms that occur in the text as whole words, overlapping ones included.
 

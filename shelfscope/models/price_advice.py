@@ -1,130 +1,274 @@
-"""The price at which each advert would earn the most revenue.
+"""The price at which each advert would earn the most margin, as far as the evidence goes.
 
-An advert is taken to sell at the rate ``r * exp(s * (price / usual - 1))``, where ``usual`` is its
-own mean price over time. Its base rate ``r`` absorbs everything that stays the same, so the
-sensitivity ``s`` is learned only from whether sales came while it was cheaper or dearer than
-usual. Revenue then peaks at ``-usual / s``. Sales labels are coarse and nobody set these prices at
-random, so the advice is a direction to try and not a forecast.
+An advert is taken to sell ``rate * price ** sensitivity`` units a day. Its rate absorbs all that
+stays the same, so the sensitivity is learned only from its own price changes. Thin evidence is
+filled in from adverts of the same brand, rating and demand, and every estimate carries a standard
+error. A price is moved only if demand surely falls with price and the whole range of plausible
+sensitivities points the same way; otherwise the advice is to hold. Nobody set these prices at
+random, so ``backtest`` measures how the advice fares on later sales.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.categories import DEMAND_LEVELS, has_high_traction
 from shelfscope.functions.numbers import clip, parse_rating, sales_estimate
-from shelfscope.functions.times import hours_between
 from shelfscope.functions.words import brand_of, brand_or_unknown, brand_text
 from shelfscope.operators.overview import TOP_RATING
-from shelfscope.operators.sightings import last_per_crawl, timeline
 from shelfscope.rules import BrandDictionary
-from shelfscope.scaling.groups import lookup
-from shelfscope.sources.scratch import checkpointed
-
-# Without evidence, the usual price is assumed to be the best one already.
-_NEUTRAL_SENSITIVITY = -1.0
+from shelfscope.scaling.groups import measured_lookup
+from shelfscope.sources.scratch import staged
 
-# Adverts that agree in these share one sensitivity. The broadest grouping comes first.
+# Adverts that agree in these have similar sensitivities. The broadest grouping comes first.
 _TIER = ("brand", "top_rated", "high_traction")
 
+# Before any evidence, the market's sensitivity could be anything within this many units of zero.
+_IGNORANCE = 10.0
 
-def _periods(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
-    """Each sighting with the ``days`` until the advert's next one, and the units ``sold``."""
-    label, time = F.col("sales_bucket"), F.col("crawled_at")
-    # A card with a single label repeats its rating here, which says nothing about sales.
-    sales = F.when(parse_rating(label).isNull(), F.nullif(sales_estimate(label), F.lit(0)))
-    observed = last_per_crawl(
-        sightings,
-        brand_of(brand_text(), dictionary).alias("brand"),
-        parse_rating(F.col("reviews_rating_number")).alias("rating"),
-        sales.alias("sales"),
-    )
-    return observed.withColumn("sales", F.max("sales").over(timeline())).withColumns(
+
+@dataclass(frozen=True)
+class Caution:
+    """How much evidence the advice asks for, and how far it may go.
+
+    Attributes:
+        errors: the standard errors on either side of an estimate that count as plausible.
+        max_step: how far the advice may go beyond the prices that the advert has tried.
+        group_spread: how much a group's sensitivity typically differs from the broader group's.
+        advert_spread: how much an advert's typically differs from its group's.
+    """
+
+    errors: float = 1.64
+    max_step: float = 0.05
+    group_spread: float = 0.7
+    advert_spread: float = 0.5
+
+
+DEFAULT_CAUTION = Caution()
+
+
+def _latest_cards(sightings: DataFrame, dictionary: BrandDictionary) -> DataFrame:
+    """Per advert: the last brand, rating and price that a card showed, and its highest sales."""
+    label = F.col("sales_bucket")
+    read = sightings.withColumns(
         {
-            "days": hours_between(time, F.lead(time).over(timeline())) / 24,
-            "sold": (F.lead("sales").over(timeline()) - F.col("sales")).cast("double"),
+            "brand": brand_of(brand_text(), dictionary),
+            "rating": parse_rating(F.col("reviews_rating_number")),
+            # A card with a single label repeats its rating here, which says nothing about sales.
+            "sales": F.when(parse_rating(label).isNull(), sales_estimate(label)),
         }
     )
 
+    def latest(column: str) -> Column:
+        return F.max_by(column, F.when(F.isnotnull(column), F.struct("crawled_at", "line_id")))
+
+    return read.groupBy("item").agg(
+        *(latest(name).alias(name) for name in ("brand", "rating", "price")),
+        F.max("sales").alias("sales"),
+    )
+
 
-def _advert_histories(periods: DataFrame) -> DataFrame:
-    """Per advert: its latest state, the prices it asked and the prices at which it sold.
+def _price_levels(days: DataFrame) -> DataFrame:
+    """Per advert and price: its days and units, and how much more they scatter than by chance."""
+    units = F.col("units").cast("double")
+    return days.groupBy("item", "price").agg(
+        F.count("*").alias("days"),
+        F.sum(units).alias("units"),
+        F.try_divide(F.count("*") * F.var_pop(units), F.avg(units)).alias("scatter"),
+        F.max("sold_on").alias("last_day"),
+        F.max_by("unit_cost", "sold_on").alias("unit_cost"),
+    )
 
-    ``response`` is how far its mean selling price lay above its usual one, and ``evidence`` the
-    variance of its prices, both relative to the usual price. Their ratio estimates ``s``.
-    """
-    price, time, days, sold = map(F.col, ("price", "crawled_at", "days", "sold"))
 
-    def latest(column: str) -> Column:
-        return F.max_by(column, F.when(F.col(column).isNotNull(), time))
+def _newton_step(total: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """One step of an advert's Poisson regression from its ``guess``; ``total`` sums its rows.
+
+    It gives the sensitivity and its information, the inverse of its variance. That is zero for an
+    advert that never changed its price or never sold.
+    """
+    units, days, guess = map(F.col, ("units", "days", "guess"))
+    log_price = F.log(F.col("price") / 1000)
+    expected = days * F.exp(guess * log_price)
 
     def mean(value: Column, weight: Column) -> Column:
-        return F.try_divide(F.sum(value * weight), F.sum(weight))
-
-    usual = F.coalesce(mean(price, days), F.max(price))
-    price_variance = mean(price * price, days) / (usual * usual) - 1
-    return periods.groupBy("item").agg(
-        brand_or_unknown(latest("brand")).alias("brand"),
-        clip(F.coalesce(latest("rating"), F.lit(0.0)), 0.0, 5.0).alias("rating"),
-        F.coalesce(F.max("sales"), F.lit(0)).alias("sales"),
-        latest("price").alias("current_price"),
-        usual.alias("usual_price"),
-        F.min(price).alias("lowest_price"),
-        F.max(price).alias("highest_price"),
-        F.try_divide(F.sum(sold), F.sum(F.when(sold.isNotNull(), days))).alias("daily_sales"),
-        (mean(price, sold) / usual - 1).alias("response"),
-        F.when(F.sum(sold) > 0, price_variance).alias("evidence"),
-    )
+        return F.try_divide(total(value * weight), total(weight))
+
+    usual = mean(log_price, expected)
+    variance = mean(log_price * log_price, expected) - usual * usual
+    spread = F.when(variance > 1e-9, variance)
+    scatter = F.greatest(F.try_divide(total(F.col("scatter")), total(days - 1)), F.lit(1.0))
+    sensitivity = mean(guess, days) + (mean(log_price, units) - usual) / spread
+    return F.nvl(sensitivity, F.lit(0.0)), F.nvl(total(units) * spread / scatter, F.lit(0.0))
 
 
-def _sensitivities(adverts: DataFrame, prior_weight: float) -> DataFrame:
-    """Per tier, drawn towards its broader groups and the market where its own data is thin."""
-    tiers = adverts.groupBy(*_TIER).agg(
-        *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("response", "evidence"))
+def _own_evidence(levels: DataFrame, market: float) -> DataFrame:
+    """Per advert: its prices, its ``own`` sensitivity, and the ``information`` behind that.
+
+    A first step leaves the market's sensitivity as far as the advert's sales warrant.
+    """
+    own, information = _newton_step(lambda value: F.sum(value).over(Window.partitionBy("item")))
+    nearer = (information * own + market) / (information + 1)
+    guessed = levels.withColumn("guess", F.lit(market)).withColumn(
+        "guess", clip(nearer, -_IGNORANCE, _IGNORANCE)
+    )
+    own, information = _newton_step(F.sum)
+    return guessed.groupBy("item").agg(
+        F.max_by("price", "last_day").alias("current_price"),
+        F.max_by("unit_cost", "last_day").alias("unit_cost"),
+        F.min("price").alias("lowest_price"),
+        F.max("price").alias("highest_price"),
+        (F.sum("units") / F.sum("days")).alias("daily_sales"),
+        own.alias("own"),
+        information.alias("information"),
     )
 
-    def estimate(group: WindowSpec, prior: Column) -> Column:
-        evidence = F.sum("evidence").over(group) + prior_weight
-        return (F.sum("response").over(group) + prior_weight * prior) / evidence
 
-    sensitivity = F.lit(_NEUTRAL_SENSITIVITY)
+def _pooled(caution: Caution) -> list[Column]:
+    """Sums over adverts, in which even a best-seller counts only as one advert of its group."""
+    information = F.col("information")
+    weight = information / (1 + information * caution.advert_spread**2)
+    return [F.sum(weight).alias("weight"), F.sum(weight * F.col("own")).alias("weighted")]
+
+
+def _tier_priors(adverts: DataFrame, caution: Caution) -> DataFrame:
+    """Per tier: the sensitivity to expect of one of its adverts, and the precision of that."""
+    tiers = adverts.groupBy(*_TIER).agg(*_pooled(caution))
+    tiers = tiers.withColumns({"prior": F.lit(0.0), "precision": F.lit(_IGNORANCE**-2)})
     for depth in range(len(_TIER) + 1):
-        sensitivity = estimate(Window.partitionBy(*_TIER[:depth]), sensitivity)
-    return tiers.select(*_TIER, sensitivity.alias("price_sensitivity"))
+        group, precision = Window.partitionBy(*_TIER[:depth]), F.col("precision")
+        total = F.sum("weight").over(group) + precision
+        spread = caution.group_spread if depth < len(_TIER) else caution.advert_spread
+        tiers = tiers.withColumns(
+            {
+                "prior": (F.sum("weighted").over(group) + precision * F.col("prior")) / total,
+                "precision": 1 / (1 / total + spread**2),
+            }
+        )
+    return tiers.select(*_TIER, "prior", "precision")
+
+
+def _sensitivities(
+    sightings: DataFrame, days: DataFrame, dictionary: BrandDictionary, caution: Caution
+) -> DataFrame:
+    levels = staged(_price_levels(days))
+    weight, weighted = _own_evidence(levels, 0.0).agg(*_pooled(caution)).first()
+    market = (weighted or 0.0) / ((weight or 0.0) + _IGNORANCE**-2)
+    evidence = _own_evidence(levels, min(max(market, -_IGNORANCE), 0.0))
+
+    joined = _latest_cards(sightings, dictionary).join(evidence, "item", "full")
+    filled = joined.fillna(0, ["rating", "sales", "own", "information"])
+    prices = ("current_price", "lowest_price", "highest_price")
+    adverts = staged(
+        filled.withColumns(
+            {
+                "brand": brand_or_unknown(F.col("brand")),
+                "rating": clip(F.col("rating"), 0.0, 5.0),
+                "demand_level": DEMAND_LEVELS.label_for(F.col("sales")),
+                "top_rated": F.col("rating") >= TOP_RATING,
+                "high_traction": has_high_traction(F.col("sales")),
+                **{name: F.coalesce(name, "price") for name in prices},
+            }
+        )
+    )
+    information, precision = F.col("information"), F.col("precision")
+    estimate = (information * F.col("own") + precision * F.col("prior")) / (information + precision)
+    return measured_lookup(adverts, staged(_tier_priors(adverts, caution)), _TIER).select(
+        *("item", "brand", "rating", "demand_level", *prices, "unit_cost", "daily_sales"),
+        estimate.alias("price_sensitivity"),
+        F.pow(information + precision, -0.5).alias("standard_error"),
+    )
 
 
 def price_advice(
     sightings: DataFrame,
+    days: DataFrame,
     dictionary: BrandDictionary,
-    max_step: float = 0.05,
-    prior_weight: float = 2.0,
+    caution: Caution = DEFAULT_CAUTION,
 ) -> DataFrame:
-    """One recommendation per advert, with the expected change in its revenue.
+    """One recommendation for each advert that was sighted or has reported sales.
 
     Args:
-        sightings: the adverts' price observations.
+        sightings: the adverts' cards, which give brand, rating and demand.
+        days: their ``sales_days``.
         dictionary: the brand keywords.
-        max_step: how far the advice may go beyond the prices that the advert has tried.
-        prior_weight: the evidence, as summed variance of relative prices, at which a group's own
-            estimate counts half.
+        caution: how much evidence a move needs.
+
+    Returns:
+        The advert's state; its ``price_sensitivity`` with a ``standard_error``; the
+        ``advised_price`` and the ``action``; the ``basis`` of that, which is "evidence",
+        "near_best", "thin_evidence" or "no_sales"; whether the price is ``clamped`` to the range
+        that may be tried; and the expected ``daily_margin_gain``.
     """
-    sales = F.col("sales")
-    adverts = checkpointed(_advert_histories(_periods(sightings, dictionary))).withColumns(
-        {
-            "demand_level": DEMAND_LEVELS.label_for(sales),
-            "top_rated": F.col("rating") >= TOP_RATING,
-            "high_traction": has_high_traction(sales),
-        }
+    slope, doubt = F.col("price_sensitivity"), caution.errors * F.col("standard_error")
+    current, advised, cost = map(F.col, ("current_price", "advised_price", "unit_cost"))
+    floor = F.col("lowest_price") * (1 - caution.max_step)
+    ceiling = F.col("highest_price") * (1 + caution.max_step)
+
+    def best_price(sensitivity: Column) -> Column:
+        peak = F.try_divide(cost * sensitivity, 1 + sensitivity)
+        return F.when(sensitivity < -1, peak).otherwise(float("inf"))
+
+    basis = (
+        F.when(~(F.col("daily_sales") > 0).eqNullSafe(True), "no_sales")
+        .when(slope + doubt >= 0, "thin_evidence")
+        .when(current.between(best_price(slope - doubt), best_price(slope + doubt)), "near_best")
+        .otherwise("evidence")
+    )
+    target = F.when(F.col("basis") == "evidence", best_price(slope)).otherwise(current)
+    action = F.when(advised > current, "raise").when(advised < current, "lower").otherwise("hold")
+    gain = F.pow(advised / current, slope) * (advised - cost) - (current - cost)
+    reachable = F.round(F.greatest(floor, F.least(ceiling, target)), 2)
+    return (
+        _sensitivities(sightings, days, dictionary, caution)
+        .withColumn("basis", basis)
+        .withColumn("advised_price", F.when(target == current, current).otherwise(reachable))
+        .withColumns(
+            {
+                "action": action,
+                "clamped": ~target.between(floor, ceiling),
+                "daily_margin_gain": F.coalesce(F.col("daily_sales") * gain, F.lit(0.0)),
+            }
+        )
+    )
+
+
+def backtest(
+    sightings: DataFrame,
+    days: DataFrame,
+    dictionary: BrandDictionary,
+    from_day: date,
+    caution: Caution = DEFAULT_CAUTION,
+) -> DataFrame:
+    """Advise from what was known before ``from_day``, and see what later price changes earned.
+
+    Only adverts that from then on sold both at their last known price and at another count. The
+    days at the known price are the baseline, so luck in the weeks learned from does not show.
+
+    Returns:
+        Per ``action`` advised and ``move`` made: the ``units`` sold at the other prices, those
+        that the sensitivity predicted and those of the baseline, and the two margins.
+    """
+    earlier = sightings.filter(F.col("crawled_at").cast("date") < from_day)
+    advice = price_advice(earlier, days.filter(F.col("sold_on") < from_day), dictionary, caution)
+    later = _price_levels(days.filter(F.col("sold_on") >= from_day))
+    price, known, cost = map(F.col, ("price", "current_price", "unit_cost"))
+    rate = F.max(F.when(price == known, F.col("units") / F.col("days")))
+    compared = later.join(advice.drop("unit_cost"), "item").withColumn(
+        "baseline", rate.over(Window.partitionBy("item")) * F.col("days")
     )
-    slope, usual = F.col("price_sensitivity"), F.col("usual_price")
-    current, advised = F.col("current_price"), F.col("advised_price")
-    floor = F.col("lowest_price") * (1 - max_step)
-    ceiling = F.col("highest_price") * (1 + max_step)
-    best = F.greatest(floor, F.least(ceiling, F.when(slope < 0, -usual / slope)))
-    gain = advised / current * F.exp(slope * (advised - current) / usual) - 1
-    action = F.when(advised > current * 1.01, "raise").when(advised < current * 0.99, "lower")
+    baseline, move = F.col("baseline"), F.when(price > known, "raised").otherwise("lowered")
     return (
-        lookup(adverts, _sensitivities(adverts, prior_weight), _TIER)
-        .withColumn("advised_price", F.round(best, 2))
-        .withColumns({"revenue_gain_pct": 100 * gain, "action": action.otherwise("hold")})
-        .drop("sales", "response", "evidence", "top_rated", "high_traction")
+        compared.filter((price != known) & baseline.isNotNull())
+        .groupBy("action", move.alias("move"))
+        .agg(
+            F.count_distinct("item").alias("adverts"),
+            F.sum("units").alias("units"),
+            F.sum(baseline * F.pow(price / known, "price_sensitivity")).alias("predicted_units"),
+            F.sum(baseline).alias("baseline_units"),
+            F.sum(F.col("units") * (price - cost)).alias("margin"),
+            F.sum(baseline * (known - cost)).alias("baseline_margin"),
+        )
     )

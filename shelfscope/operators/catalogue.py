@@ -2,10 +2,10 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.specs import plain_title, specifications
+from shelfscope.functions import specs
 from shelfscope.functions.words import brand_of, first_named_brand, words_of
 from shelfscope.rules import BrandDictionary
 from shelfscope.scaling.groups import salted_lookup
@@ -16,34 +16,44 @@ from shelfscope.sources.scratch import checkpointed
 TRAITS = ("brand", "cpu", "ram_gb", "storage_gb", "screen_inches")
 
 
+def _word_key(words: Column) -> Column:
+    return F.nullif(F.array_join(F.sort_array(F.array_distinct(words)), " "), F.lit(""))
+
+
 def _describe_titles(printed: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     """Each distinct title with words: its ``family``, ``kind``, ``model`` and stated traits.
 
-    Laptops with a model code form one family per code. An accessory names its laptop's code too,
-    so its family is its set of words, as for any title without a code.
+    Laptops form one family per model, and accessories one per part and model that they fit. An
+    accessory has none of the traits that it quotes. A title without a model is its set of words.
     """
     known = printed.withColumn("brand", brand_of(F.col("brand"), dictionary))
     most_printed = F.max(F.when(F.col("brand").isNotNull(), F.struct("count", "brand")))["brand"]
     titles = known.groupBy("name").agg(
         F.sum("count").alias("sightings"), most_printed.alias("brand")
     )
-    plain = F.col("plain")
+    plain, leading, model = map(F.col, ("plain", "leading", "model"))
     described = with_columns_once(
-        with_columns_once(titles, {"plain": plain_title(F.col("name"))}),
+        with_columns_once(titles, {"plain": specs.plain_title(F.col("name"))}),
         {
             "brand": F.coalesce(first_named_brand(plain, dictionary), "brand"),
-            "words": F.array_join(F.sort_array(F.array_distinct(words_of(plain))), " "),
-            **specifications(plain),
+            "words": _word_key(words_of(plain)),
+            "leading": specs.leading_words(plain, [keyword for keyword, _ in dictionary]),
+            **specs.specifications(plain),
         },
     )
-    is_laptop = F.col("ram_gb").isNotNull() | plain.rlike(r"^\W*(notebook|laptop)\b")
-    return described.filter(F.col("words") != "").select(
+    is_accessory = specs.is_accessory(plain, leading, F.col("cpu"), F.col("ram_gb"))
+    judged = with_columns_once(described.filter("words IS NOT NULL"), {"is_laptop": ~is_accessory})
+    is_laptop = F.col("is_laptop")
+    part = F.coalesce(_word_key(leading), _word_key(specs.trailing_words(plain)))
+    family = F.when(is_laptop, model).otherwise(F.concat(part, F.lit(" for "), model))
+    return judged.select(
         "name",
         "sightings",
-        F.coalesce(F.when(is_laptop, F.col("model")), "words").alias("family"),
+        F.coalesce(family, "words").alias("family"),
         F.when(is_laptop, "laptop").otherwise("other").alias("kind"),
         "model",
-        *TRAITS,
+        "brand",
+        *(F.when(is_laptop, F.col(trait)).alias(trait) for trait in TRAITS if trait != "brand"),
     )
 
 
@@ -118,3 +128,30 @@ def product_catalogue(raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     )
     identity = ["product_id", "canonical_title", "kind", "model", *TRAITS]
     return products.select(*identity, "titles", "sightings").join(markets, "product_id")
+
+
+def catalogue_accuracy(raw: DataFrame, pairs: DataFrame, dictionary: BrandDictionary) -> DataFrame:
+    """How the catalogue judges pairs of titles that were judged by hand, per hand verdict.
+
+    The pairs' titles are resolved together with the crawled ones; their verdicts are not used for
+    that. On the row where ``same_product`` is true, the figures are pairwise precision and recall.
+    """
+    decided = pairs.dropna(subset=["name_a", "name_b", "same_product"])
+    names = decided.select(F.explode(F.array("name_a", "name_b")).alias("name"))
+    every_title = raw.select("name", "brand").unionByName(names, allowMissingColumns=True)
+    products = checkpointed(resolve_titles(every_title, dictionary).select("name", "product_id"))
+    for side in "ab":
+        renamed = products.toDF(f"name_{side}", f"product_{side}")
+        decided = salted_lookup(decided, renamed, [f"name_{side}"])
+    agrees = (F.col("product_a") == F.col("product_b")) == F.col("same_product")
+    tally = decided.groupBy("same_product").agg(
+        F.count("*").alias("pairs"), F.count_if(agrees).alias("agreed")
+    )
+    agreed, missed = F.col("agreed"), F.col("pairs") - F.col("agreed")
+    taken_for_these = F.sum(missed).over(Window.partitionBy()) - missed
+    return tally.withColumns(
+        {
+            "precision": F.try_divide(agreed, agreed + taken_for_these),
+            "recall": agreed / F.col("pairs"),
+        }
+    )

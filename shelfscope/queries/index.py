@@ -15,11 +15,12 @@ from shelfscope.queries import (
     learned,
     loads,
     pages,
+    sales,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (pages, feeds, cleaning, loads, dashboard, charts, competition, history, learned)
+_MODULES = (pages, feeds, cleaning, loads, dashboard, charts, competition, history, sales, learned)
 
 
 def all_queries() -> dict[str, Query]:

@@ -4,14 +4,17 @@ Supervised models are trained on about four fifths of the rows, so that their pr
 held-out fifth show how well they work on data they have not seen.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.categories import has_high_traction
 from shelfscope.models import listing_models, segments, title_models
-from shelfscope.models.price_advice import price_advice
+from shelfscope.models.price_advice import backtest, price_advice
 from shelfscope.operators import catalogue
 from shelfscope.operators.enrichment import enrich
+from shelfscope.operators.sales import sales_days
 from shelfscope.operators.sightings import sightings_of
 from shelfscope.rules import BrandDictionary
 from shelfscope.sources.scratch import checkpointed
@@ -70,10 +73,25 @@ def market_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.market_clusters(enrich(read_table(spark, data_dir, "stored_listings")))
 
 
-def optimal_price_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each advert, the price that is expected to earn the most."""
+def _price_evidence(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, BrandDictionary]:
     sightings = sightings_of(read_table(spark, data_dir, "raw_listings"))
-    return price_advice(sightings, read_dictionary(spark, data_dir))
+    days = sales_days(read_table(spark, data_dir, "advert_sales"))
+    return sightings, days, read_dictionary(spark, data_dir)
+
+
+def optimal_price_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each advert, the price that is expected to earn the most, or why to hold its own."""
+    return price_advice(*_price_evidence(spark, data_dir))
+
+
+def price_advice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sellers earned in the later half of the weeks by moving with or against the advice."""
+    reports = read_table(spark, data_dir, "advert_sales")
+    first, last = reports.agg(F.min("sold_on"), F.max("sold_on")).first()
+    halfway = first + (last - first) / 2 if first else date.max
+    return backtest(*_price_evidence(spark, data_dir), halfway)
 
 
 def _brands_and_lines(spark: SparkSession, data_dir: str) -> BrandDictionary:
@@ -90,3 +108,9 @@ def product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue product of every title, for joining listings to the catalogue."""
     raw = read_table(spark, data_dir, "raw_listings")
     return catalogue.resolve_titles(raw, _brands_and_lines(spark, data_dir))
+
+
+def catalogue_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's pairwise precision and recall on the title pairs that were judged by hand."""
+    raw, pairs = (read_table(spark, data_dir, name) for name in ("raw_listings", "title_pairs"))
+    return catalogue.catalogue_accuracy(raw, pairs, _brands_and_lines(spark, data_dir))

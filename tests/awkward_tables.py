@@ -204,6 +204,27 @@ def _saved_filters(rng: random.Random) -> list[dict]:
     ]
 
 
+def _advert_sales(rng: random.Random) -> list[dict]:
+    items = [*(f"/item-{number}" for number in range(8)), "/hot", "/never-crawled", "", None]
+    prices = [2000.0, 1900.0, 1900.01, 1800.0, 1600.0, 1599.99] * 2 + [0.0, None]
+    return [
+        {
+            "sale_id": sale_id,
+            "item": rng.choice(items),
+            "sold_on": _START.date() + timedelta(days=rng.randrange(-3, 62)),
+            "units": rng.choice([0, 0, 1, 2, 7, 40, -1, None]),
+            "price": rng.choice(prices),
+            "unit_cost": rng.choice([1200.0] * 6 + [1950.5, 0.0, None]),
+        }
+        for sale_id in rng.sample(range(-50, 5000), 900)
+    ]
+
+
+def _title_pairs(rng: random.Random) -> list[tuple]:
+    verdicts = [True, False, None]
+    return [(number, *rng.choices(TITLES, k=2), rng.choice(verdicts)) for number in range(90)]
+
+
 def _tables(seed: int) -> dict[str, list]:
     rng = random.Random(seed)
     landings = [(file_of(crawl), crawl + timedelta(days=rng.randrange(3))) for crawl in CRAWLS]
@@ -218,6 +239,8 @@ def _tables(seed: int) -> dict[str, list]:
         "landing_files": landings + [(name, CRAWLS[-1]) for name in odd_files],
         "processed_log": [(first,), (first,), (second + " ",), (third.upper(),), ("",), ("lost",)],
         "saved_filters": _saved_filters(rng),
+        "advert_sales": _advert_sales(rng),
+        "title_pairs": _title_pairs(rng),
         "brand_keywords": KEYWORDS,
         "brand_aliases": ALIASES,
         "noise_terms": [(term,) for term in TERMS],
@@ -242,6 +265,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
 
 
 def write_empty_tables(folder: Path) -> str:
-    """Write the settings and file listings, but no listing, line, page or label."""
+    """Write the settings and file listings, but no listing, line, page, sale or label."""
     growing = ("raw_listings", "stored_listings", "feed_lines", "result_pages", "title_labels")
+    growing += ("advert_sales", "title_pairs")
     return write_tables(folder, _tables(1) | dict.fromkeys(growing, []))

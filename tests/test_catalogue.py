@@ -57,6 +57,28 @@ def test_variants_meet_but_configurations_and_accessories_stay_apart(spark):
     assert sorted(sorted(names) for _, names in found) == sorted(map(sorted, PRODUCTS))
 
 
+def test_titles_as_other_shops_word_them(spark):
+    products = [
+        ["Notebook Dell X515EA i5 8GB 256GB", "NOTEBOOK I5-1135G7 8 GB 256 GB DELL X-515EA"],
+        ["Memória 8GB para Notebook Dell X515EA", "Memória 8 GB Compatível com X515EA i5"],
+        ["Memória 16GB Dell X515EA"],
+        ["Webcam Notebook Dell X515EA Preto", "Dell X515EA Webcam Reposição"],
+        ["Notebook Acer Aspire 3 Celeron N4020 4GB 128GB", "Aspire 3 | Celeron | 128 GB | 4GB"],
+        ["Notebook Acer Chromebook 311 Celeron N4020 4GB 128GB"],
+        [f"Notebook Dell Inspiron 15 i5 {memory} 256GB Prata" for memory in ("8GB", "8 GB")],
+        ["Dell Inspiron 15, i7, 16GB RAM, SSD 1 TB", "laptop i7 1255u 16gb/1024gb inspiron 15"],
+        ["Notebook para Estudo Positivo Celeron 4 GB", "Notebook Positivo Celeron 4GB para Estudo"],
+    ]
+    raw = frame(spark, RAW_LISTING, [{"name": title} for each in products for title in each])
+    found = resolve_titles(raw, DICTIONARY).groupBy("product_id").agg(F.collect_list("name"))
+    assert sorted(sorted(names) for _, names in found.collect()) == sorted(map(sorted, products))
+
+
+def test_pairwise_precision_and_recall_on_pairs_judged_by_hand(spark):
+    same = learned.catalogue_accuracy(spark, data_folder("sf0.01")).filter("same_product").first()
+    assert same.pairs > 500 and same.precision >= 0.95 and same.recall >= 0.9
+
+
 def test_a_product_has_its_most_used_title_and_all_known_traits(spark):
     laptops = product_catalogue(_raw(spark), DICTIONARY).filter("kind = 'laptop'")
     assert_rows(

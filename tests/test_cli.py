@@ -47,8 +47,10 @@ def test_from_pages_to_a_report_and_a_view(spark, stored_pages, raw_dir, target,
         run("report", *target, tmp_path / "report", "--demand")
 
 
-def test_both_stages_in_one_command(stored_pages, raw_dir, warehouse, target):
+def test_both_stages_in_one_command(stored_pages, raw_dir, warehouse, target, capsys):
     run("crawl", stored_pages, raw_dir, *target)
+    run("log", *target)
+    assert "listings_20250301_0000.jsonl" in capsys.readouterr().out
     assert card_numbers(warehouse.read_table()) == SURVIVORS
 
 
@@ -77,6 +79,12 @@ def test_jobs_on_a_table_of_raw_listings(spark, awkward_dir, warehouse, target,
     assert_rows(days, [("2025-05-07",)])
 
 
+def test_sales_are_loaded_and_reported(spark, awkward_dir, tmp_path, capsys):
+    tables = (f"{awkward_dir}/{name}.parquet" for name in ("advert_sales", "raw_listings"))
+    run("sales", *tables, tmp_path, f"--word-lists={awkward_dir}")
+    assert "Velmora" in capsys.readouterr().out
+
+
 def test_a_query_is_shown_by_name(spark, awkward_dir, capsys):
     run("query", "price_segment_counts", awkward_dir)
     assert "Mid-range" in capsys.readouterr().out
