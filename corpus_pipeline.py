@@ -1,12 +1,17 @@
 """From raw documents to packed training sequences.
 
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.llm import decontamination, near_duplicates, packing, personal_data, quality
+from shelfscope.session import build_session
 from shelfscope.sources.scratch import staged, work_tables
 from shelfscope.sources.tables import read_table
 
@@ -57,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, clean in cleaning:
             docs = stage(clean(spark, docs, sf_dir))
         return staged(pack(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Write the sequences of a data folder as a Parquet table."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences")
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
