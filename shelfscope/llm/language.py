@@ -57,7 +57,9 @@ class LanguageModel:
     writes: np.ndarray
 
 
-def _count_features(table: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(
+    table: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A task's totals per language: of each n-gram bucket and, after those, of each script."""
     totals = defaultdict(lambda: np.zeros(_BUCKETS + SCRIPTS))
     for batch in in_slices(batches, _SLICE_BYTES):

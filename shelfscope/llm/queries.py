@@ -157,7 +157,8 @@ WITH RECURSIVE split AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[n:n + 4], ' ') FOR n IN range(1, greatest(len(w) - 3, 2))]) AS s
+           unnest([array_to_string(w[n:n + 4], ' ') FOR n IN range(1, greatest(len(w) - 3, 2))])
+               AS s
     FROM split WHERE len(w) > 0
 ),
 sizes AS (

@@ -36,7 +36,8 @@ def test_viterbi_finds_the_best_labelling():
 def model(spark):
     rng = random.Random(7)
     rows = [(prose(rng, 100, letters), lang) for lang, letters in LETTERS.items() for _ in range(9)]
-    rows += [(prose(rng, 9, LETTERS["first"]), "first"), (None, "none"), ("1", "digits"), ("a", None)]
+    rows += [(prose(rng, 9, LETTERS["first"]), "first")]
+    rows += [(None, "none"), ("1", "digits"), ("a", None)]
     return train_languages(frame(spark, "text string, lang string", rows))
 
 

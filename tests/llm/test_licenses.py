@@ -44,7 +44,8 @@ def test_reworded_passages_are_found_exactly_if_they_contain_enough(spark):
 
 def test_odd_texts(spark):
     long = prose(random.Random(18), 200_000)
-    texts = [None, "", "All rights", "reserved", f"{long} CC BY 4.0", "under the MIT license " * 3000]
+    texts = [None, "", "All rights", "reserved", f"{long} CC BY 4.0"]
+    texts += ["under the MIT license " * 3000]
     scanned = by_id(scan_licenses(documents(spark, texts).coalesce(1)))
     assert [row.licenses for row in scanned] == [[], [], [], [], ["CC-BY-4.0"], ["MIT"]]
     assert len(scanned[-1].matches) == 3000

@@ -65,7 +65,7 @@ def test_discoveries_teach_further_patterns(spark, monkeypatch, steps, broadcast
     texts += ["mobile 0555 777 123", "Sold 1234567"]
     # One seed copied many times is no pattern, and neither is a context of mixed kinds.
     texts += ["order +1 555 020 0001"] * 50 + ["order 99887766", "see 5544332211"]
-    texts += [f"see {seed}{number}" for seed in ("10.20.30.", "+1 555 030 12") for number in range(30)]
+    texts += [f"see {seed}{n}" for seed in ("10.20.30.", "+1 555 030 12") for n in range(30)]
 
     discovered = _discovered(spark, texts, settings=Bootstrap(steps=steps))
 
