@@ -1,10 +1,10 @@
 """Feature vectors and the logistic model that several learners share."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,23 +41,22 @@ def category_tokens(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(column), F.col(column)) for column in columns))
 
 
-def fit_encoder(training: DataFrame, tokens: Column, numbers: Sequence[Column] = ()) -> Model:
-    """Learn to add sparse ``features``: a hashed flag for every token, then the non-null numbers.
+def number_tokens(name: str, number: Column, step: float) -> Column:
+    """A number as a fine and a coarse range, so that neighbours learn from each other."""
+    ranges = (F.concat_ws("=", F.lit(f"{name}/{n}"), F.floor(number / step / n)) for n in (1, 3))
+    return F.array(*ranges)
+
+
+def fit_encoder(training: DataFrame, tokens: Column) -> Model:
+    """Learn to add sparse ``features``, with a hashed flag for every token.
 
     No token is left out or leaves the cluster. Only the number of slots is learned.
     """
     each = training.select(F.explode(tokens).alias("token"))
     slots = _SLOTS_PER_TOKEN * each.agg(F.approx_count_distinct("token")).first()[0]
     width = 1 << min(slots.bit_length(), _MAX_SLOT_BITS)
-    flags = HashingTF(numFeatures=width, binary=True, inputCol="_tokens", outputCol="_flags")
-    inputs = {f"_number_{index}": number.cast("double") for index, number in enumerate(numbers)}
-    assembler = VectorAssembler(inputCols=["_flags", *inputs], outputCol="features")
-
-    def encode(rows: DataFrame) -> DataFrame:
-        flagged = flags.transform(rows.withColumns({"_tokens": tokens, **inputs}))
-        return assembler.transform(flagged).select(*rows.columns, "features")
-
-    return encode
+    flags = HashingTF(numFeatures=width, binary=True, inputCol="_tokens", outputCol="features")
+    return lambda rows: flags.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")
 
 
 def fit_probability(

@@ -12,6 +12,7 @@ from shelfscope.models.features import (
     category_tokens,
     fit_encoder,
     fit_probability,
+    number_tokens,
     report_convergence,
     title_tokens,
 )
@@ -19,10 +20,8 @@ from shelfscope.rules import DEFAULT_RULES
 from shelfscope.sources.scratch import cached
 
 
-def _rating_features() -> list[Column]:
-    """The rating's distance from a typical one, and a flag for unrated listings."""
-    is_rated = F.coalesce(F.col("rating") > 0, F.lit(False))
-    return [F.when(is_rated, F.col("rating") - 4.5).otherwise(0), ~is_rated]
+def _rating_tokens() -> Column:
+    return number_tokens("rating", F.nullif(F.col("rating"), F.lit(0.0)), 0.25)
 
 
 def fit_price_model(training: DataFrame) -> Model:
@@ -37,8 +36,8 @@ def fit_price_model(training: DataFrame) -> Model:
         only_price = F.lit(low or DEFAULT_RULES.price_min)
         return lambda listings: listings.withColumn("predicted_price", only_price)
 
-    tokens = F.concat(title_tokens(), category_tokens("brand", "demand_level"))
-    encode = fit_encoder(training, tokens, _rating_features())
+    tokens = F.concat(title_tokens(), category_tokens("brand", "demand_level"), _rating_tokens())
+    encode = fit_encoder(training, tokens)
     learner = LinearRegression(
         solver="l-bfgs", regParam=2 / rows, standardization=False, maxIter=MAX_STEPS, tol=1e-3
     )
@@ -58,8 +57,12 @@ def fit_traction_model(training: DataFrame) -> Model:
 
     The inputs are price, discount, rating, brand and seller.
     """
-    discount = F.col("discount_pct")
-    numbers = [F.log("price"), discount, discount > 0, *_rating_features()]
-    encode = fit_encoder(training, category_tokens("brand", "seller"), numbers)
+    tokens = F.concat(
+        category_tokens("brand", "seller"),
+        number_tokens("price", F.log("price"), 0.2),
+        number_tokens("discount", F.nullif(F.col("discount_pct"), F.lit(0.0)), 10),
+        _rating_tokens(),
+    )
+    encode = fit_encoder(training, tokens)
     sells_well = has_high_traction(F.col("sales_estimate"))
     return fit_probability(training, sells_well, encode, "probability", caution=5)

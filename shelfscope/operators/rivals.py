@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.products import best_offers, product_offers
-from shelfscope.scaling.groups import hot_keys, join_in_chunks, lookup, salted_lookup
+from shelfscope.scaling.groups import join_in_chunks, salted_lookup
 from shelfscope.sources.scratch import staged
 
 
@@ -38,8 +38,7 @@ def _with_holders(holdings: DataFrame) -> DataFrame:
 def _with_both_sides(pairs: DataFrame, table: DataFrame, key: str, other_key: str) -> DataFrame:
     """Add the table's columns for ``key``, and for ``other_key`` with ``rival_`` in front."""
     of_others = table.toDF(other_key, *(f"rival_{name}" for name in table.columns[1:]))
-    own = salted_lookup(pairs, table, [key])
-    return lookup(own, of_others, [other_key], hot=hot_keys(pairs, [other_key]))
+    return salted_lookup(salted_lookup(pairs, table, [key]), of_others, [other_key])
 
 
 def _profiles(offers: DataFrame, crowd: int) -> DataFrame:
@@ -131,7 +130,7 @@ def _best_for_baskets(
 
 def _compare(rivals: DataFrame, prices: DataFrame) -> DataFrame:
     """Count on how many of their shared products each seller is cheaper or dearer than a rival."""
-    asked = staged(salted_lookup(prices, rivals.select("seller", "rival"), ["seller"]))
+    asked = salted_lookup(prices, rivals.select("seller", "rival"), ["seller"])
     theirs = prices.withColumnsRenamed({"seller": "rival", "price": "rival_price"})
     gap = F.col("price") - F.col("rival_price")
     shared = salted_lookup(asked, theirs, ["rival", "product"]).groupBy("seller", "rival")
@@ -157,7 +156,7 @@ def seller_rivals(
     names = top_n + 1
     speakers = staged(_first(profiles.filter("basket IS NOT NULL"), "basket", names, "seller"))
     firsts = speakers.filter("position = 1").select("seller", "basket")
-    held = lookup(offers.filter(F.col("holders") > crowd), firsts, ["seller"])
+    held = salted_lookup(offers.filter(F.col("holders") > crowd), firsts, ["seller"])
     contents = _with_holders(held.select("basket", F.col("seller").alias("first_name"), "product"))
     baskets = staged(_staples(contents, crowd, max_staples))
     overlaps = _tally(_direct_basket_pairs(contents, baskets).union(_staple_pairs(baskets, names)))
@@ -165,8 +164,8 @@ def seller_rivals(
     best = _best_for_baskets(overlaps, baskets, speakers, names)
     suggested = salted_lookup(profiles, best, ["basket"]).select("seller", "rival", F.lit(0))
     candidates = _tally(_rare_pairs(offers, crowd).union(suggested).filter("seller != rival"))
-    sellers = salted_lookup(profiles, baskets.drop("first_name"), ["basket"], "left")
-    described = staged(_with_both_sides(candidates, sellers, "seller", "rival"))
+    sellers = staged(salted_lookup(profiles, baskets.drop("first_name"), ["basket"], "left"))
+    described = _with_both_sides(candidates, sellers, "seller", "rival")
     shared = F.col("rare") + F.coalesce(_crowded_overlap(), F.lit(0))
     counted = salted_lookup(described, overlaps, ["basket", "rival_basket"], "left").select(
         "seller",

@@ -114,11 +114,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether the size that Spark knows for a table is under its own threshold for broadcasts."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A ``lookup`` in a table that may be too large to broadcast. It reads the rows twice."""
-    return lookup(rows, table, keys, how, hot_keys(rows, keys))
+    """A ``lookup`` that samples the rows for hot keys if the table is too large to broadcast."""
+    hot = None if _is_broadcast_anyway(table) else hot_keys(rows, keys)
+    return lookup(rows, table, keys, how, hot)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -3,8 +3,9 @@
 import pytest
 
 from shelfscope.plans.warehouse import Warehouse
+from shelfscope.sources import scratch
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import data_folder, local_session
+from tests.support import data_folder, local_session, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,20 @@ def raw_dir(tmp_path):
 def warehouse(spark, tmp_path):
     yield Warehouse(spark, str(tmp_path / "team's warehouse"), "laptops")
     spark.sql("DROP TABLE IF EXISTS laptops")
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plans of all intermediate results that are stored during the test."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(store):
+        def record_and_store(frame, *arguments):
+            plans.append(plan_of(frame))
+            return store(frame, *arguments)
+
+        return record_and_store
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(scratch, "_written", recording(scratch._written))
+    return plans

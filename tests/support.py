@@ -17,9 +17,12 @@ from pyspark.sql.types import StructType
 
 from shelfscope.session import build_session
 
+# Makes small tables take the joins that large ones would.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Leaves nothing but the query's own design to deal with a hot key.
 NO_SAFETY_NET = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    **NO_BROADCAST,
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
 }

@@ -10,7 +10,6 @@ from shelfscope.operators.cleaning_audit import rejected_rows
 from shelfscope.operators.extraction import extract_cards
 from shelfscope.queries import charts, cleaning, competition, dashboard, history, loads, pages
 from shelfscope.rules import DEFAULT_RULES
-from shelfscope.sources import scratch
 from shelfscope.sources.tables import read_table
 from tests.support import NO_SAFETY_NET, plan_of, session_settings
 
@@ -75,20 +74,9 @@ def test_a_selections_brands_prices_and_rating_reach_the_scan(spark, awkward_dir
         pages.follow_pagination,
     ],
 )
-def test_comparisons_use_no_cross_join_in_any_step(spark, awkward_dir, monkeypatch, query):
-    plans, frame_type = [], type(spark.range(0))
-
-    def recording(store):
-        def record_and_store(frame, *arguments):
-            plans.append(plan_of(frame))
-            return store(frame, *arguments)
-
-        return record_and_store
-
-    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
-    monkeypatch.setattr(scratch, "_written", recording(scratch._written))
-    plans.append(plan_of(query(spark, awkward_dir)))
-    assert not re.search("Cartesian|NestedLoop", "".join(plans))
+def test_comparisons_use_no_cross_join_in_any_step(spark, awkward_dir, stored_plans, query):
+    last_plan = plan_of(query(spark, awkward_dir))
+    assert not re.search("Cartesian|NestedLoop", last_plan + "".join(stored_plans))
 
 
 def test_copies_of_a_page_are_dropped_before_it_becomes_cards(spark, awkward_dir):

@@ -5,7 +5,13 @@ import pytest
 from shelfscope.queries import cleaning, competition, history, learned
 from shelfscope.queries.index import all_queries, sql_of
 from shelfscope.scaling import groups
-from tests.support import assert_matches_sql, assert_rows, data_folder
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    assert_rows,
+    data_folder,
+    session_settings,
+)
 
 WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
 WITHOUT_SQL = [
@@ -53,4 +59,5 @@ def test_results_stay_the_same_when_most_keys_are_salted(spark, awkward_dir, mon
     unsalted = query(spark, awkward_dir).collect()
     monkeypatch.setattr(groups, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(groups, "_SAMPLED", 1.0)
-    assert_rows(query(spark, awkward_dir), unsalted)
+    with session_settings(spark, NO_BROADCAST):
+        assert_rows(query(spark, awkward_dir), unsalted)
