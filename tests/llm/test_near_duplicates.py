@@ -11,7 +11,7 @@ from shelfscope.llm import near_duplicates
 from shelfscope.llm.minhash import Similarity
 from shelfscope.scaling import groups
 from tests.llm.corpora import DOCUMENTS, documents, prose, words
-from tests.support import assert_rows, frame
+from tests.support import NO_BROADCAST, assert_rows, frame, session_settings
 
 
 def _groups(texts: list[str | None]) -> list[tuple]:
@@ -54,7 +54,8 @@ def texts():
 def test_groups_against_all_pairs_however_buckets_are_cut(spark, monkeypatch, texts, block_members):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_members << 10)
     monkeypatch.setattr(groups, "HOT_KEY_ROWS", 10 * block_members)
-    assert_rows(near_duplicates.group_near_duplicates(documents(spark, texts)), _groups(texts))
+    with session_settings(spark, NO_BROADCAST):
+        assert_rows(near_duplicates.group_near_duplicates(documents(spark, texts)), _groups(texts))
 
 
 def test_signatures_agree_as_often_as_the_match_threshold_assumes():

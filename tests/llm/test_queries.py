@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline, on the sample tables and on made-up odd and empty ones."""
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -16,7 +17,7 @@ from shelfscope.llm.packing import tokenizer_file
 from shelfscope.queries.index import sql_of
 from shelfscope.sources.tables import read_table
 from tests.llm.corpora import DOCUMENTS, prose
-from tests.support import assert_matches_sql, data_folder, frame, table_rows
+from tests.support import assert_matches_sql, data_folder, frame, plan_of, table_rows
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -35,6 +36,7 @@ ON_DOCUMENTS = [
     queries.benchmark_overlap,
     queries.toxicity_scores,
 ]
+IN_THE_JVM = [*ON_PAGES, queries.personal_data_spans, queries.benchmark_overlap]
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row_key document key host path kept spans words lines edited matches candidates size count "
@@ -83,11 +85,16 @@ def test_against_sql(spark, query):
 
 
 @pytest.mark.parametrize("query", ON_PAGES + ON_DOCUMENTS)
-def test_every_odd_row_gets_a_result(spark, odd_dir, query):
+def test_every_odd_row_gets_a_result_from_sound_plans(spark, odd_dir, stored_plans, query):
     table, key = ("pages", "page_id") if query in ON_PAGES else ("documents", "doc_id")
-    found = [row for row in query(spark, odd_dir).collect() if not row.asDict().get("start")]
-    expected = Counter(row[key] for row in table_rows(odd_dir, table))
-    assert Counter(row[key] for row in found) == expected
+    result = query(spark, odd_dir)
+
+    found = Counter(row[key] for row in result.collect() if not row.asDict().get("start"))
+
+    assert found == Counter(row[key] for row in table_rows(odd_dir, table))
+    plans = plan_of(result) + "".join(stored_plans)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plans)
+    assert query not in IN_THE_JVM or not re.search("Python|Pandas|Arrow", plans)
 
 
 @pytest.mark.parametrize("query", [*ON_PAGES, *ON_DOCUMENTS, corpus_pipeline.run])
