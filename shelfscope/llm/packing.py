@@ -44,7 +44,7 @@ def _tokenize(
     if "encoder" not in shared.value:
         shared.value["encoder"] = WordEncoder(shared.value["definition"])
     before = 0
-    for batch in in_slices(batches, 8 << 20):
+    for batch in in_slices(batches, 4 << 20):
         ids, offsets = shared.value["encoder"].encode(batch["text"])
         ids = np.insert(ids, offsets[1:], separator_id).astype("<u4", copy=False)
         offsets += np.arange(len(offsets))
@@ -147,7 +147,7 @@ def _join_neighbours(
 def assemble_sequences(
     pieces: DataFrame, length: int = SEQUENCE_LENGTH, padding_id: int = 0
 ) -> DataFrame:
-    """The sequences of ``cut_pieces``: ``sequence_id``, ``n_tokens``, ``input_ids``, ``boundaries``.
+    """Join pieces into rows of ``sequence_id``, ``n_tokens``, ``input_ids`` and ``boundaries``.
 
     A short sequence is padded to ``length``, unless its number of tokens is a power of two. The
     pieces may come in any order, but as they are cut nearly all lie next to their neighbours, and

@@ -16,6 +16,7 @@ _STARTS_WORD = np.array(
         for byte in range(256)
     ]
 )
+_KNOWN = pa.schema([("word", pa.binary()), ("ids", pa.list_(pa.uint32()))])
 _WORDS_PER_CALL = 512
 _CACHE_BYTES = 48 << 20
 
@@ -48,25 +49,32 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_before_words(json.loads(definition))
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts in them."""
         words, first_words = self._split(texts)
-        known = len(self._words)
-        coded = pa.chunked_array([self._words, words]).dictionary_encode().combine_chunks()
-        self._words = coded.dictionary
-        new = range(known, len(self._words), _WORDS_PER_CALL)
-        learned = [self._tokenize(self._words.slice(at, _WORDS_PER_CALL)) for at in new]
-        self._ids = pa.concat_arrays([self._ids, *learned])
-        ids, offsets = from_lists(self._ids.take(coded.indices[known:]))
-        # Common words are met early, so the later half is the one to forget.
-        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+        coded = words.dictionary_encode()
+        ids, offsets = from_lists(self._ids_of(coded.dictionary).take(coded.indices))
         return ids, offsets[first_words]
 
+    def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
+        # The known words are looked up among these, which needs the smaller hash table.
+        places = pc.index_in(self._known["word"], vocabulary)
+        found, is_new = places.drop_null().to_numpy(), np.ones(len(vocabulary), bool)
+        is_new[found] = False
+        new = vocabulary.filter(is_new)
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        learned = [self._tokenize(new.slice(at, _WORDS_PER_CALL)) for at in calls]
+        ids = pa.chunked_array(learned, _KNOWN.field("ids").type).combine_chunks()
+        both = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, ids])
+
+        # Common words are met early, so the later half is the one to forget.
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        self._known = pa.concat_tables([self._known, pa.table([new, ids], schema=_KNOWN)])
+        return both.take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
+
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, each with the space before it, and the offsets of the texts."""
         edges = offsets_of(pc.binary_length(texts).to_numpy())
