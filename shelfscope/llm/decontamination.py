@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.documents import ascii_lower, boxed, row_key, unboxed, whole_text
-from shelfscope.scaling.groups import lookup, measured_lookup
+from shelfscope.scaling.groups import fits_broadcast, lookup, measured_lookup
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.sources.scratch import Stage, staged, work_tables
 
@@ -121,8 +121,17 @@ def _candidates(
         return staged(starts.groupBy(F.col("document").alias("key")).agg(candidates))
 
 
+def _with_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A left join. If the candidates' keys can be broadcast, no other document is shuffled."""
+    keys = candidates.select("key")
+    if not fits_broadcast(keys):
+        return lookup(rows, candidates, ["key"], "left")
+    suspect, clean = (rows.join(F.broadcast(keys), "key", how) for how in ("semi", "anti"))
+    return lookup(suspect, candidates, ["key"]).unionByName(clean, allowMissingColumns=True)
+
+
 def _occurrence(words: Column, candidate: Column, slop: int) -> Column:
-    """A candidate's ``start``, ``end`` and ``items``. The end is null if the phrase is not there."""
+    """A candidate's ``start``, ``end`` and ``items``. The end is null if it is no match."""
     phrase, start = candidate["phrase"], candidate["start"]
 
     def advance(state: Column, word: Column) -> Column:
@@ -159,7 +168,7 @@ def _judged(
     candidates = _candidates(documents, benchmark, overlap, index)
     keyed = boxed(documents).select(F.xxhash64("row_key").alias("key"), "document")
     words = F.when(F.isnotnull("candidates"), _words(F.col("document.text")))
-    rows = with_columns_once(lookup(keyed, candidates, ["key"], "left"), {"words": words})
+    rows = with_columns_once(_with_candidates(keyed, candidates), {"words": words})
     compared = F.transform(
         F.coalesce("candidates", F.array()),
         lambda candidate: _occurrence(F.col("words"), candidate, overlap.slop),
