@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import as_bytes, in_slices
 from shelfscope.llm.documents import boxed, row_key, unboxed, whole_text
-from shelfscope.scaling.groups import largest_keys, lookup, measured_lookup
+from shelfscope.scaling.groups import lookup, measured_lookup
 from shelfscope.scaling.rows import with_columns_once
 from shelfscope.sources.scratch import Stage, staged, work_tables
 
@@ -105,7 +105,7 @@ def _measured(documents: DataFrame, host: str) -> DataFrame:
 
 
 def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``host`` and ``line`` of each boilerplate line, with the number of its ``documents``."""
+    """The ``host`` and ``line`` of each boilerplate line."""
     texts = F.count_distinct("content")
     counts = lines.groupBy("host", "line").agg(texts.alias("documents"))
     recurring = counts.filter(F.col("documents") >= rules.min_line_documents)
@@ -116,7 +116,7 @@ def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) ->
     )
     limited = measured_lookup(recurring, small_hosts.drop("texts"), ["host"], "left")
     above = F.col("documents") > F.coalesce("limit", F.lit(rules.max_line_documents))
-    return limited.filter(above).select("host", "line", "documents")
+    return limited.filter(above).select("host", "line")
 
 
 def _removals(measured: DataFrame, rules: QualityRules, stage: Stage) -> DataFrame:
@@ -130,8 +130,7 @@ def _removals(measured: DataFrame, rules: QualityRules, stage: Stage) -> DataFra
         F.col("each.line_words").alias("words"),
     ).filter(F.col("words") > 0)
     boilerplate = stage(_boilerplate(measured, lines, rules))
-    hot = largest_keys(boilerplate, ["host", "line"], "documents")
-    removed = lookup(lines.drop("content"), boilerplate, ["host", "line"], "left_semi", hot)
+    removed = measured_lookup(lines.drop("content"), boilerplate, ["host", "line"], "left_semi")
     return removed.groupBy("row_key").agg(
         F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed")
     )
