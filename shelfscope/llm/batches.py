@@ -35,6 +35,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and should not hold memory that the next stage's JVM needs.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
