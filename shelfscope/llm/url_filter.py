@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.documents import ascii_lower
-from shelfscope.scaling.groups import salted_lookup
+from shelfscope.scaling.groups import hot_keys, lookup
 from shelfscope.scaling.running import max_before, sum_before, with_running
 from shelfscope.sources.scratch import Stage, staged, work_tables
 
@@ -90,6 +90,11 @@ def _sweep(points: DataFrame, intervals: DataFrame, stage: Stage) -> DataFrame:
     return swept.select(*points.drop("key").columns, F.explode(stack["value"]).alias("value"))
 
 
+def _merge_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A salted join. URLs compress so well that Spark would otherwise broadcast large tables."""
+    return lookup(rows, table.hint("merge"), keys, how, hot_keys(rows, keys))
+
+
 def _canonical(rules: DataFrame) -> DataFrame:
     """One row per host and path. The greatest ``value`` belongs to the rule that takes priority."""
     complete = rules.dropna(subset=["host", "verdict"])
@@ -130,10 +135,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         domains = _sweep(hosts, ruled.distinct(), stage).withColumnRenamed("value", "domain")
 
         key = _path_key(F.col("domain"), F.col("path")).alias("key")
-        probes = salted_lookup(places, domains, ["host"]).select("host", "path", key)
+        probes = _merge_join(places, domains, ["host"], "inner").select("host", "path", key)
         fitting = _sweep(probes, known.select(key, "value"), stage)
         decided = staged(fitting.groupBy("host", "path").agg(F.max("value").alias("winner")))
-    return salted_lookup(located, decided, ["host", "path"], "left").select(
+    return _merge_join(located, decided, ["host", "path"], "left").select(
         "page_id",
         "host",
         "path",
