@@ -109,7 +109,7 @@ def _buckets(nodes: DataFrame, similarity: Similarity, stage: Stage) -> tuple[Da
     anchors = prefixes.groupBy("value").agg(
         F.max(F.struct("typical", "node"))["node"].alias("anchor"), F.count("*").alias("members")
     )
-    anchored = lookup(prefixes, anchors.filter(F.col("members") > 1), ["value"], hot=hot)
+    anchored = lookup(prefixes.drop("typical"), anchors.filter("members > 1"), ["value"], hot=hot)
     return candidates.drop("typical"), anchored.select("anchor", "node").distinct()
 
 
@@ -151,8 +151,9 @@ def _visitors(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     other shingles would be too few even for the smallest set of the bucket.
     """
     uses = crowd.select("anchor", "node", F.explode("foreign").alias("shingle"))
-    holders = uses.groupBy("anchor", "shingle").agg(F.min("node").alias("node"), F.count("*"))
-    unique = holders.filter(F.col("count(1)") == 1).groupBy("anchor", "node").count()
+    only_holder = F.when(F.count("*") == 1, F.min("node")).alias("node")
+    holders = uses.groupBy("anchor", "shingle").agg(only_holder)
+    unique = holders.dropna().groupBy("anchor", "node").count()
     smallest = crowd.groupBy("anchor").agg(F.min("size").alias("smallest"))
     loose = crowd.drop("foreign").filter(F.col("root") != F.col("anchor"))
     bounded = measured_lookup(loose, smallest, ["anchor"]).join(unique, ["anchor", "node"], "left")
