@@ -143,8 +143,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles are at least 75% alike."""
-    return near_duplicates.group_near_duplicates(_documents(spark, data_dir))
+    """Group the documents whose five-word shingles are at least 75% alike.
+
+    The report tells documents apart by id alone, so all rows with their group's id are ``kept``.
+    """
+    grouped = near_duplicates.group_near_duplicates(_documents(spark, data_dir))
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 _LOWER_TEXT_SQL = (

@@ -17,7 +17,7 @@ from shelfscope.llm.packing import tokenizer_file
 from shelfscope.queries.index import sql_of
 from shelfscope.sources.tables import read_table
 from tests.llm.corpora import DOCUMENTS, prose
-from tests.support import assert_matches_sql, data_folder, frame, plan_of, table_rows
+from tests.support import assert_matches_sql, assert_rows, data_folder, frame, plan_of, table_rows
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -127,6 +127,16 @@ def test_checksums_are_those_of_the_tokenizers_ids(spark):
         assert piece.ids_crc32 == zlib.crc32(own)
 
 
+def test_copies_under_their_groups_id_are_all_reported_as_kept(spark, tmp_path):
+    texts = [(4, "a b"), (4, "A B"), (9, "a  b"), (None, "a b"), (None, "c")]
+    rows = [{"doc_id": number, "text": text} for number, text in texts]
+    grouped = queries.near_duplicate_groups(spark, _write(spark, tmp_path, {"documents": rows}))
+    assert_rows(
+        grouped.select("doc_id", "component_id", "kept"),
+        [(4, 4, True), (4, 4, True), (9, 4, False), (None, 4, False), (None, None, True)],
+    )
+
+
 def test_languages_of_held_out_documents(spark):
     data_dir = data_folder("sf0.01")
     truth = {row["doc_id"]: row["lang"] for row in table_rows(data_dir, "documents")}
