@@ -1,6 +1,6 @@
 """The dashboard's summaries in words and tables: filter choices, insights and brand league."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import display
@@ -11,6 +11,7 @@ from shelfscope.functions.categories import (
     has_high_traction,
 )
 from shelfscope.functions.numbers import comparable_mean
+from shelfscope.scaling.running import with_position
 from shelfscope.sources.constants import constant_rows
 
 TOP_RATING = 4.5
@@ -56,9 +57,10 @@ def filter_domains(enriched: DataFrame) -> DataFrame:
         F.min("amount").alias("min_price"),
         F.max("amount").alias("max_price"),
     )
+    is_brand = F.col("dimension") == "brand"
     on_scale = _scale_position(F.col("dimension"), F.col("choice"))
-    position = F.row_number().over(Window.partitionBy("dimension").orderBy(on_scale, "choice"))
-    return domains.select(
+    position = F.coalesce(F.when(is_brand, F.col("by_name")), on_scale, F.lit(1)).cast("int")
+    return with_position(domains, [is_brand.desc(), "dimension", "choice"], "by_name").select(
         "dimension", "choice", position.alias("position"), "listings", "min_price", "max_price"
     )
 
@@ -118,8 +120,8 @@ def market_insights(sliced: DataFrame, with_quality: bool = False) -> DataFrame:
 def brand_league(sliced: DataFrame) -> DataFrame:
     """Per brand: size, mean price, rating and discount, and the percentage with high traction.
 
-    Brands are ranked by size and then price. The ranking sees one row per brand, so it is as
-    long as the brand dictionary whatever the number of listings.
+    Brands are ranked by size, then price, then name. A stored table may hold any number of brands
+    that the dictionary lacks, so no task ranks them all.
     """
     traction = has_high_traction(F.col("sales_estimate"))
     brands = sliced.groupBy("brand").agg(
@@ -130,8 +132,8 @@ def brand_league(sliced: DataFrame) -> DataFrame:
         (100 * F.count_if(traction) / F.count("*")).alias("high_traction_share"),
     )
     dearest_first = comparable_mean(F.col("avg_price")).desc()
-    position = F.row_number().over(Window.orderBy(F.desc("total_listings"), dearest_first, "brand"))
-    return brands.select("brand", position.alias("position"), *brands.columns[1:])
+    ranked = with_position(brands, [F.desc("total_listings"), dearest_first, "brand"], "position")
+    return ranked.select("brand", F.col("position").cast("int"), *brands.columns[1:])
 
 
 def with_league_texts(league: DataFrame) -> DataFrame:

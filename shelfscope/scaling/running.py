@@ -12,6 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfscope.sources.scratch import checkpointed
+
 _SAMPLES_PER_BLOCK = 16
 
 
@@ -113,3 +115,17 @@ def with_row_number(frame: DataFrame, keys: Sequence[str], order: str, name: str
     blocked = with_sampled_block(frame, order, "_range")
     counted = with_running(blocked, keys, [order], F.col("_range"), _earlier=sum_before(F.lit(1)))
     return counted.withColumn(name, F.col("_earlier") + 1).drop("_range", "_earlier")
+
+
+def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1, as a bigint, along an ``order`` of any types that has no ties.
+
+    Each task of a distributed sort numbers its own range, and the sizes of the earlier ranges are
+    added, one row per task. The sort is stored, because running it again could move its cuts.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = checkpointed(frame.orderBy(*order).withColumns(places))
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    shift = F.sum("rows").over(Window.orderBy("_range")) - F.col("last")
+    shifted = placed.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(*places, "_shift")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.cleaning import clean_listings
 from shelfscope.operators.cleaning_audit import rejected_rows
 from shelfscope.operators.extraction import extract_cards
+from shelfscope.operators.overview import brand_league, filter_domains
 from shelfscope.queries import charts, cleaning, competition, dashboard, history, loads, pages
 from shelfscope.rules import DEFAULT_RULES
 from shelfscope.sources.tables import read_table
@@ -99,3 +100,30 @@ def test_the_copies_of_one_offer_are_judged_by_several_tasks(spark):
 
     assert rows_per_task.sum() == 60_000
     assert rows_per_task.max() < 6_000
+
+
+@pytest.mark.parametrize(
+    ("ranking", "standing"),
+    [
+        (brand_league, lambda number: (number >= 1000, -(number % 7), str(number))),
+        (lambda rows: filter_domains(rows).filter("dimension = 'brand'").drop("dimension"), str),
+    ],
+    ids=["league", "choices"],
+)
+def test_many_brands_are_ranked_by_several_tasks(spark, ranking, standing):
+    enriched = spark.range(0, 5000, 1, 4).selectExpr(
+        "string(id % 4000) AS brand",
+        "double(id % 4000 % 7) AS price",
+        "4d AS rating",
+        "0d AS discount_pct",
+        "0 AS sales_estimate",
+        "'Budget' AS price_bucket",
+        "'0-100' AS demand_level",
+    )
+    with session_settings(spark, NO_SAFETY_NET):
+        ranked = ranking(enriched).withColumn("task", F.spark_partition_id()).toArrow()
+
+    in_order = ranked.sort_by("position")
+    assert in_order["position"].to_pylist() == list(range(1, 4001))
+    assert list(map(int, in_order[0].to_pylist())) == sorted(range(4000), key=standing)
+    assert ranked["task"].to_pandas().value_counts().max() < 2000
