@@ -1,10 +1,11 @@
 """Find and redact personal data, learning from well-formed identifiers where others stand.
 
 Strict rules find the seeds: e-mail addresses, IP addresses, card numbers and international phone
-numbers. The words around each identifier-like string are its patterns, such as "call me _", and
-patterns and strings form a bipartite graph. Scores flow over it in turns: a pattern is as good as
-the strings that it holds, and a good pattern vouches for its unknown strings, which may then make
-further patterns good (after Agichtein and Gravano's Snowball, 2000).
+numbers. Secrets and official numbers have no telling form, so their seeds are those that a text
+labels, as in "password: _". The words around each identifier-like string are its patterns, such as
+"call me _", and patterns and strings form a bipartite graph. Scores flow over it in turns: a
+pattern is as good as the strings that it holds, and a good pattern vouches for its unknown strings,
+which may then make further patterns good (after Agichtein and Gravano's Snowball, 2000).
 """
 
 from collections.abc import Callable
@@ -93,6 +94,17 @@ _IDENTIFIER = (
 )
 _CONTEXT_CHARACTERS = 64
 
+# The field names that say of what kind the identifier after a colon or an equals sign is.
+_LABELS = {
+    "secret": "password|passwd|secret|token|(?:api|access|private|secret)[ _-]?key",
+    "national_id": "ssn|social security|passport|cpf|tax id",
+    "account": "iban|bank account",
+}
+# A seed is recognised in every text, and a shorter one could stand there by chance.
+_MIN_LABELLED_CHARACTERS = 9
+# Less than the score of a strict rule, which therefore decides where both apply.
+_LABEL_SCORE = 0.95
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -149,7 +161,7 @@ def _span(place: Column, kind: Column, score: Column) -> Column:
 
 
 def _in_order(spans: Column) -> Column:
-    """Sort spans by start and then by kind, with kinds of the caller's own last."""
+    """Sort spans by start and then by kind, with the kinds that have no strict rule last."""
 
     def keyed(span: Column) -> Column:
         rank = F.array_position(F.lit(list(KINDS)), span["kind"])
@@ -177,6 +189,15 @@ def _scan(documents: DataFrame) -> DataFrame:
     )
 
 
+def _labelled(mentions: DataFrame) -> DataFrame:
+    """The ``value``, ``kind`` and ``score`` of each mention that follows a telling field name."""
+    field = r"""(?i)(?<!\pL)(?:{})(?:[ _]number| no\.?)?["']?[ \t]*[:=][ \t]*["']?\z"""
+    kinds = (F.when(F.col("before").rlike(field.format(names)), k) for k, names in _LABELS.items())
+    long = mentions.filter(F.length("value") >= _MIN_LABELLED_CHARACTERS)
+    named = long.select("value", F.coalesce(*kinds).alias("kind")).dropna()
+    return named.withColumn("score", F.lit(_LABEL_SCORE))
+
+
 def _graph(mentions: DataFrame) -> DataFrame:
     """The distinct edges between a ``pattern`` and a ``value``, so copies weigh nothing."""
     value = F.col("value")
@@ -233,6 +254,7 @@ def _findings(documents: DataFrame, seeds: DataFrame | None, settings: Bootstrap
         scanned = stage(_scan(documents))
         mentions = scanned.select("row_key", F.inline("mentions"))
         certain = scanned.select(F.inline("base_spans")).select("value", "kind", "score")
+        certain = certain.union(_labelled(mentions))
         if seeds is not None:
             certain = certain.union(seeds.select("value", "kind", F.lit(1.0).alias("one")).dropna())
         known = _spread(stage(_graph(mentions)), stage(_best_kind(certain)), settings, stage)
@@ -265,7 +287,8 @@ def find_personal_data(
 
     Returns:
         ``doc_id``; ``base_spans``, found by the strict rules; and ``spans``, those and the
-        discovered ones. A span is its ``kind``, ``start``, ``end`` (exclusive, in code points),
+        labelled and discovered ones, which may also be a ``secret``, ``national_id`` or
+        ``account``. A span is its ``kind``, ``start``, ``end`` (exclusive, in code points),
         ``value`` and ``score``. Both lists are sorted by start and then by kind as in ``KINDS``.
     """
     return _findings(documents, seeds, settings).drop("row_key")

@@ -80,11 +80,24 @@ def test_seeds_of_a_new_kind(spark):
     assert _discovered(spark, texts, seeds=seeds) == dict.fromkeys(codes, "customer")
 
 
+def test_labelled_identifiers_are_seeds_that_teach_their_contexts(spark):
+    keys = [f"made{number:04}up" for number in range(21)]
+    labelled = {"000-12-3456": "national_id", "XX00123456789012": "account"}
+    texts = [f'{{"AUTH_TOKEN": "{key}"}}' for key in keys[:20]]
+    texts += [f"Authorization: Bearer {key}" for key in keys]
+    texts += ["Social Security No.: 000-12-3456", "iban=XX00123456789012"]
+    texts += ["password: 123456", "betoken: 987654321", "secret:\n192837465", "secret 564738291"]
+    texts += ["password: someone@mail.example"]
+
+    assert _discovered(spark, texts) == dict.fromkeys(keys, "secret") | labelled
+
+
 def test_redaction_of_overlaps_and_very_long_runs(spark):
     untouched = [None, "", "nothing", "1" * 200_000, "a" * 200_000 + "@", "1." * 9 + "x"]
     cases = {text: text for text in untouched[:-1]} | {
         "😀 a@b.example, é 4111 1111 1111 1111": "😀 [EMAIL], é [CARD]",
         "1.2.3.4@b.example": "[EMAIL]",
+        'api_key = "made0000up"': 'api_key = "[SECRET]"',
         untouched[-1]: "[IP].[IP].1.x",
         "x@b" + ".c" * 100_000: "[EMAIL]",
         "é a@b.example" * 20_000: "é [EMAIL]" * 20_000,
