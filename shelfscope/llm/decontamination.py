@@ -221,5 +221,10 @@ def drop_contaminated(
     overlap: Overlap = DEFAULT_OVERLAP,
     index: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that ``find_contamination`` does not call contaminated, with all their columns."""
-    return unboxed(_judged(documents, benchmark, overlap, index).filter(~F.col("contaminated")))
+    """The rows that ``find_contamination`` does not call contaminated, with all their columns.
+
+    Only the benchmark's ``text`` is read, so an instruction that any number of items share costs
+    as much as if one item held it.
+    """
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+    return unboxed(_judged(documents, unnamed, overlap, index).filter(~F.col("contaminated")))

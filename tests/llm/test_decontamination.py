@@ -82,3 +82,11 @@ def test_a_stored_index_finds_a_twentieth_at_the_very_end(spark, tmp_path):
     assert [row.n_hit for row in found] == [13, 13, 13, 65_000]
     assert found[2].matches == [(100_000, 100_013, ["1"])]
     assert [row.doc_id for row in kept] == [1, 2]
+
+
+def test_filtering_needs_no_ids_of_the_items_that_share_an_instruction(spark):
+    rng = random.Random(21)
+    instruction = prose(rng, 20)
+    items = frame(spark, "text string", [(f"{instruction} {prose(rng, 3)}",) for _ in range(500)])
+    corpus = documents(spark, [f"{prose(rng, 40)} {instruction}", prose(rng, 60), None])
+    assert_rows(decontamination.drop_contaminated(corpus, items).select("doc_id"), [(1,), (2,)])
