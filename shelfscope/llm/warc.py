@@ -6,11 +6,11 @@ A join of the two gives the records back byte for byte. Each write publishes a n
 archive, which readers see only once it is complete.
 """
 
-import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
 from string import ascii_uppercase, digits
 from typing import BinaryIO
 
@@ -28,6 +28,7 @@ _PAYLOADS = "address binary, payload binary"
 _END_OF_RECORD = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
+_MAX_FILE_BYTES = 1 << 40
 
 
 def _address(payload: Column) -> Column:
@@ -168,6 +169,8 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
 def _split_records(stream: BinaryIO, path: str) -> Iterator[dict[str, bytes]]:
     """The records of one file. An HTTP message's own headers are no part of the payload."""
     while version := stream.readline():
+        if version == b"\r\n":
+            continue
         lines = [version]
         while lines[-1] not in (b"\r\n", b""):
             lines.append(stream.readline())
@@ -184,30 +187,64 @@ def _split_records(stream: BinaryIO, path: str) -> Iterator[dict[str, bytes]]:
         yield {"header": fields + http + blank, "payload": payload}
 
 
+class _Joined(io.RawIOBase):
+    """A stream of consecutive parts, none of them empty, that holds one part at a time."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self._parts, self._unread = parts, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        part = self._unread or memoryview(next(self._parts, b""))
+        size = min(len(buffer), len(part))
+        buffer[:size], self._unread = part[:size], part[size:]
+        return size
+
+
 def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            data = content.as_py()
-            stream = gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
-            for record in _split_records(stream, path.as_py()):
-                records.append(record)
-                size += sum(map(len, record.values()))
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records)
-                    records, size = [], 0
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for path, of_file in groupby(rows, lambda row: row["path"]):
+        stream = io.BufferedReader(_Joined(row["part"] + _END_OF_RECORD for row in of_file))
+        for record in _split_records(stream, path):
+            records.append(record)
+            size += sum(map(len, record.values()))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(records)
+                records, size = [], 0
     if records:
         yield pa.RecordBatch.from_pylist(records)
 
 
+def _file_parts(spark: SparkSession, files: str) -> DataFrame:
+    """Each file's ``path`` with every ``part`` between two blank lines, in order in one task.
+
+    A payload may look like a record, so a file can only be parsed from its start. The settings
+    that keep Spark from splitting it are made in a copy of the session.
+    """
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if reader.conf.get(name, None) != value:
+            reader.conf.set(name, value)
+    reader.conf.set("spark.sql.files.maxPartitionBytes", _MAX_FILE_BYTES)
+    reader.conf.set("spark.sql.files.openCostInBytes", _MAX_FILE_BYTES)
+    reader.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    return reader.read.text(files, lineSep=_END_OF_RECORD.decode()).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("part")
+    )
+
+
 def archive_warc_files(spark: SparkSession, files: str, archive: str) -> None:
-    """Archive the records of plain or gzipped WARC files exactly as they are.
+    """Archive the records of WARC files exactly as they are.
 
-    ``files`` is a folder or a glob. A task holds one file at a time, as it is stored, so a file
-    must be under 2 GB. A malformed file fails the job, naming the file, and publishes nothing.
+    ``files`` is a folder or a glob, and a name that ends in ``.gz`` means gzip. A task streams
+    through one file of up to a terabyte, so its memory depends only on the largest record. Blank
+    lines between records are passed over. A malformed file fails the job, naming the file, and
+    publishes nothing.
     """
-    contents = spark.read.format("binaryFile").load(files).select("path", "content")
-    parsed = contents.mapInArrow(_parse_files, "header binary, payload binary")
+    parsed = _file_parts(spark, files).mapInArrow(_parse_files, "header binary, payload binary")
     with work_tables(spark) as stage:
         records = stage(parsed.withColumn("address", _address(F.col("payload"))))
         repeated = stage(records.groupBy("address").count().filter(F.col("count") > 1))

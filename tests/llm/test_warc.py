@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm import warc
 from shelfscope.scaling import groups
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, session_settings
 
 PAGES = [
     (1, "http://a/1", "<p>same é</p>"),
@@ -88,6 +89,25 @@ def test_foreign_records_keep_their_spelling_and_binary_payloads(spark, tmp_path
     assert gzip.decompress(exported.read_bytes()) == b"".join(sorted(records))
 
 
+def test_files_are_streamed_whole_however_small_splits_and_batches_are(
+    spark, tmp_path, monkeypatch
+):
+    rng, pieces = random.Random(22), [b"\r", b"\n", b"\r\n", b"\xff\x00", _foreign_record(b"inner")]
+    payloads = [b"".join(rng.choices(pieces, k=rng.randrange(200))) for _ in range(300)]
+    records = [_foreign_record(payload) for payload in (*payloads, b"last\r\n")]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "empty.warc").touch()
+    monkeypatch.setattr(warc, "_BATCH_BYTES", 20_000)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        warc.archive_warc_files(spark, f"{tmp_path}/*.warc*", f"{tmp_path}/archive")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "4096"
+
+    archived = warc.read_archive(spark, f"{tmp_path}/archive").collect()
+    assert sorted(row.record for row in archived) == sorted(records * 2)
+
+
 def test_a_cut_off_file_publishes_nothing(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(_foreign_record(b"payload")[:-6])
     with pytest.raises((PySparkException, Py4JJavaError), match="cut.warc is cut off"):
