@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.llm import decontamination, near_duplicates, packing, personal_data, quality
 from shelfscope.session import build_session
+from shelfscope.sources import folders, snapshots
 from shelfscope.sources.scratch import staged, work_tables
 from shelfscope.sources.tables import read_table
 
@@ -64,13 +65,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return staged(pack(spark, docs, sf_dir))
 
 
+def publish(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
+    """Keep each stage's result as a table of its name in ``output``, and return their row counts.
+
+    Stages that are complete there are not run again, so a stopped job is finished by repeating it.
+    An output folder therefore belongs to one unchanging data folder, and refuses any other.
+    """
+    origin, note = {"data_dir": folders.qualified(spark, data_dir)}, f"{output}/origin.json"
+    docs, rows = read_table(spark, data_dir, "documents"), {}
+    if not folders.exists(spark, note):
+        folders.write_note(spark, note, origin)
+    elif folders.read_note(spark, note) != origin:
+        raise ValueError(f"{output} holds the results of another data folder")
+    for name, apply in STAGES:
+        table = f"{output}/{name}"
+        if snapshots.current_version(spark, table) is None:
+            snapshots.replace_table(apply(spark, docs, data_dir), table)
+        docs = snapshots.read_snapshot(spark, table)
+        rows[name] = docs.count()
+    return rows
+
+
 def main() -> None:
-    """Write the sequences of a data folder as a Parquet table."""
+    """Publish the stages of a data folder, and print each one's rows and Parquet folder."""
     parser = argparse.ArgumentParser(description="Turn documents into training sequences")
     parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("output", help="folder for the stages' tables; give it again to resume")
     args = parser.parse_args()
-    run(build_session(), args.data_dir).write.parquet(args.output)
+    spark = build_session()
+    for name, rows in publish(spark, args.data_dir, args.output).items():
+        print(name, rows, snapshots.current_version(spark, f"{args.output}/{name}"), sep="\t")
 
 
 if __name__ == "__main__":
