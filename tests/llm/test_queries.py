@@ -15,9 +15,19 @@ import corpus_pipeline
 from shelfscope.llm import queries
 from shelfscope.llm.packing import tokenizer_file
 from shelfscope.queries.index import sql_of
+from shelfscope.sources.snapshots import read_snapshot
 from shelfscope.sources.tables import read_table
 from tests.llm.corpora import DOCUMENTS, prose
-from tests.support import assert_matches_sql, assert_rows, data_folder, frame, plan_of, table_rows
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    data_folder,
+    frame,
+    plan_of,
+    stop,
+    table_rows,
+)
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -163,3 +173,21 @@ def test_every_stages_decisions_reach_the_sequences(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     restored = {number: tokenizer.decode(each[:-1]) for number, each in ids.items()}
     assert restored == dict(enumerate(clean[:12])) | {16: f"{clean[13]} [EMAIL]"}
+
+
+def test_a_stopped_job_goes_on_after_its_last_complete_stage(
+    spark, odd_dir, nothing_dir, tmp_path, monkeypatch
+):
+    first, *_, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("packing", stop)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.publish(spark, odd_dir, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality_rules", stop), last])
+    rows = corpus_pipeline.publish(spark, odd_dir, str(tmp_path))
+
+    sequences = read_snapshot(spark, f"{tmp_path}/packing")
+    assert rows == {"quality_rules": 5, "packing": sequences.count()}
+    assert sequences.select(F.inline("boundaries")).filter("start = 0").count() == 5
+    with pytest.raises(ValueError, match="another data folder"):
+        corpus_pipeline.publish(spark, nothing_dir, str(tmp_path))
