@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.documents import ascii_lower
-from shelfscope.scaling.groups import hot_keys, lookup
+from shelfscope.scaling.groups import fits_broadcast, hot_keys, lookup
 from shelfscope.scaling.running import max_before, sum_before, with_running
 from shelfscope.sources.scratch import Stage, staged, work_tables
 
@@ -34,6 +34,15 @@ def host_and_path(url: Column) -> list[Column]:
     return [ascii_lower(host).alias("host"), path.alias("path")]
 
 
+def bare_url(url: Column) -> Column:
+    """A URL without user name, port and the host's final dots, and with a path of at least ``/``.
+
+    None of these changes which site is meant, so none may get a URL past a rule.
+    """
+    authority = r"(?:[^/?#]*@)?+(\[[^/?#\]]*+\]|(?:\.*+[^/?#:.]++)*+)[^/?#]*+/?"
+    return F.regexp_replace(url, rf"(?s)\A(.*?://){authority}", "$1$2/")
+
+
 def _host_key(host: Column) -> Column:
     """``com.example.www.`` for ``www.example.com``. The last dot keeps ``example2.com`` apart."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
@@ -108,6 +117,26 @@ def _canonical(rules: DataFrame) -> DataFrame:
     return places.agg(F.max(value).alias("value"))
 
 
+def _winners(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct ``host`` and ``path`` that any rule fits, with the ``winner`` among them."""
+    with work_tables(located.sparkSession) as stage:
+        known = stage(_canonical(rules))
+        places = stage(located.select("host", "path").distinct())
+        hosts = places.select("host").distinct().withColumn("key", _host_key(F.col("host")))
+        ruled = known.select(F.col("domain").alias("key"), F.col("domain").alias("value"))
+        domains = _sweep(hosts, ruled.distinct(), stage).withColumnRenamed("value", "domain")
+
+        key = _path_key(F.col("domain"), F.col("path")).alias("key")
+        probes = _merge_join(places, domains, ["host"], "inner").select("host", "path", key)
+        fitting = _sweep(probes, known.select(key, "value"), stage)
+        return staged(fitting.groupBy("host", "path").agg(F.max("value").alias("winner")))
+
+
+def _check_default(default: str) -> None:
+    if default not in VERDICTS:
+        raise ValueError(f"The default verdict must be one of {VERDICTS}")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Give each page its ``host`` and ``path``, the ``rule`` that decides, and the ``verdict``.
 
@@ -116,7 +145,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     alphabetical order. Without a fitting rule, ``rule`` is null and the verdict is ``default``.
 
     Every row of ``pages`` gives one row, also if it is repeated or its id is null. A null or
-    malformed URL has an empty host and path. Ports and user names count as part of the host.
+    malformed URL has an empty host and path. Ports and user names count as part of the host,
+    unless the URLs have been through ``bare_url``.
 
     Args:
         pages: ``page_id`` and ``url``; other columns are ignored.
@@ -124,24 +154,27 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
             A rule without host or verdict is ignored, and an unknown verdict is an error.
         default: the verdict where no rule fits.
     """
-    if default not in VERDICTS:
-        raise ValueError(f"The default verdict must be one of {VERDICTS}")
+    _check_default(default)
     located = pages.select("page_id", *host_and_path(F.col("url")))
-    with work_tables(pages.sparkSession) as stage:
-        known = stage(_canonical(rules))
-        places = stage(located.select("host", "path").distinct())
-        hosts = places.select("host").distinct().withColumn("key", _host_key(F.col("host")))
-        ruled = known.select(F.col("domain").alias("key"), F.col("domain").alias("value"))
-        domains = _sweep(hosts, ruled.distinct(), stage).withColumnRenamed("value", "domain")
-
-        key = _path_key(F.col("domain"), F.col("path")).alias("key")
-        probes = _merge_join(places, domains, ["host"], "inner").select("host", "path", key)
-        fitting = _sweep(probes, known.select(key, "value"), stage)
-        decided = staged(fitting.groupBy("host", "path").agg(F.max("value").alias("winner")))
-    return _merge_join(located, decided, ["host", "path"], "left").select(
+    return _merge_join(located, _winners(located, rules), ["host", "path"], "left").select(
         "page_id",
         "host",
         "path",
         "winner.rule",
         F.coalesce("winner.verdict", F.lit(default)).alias("verdict"),
     )
+
+
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+    """The rows whose ``bare_url`` is allowed by ``judge_urls``, with all their columns.
+
+    Only ``url`` is needed. If the addresses that depart from the ``default`` can be broadcast, no
+    page is shuffled.
+    """
+    _check_default(default)
+    located = pages.select(F.struct("*").alias("page"), *host_and_path(bare_url(F.col("url"))))
+    place, how = ["host", "path"], "left_anti" if default == "allow" else "left_semi"
+    exceptions = _winners(located, rules).filter(F.col("winner.verdict") != default).select(*place)
+    if fits_broadcast(exceptions):
+        return located.join(F.broadcast(exceptions), place, how).select("page.*")
+    return _merge_join(located, exceptions, place, how).select("page.*")

@@ -7,8 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from shelfscope.llm.url_filter import judge_urls
-from tests.support import assert_rows, frame
+from shelfscope.llm.url_filter import bare_url, drop_blocked, judge_urls
+from shelfscope.scaling import groups
+from tests.support import assert_rows, evaluate, frame
 
 PAGES = "page_id long, url string"
 RULES = "host string, path string, verdict string"
@@ -77,3 +78,31 @@ def test_no_rules_allow_everything_and_an_unknown_verdict_is_refused(spark):
     assert_rows(judge_urls(pages, frame(spark, RULES, [])), [(1, "a", "/b", None, "allow")])
     with pytest.raises((PySparkException, Py4JJavaError), match="allow or block, not maybe"):
         judge_urls(pages, frame(spark, RULES, [("a", "/", "maybe")]))
+
+
+def test_bare_urls(spark):
+    unchanged = [None, "", "a.example:80", "http://a.example/x@y:1?u=http://b:2"]
+    cases = {url: url for url in unchanged} | {
+        "http://good.example:x@me@a.example..:8080/p": "http://a.example/p",
+        "http://a.example?to=b@c": "http://a.example/?to=b@c",
+        "http://[::1]:80": "http://[::1]/",
+        "://": ":///",
+        "x://" + "a." * 200_000: "x://" + "a." * 199_999 + "a/",
+        "x://a" + "." * 200_000: "x://a/",
+    }
+    assert evaluate(spark, bare_url, cases) == list(cases.values())
+
+
+@pytest.mark.parametrize("default", ["allow", "block"])
+@pytest.mark.parametrize("broadcast_bytes", [groups.MAX_BROADCAST_BYTES, -1])
+def test_no_spelling_of_a_blocked_host_stays(spark, monkeypatch, default, broadcast_bytes):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rules = frame(spark, RULES, [("bad.example", "/", "block"), ("bad.example", "/ok", "allow")])
+    blocked = ["http://bad.example", "http://w.BAD.example.:81/", "http://a.example@bad.example/"]
+    allowed, unruled = ["http://bad.example:81/ok"] * 2, [None, "", "http://bad.example@a.example/"]
+    rows = [(url, "mine", "mine") for url in blocked + allowed + unruled]
+
+    kept = drop_blocked(frame(spark, "url string, host string, page string", rows), rules, default)
+
+    expected = allowed + unruled * (default == "allow")
+    assert_rows(kept, [(url, "mine", "mine") for url in expected])
