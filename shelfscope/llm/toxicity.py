@@ -1,23 +1,27 @@
 """Toxicity as an ordered severity, learned from graded documents by ordinal regression.
 
-A document's features are the densities of its hashed words. Spark measures how strongly each word
-goes with the grade, and scales the word by that log odds ratio (Wang and Manning, ACL 2012). A
-word whose association could be chance gets a scale of zero, which keeps the model sparse.
+A document's features are the densities of its hashed words and of their stems, through which the
+inflected forms of an insult share their evidence. Spark measures how strongly each feature goes
+with the grade, and scales it by that log odds ratio (Wang and Manning, ACL 2012). A feature whose
+association could be chance gets a scale of zero, which keeps the model sparse.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import (
+    as_bytes,
     from_lists,
-    hash_texts,
+    hash_words,
     in_slices,
     letters_and_digits,
     offsets_of,
@@ -33,9 +37,11 @@ MAX_GRADES = 32
 
 # The number of features, which also bounds the model that is broadcast.
 _FEATURES = 1 << 22
+# A word's first letters stand for its stem, which needs no rules of any language.
+_STEM_LETTERS = 5
 # Added to a text's length, so that one word cannot be most of a very short text.
 _PRIOR_WORDS = 50
-# The standard deviations by which a word's documents must differ from all documents.
+# The standard deviations by which a feature's documents must differ from all documents.
 _MIN_EVIDENCE = 3.5
 
 
@@ -50,10 +56,15 @@ class SeverityModel:
 
 
 def _densities(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the feature and the uses per hundred words of each distinct word of the texts."""
-    words, offsets = hash_texts(letters_and_digits(texts))
-    lengths = np.diff(offsets)
-    cells = np.repeat(np.arange(len(texts)) * _FEATURES, lengths) + (words % _FEATURES).astype(int)
+    """The row, the feature and the uses per hundred words of each text's words and stems."""
+    split = [text.split() for text in letters_and_digits(texts)]
+    lengths = np.array([len(words) for words in split])
+    coded = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+    stems = pc.utf8_slice_codeunits(coded.dictionary, 0, _STEM_LETTERS)
+    # Inverting its hash keeps a stem apart from the word that is spelled like it.
+    hashes = np.stack([hash_words(as_bytes(coded.dictionary)), ~hash_words(as_bytes(stems))])
+    used = (hashes % _FEATURES).astype(int)[:, coded.indices.to_numpy()]
+    cells = np.repeat(np.arange(len(texts)) * _FEATURES, lengths) + used
     cells, uses = np.unique(cells, return_counts=True)
     rows, features = np.divmod(cells, _FEATURES)
     return rows, features, 100 * uses / (lengths[rows] + _PRIOR_WORDS)

@@ -42,6 +42,17 @@ def test_four_grades_are_told_apart_in_unseen_texts(spark):
     assert all(sum(row.probabilities) == pytest.approx(1) for row in unseen)
 
 
+def test_unseen_forms_of_an_insult_are_caught(spark):
+    rng = random.Random(23)
+    vocabulary, grades = words(rng, 300), rng.choices(range(2), [4, 1], k=400)
+    forms = [[f"größl{ending}" for ending in words(rng, 3 * grade)] for grade in grades]
+    corpus = documents(spark, [" ".join(rng.choices(vocabulary, k=50) + each) for each in forms])
+
+    model = train_severity(corpus, frame(spark, LABELS, enumerate(grades[:300])))
+
+    assert [row.grade for row in by_id(score_severity(corpus, model))[300:]] == grades[300:]
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     corpus, labels = (read_table(spark, data_folder("sf0.1"), t) for t in ("documents", "labels"))
     model = train_severity(corpus, labels.filter("doc_id % 4 > 0"))
