@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfscope.llm import queries
+from shelfscope.llm.__main__ import main
 from shelfscope.llm.packing import tokenizer_file
 from shelfscope.queries.index import sql_of
 from shelfscope.sources.snapshots import read_snapshot
@@ -124,6 +125,12 @@ def test_stages_pass_odd_rows_and_clashing_columns_through(spark, odd_dir, name,
     assert len(kept) == rows and set(kept) <= set(documents.collect())
 
 
+def test_the_command_line_stores_a_report(spark, odd_dir, tmp_path):
+    main(["license_notices", odd_dir, f"{tmp_path}/report"])
+    stored = spark.read.parquet(f"{tmp_path}/report")
+    assert_rows(stored, queries.license_notices(spark, odd_dir).collect())
+
+
 def test_checksums_are_those_of_the_tokenizers_ids(spark):
     data_dir, tokenizer = data_folder("sf0.001"), Tokenizer.from_file(tokenizer_file())
     ids = {
