@@ -226,7 +226,7 @@ def _file_parts(spark: SparkSession, files: str) -> DataFrame:
     """
     reader = spark.newSession()
     for name, value in spark.conf.getAll.items():
-        if reader.conf.get(name, None) != value:
+        if reader.conf.isModifiable(name) or not name.startswith("spark."):
             reader.conf.set(name, value)
     reader.conf.set("spark.sql.files.maxPartitionBytes", _MAX_FILE_BYTES)
     reader.conf.set("spark.sql.files.openCostInBytes", _MAX_FILE_BYTES)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm import warc
 from shelfscope.scaling import groups
+from shelfscope.session import build_session
 from tests.support import assert_rows, frame, session_settings
 
 PAGES = [
@@ -108,6 +109,13 @@ def test_files_are_streamed_whole_however_small_splits_and_batches_are(
     assert sorted(row.record for row in archived) == sorted(records * 2)
 
 
+def test_files_are_read_in_a_session_that_was_given_cluster_settings_late(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(_foreign_record(b"payload"))
+    reused = build_session(settings={"spark.task.maxFailures": "1"})
+    warc.archive_warc_files(reused, f"{tmp_path}/a.warc", f"{tmp_path}/archive")
+    assert warc.read_archive(spark, f"{tmp_path}/archive").first().payload == b"payload"
+
+
 def test_a_cut_off_file_publishes_nothing(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(_foreign_record(b"payload")[:-6])
     with pytest.raises((PySparkException, Py4JJavaError), match="cut.warc is cut off"):
