@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.llm import decontamination, near_duplicates, packing, personal_data, quality
 from shelfscope.session import build_session
 from shelfscope.sources import folders, snapshots
-from shelfscope.sources.scratch import staged, work_tables
+from shelfscope.sources.scratch import work_tables
 from shelfscope.sources.tables import read_table
 
 
@@ -54,7 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the sequences.
 
-    Each stage's result is written as Parquet to the shared scratch folder and read again, so a
+    Each stage's work is written as Parquet to the shared scratch folder and read again, so a
     lost executor never costs more than a part of one stage.
     """
     docs = read_table(spark, sf_dir, "documents")
@@ -62,7 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with work_tables(spark) as stage:
         for _, clean in cleaning:
             docs = stage(clean(spark, docs, sf_dir))
-        return staged(pack(spark, docs, sf_dir))
+        # Packing stores its tokens itself, so the sequences no longer read these tables.
+        return pack(spark, docs, sf_dir)
 
 
 def publish(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:

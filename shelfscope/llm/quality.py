@@ -5,11 +5,11 @@ pass over the texts measures each document and hashes its lines; only those hash
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from string import punctuation
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -56,11 +56,13 @@ DEFAULT_RULES = QualityRules()
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    runs = list(zip(words, words[1:], words[2:], strict=False))
-    counts = Counter(runs)
-    if len(counts) == len(runs):
+    runs, starts = zip(words, words[1:], words[2:], strict=False), range(len(words) - 2)
+    first_start = {}
+    firsts = np.fromiter(map(first_start.setdefault, runs, starts), np.int64, len(starts))
+    if len(first_start) == len(starts):
         return 0
-    return len({at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)})
+    repeated = np.bincount(firsts)[firsts] > 1
+    return int(np.count_nonzero(np.convolve(repeated, [True] * 3)))
 
 
 def _line_hashes(text: bytes) -> list[int]:

@@ -1,6 +1,8 @@
 """Token ids for batches of texts, computed once per distinct word."""
 
 import json
+import unicodedata
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,21 @@ _STARTS_WORD = np.array(
         for byte in range(256)
     ]
 )
+# After an ASCII letter or digit, any of these starts a new piece.
+_STOPS = ".,;:!?)\n"
+_ENDS_WORD = _STARTS_WORD & (np.arange(256) < 0x80)
 _KNOWN = pa.schema([("word", pa.binary()), ("ids", pa.list_(pa.uint32()))])
 _WORDS_PER_CALL = 512
 _CACHE_BYTES = 48 << 20
 
+# A byte-level model reads each visible byte as itself, and the others as U+0100 and onwards.
+_HIDDEN = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in range(256)])
+_SYMBOLS = np.where(_HIDDEN, 255 + np.cumsum(_HIDDEN), np.arange(256)).astype("<u2")
+_END_OF_WORD, _END_OF_PIECE = "\x00", "\x01"
+# ASCII punctuation, but for the "<" and "[" with which added tokens begin.
+_PUNCTUATION = r"!-/:;=-@\\-`{-~"
+_PLAIN_WORDS_PER_CALL = 64
+
 
 def _splits_before_words(definition: dict) -> bool:
     """Whether the tokenizer is sure to start afresh at each space that comes before a word."""
@@ -37,6 +50,67 @@ def _splits_before_words(definition: dict) -> bool:
     )
 
 
+def _settled_letters() -> str:
+    """Ranges of the letters that Unicode has had since 3.2, on which all regex engines agree."""
+    old = unicodedata.ucd_3_2_0.category
+    is_letter = [each.isalpha() and old(each)[0] == "L" for each in map(chr, range(0x10000))]
+    edges = np.flatnonzero(np.diff(is_letter)).reshape(-1, 2)
+    return "".join(f"{chr(before + 1)}-{chr(last)}" for before, last in edges)
+
+
+def _never_merges_ends(model: dict) -> bool:
+    """Whether the model is a plain BPE of all bytes, in which both end marks stay single tokens."""
+    ends = {chr(_SYMBOLS[ord(end)]) for end in (_END_OF_WORD, _END_OF_PIECE)}
+    options = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        model.get("type") == "BPE"
+        and not any(map(model.get, options))
+        and all(chr(symbol) in model["vocab"] for symbol in _SYMBOLS)
+        and all(len(token) == 1 or ends.isdisjoint(token) for token in model["vocab"])
+    )
+
+
+class _PlainWords:
+    """Gives ordinary words straight to a byte-level tokenizer's model, many in one string.
+
+    Most of a tokenizer's time goes into splitting each word and tracking its characters' offsets.
+    Here the same pieces are marked in bulk, with bytes that the model cannot merge across.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._end_of_word, self._end_of_piece = (
+            tokenizer.token_to_id(chr(_SYMBOLS[ord(end)])) for end in (_END_OF_WORD, _END_OF_PIECE)
+        )
+        letters = _settled_letters()
+        visible = f"[{letters}0-9{_PUNCTUATION}]+"
+        self._one_piece = f"^ ?[{letters}]+$"
+        self._plain = rf"^ ?{visible}(?:(?: |\n\n?){visible})*\n?$"
+        self._piece = rf"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[0-9]+| ?[{_PUNCTUATION}]+|\n"
+
+    def accepts(self, words: pa.Array) -> np.ndarray:
+        """Which words hold only letters, digits, punctuation, lone spaces and short breaks."""
+        found = pc.match_substring_regex(words.view(pa.string()), self._plain)
+        return found.to_numpy(zero_copy_only=False)
+
+    def tokenize(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the accepted words."""
+        texts = words.view(pa.string())
+        several = pc.invert(pc.match_substring_regex(texts, self._one_piece))
+        cut = pc.replace_substring_regex(texts.filter(several), self._piece, rf"\0{_END_OF_PIECE}")
+        marked = pc.replace_with_mask(texts, several, cut)
+        ended = pc.binary_join_element_wise(marked, "", _END_OF_WORD)
+        edges = offsets_of(pc.binary_length(ended).to_numpy())
+        data = np.frombuffer(ended.buffers()[2], np.uint8, edges[-1])
+        symbols = _SYMBOLS[data].tobytes().decode("utf-16-le")
+        runs = pairwise([*edges[:-1:_PLAIN_WORDS_PER_CALL], edges[-1]])
+        found = (self._model.encode_batch_fast([symbols[start:end]])[0].ids for start, end in runs)
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        is_end = ids == self._end_of_word
+        is_token = ~is_end & (ids != self._end_of_piece)
+        return to_lists(ids[is_token], np.concatenate([[0], np.cumsum(is_token)[is_end]]))
+
+
 class WordEncoder:
     """A tokenizer that remembers the ids of the words it has seen, within a fixed memory.
 
@@ -48,7 +122,12 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _splits_before_words(settings)
+        in_bulk = self._by_word and _never_merges_ends(settings["model"])
+        self._plain = _PlainWords(self._tokenizer) if in_bulk else None
+        added = "".join(token["content"] for token in settings.get("added_tokens", []))
+        self._stops = bytes(chr(byte) in set(_STOPS) - set(added) for byte in range(256))
         self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +143,7 @@ class WordEncoder:
         found, is_new = places.drop_null().to_numpy(), np.ones(len(vocabulary), bool)
         is_new[found] = False
         new = vocabulary.filter(is_new)
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        learned = [self._tokenize(new.slice(at, _WORDS_PER_CALL)) for at in calls]
-        ids = pa.chunked_array(learned, _KNOWN.field("ids").type).combine_chunks()
+        ids = self._learn(new)
         both = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, ids])
 
         # Common words are met early, so the later half is the one to forget.
@@ -75,8 +152,23 @@ class WordEncoder:
         self._known = pa.concat_tables([self._known, pa.table([new, ids], schema=_KNOWN)])
         return both.take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
 
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words: the plain ones in bulk, and the others through the whole tokenizer."""
+        is_plain = self._plain.accepts(words) if self._plain else np.zeros(len(words), bool)
+        others = words.filter(~is_plain)
+        calls = range(0, len(others), _WORDS_PER_CALL)
+        learned = [self._tokenize(others.slice(at, _WORDS_PER_CALL)) for at in calls]
+        if is_plain.any():
+            learned.append(self._plain.tokenize(words.filter(is_plain)))
+        ids = pa.chunked_array(learned, _KNOWN.field("ids").type).combine_chunks()
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain))
+        return ids.take(places - 1)
+
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of all texts, each with the space before it, and the offsets of the texts."""
+        """The words of all texts, each with the space before it, and the offsets of the texts.
+
+        Stops and line breaks count as words of their own, which leaves fewer distinct ones.
+        """
         edges = offsets_of(pc.binary_length(texts).to_numpy())
         joined = pa.concat_arrays([texts]).buffers()[2]
         data = np.frombuffer(joined, np.uint8, edges[-1])
@@ -84,6 +176,10 @@ class WordEncoder:
         if self._by_word:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
             cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+            stops = np.flatnonzero(np.frombuffer(data[:-1].tobytes().translate(self._stops), bool))
+            cut[stops] = _ENDS_WORD[data[stops - 1]]
+            breaks = stops[(data[stops] == ord("\n")) & _STARTS_WORD[data[stops + 1]]]
+            cut[breaks] = cut[breaks + 1] = True
             cut[edges - 1] = False
         cut[edges] = True
         bounds = np.flatnonzero(cut).astype(np.int32)

@@ -1,6 +1,7 @@
 """Packed sequences give every document's tokens back exactly."""
 
 import random
+import string
 from collections import defaultdict
 from itertools import pairwise
 from pathlib import Path
@@ -33,6 +34,30 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == _ids(texts, name)
 
 
+def test_words_among_any_punctuation_give_the_ids_of_whole_texts():
+    rng = random.Random(6)
+    pieces = [*string.punctuation, *"     \n\n\n\r\x00\x01aZ09ßЖ漢ªµ×²\u0301\u02c6", "<|endoftext|>"]
+    pieces += ["the", "ing", "Word", "2024", "'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'S"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(20_000)]
+    texts += [f"a{chr(code)}'s" for code in range(0x10000) if chr(code).isalpha()]
+
+    encoder = tokens.WordEncoder(Path(tokenizer_file()).read_text("utf-8"))
+    ids, offsets = encoder.encode(pa.array(texts))
+
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == _ids(texts)
+
+
+def test_ordinary_words_are_tokenized_in_bulk_and_once_whatever_follows_them(monkeypatch):
+    monkeypatch.setattr(tokens.WordEncoder, "_tokenize", lambda _, words: pytest.fail(str(words)))
+    texts = [" größere größere, größere. größere! it's (12) ещё"]
+    encoder = tokens.WordEncoder(Path(tokenizer_file()).read_text("utf-8"))
+
+    ids, _ = encoder.encode(pa.array(texts))
+
+    assert [ids.tolist()] == _ids(texts)
+    assert sum(word.startswith(b" gr") for word in encoder._known["word"].to_pylist()) == 1
+
+
 def test_every_token_lies_in_exactly_one_place(spark):
     rng = random.Random(5)
     texts = [prose(rng, rng.randrange(60)) for _ in range(300)] + [None, "", prose(rng, 50_000)]
