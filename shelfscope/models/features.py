@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.words import words_of
+from shelfscope.models import sharded
 from shelfscope.sources.scratch import cached
 
 # A fitted model: it adds its prediction to any rows that have its input columns.
@@ -22,6 +23,9 @@ MAX_STEPS = 1000
 _SLOTS_PER_TOKEN = 8
 _MAX_SLOT_BITS = 22
 
+# MLlib gathers eight bytes per slot at every step. Wider models than this are learned in shards.
+MAX_GATHERED_SLOTS = 1 << 17
+
 log = logging.getLogger(__name__)
 
 
@@ -59,13 +63,18 @@ def fit_encoder(training: DataFrame, tokens: Column) -> Model:
     return lambda rows: flags.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")
 
 
+def is_wide(examples: DataFrame) -> bool:
+    """Whether ``features`` has too many slots to gather a gradient at every step."""
+    return sharded.width_of(examples) > MAX_GATHERED_SLOTS
+
+
 def fit_probability(
-    training: DataFrame, label: Column, encode: Model, output: str, caution: float
+    training: DataFrame, label: Column, encode: Model, output: str, caution: float, alike: str
 ) -> Model:
     """Learn to add ``output``, the chance that the boolean ``label`` holds.
 
     ``caution`` is the L2 penalty on each weight. It holds rare tokens back and fades with their
-    number of rows.
+    number of rows. ``alike`` names the column that most rare tokens come from.
     Without examples of both outcomes, every row gets the observed share, or one half.
     """
     labelled = training.withColumn("label", label.cast("double"))
@@ -73,6 +82,14 @@ def fit_probability(
     if share in (None, 0.0, 1.0):
         return lambda frame: frame.withColumn(output, F.lit(0.5 if share is None else share))
 
+    encoded = encode(labelled)
+    if is_wide(encoded):
+        objective = sharded.logistic(share, caution)
+        score, steps = sharded.fit_score(encoded, rows, alike, objective, MAX_STEPS)
+        report_convergence(f"The model of {output}", steps)
+        probability = (1 / (1 + F.exp(-score))).alias(output)
+        return lambda frame: encode(frame).select(*frame.columns, probability)
+
     learner = LogisticRegression(
         regParam=caution / rows,
         standardization=False,
@@ -81,7 +98,7 @@ def fit_probability(
         predictionCol="",
         rawPredictionCol="",
     )
-    with cached(encode(labelled).select("features", "label")) as examples:
+    with cached(encoded.select("features", "label")) as examples:
         fitted = learner.fit(examples).setProbabilityCol("_chances")
     report_convergence(f"The model of {output}", fitted.summary.totalIterations)
 

@@ -65,4 +65,4 @@ def fit_traction_model(training: DataFrame) -> Model:
     )
     encode = fit_encoder(training, tokens)
     sells_well = has_high_traction(F.col("sales_estimate"))
-    return fit_probability(training, sells_well, encode, "probability", caution=5)
+    return fit_probability(training, sells_well, encode, "probability", caution=5, alike="seller")

@@ -75,5 +75,6 @@ def fit_accessory_classifier(training: DataFrame) -> Model:
     processor and a memory size no longer condemns a laptop.
     """
     encode = fit_encoder(training, title_tokens())
-    score = fit_probability(training, F.col("label"), encode, "laptop_score", caution=2)
+    is_laptop = F.col("label")
+    score = fit_probability(training, is_laptop, encode, "laptop_score", caution=2, alike="name")
     return lambda titles: score(titles).withColumn("predicted_laptop", F.col("laptop_score") >= 0.5)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.sources.folders import literal_path, qualified, resolve
@@ -47,6 +48,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_when_computed(records: RDD) -> None:
+    """Have the first action on a cached RDD also cut its lineage."""
+    _checkpoint_folder(SparkSession.active())
+    records.checkpoint()
+
+
 def _written(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
     frame.write.parquet(folder)
