@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from shelfscope.models import features, listing_models, sharded
+from shelfscope.models import features, listing_models, sharded, title_models
 from tests.support import frame
 
 
@@ -58,3 +58,16 @@ def test_traction_among_many_sellers_is_learned_in_shards(spark, no_gathering):
     found = listing_models.fit_traction_model(listings)(listings).toPandas()
     assert list(found.columns) == [*listings.columns, "probability"]
     assert (found.probability - (found.sales_estimate == 500)).abs().max() < 0.01
+
+
+def test_accessories_among_many_words_are_learned_in_shards(spark, no_gathering):
+    titles = spark.range(20_000).selectExpr(
+        "concat(if(id % 2 = 0, 'Notebook X', 'Capa X'), id) AS name", "id % 2 = 0 AS label"
+    )
+    unseen = frame(spark, "name string", [("",), ("Capa nova",), ("CAPA NOVA",), ("Notebook",)])
+
+    found = title_models.fit_accessory_classifier(titles)(unseen)
+
+    scores = dict(found.select("name", "laptop_score").collect())
+    assert scores["CAPA NOVA"] == scores["Capa nova"] < 0.01
+    assert 0 < scores[""] < 0.99 < scores["Notebook"]
