@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.categories import has_high_traction
 from shelfscope.functions.numbers import clip
+from shelfscope.models import sharded
 from shelfscope.models.features import (
     MAX_STEPS,
     Model,
     category_tokens,
     fit_encoder,
     fit_probability,
+    is_wide,
     number_tokens,
     report_convergence,
     title_tokens,
@@ -24,6 +26,23 @@ def _rating_tokens() -> Column:
     return number_tokens("rating", F.nullif(F.col("rating"), F.lit(0.0)), 0.25)
 
 
+def _fit_ridge(examples: DataFrame, rows: int, caution: float) -> tuple[Model, int]:
+    """Learn to add the ``prediction`` of ``label`` to encoded rows, and count the steps."""
+    if is_wide(examples):
+        # MLlib divides the penalty by the labels' spread, and both ways must learn the same model.
+        mean, spread = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
+        objective = sharded.least_squares(mean, caution / (spread or 1))
+        score, steps = sharded.fit_score(examples, rows, "name", objective, MAX_STEPS)
+        return lambda encoded: encoded.withColumn("prediction", score), steps
+
+    learner = LinearRegression(
+        solver="l-bfgs", regParam=caution / rows, standardization=False, maxIter=MAX_STEPS, tol=1e-3
+    )
+    with cached(examples.select("features", "label")) as kept:
+        fitted = learner.fit(kept)
+    return fitted.transform, fitted.summary.totalIterations
+
+
 def fit_price_model(training: DataFrame) -> Model:
     """Learn to add ``predicted_price`` from title words, brand, rating and demand.
 
@@ -38,16 +57,13 @@ def fit_price_model(training: DataFrame) -> Model:
 
     tokens = F.concat(title_tokens(), category_tokens("brand", "demand_level"), _rating_tokens())
     encode = fit_encoder(training, tokens)
-    learner = LinearRegression(
-        solver="l-bfgs", regParam=2 / rows, standardization=False, maxIter=MAX_STEPS, tol=1e-3
-    )
-    with cached(encode(training).select("features", F.log("price").alias("label"))) as examples:
-        fitted = learner.fit(examples)
-    report_convergence("The price model", fitted.summary.totalIterations)
+    examples = encode(training).withColumn("label", F.log("price"))
+    add_prediction, steps = _fit_ridge(examples, rows, caution=2)
+    report_convergence("The price model", steps)
 
     def predict(listings: DataFrame) -> DataFrame:
         price = clip(F.exp("prediction"), low, high).alias("predicted_price")
-        return fitted.transform(encode(listings)).select(*listings.columns, price)
+        return add_prediction(encode(listings)).select(*listings.columns, price)
 
     return predict
 

@@ -71,3 +71,12 @@ def test_accessories_among_many_words_are_learned_in_shards(spark, no_gathering)
     scores = dict(found.select("name", "laptop_score").collect())
     assert scores["CAPA NOVA"] == scores["Capa nova"] < 0.01
     assert 0 < scores[""] < 0.99 < scores["Notebook"]
+
+
+def test_prices_among_many_words_are_learned_in_shards(spark, no_gathering):
+    listings = _listings(spark)
+    found = listing_models.fit_price_model(listings)(listings).toPandas()
+    assert list(found.columns) == [*listings.columns, "predicted_price"]
+    # One cheap model's code is hashed into the slot of the dear brand.
+    is_close = (found.predicted_price / found.price - 1).abs() < 0.01
+    assert list(found.name[~is_close]) == ["Notebook X1779"]
