@@ -3,7 +3,6 @@
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from shelfscope.functions import markup
 from shelfscope.functions.links import is_first_page
@@ -23,20 +22,29 @@ _SLOTS = {
 _FIELDS_WITH_FALLBACKS = [field for field, slots in _SLOTS.items() if len(slots) > 1]
 
 
+def _scanned(pages: DataFrame, reader: type, finding: str) -> DataFrame:
+    """Replace ``html`` with the column that ``finding`` declares and ``reader`` yields.
+
+    Without Arrow, Python is handed a hundred pages at a time. An Arrow batch holds thousands, and
+    only a setting of the caller's whole session could make it smaller.
+    """
+    read = F.udtf(reader, returnType=finding, useArrow=False).asDeterministic()
+    found = read(F.col("page_id").outer(), F.col("html").outer())
+    return use_all_cores(pages).lateralJoin(found).drop("html")
+
+
 def scan_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with the findings of its ``cards``, for a table or a stream of pages.
 
     Pages are scanned where they are read, because what a page yields is much cheaper to shuffle
     than its markup. Each task drops its own copies of a page; those of other tasks remain.
     """
-    schema = pages.drop("html").schema.add("cards", ArrayType(ArrayType(StringType())))
-    return use_all_cores(pages).mapInArrow(markup.html_to_cards, schema)
+    return _scanned(pages, markup.CardReader, "cards array<array<string>>")
 
 
 def scan_next_buttons(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with ``has_next``, which is much quicker than finding the cards."""
-    schema = pages.drop("html").schema.add("has_next", BooleanType())
-    return use_all_cores(pages).mapInArrow(markup.html_to_has_next, schema)
+    return _scanned(pages, markup.NextButtonReader, "has_next boolean")
 
 
 def _candidates(field: str) -> list[Column]:

@@ -1,12 +1,15 @@
 """Cards from stored pages, against a tree-based reading. All markup is made up for the tests."""
 
 import json
+import tracemalloc
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
-from shelfscope.operators.extraction import extract_cards
+from shelfscope.functions import markup
+from shelfscope.operators.extraction import extract_cards, scan_next_buttons, scan_pages
 from shelfscope.plans import crawl
 from shelfscope.queries import RUN_TIME, pages
 from shelfscope.schemas import CARD_FIELDS, RESULT_PAGE
@@ -144,6 +147,30 @@ def test_first_page_share(spark, data_dir):
     assert_rows(pages.first_page_share(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("scan", [scan_pages, scan_next_buttons])
+def test_a_task_holds_few_of_its_pages_in_memory(spark, monkeypatch, scan):
+    class Probe:
+        def cards(self, html):
+            if html.startswith("first"):
+                tracemalloc.start()
+            held = pa.total_allocated_bytes() + tracemalloc.get_traced_memory()[0]
+            if html.startswith("last"):
+                tracemalloc.stop()
+            assert held < 10_000_000
+
+    monkeypatch.setattr(markup, "CardScanner", Probe)
+    monkeypatch.setattr(markup, "has_next_button", Probe().cards)
+    tasks = spark.sparkContext.defaultParallelism
+    # Each task reads 10,000 tiny pages, and then 30 MB of large ones.
+    stored = spark.range(0, 13_000 * tasks, 1, tasks).selectExpr(
+        "id AS page_id",
+        """CASE id % 13000 WHEN 0 THEN 'first' WHEN 12999 THEN 'last'
+           ELSE repeat('x', if(id % 13000 < 10000, 1, 10000)) END AS html""",
+    )
+
+    assert len(scan(stored).toArrow()) == 13_000 * tasks
+
+
 def test_a_rerun_replaces_its_own_batches_and_leaves_the_others(spark, tmp_path):
     next_day = CRAWL + timedelta(days=1)
     for name, crawled_at in [("first", CRAWL), ("other", next_day), ("Ação", CRAWL)]:
