@@ -12,7 +12,7 @@ from shelfscope.functions.times import week_of
 from shelfscope.functions.words import brand_of, brand_or_unknown, brand_text
 from shelfscope.operators.sightings import timeline
 from shelfscope.rules import BrandDictionary
-from shelfscope.scaling.groups import keep_last, largest_keys, lookup
+from shelfscope.scaling.groups import keep_last, largest_keys, lookup, spread_by_key
 from shelfscope.sources.scratch import staged
 
 _DAY = ("item", "sold_on")
@@ -39,12 +39,14 @@ def _margin() -> Column:
 
 def sales_days(reports: DataFrame) -> DataFrame:
     """The last report of each advert and day, if it has units, a price and a cost."""
-    return keep_last(reports.select(*_REPORT), _DAY, ["sale_id"]).filter(_flaw().isNull())
+    spread = spread_by_key(reports.select(*_REPORT), _DAY)
+    return keep_last(spread, _DAY, ["sale_id"]).filter(_flaw().isNull())
 
 
 def rejected_reports(reports: DataFrame) -> DataFrame:
     """All other reports, with the ``reason``: "corrected" by a later one, or their first flaw."""
-    days = reports.groupBy(*_DAY).agg(F.max("sale_id").alias("last"), F.count("*").alias("count"))
+    spread = spread_by_key(reports.select("sale_id", *_DAY), _DAY)
+    days = spread.groupBy(*_DAY).agg(F.max("sale_id").alias("last"), F.count("*").alias("count"))
     repeated = staged(days.filter(F.col("count") > 1))
     hot = largest_keys(repeated, _DAY, "count")
     reason = F.when(F.col("sale_id") < F.col("last"), "corrected").otherwise(_flaw())
@@ -52,11 +54,14 @@ def rejected_reports(reports: DataFrame) -> DataFrame:
     return judged.select(*_REPORT, reason.alias("reason")).filter("reason IS NOT NULL")
 
 
-def attribute(days: DataFrame, raw: DataFrame, dictionary: BrandDictionary) -> DataFrame:
+def attribute(
+    days: DataFrame, raw: DataFrame, dictionary: BrandDictionary, tasks: int | None = None
+) -> DataFrame:
     """Give each sales day the ``brand`` and ``seller`` of its advert's last card up to that day.
 
     Cards and sales are stacked and passed in time order, so nothing is joined. Without a card or
-    a known brand, the brand is "Unknown".
+    a known brand, the brand is "Unknown". The sort is shared by ``tasks``, or else by the session's
+    shuffle partitions.
     """
     cards = raw.select(
         item_of(F.col("url")).alias("item"),
@@ -67,6 +72,8 @@ def attribute(days: DataFrame, raw: DataFrame, dictionary: BrandDictionary) -> D
     )
     daily = keep_last(cards.filter(F.col("item") != ""), _DAY, ["crawled_at", "line_id"])
     both = days.unionByName(daily.select(*_DAY, "card"), allowMissingColumns=True)
+    if tasks:
+        both = both.repartition(tasks, "item")
     cards_first = Window.partitionBy("item").orderBy("sold_on", F.asc_nulls_first("sale_id"))
     carried = both.withColumn("card", F.last("card", ignorenulls=True).over(cards_first))
     brand = brand_or_unknown(F.col("card.brand")).alias("brand")
@@ -75,7 +82,9 @@ def attribute(days: DataFrame, raw: DataFrame, dictionary: BrandDictionary) -> D
 
 def weekly_brand_sales(attributed: DataFrame) -> DataFrame:
     """Per week and brand: adverts, sellers, units, revenue, margin and the share of revenue."""
-    weekly = attributed.groupBy(week_of(F.col("sold_on")).alias("week"), "brand", "item", "seller")
+    advert = ("week", "brand", "item", "seller")
+    dated = attributed.withColumn("week", week_of(F.col("sold_on")))
+    weekly = spread_by_key(dated, advert).groupBy(*advert)
     units = F.col("units")
     sums = {"units": units, "revenue": units * F.col("price"), "margin": _margin()}
     per_advert = weekly.agg(*(F.sum(value).alias(name) for name, value in sums.items()))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import sales
 from shelfscope.rules import BRAND_KEYWORDS, BrandDictionary
+from shelfscope.scaling.groups import tasks_for
 from shelfscope.sources import snapshots
 from shelfscope.sources.folders import literal_path
 
@@ -13,7 +14,8 @@ def load_sales(
 ) -> None:
     """Replace both tables of the mart at once. Every report ends up in exactly one of them."""
     with snapshots.new_version(reports.sparkSession, mart_dir) as folder:
-        attributed = sales.attribute(sales.sales_days(reports), raw, dictionary)
+        tasks = tasks_for(reports, raw)
+        attributed = sales.attribute(sales.sales_days(reports), raw, dictionary, tasks)
         attributed.write.parquet(f"{folder}/sales_days")
         sales.rejected_reports(reports).write.parquet(f"{folder}/quarantine")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.operators import sales
 from shelfscope.plans.sales_mart import load_sales, read_mart
 from shelfscope.queries import shared_sql as sql
+from shelfscope.scaling.groups import tasks_for
 from shelfscope.sources.scratch import scratch_folder
 from shelfscope.sources.tables import read_dictionary, read_table
 
@@ -44,7 +45,8 @@ SALES_MART_SQL = f"""
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more units each brand's price cuts sell, and what they do to the margin."""
     reports, raw = (read_table(spark, data_dir, name) for name in ("advert_sales", "raw_listings"))
-    days = sales.attribute(sales.sales_days(reports), raw, read_dictionary(spark, data_dir))
+    dictionary, tasks = read_dictionary(spark, data_dir), tasks_for(reports, raw)
+    days = sales.attribute(sales.sales_days(reports), raw, dictionary, tasks)
     return sales.promotion_lift(days)
 
 

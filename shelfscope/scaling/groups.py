@@ -1,5 +1,6 @@
 """Deduplication and joins that do not gather a hot key in one task. Null keys are equal."""
 
+import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,6 +21,9 @@ _FEWEST_SALTS = 16
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+# The rows that ``spread_by_key`` gives a task; a hash table of as many keys takes about 100 MB.
+TASK_ROWS = 500_000
+
 
 def keep_last(
     frame: DataFrame,
@@ -92,6 +96,29 @@ def _copy_per_salt(table: DataFrame, keys: Sequence[str], hot: DataFrame | None)
     return _with_salts(table, keys, hot).withColumn("_salt", every_salt).drop("_salts")
 
 
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks hold the tables at ``TASK_ROWS`` each and fill all cores; None if one does."""
+    tasks = math.ceil(sum(table.count() for table in tables) / TASK_ROWS)
+    return max(tasks, tables[0].sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out in tasks of about ``TASK_ROWS``, for grouping by keys that seldom repeat.
+
+    A split of a well-compressed file holds tens of millions of rows, and grouping them where they
+    are read keeps them all in memory without making them fewer. Unless a key is hot and has to be
+    salted, this shuffle takes the place of the grouping's own. The rows are counted and sampled
+    first, so they should be cheap to read.
+    """
+    tasks = tasks_for(rows)
+    if tasks is None:
+        return rows
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.repartition(tasks, *keys)
+    return _salt_rows(rows, keys, hot).repartition(tasks, *keys, "_salt").select(*rows.columns)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.operators import sales
 from shelfscope.operators.cleaning import clean_listings
 from shelfscope.operators.cleaning_audit import rejected_rows
 from shelfscope.operators.extraction import extract_cards
 from shelfscope.operators.overview import brand_league, filter_domains
 from shelfscope.queries import charts, cleaning, competition, dashboard, history, loads, pages
 from shelfscope.rules import DEFAULT_RULES
+from shelfscope.scaling import groups
 from shelfscope.sources.tables import read_table
-from tests.support import NO_SAFETY_NET, plan_of, session_settings
+from tests.support import NO_SAFETY_NET, assert_rows, plan_of, session_settings
 
 
 def test_cleaning_shuffles_once_after_reducing_copies(spark, awkward_dir):
@@ -85,6 +87,46 @@ def test_copies_of_a_page_are_dropped_before_it_becomes_cards(spark, awkward_dir
     assert plan.index("Generate") < plan.index("Exchange")
 
 
+def _reports(spark, item: str):
+    return spark.range(0, 60_000, 1, 1).selectExpr(
+        "id AS sale_id",
+        f"string({item}) AS item",
+        # A constant would be folded out of the grouping, which a stored column never is.
+        "date_add(DATE'2025-03-03', int(id div 60000)) AS sold_on",
+        "1L AS units",
+        "9D AS price",
+        "5D AS unit_cost",
+    )
+
+
+def test_a_large_split_of_sales_reports_is_grouped_in_bounded_tasks(
+    spark, monkeypatch, stored_plans
+):
+    monkeypatch.setattr(groups, "TASK_ROWS", 2000, raising=False)
+    reports = _reports(spark, "id % 59990")
+
+    days, rejected = sales.sales_days(reports), sales.rejected_reports(reports)
+
+    for plan in (plan_of(days), stored_plans[0]):
+        _, before_the_shuffle = plan.split("Exchange")
+        assert "Aggregate" not in before_the_shuffle
+    found = days.select("sale_id", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert sorted(found.sale_id) == list(range(10, 60_000))
+    assert found.task.value_counts().max() < 2500
+    assert_rows(rejected.select("sale_id", "reason"), [(n, "corrected") for n in range(10)])
+
+
+def test_the_reports_of_one_advert_and_day_are_reduced_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(groups, "TASK_ROWS", 2000)
+    reports = _reports(spark, "if(id < 59990, NULL, id)")
+
+    spread = groups.spread_by_key(reports, ["item", "sold_on"])
+
+    assert spread.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000
+    last = groups.keep_last(spread, ["item", "sold_on"], ["sale_id"])
+    assert_rows(last.select("sale_id"), [(n,) for n in range(59_989, 60_000)])
+
+
 def test_the_copies_of_one_offer_are_judged_by_several_tasks(spark):
     raw = spark.range(0, 60_000, 1, 16).selectExpr(
         "id AS line_id",
